@@ -116,7 +116,9 @@ def utc_month_id(moment: ColumnLike) -> Column:
 
 def local_date(moment: ColumnLike, zone: str = BROADCAST_ZONE) -> Column:
     """The calendar date of a UTC time in a zone, following daylight saving."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment).cast("date")
+    # Unlike `convert_timezone`, this looks the zone up once and not for every row.
+    shifted = F.from_utc_timestamp(F.timestamp_micros(epoch_micros(moment)), zone)
+    return from_epoch_micros(F.unix_micros(shifted)).cast("date")
 
 
 def local_midnight(day: ColumnLike, zone: str = BROADCAST_ZONE) -> Column:

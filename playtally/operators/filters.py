@@ -1,5 +1,6 @@
 """Choosing rows by day, by arrival and by exclusion lists, in forms that reach the Parquet scan."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -52,7 +53,10 @@ def is_unlisted(column: str, values: Sequence[str]) -> Column:
 
 def is_unlike(column: str, pattern: str) -> Column:
     """Whether the column does not match a LIKE pattern; never null."""
-    return ~F.coalesce(column, F.lit(NULL_TEXT)).like(pattern)
+    value = F.coalesce(column, F.lit(NULL_TEXT))
+    # Most values lack the pattern's longest plain piece, and finding that out needs no regular expression.
+    longest_piece = max(re.split(r"[%_\\]", pattern), key=len)
+    return ~(value.contains(longest_piece) & value.like(pattern))
 
 
 def exclude_values(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.defaults import HISTORY_END, HISTORY_START
-from playtally.operators.filters import filter_days
-from playtally.operators.loads import load_days
 from playtally.plans.audience import accounts, affinity, reach, sketches
 from playtally.sources.feeds import Feeds
 from playtally.sources.scratch import scratch_path
@@ -34,9 +32,8 @@ def visitor_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated visitors per device type for each day, each month and all time, from stored daily sketches."""
-    detail = Feeds(spark, data_dir).detail
-    stored = Table(spark, scratch_path(spark, "visitor_sketches"), "day_dt")
-    load_days(stored, lambda first, last: sketches.daily_sketches(filter_days(detail, first, last)))
+    stored = Table(spark, scratch_path(spark, "visitor_sketches"), "month_id")
+    sketches.refresh_sketches(Feeds(spark, data_dir).detail, stored)
     return sketches.reach_by_period(stored.read())
 
 

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
 from playtally.functions.dates import iso_date, month_id
+from playtally.operators.filters import filter_days
+from playtally.operators.loads import loaded_months
 from playtally.sources.scratch import stash
+from playtally.sources.tables import Table
 
 # 2^14 slots give a standard error of about 0.8%, in at most 16 kB (HyperLogLog) or 256 kB (theta).
 SKETCH_BITS = 14
@@ -17,6 +20,13 @@ def daily_sketches(detail: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("row_cnt"), F.hll_sketch_agg("visitor_id", SKETCH_BITS).alias("visitors"))
 
 
+def refresh_sketches(detail: DataFrame, target: Table) -> None:
+    """Bring a table of daily sketches, stored by `month_id`, up to date: redo its latest month and add later ones."""
+    target.recover()
+    recent = filter_days(detail, max(loaded_months(target), default=None))
+    target.replace(daily_sketches(recent).withColumn("month_id", month_id("day_dt")))
+
+
 def reach_by_period(sketches: DataFrame) -> DataFrame:
     """From daily sketches, the estimated visitors per device type of each day, each month and `all`."""
     day = iso_date("day_dt")

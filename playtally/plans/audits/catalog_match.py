@@ -7,8 +7,7 @@ from playtally.functions.columns import present
 from playtally.functions.dates import month_id
 from playtally.functions.measures import or_zero, total
 from playtally.functions.text import normal_title
-from playtally.operators.catalog import by_video, videos
-from playtally.operators.joins import lookup_join
+from playtally.operators.catalog import by_video, videos, with_video
 from playtally.operators.near_matches import one_edit_pairs
 from playtally.sources.scratch import stash
 
@@ -45,19 +44,18 @@ def recover_by_title(detail: DataFrame, content: DataFrame) -> DataFrame:
     All candidates are counted, and `video_guid` is the newest of them.
     """
     entries = videos(content)
-    sent = by_video(detail).groupBy("video_guid", F.col("v25_video_title_nm").alias("title")).count()
+    # Blank titles are dropped only after summing, or Spark would normalise the title of every row in the scan.
     orphans = stash(
-        lookup_join(sent.where(present("title")), entries.select("video_guid"), ["video_guid"], "left_anti")
-        .groupBy("title")
-        .agg(F.sum("count").alias("row_cnt"))
+        with_video(detail, entries, how="left_anti")
+        .groupBy(F.col("v25_video_title_nm").alias("title"))
+        .agg(F.count("*").alias("row_cnt"))
         .withColumn("text", normal_title("title"))
-        .where(present("text"))
-    )
+    ).where(present("text"))
     known = stash(
-        entries.groupBy(normal_title("title").alias("text"))
-        .agg(F.count("*").alias("candidates"), F.max(F.struct("content_id", "video_guid")).alias("newest"))
-        .where(present("text"))
-    )
+        entries.groupBy(normal_title("title").alias("text")).agg(
+            F.count("*").alias("candidates"), F.max(F.struct("content_id", "video_guid")).alias("newest")
+        )
+    ).where(present("text"))
     misspelt = orphans.select("text").distinct().join(known, "text", "left_anti")
     near = (
         one_edit_pairs(misspelt, known.select("text"))

@@ -92,14 +92,15 @@ def enrich(detail: DataFrame, content: DataFrame) -> DataFrame:
 
     Unmatched rows stay. A GUID that the catalog repeats multiplies its rows; the content join audit measures that.
     """
-    return lookup_join(detail.alias("ms"), content.alias("vc"), {DETAIL_GUID: "src_video_guid"}, "left")
+    # The local air date is worked out once per catalog row instead of once per viewing.
+    dated = content.withColumn("video_air_dt_et", iso_date(local_date("video_air_dt_ut")))
+    return lookup_join(detail.alias("ms"), dated.alias("vc"), {DETAIL_GUID: "src_video_guid"}, "left")
 
 
 def source_columns() -> list[Column]:
     """The 23 columns of an enriched row that stages after the first can read."""
     derived = {
         "day_dt": iso_date("day_dt"),
-        "video_air_dt_et": iso_date(local_date("video_air_dt_ut")),
         "device_type_nm": F.col("ms.device_type_nm"),
         "reg_cookie": F.col("v69_registration_id_nbr"),
     }
@@ -132,10 +133,13 @@ def stage_scopes(spark: SparkSession, sheet: RuleSheet) -> Iterator[tuple[Stage,
     for stage in STAGES:
         faults = sheet.faults(scope, stage.rules)
         yield stage, scope, faults
+        if stage is STAGES[-1]:
+            return
+        rows = enrich(detail, content) if stage is STAGES[0] else scope
         nulls = {rule: "bigint(NULL)" if rule in NUMERIC_RULES else "string(NULL)" for rule in faults}
         usable = RuleSheet(sheet.name, {**sheet.bodies, **nulls})
         # The alias hides the dropped columns, which Spark would otherwise still resolve in a filter.
-        scope = apply_stages(scope, usable, [stage]).alias(f"_stage_{stage.number}")
+        scope = apply_stages(rows, usable, [stage]).alias(f"_stage_{stage.number}")
 
 
 def kpi_rules(catalog: DataFrame, sheet_name: str = SHEET_IN_FORCE) -> RuleSheet:

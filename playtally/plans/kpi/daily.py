@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.defaults import HISTORY_START
+from playtally.functions.dates import iso_date
 from playtally.functions.measures import available_minutes, minutes, streams
 from playtally.operators.catalog import DETAIL_GUID
 from playtally.operators.filters import Exclusions, filter_days
@@ -80,7 +81,10 @@ class DailyKpi:
 
     def summary(self, detail: DataFrame) -> DataFrame:
         """The KPI rows: one scan and, while the catalog can be broadcast, one shuffle of partial sums."""
-        return self.classified(detail).groupBy(*KPI_KEYS).agg(*kpi_measures())
+        # Grouping by the date itself leaves turning it into text to the fewer rows of the result.
+        rows = self.classified(detail.withColumn("_day", F.col("day_dt")), carry=["_day"])
+        sums = rows.groupBy("_day", *RULE_KEYS).agg(*kpi_measures())
+        return sums.select(iso_date("_day").alias("day_dt"), *RULE_KEYS, *KPI_MEASURES)
 
 
 def kpi_measures() -> list[Column]:

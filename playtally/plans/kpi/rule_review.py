@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import total
@@ -42,24 +42,22 @@ def moves_between_sheets(enriched: DataFrame, old: RuleSheet, new: RuleSheet) ->
     Both classifications are made on the same pass: one waits in a struct while the other runs its stages.
     """
     first, *later = STAGES
-    outcome = F.struct(*RULE_KEYS, "media_start_cnt")
-    waiting = F.struct(*source_columns(), *new.columns(first.rules)).alias("waiting")
-    started = enriched.select(*source_columns(), *old.columns(first.rules), waiting)
-    with_old = apply_stages(started, old, later, carry=["waiting"]).select(outcome.alias("old"), "waiting.*")
-    both = apply_stages(with_old, new, later, carry=["old"]).select("old", outcome.alias("new"))
 
-    def move(rule: str):
-        before, after = F.col("old")[rule].cast("string"), F.col("new")[rule].cast("string")
-        change = F.struct(F.lit(rule).alias("filter_name"), before.alias("old_value"), after.alias("new_value"))
-        return F.when(~before.eqNullSafe(after), change)
+    def outcome(side: str) -> list[Column]:
+        values = F.array(*[F.col(key).cast("string") for key in RULE_KEYS])
+        return [values.alias(f"{side}_values"), F.col("media_start_cnt").alias(f"{side}_strms")]
 
-    moves = both.select(
-        F.col("old.media_start_cnt").alias("old_strms"),
-        F.col("new.media_start_cnt").alias("new_strms"),
-        F.inline(F.array(*[move(rule) for rule in RULE_KEYS])),
-    )
+    waiting = F.struct(*source_columns(), *new.columns(first.rules)).alias("waiting")
+    started = enriched.select(*source_columns(), *old.columns(first.rules), waiting)
+    # Unpacking by a generator makes Spark emit the two passes as separate methods, each small enough to compile.
+    with_old = apply_stages(started, old, later, carry=["waiting"]).select(*outcome("old"), "waiting")
+    kept = ["old_values", "old_strms"]
+    resumed = with_old.select(*kept, F.inline(F.array("waiting")))
+    both = apply_stages(resumed, new, later, carry=kept).select(*kept, *outcome("new"))
     return (
-        moves.where(F.isnotnull("filter_name"))
-        .groupBy("filter_name", "old_value", "new_value")
+        both.select("*", F.posexplode("old_values").alias("key", "old_value"))
+        .withColumn("new_value", F.get("new_values", "key"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .groupBy(F.get(F.lit(list(RULE_KEYS)), "key").alias("filter_name"), "old_value", "new_value")
         .agg(F.count("*").alias("row_cnt"), *[total(strms).alias(strms) for strms in ("old_strms", "new_strms")])
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
+from playtally.functions.dates import month_id
 from playtally.functions.measures import minutes, positive_total, total
 from playtally.functions.viewing import is_repeat, viewing_totals
 from playtally.operators.catalog import by_video, catalog_entries, full_episodes, videos
@@ -141,5 +142,5 @@ def suite_titles_to_date(report: DataFrame, rule_catalog: DataFrame) -> DataFram
 
 
 def refresh_suite_titles(report: DataFrame, rule_catalog: DataFrame, target: Table) -> None:
-    """Rewrite the vendor's month-to-date table. The vendor restates old days, so none of them is final."""
-    target.overwrite(suite_titles_to_date(report, rule_catalog))
+    """Rewrite the vendor's table, which is stored by `month_id`. The vendor restates old days, so none is final."""
+    target.overwrite(suite_titles_to_date(report, rule_catalog).withColumn("month_id", month_id("day_dt")))

@@ -94,9 +94,9 @@ class Deliveries:
         return self._add_days("mtd_title_events", build, daily_tables.load_title_table)
 
     def mtd_title_suite_report(self) -> DataFrame:
-        target = self.table("mtd_title_suite_report")
+        target = self.table("mtd_title_suite_report", "month_id")
         daily_tables.refresh_suite_titles(self.feeds.read("suite_report"), self.feeds.rules, target)
-        return target.read()
+        return target.read().drop("month_id")
 
     def monthly_table_load(self) -> DataFrame:
         target = self.table("monthly_table_load", "month_id")
