@@ -2,12 +2,16 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +19,7 @@ from pyspark.sql.types import StructType
 from playtally import crosscheck
 from playtally.sources.frames import small_frame
 from playtally.sources.schemas import FEED_SCHEMAS
+from playtally.sources.tables import Table
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -87,16 +92,54 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def _statement(query: str, data_dir: str) -> str:
+    return crosscheck.statement(query, pq.read_table(f"{data_dir}/rule_sheet.parquet").to_pylist())
+
+
+def sql_rows(query: str, data_dir: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(_statement(query, data_dir)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
     """The result has the names, types and rows of the query's cross-check statement."""
     with duck(data_dir) as connection:
-        rules = pq.read_table(f"{data_dir}/rule_sheet.parquet").to_pylist()
-        expected = connection.sql(crosscheck.statement(query, rules))
+        expected = connection.sql(_statement(query, data_dir))
         columns = [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types))), f"columns are {columns}"
         assert_same_rows(result, expected.fetchall())
 
 
+def exact_walk_shares(nodes: Iterable, moves: Mapping[tuple, int]) -> dict:
+    """PageRank by solving its linear system."""
+    place = {node: number for number, node in enumerate(nodes)}
+    counts = np.zeros((len(place), len(place)))
+    for (source, node), count in moves.items():
+        counts[place[node], place[source]] = count
+    weights = np.linalg.solve(np.eye(len(place)) - 0.85 * counts / counts.sum(axis=0).clip(1), np.ones(len(place)))
+    return dict(zip(place, weights / weights.sum()))
+
+
+def data_files(folder: str) -> set[Path]:
+    """Every write gives its files new names, so an unchanged set means nothing was rewritten."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+@contextmanager
+def stopped_write(keep: str, table: str = "", raises: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Make a write to the table whose path ends so store only the rows that satisfy `keep`, and then stop."""
+    write = Table._write
+
+    def write_part(self: Table, rows: DataFrame, mode: str) -> None:
+        if not self.path.endswith(table):
+            return write(self, rows, mode)
+        write(self, rows.where(keep), mode)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(Table, "_write", write_part), pytest.raises(raises, match="stopped by the test"):
+        yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands: the initial one before the frame has run, and the final one afterwards."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
