@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from playtally.operators.filters import Exclusions, arrived_between, filter_days
 from playtally.operators.rules import RuleError
@@ -16,7 +17,7 @@ from playtally.plans.ingest.catalog_changes import StoredCatalog
 from playtally.plans.ingest.clickstream import ValidatedClickstream, write_panel
 from playtally.plans.ingest.statements import Statements
 from playtally.plans.ingest.suite_report import SuiteFigures
-from playtally.plans.kpi import loading
+from playtally.plans.kpi import checks, loading
 from playtally.plans.kpi.daily import DailyKpi, KpiSettings
 from playtally.plans.kpi.rule_review import validate_sheets
 from playtally.plans.networks.traffic import backfill
@@ -29,11 +30,13 @@ from playtally.sources.feeds import Feeds, feed_stream
 from playtally.sources.schemas import FEED_SCHEMAS, SchemaError
 from playtally.sources.sql import CatalogTable, store_query
 from playtally.sources.tables import Table
+from playtally.sources.worksheets import write_worksheets
 from playtally.streaming.ads import AdMatching
 from playtally.streaming.job import StreamJob
 from playtally.streaming.kpi import KpiStream
 from playtally.streaming.landing import EventLanding
 from playtally.streaming.live_audience import LiveAudience
+from playtally.streaming.periods import PERIOD_HOURS
 from playtally.streaming.progress import QualifiedPlaybacks, ResumePoints
 from playtally.streaming.sessions import ViewingSessions
 
@@ -47,16 +50,19 @@ def build_kpi(feeds: Feeds, args: Namespace) -> None:
 
 
 def load_kpi(feeds: Feeds, args: Namespace) -> None:
-    """Add the days that the KPI table lacks, and leave a notice."""
+    """Add the days that the KPI table lacks, and store and print a notice."""
+    target = loading.kpi_table(feeds.spark, args.target)
     loaded = loading.daily_run(
         _daily_kpi(feeds, args),
         feeds.detail,
-        loading.kpi_table(feeds.spark, args.target),
+        target,
         args.run_time,
         closed_days_only=args.closed_days_only,
         lookback_days=args.lookback_days,
     )
     _report(loaded)
+    if loaded:
+        print(loading.notices_table(target).read().orderBy(F.desc("run_ts")).first().message)
 
 
 def restate_kpi(feeds: Feeds, args: Namespace) -> None:
@@ -66,6 +72,21 @@ def restate_kpi(feeds: Feeds, args: Namespace) -> None:
     print(f"Restated {len(days)} day(s).")
 
 
+def check_kpi(feeds: Feeds, args: Namespace) -> int:
+    """List the days on which the KPI table differs from the feed; the exit status is 1 if there are any."""
+    target = loading.kpi_table(feeds.spark, args.target)
+    days = checks.compare_with_feed(_daily_kpi(feeds, args), feeds.detail, target, args.first_day)
+    stale = sorted(days.where(~F.col("is_current")).collect())
+    for day in stale:
+        print(f"{day.day_dt}: {day.missing_rows} missing, {day.surplus_rows} surplus, {day.changed_rows} changed")
+    return int(bool(stale))
+
+
+def export_rules(feeds: Feeds, args: Namespace) -> None:
+    """Write the rule worksheets as CSV files, for editing in a spreadsheet."""
+    write_worksheets(feeds.rules, args.target)
+
+
 def check_rules(feeds: Feeds, args: Namespace) -> int:
     """List the missing and invalid KPI rules of worksheets; the exit status is 1 if there are any."""
     faults = validate_sheets(feeds.rules, args.sheets).where("status != 'ok'").collect()
@@ -143,11 +164,11 @@ def draw_panel(feeds: Feeds, args: Namespace) -> None:
 _STREAM_JOBS: dict[str, Callable[[Feeds, Namespace], StreamJob]] = {
     "kpi": lambda feeds, args: KpiStream(feeds.spark, args.target, _daily_kpi(feeds, args)),
     "landing": lambda feeds, args: EventLanding(feeds.spark, args.target),
-    "live-audience": lambda feeds, args: LiveAudience(feeds.spark, args.target, feeds.content),
-    "sessions": lambda feeds, args: ViewingSessions(feeds.spark, args.target),
-    "ads": lambda feeds, args: AdMatching(feeds.spark, args.target),
-    "resume-points": lambda feeds, args: ResumePoints(feeds.spark, args.target, args.buckets),
-    "qualified": lambda feeds, args: QualifiedPlaybacks(feeds.spark, args.target, feeds.content, args.buckets),
+    "live-audience": lambda feeds, args: LiveAudience(feeds.spark, args.target, feeds.content, args.period_hours),
+    "sessions": lambda feeds, args: ViewingSessions(feeds.spark, args.target, args.period_hours),
+    "ads": lambda feeds, args: AdMatching(feeds.spark, args.target, args.period_hours),
+    "resume-points": lambda feeds, args: ResumePoints(feeds.spark, args.target, args.buckets, args.merge_every),
+    "qualified": lambda feeds, args: QualifiedPlaybacks(feeds.spark, args.target, feeds.content, args.period_hours),
 }
 
 
@@ -193,10 +214,11 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 def _shared_options() -> dict[str, ArgumentParser]:
     """Groups of options that several commands take."""
-    names = ("target", "kpi", "run_day", "run_time", "closed", "since", "buckets")
+    names = ("target", "rules", "kpi", "run_day", "run_time", "closed", "since", "buckets")
     groups = {name: ArgumentParser(add_help=False) for name in names}
     now, usual = datetime.now(UTC).replace(tzinfo=None), KpiSettings()
     groups["target"].add_argument("--target", required=True, help="folder that the job writes to")
+    groups["rules"].add_argument("--worksheets", metavar="FOLDER", help="take the rules from these CSV files")
     groups["run_day"].add_argument("--run-day", type=date.fromisoformat, default=now.date(), help="default: today")
     groups["run_time"].add_argument("--run-time", type=_utc_time, default=now, help="UTC; default: now")
     groups["closed"].add_argument("--closed-days-only", action="store_true", help="load no day after yesterday")
@@ -220,18 +242,21 @@ def build_parser() -> ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         own = commands.add_parser(name, help=purpose, description=purpose, parents=[shared[g] for g in groups])
         own.add_argument("--feeds", required=True, help="folder of <feed>.parquet, or database:<name>")
-        own.set_defaults(command=command)
+        own.set_defaults(command=command, worksheets=None)
         return own.add_argument
 
-    add(build_kpi, "target", "kpi")
-    option = add(load_kpi, "target", "kpi", "run_time", "closed")
+    add(build_kpi, "target", "rules", "kpi")
+    option = add(load_kpi, "target", "rules", "kpi", "run_time", "closed")
     option("--lookback-days", type=int, default=0, help="also redo this many of the latest loaded days")
-    option = add(restate_kpi, "target", "kpi")
+    option = add(restate_kpi, "target", "rules", "kpi")
     option("--since", type=_utc_time, required=True, help="rows arriving from this UTC time on are late")
     option("--run-day", type=date.fromisoformat, help="needed for a table kept by load-kpi")
-    add(check_rules)("sheets", nargs="+", metavar="SHEET")
+    option = add(check_kpi, "target", "rules", "kpi")
+    option("--first-day", type=date.fromisoformat, help="check no earlier day")
+    add(export_rules, "target")
+    add(check_rules, "rules")("sheets", nargs="+", metavar="SHEET")
     add(check_freshness, "run_day")
-    add(nightly, "target", "kpi", "run_day", "closed")
+    add(nightly, "target", "rules", "kpi", "run_day", "closed")
     add(load_brand_months, "target", "run_time")
     add(report_partners, "target", "run_day")
     for command, needs_range in ((backfill_networks, True), (validate_clickstream, False)):
@@ -250,11 +275,13 @@ def build_parser() -> ArgumentParser:
     option = add(draw_panel, "target")
     option("--share", type=float, default=0.1)
     option("--seed", type=int, default=0)
-    option = add(stream, "target", "kpi", "buckets")
+    option = add(stream, "target", "rules", "kpi", "buckets")
     option("job", choices=_STREAM_JOBS)
     option("--inbox", required=True, help="folder in which the feed's files arrive")
     option("--every", metavar="INTERVAL", help="such as '5 minutes'; default: take what is there and stop")
     option("--files-per-batch", type=int)
+    option("--period-hours", type=int, default=PERIOD_HOURS, help="time that a partition covers; fixed at creation")
+    option("--merge-every", type=int, default=1, help="micro-batches between rewrites of the resume points")
     option = add(query)
     option("name", choices=all_queries(), metavar="NAME", help="see the list command")
     option("--csv", metavar="FOLDER")
@@ -271,7 +298,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        return args.command(Feeds(spark, args.feeds), args) or 0
+        return args.command(Feeds(spark, args.feeds, args.worksheets), args) or 0
     except (RuleError, SchemaError, FileExistsError, FileNotFoundError) as refusal:
         print(f"playtally: {refusal}", file=sys.stderr)
         return 1

@@ -31,3 +31,8 @@ def present(*columns: str) -> Column:
     for column in columns:
         condition &= F.col(column).isNotNull()
     return condition
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for `withColumn`. Spark would copy a plain expression into every later filter that uses it."""
+    return F.explode(F.array(value))

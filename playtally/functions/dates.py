@@ -142,3 +142,8 @@ def elapsed_millis(start: ColumnLike, end: ColumnLike) -> Column:
 def time_block(moment: ColumnLike, length: timedelta) -> Column:
     """The start, in epoch microseconds, of the stretch of the UTC clock that holds the time."""
     return floor_to(epoch_micros(moment), length // _MICROSECOND)
+
+
+def block_number(moment: ColumnLike, length: timedelta) -> Column:
+    """Which stretch of the UTC clock holds the time, counted from 0 at the start of 1970."""
+    return whole_part(time_block(moment, length), length // _MICROSECOND)

@@ -5,7 +5,8 @@ width, so that is done only for narrow baskets, where it is a bounded cost per r
 and are asked, through joins, only about the pairs and triples that can still matter.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +17,19 @@ from playtally.sources.scratch import stash
 
 _MOST_SKIPPED = 64
 _PAIRING_SLICES = 32
+_PAIR = ["first", "second"]
+_TRIPLE = ["first", "second", "third"]
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """`narrow` has one sorted array `items` per basket, and `wide` one row per `basket`, `item` and `width`.
+    """Memberships, divided into narrow and wide baskets.
 
     `items` has each item's `size`, the number of baskets that hold it, and `count` is the number of baskets.
     """
 
-    narrow: DataFrame
-    wide: DataFrame
+    memberships: DataFrame
+    wide_widths: DataFrame
     items: DataFrame
     count: int
     has_wide: bool
@@ -36,28 +39,37 @@ class Baskets:
         memberships = stash(memberships)
         widths = stash(memberships.groupBy("basket").agg(F.count("*").alias("width")))
         count, widest = widths.agg(F.count("*"), or_zero(F.max("width"))).first()
-        wide = widths.where(F.col("width") > narrow_width)
-        has_wide = widest > narrow_width
-        narrow = memberships
-        if has_wide:
-            wide = stash(wide)
-            narrow = lookup_join(memberships, wide, ["basket"], "left_anti")
-        wide = lookup_join(memberships, wide, ["basket"])
-        return cls(
-            narrow.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).select("items"),
-            stash(wide) if has_wide else wide,
-            stash(memberships.groupBy("item").agg(F.count("*").alias("size"))),
-            count,
-            has_wide,
-        )
-
-
-def _combinations(narrow: DataFrame, members: list[str]) -> DataFrame:
-    """`together`, the number of narrow baskets, for each ascending combination of items that occurs in one."""
-    chosen = narrow
+        wide_widths, has_wide = widths.where(F.col("width") > narrow_width), widest > narrow_width
+        items = stash(memberships.groupBy("item").agg(F.count("*").alias("size")))
+        return cls(memberships, stash(wide_widths) if has_wide else wide_widths, items, count, has_wide)
+
+    @cached_property
+    def narrow(self) -> DataFrame:
+        """One sorted array `items`, of no more than the narrow width, per narrow basket."""
+        rows = self.memberships
+        if self.has_wide:
+            rows = lookup_join(rows, self.wide_widths, ["basket"], "left_anti")
+        return rows.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).select("items")
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        """One row per wide `basket` and `item`, with the basket's `width`."""
+        return stash(lookup_join(self.memberships, self.wide_widths, ["basket"]))
+
+    def without_rare_items(self, least_size: int) -> "Baskets":
+        items = stash(self.items.where(F.col("size") >= least_size))
+        return replace(self, items=items, memberships=lookup_join(self.memberships, items, ["item"], "left_semi"))
+
+
+def _extend(chosen: DataFrame, *members: str) -> DataFrame:
+    """Take each of a row's `items` in turn as the next member, leaving the greater ones as its `items`."""
     for member in members:
         chosen = chosen.select("*", F.posexplode("items").alias("position", member))
         chosen = chosen.withColumn("items", F.slice("items", F.col("position") + 2, F.size("items"))).drop("position")
+    return chosen
+
+
+def _together(chosen: DataFrame, members: list[str]) -> DataFrame:
     return chosen.groupBy(*members).agg(F.count("*").alias("together"))
 
 
@@ -91,7 +103,7 @@ def nearest_items(memberships: DataFrame, count: int, narrow_width: int = 128) -
     """
     baskets = Baskets.split(memberships, narrow_width)
     both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "other")
-    pairs = _combinations(baskets.narrow, ["first", "second"]).select(both_ways, "together")
+    pairs = _together(_extend(baskets.narrow, *_PAIR), _PAIR).select(both_ways, "together")
     if baskets.has_wide:
         pairs = _add_wide_baskets(stash(pairs), baskets, count)
     return _best(_sized(pairs, baskets), count).select("item", "rank", "other", "together", "jaccard")
@@ -120,7 +132,8 @@ def _add_wide_baskets(narrow_pairs: DataFrame, baskets: Baskets, count: int) ->
 
     members = baskets.wide.select("basket", F.col("item").alias("other"))
     by_size = F.row_number().over(Window.partitionBy("basket").orderBy("other_size", "other"))
-    smallest = _with_size(members, baskets.items, "other").withColumn("place", by_size).where(F.col("place") <= count + 1)
+    placed = _with_size(members, baskets.items, "other").withColumn("place", by_size)
+    smallest = placed.where(F.col("place") <= count + 1)
     met = _companions(baskets.wide.join(skipped, ["basket", "item"], "left_anti"), baskets.wide)
     candidates = (
         narrow_pairs.unionByName(met.select("item", "other", F.lit(1).alias("together")))
@@ -147,22 +160,29 @@ def _add_wide_baskets(narrow_pairs: DataFrame, baskets: Baskets, count: int) ->
 
 
 def frequent_sets(baskets: Baskets, support: int) -> tuple[DataFrame, DataFrame]:
-    """The ascending pairs (`first`, `second`) and triples (and `third`) that `together` ≥ `support` baskets hold."""
-    pair, triple = ["first", "second"], ["first", "second", "third"]
-    narrow = stash(spread(baskets.narrow, "items"))
-    pairs, triples = _combinations(narrow, pair), _combinations(narrow, triple)
-    is_frequent = F.col("together") >= support
+    """The ascending pairs (`first`, `second`) and triples (and `third`) that `together` ≥ `support` baskets hold.
+
+    Only frequent items are paired, and only frequent pairs are extended (Agrawal and Srikant's Apriori).
+    """
+    baskets = baskets.without_rare_items(support)
+    begun = _extend(spread(stash(baskets.narrow.where(F.size("items") > 1)), "items"), *_PAIR)
+
+    def narrow_triples(frequent_pairs: DataFrame) -> DataFrame:
+        return _together(_extend(lookup_join(begun, frequent_pairs, _PAIR, "left_semi"), "third"), _TRIPLE)
+
     if not baskets.has_wide:
-        return stash(pairs.where(is_frequent)), triples.where(is_frequent)
+        is_frequent = F.col("together") >= support
+        pairs = stash(_together(begun, _PAIR).where(is_frequent))
+        return pairs, narrow_triples(pairs).where(is_frequent)
 
     wide_sizes = stash(baskets.wide.groupBy("item").count())
     # A pair that no narrow basket holds needs two items that are frequent in the wide baskets alone.
     common = lookup_join(baskets.wide, wide_sizes.where(F.col("count") >= support), ["item"], "left_semi")
     only_wide = _companions(common, common).where(F.col("item") < F.col("other")).select("item", "other", F.lit(0))
-    pairs = pairs.union(only_wide).groupBy(*pair).agg(F.sum("together").alias("together"))
-    pairs = stash(_frequent_with_wide(pairs, pair, baskets.wide, wide_sizes, support))
-    triples = _triangles(pairs, baskets.items).join(triples, triple, "left").fillna(0, ["together"])
-    return pairs, _frequent_with_wide(triples, triple, baskets.wide, wide_sizes, support)
+    pairs = _together(begun, _PAIR).union(only_wide).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
+    pairs = stash(_frequent_with_wide(pairs, _PAIR, baskets.wide, wide_sizes, support))
+    triples = _triangles(pairs, baskets.items).join(narrow_triples(pairs), _TRIPLE, "left").fillna(0, ["together"])
+    return pairs, _frequent_with_wide(triples, _TRIPLE, baskets.wide, wide_sizes, support)
 
 
 def _triangles(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -207,3 +227,20 @@ def _frequent_with_wide(
         .agg(F.sum("together").alias("together"))
         .where(F.col("together") >= support)
     )
+
+
+def greedy_cover(baskets: Baskets, picks: int) -> dict[object, int]:
+    """Items chosen one by one for being in the most baskets that hold no earlier choice, each with that number.
+
+    Ties go to the lesser item. A pick is one scan of the narrow baskets, of which only partial counts are shuffled.
+    """
+    uncovered, chosen = stash(baskets.narrow), {}
+    while len(chosen) < picks and sum(chosen.values()) < baskets.count:
+        offers = uncovered.select(F.explode("items").alias("item"))
+        if baskets.has_wide:
+            covered = baskets.wide.where(F.col("item").isin(list(chosen))).select("basket").distinct()
+            offers = offers.union(lookup_join(baskets.wide, covered, ["basket"], "left_anti").select("item"))
+        item, added = offers.groupBy("item").count().orderBy(F.desc("count"), "item").first()
+        chosen[item] = added
+        uncovered = uncovered.where(~F.array_contains("items", F.lit(item)))
+    return chosen

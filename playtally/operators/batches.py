@@ -1,17 +1,20 @@
 """Cutting a stored feed into the deliveries in which it could have arrived."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import ColumnLike, as_column
 
 
-def arrival_batches(rows: DataFrame, arrival: ColumnLike, count: int = 3) -> list[DataFrame]:
-    """All the rows, in `count` batches of similar size that follow one another in a never-null number."""
+def batch_number(rows: DataFrame, arrival: ColumnLike, count: int = 3) -> Column:
+    """For each row, from 0, which of `count` batches of similar size it falls in by a never-null number."""
     arrival = as_column(arrival)
-    if count == 1:
-        return [rows]
-    (cuts,) = rows.agg(F.percentile_approx(arrival, [part / count for part in range(1, count)], 100)).first()
-    cuts = cuts or [0] * (count - 1)
-    middle = [rows.where((arrival > low) & (arrival <= high)) for low, high in zip(cuts, cuts[1:])]
-    return [rows.where(arrival <= cuts[0]), *middle, rows.where(arrival > cuts[-1])]
+    (ends,) = rows.agg(F.percentile_approx(arrival, [part / count for part in range(1, count + 1)], 100)).first()
+    cuts = ends[:-1] if ends else []
+    return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def arrival_batches(rows: DataFrame, arrival: ColumnLike, count: int = 3) -> list[DataFrame]:
+    """All the rows, in `count` batches of similar size that follow one another."""
+    number = batch_number(rows, arrival, count)
+    return [rows.where(number == batch) for batch in range(count)]

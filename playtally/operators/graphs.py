@@ -5,15 +5,16 @@ Each pass is written to shared storage, so plans stay short and a lost executor
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import or_zero
+from playtally.functions.measures import total, total_where
 from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import stash
 
 # Both sides of these joins are about equally large, so few copies of the lookup are made.
 _SALTS = 2
+_WALK_STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(column: str):
+    def priority(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     lower = F.when(priority("node") <= priority("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
@@ -112,30 +113,33 @@ def walk_shares(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolera
     jumps to any node. Iteration ends when every share is provably within `tolerance` of its value, relatively.
     """
     edges = stash(edges)
-    # Weights average 1 and are scaled into shares at the end.
     exits = edges.select(F.col("source").alias("node"), F.lit(True).alias("has_exit")).distinct()
-    state = nodes.join(exits, "node", "left").select(
-        "node", F.isnull("has_exit").alias("is_dead_end"), F.lit(1.0).alias("weight"), F.lit(1.0).alias("change")
-    )
-    jump = 1 - follow
+    nodes = stash(nodes.join(exits, "node", "left").select("node", F.isnull("has_exit").alias("is_dead_end")))
+
+    def step(weights: DataFrame, receivers: DataFrame, jump: float) -> DataFrame:
+        sources = weights.select(F.col("node").alias("source"), "weight")
+        flow = (F.col("weight") * F.col("chance")).alias("flow")
+        flows = lookup_join(edges, sources, ["source"]).select("node", flow)
+        kept = [F.max(column).alias(column) for column in receivers.columns if column != "node"]
+        arrivals = receivers.unionByName(flows, allowMissingColumns=True).groupBy("node")
+        return arrivals.agg(*kept, (jump + follow * total("flow")).alias("weight"))
+
+    # Every pass begins with weights that average 1.
+    weights, jump = nodes.withColumn("weight", F.lit(1.0)), 1 - follow
     while True:
-        state = stash(state)
-        stranded = F.avg(F.when(F.col("is_dead_end"), F.col("weight")).otherwise(0))
-        change, stranded, node_count = state.agg(F.max("change"), stranded, F.count("*")).first()
+        for _ in range(_WALK_STEPS_PER_PASS - 1):
+            weights = step(weights, nodes, jump)
+        weights = stash(weights)
+        weights = stash(step(weights, weights.withColumnRenamed("weight", "before"), jump))
+        change, whole, stranded, node_count = weights.agg(
+            F.max(F.abs(F.col("weight") - F.col("before"))),
+            F.sum("weight"),
+            total_where(F.col("is_dead_end"), "weight"),
+            F.count("*"),
+        ).first()
         # The exact weights are a non-negative linear image of the jumps, and the error is the same image of the
         # last changes. So changes below a share of the jump put every weight, and their sum, within that share.
         if not node_count or change <= tolerance / 3 * jump:
-            return state.select("node", (F.col("weight") / node_count).alias("share"))
-        jump = 1 - follow + follow * stranded
-        sources = state.select(F.col("node").alias("source"), "weight")
-        flows = lookup_join(edges, sources, ["source"]).select("node", (F.col("weight") * F.col("chance")).alias("flow"))
-        weight = jump + follow * or_zero(F.sum("flow"))
-        state = (
-            state.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("is_dead_end").alias("is_dead_end"),
-                weight.alias("weight"),
-                F.abs(weight - F.max("weight")).alias("change"),
-            )
-        )
+            return weights.select("node", (F.col("weight") / whole).alias("share"))
+        weights = weights.withColumn("weight", F.col("weight") * node_count / whole)
+        jump = 1 - follow + follow * stranded / whole

@@ -4,10 +4,12 @@ A rule becomes part of the query plan, so it is optimised and compiled like any
 call any SQL function: trust the catalog as you would source code. The checks here are no sandbox.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,25 @@ def _analysis_fault(scope: DataFrame, bodies: Iterable[str]) -> str | None:
     and one body cannot refer to the result of another.
     """
     try:
-        results = F.array(*[F.isnull(F.expr(body)) for body in bodies])
-        scope.where(F.isnull(F.transform(F.array(F.lit(0)), lambda _: results)))
+        with _unlogged_errors():
+            results = F.array(*[F.isnull(F.expr(body)) for body in bodies])
+            scope.where(F.isnull(F.transform(F.array(F.lit(0)), lambda _: results)))
     except PySparkException as error:
         return next(line.strip() for line in str(error).splitlines() if line.strip())
     return None
 
 
+@contextmanager
+def _unlogged_errors() -> Iterator[None]:
+    """PySpark logs a long stack trace for every analysis error, even one that is expected and reported."""
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, logger.disabled = logger.disabled, True
+    try:
+        yield
+    finally:
+        logger.disabled = was_disabled
+
+
 def rules_in_force(catalog: DataFrame) -> DataFrame:
     """Per sheet and exact name, the row nearest the top, and the number of rows that it shadows."""
     return catalog.groupBy("sheet_nm", "filter_name").agg(

@@ -1,6 +1,6 @@
 """Signed-in accounts: when they subscribe, what led up to it, and which devices they tie together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
@@ -56,7 +56,7 @@ def credit_for_conversions(detail: DataFrame, content: DataFrame, lead_days: int
     """
     rows = _signed_in(detail)
 
-    def first_day_as(status: str):
+    def first_day_as(status: str) -> Column:
         return F.min(F.when(F.col(_STATUS) == status, F.col("day_dt")))
 
     conversions = stash(
@@ -73,7 +73,8 @@ def credit_for_conversions(detail: DataFrame, content: DataFrame, lead_days: int
         .agg(F.sum("duration_sec_qty").alias("seconds"))
     )
     totals = watched.groupBy("account").agg(F.sum("seconds").alias("all_seconds"))
-    shared = lookup_join(watched, totals, ["account"], salts=2).withColumn("credit", F.col("seconds") / F.col("all_seconds"))
+    share = F.col("seconds") / F.col("all_seconds")
+    shared = lookup_join(watched, totals, ["account"], salts=2).withColumn("credit", share)
     unexplained = conversions.join(totals, "account", "left_anti").withColumn("credit", F.lit(1.0))
     return (
         shared.unionByName(unexplained, allowMissingColumns=True)
@@ -108,3 +109,23 @@ def households(detail: DataFrame) -> DataFrame:
     )
     labelled = lookup_join(members, clusters, ["component"], salts=2)
     return labelled.select("visitor_id", "cluster_id", "cluster_visitors", "cluster_accounts")
+
+
+def household_months(detail: DataFrame) -> DataFrame:
+    """Each month's reach in devices and in households, which shows how far counting devices overstates it."""
+    seen = detail.where(present("visitor_id", "day_dt")).select(month_id("day_dt").alias("month_id"), "visitor_id")
+    devices = F.col("count")
+    return (
+        seen.distinct()
+        .join(households(detail), "visitor_id")
+        .groupBy("month_id", "cluster_id")
+        .count()
+        .groupBy("month_id")
+        .agg(
+            F.sum(devices).alias("visitors"),
+            F.count("*").alias("households"),
+            F.count_if(devices > 1).alias("multi_device_households"),
+            F.max(devices).alias("largest_household"),
+            F.avg(devices).alias("visitors_per_household"),
+        )
+    )

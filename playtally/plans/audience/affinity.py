@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
 from playtally.functions.dates import month_id
-from playtally.operators.baskets import Baskets, frequent_sets, nearest_items
+from playtally.operators.baskets import Baskets, frequent_sets, greedy_cover, nearest_items
 from playtally.operators.catalog import series_audiences, with_series
 from playtally.operators.joins import lookup_join
 from playtally.sources.frames import small_frame
@@ -67,21 +67,13 @@ def association_rules(
     )
 
 
-def reach_plan(detail: DataFrame, content: DataFrame, picks: int = 10) -> DataFrame:
-    """Choose, one by one, the series that adds the most visitors not reached yet (greedy maximum coverage).
-
-    Each pick is one count over the viewing of the visitors still unreached, and that shrinks from pick to pick.
-    """
-    audiences = stash(series_audiences(detail, content))
-    everyone = audiences.select("visitor_id").distinct().count()
-    unreached, reach, plan = audiences, 0, []
-    while len(plan) < picks and reach < everyone:
-        if plan:
-            reached = unreached.where(F.col("series") == plan[-1][1]).select("visitor_id")
-            unreached = stash(lookup_join(unreached, reached, ["visitor_id"], "left_anti", salts=2))
-        series, added = unreached.groupBy("series").count().orderBy(F.desc("count"), "series").first()
+def reach_plan(detail: DataFrame, content: DataFrame, picks: int = 10, narrow_width: int = 1024) -> DataFrame:
+    """Choose, one by one, the series that adds the most visitors not reached yet (greedy maximum coverage)."""
+    visitors = Baskets.split(series_audiences(detail, content).toDF("item", "basket"), narrow_width)
+    reach, plan = 0, []
+    for number, (series, added) in enumerate(greedy_cover(visitors, picks).items(), start=1):
         reach += added
-        plan.append((len(plan) + 1, series, added, reach, reach / everyone))
+        plan.append((number, series, added, reach, reach / visitors.count))
     chosen = small_frame(detail.sparkSession, plan, _PLAN_SCHEMA)
-    sizes = audiences.join(chosen, "series", "left_semi").groupBy("series").agg(F.count("*").alias("audience"))
-    return chosen.join(sizes, "series").select("pick_nbr", "series", "audience", "added", "reach", "reach_share")
+    sized = chosen.join(visitors.items.toDF("series", "audience"), "series")
+    return sized.select("pick_nbr", "series", "audience", "added", "reach", "reach_share")

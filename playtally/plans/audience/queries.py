@@ -15,6 +15,12 @@ def mtd_series_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.series_reach(feeds.detail, feeds.content)
 
 
+def reach_and_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors each series reaches in a month, and how often, for planning sponsorships."""
+    feeds = Feeds(spark, data_dir)
+    return reach.series_frequency(feeds.detail, feeds.content)
+
+
 def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and 28-day active visitors for every day."""
     return reach.active_visitors(Feeds(spark, data_dir).detail, HISTORY_START, HISTORY_END)
@@ -63,6 +69,11 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.households(Feeds(spark, data_dir).detail)
 
 
+def household_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's reach in households beside its reach in devices."""
+    return accounts.household_months(Feeds(spark, data_dir).detail)
+
+
 def series_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each series, the five whose audiences overlap most with its own."""
     feeds = Feeds(spark, data_dir)

@@ -18,6 +18,7 @@ from playtally.operators.filters import filter_days
 from playtally.operators.ordered import ranked_values
 
 ACTIVE_WINDOWS = (1, 7, 28)
+FREQUENCY_STEPS = (2, 3, 10)
 
 
 def visit_days(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +41,24 @@ def series_reach(detail: DataFrame, content: DataFrame) -> DataFrame:
     return daily.select("series", "day_dt", "visitors", so_far.alias("mtd_visitors"), "new_visitors")
 
 
+def series_frequency(detail: DataFrame, content: DataFrame) -> DataFrame:
+    """Per month and series, the visitors who started it at least once, twice, three and ten times."""
+    started = detail.where(present("visitor_id", "day_dt") & (F.col("media_start_cnt") > 0))
+    starts = F.col("starts")
+    return (
+        with_series(started, content)
+        .groupBy(month_id("day_dt").alias("month_id"), "series", "visitor_id")
+        .agg(F.sum("media_start_cnt").alias("starts"))
+        .groupBy("month_id", "series")
+        .agg(
+            F.sum(starts).alias("strms"),
+            F.count("*").alias("reach"),
+            *[F.count_if(starts >= step).alias(f"reach_{step}_plus") for step in FREQUENCY_STEPS],
+            F.avg(starts).alias("frequency"),
+        )
+    )
+
+
 def active_visitors(detail: DataFrame, first: date, last: date) -> DataFrame:
     """For every day of the range, the distinct visitors of the 1, 7 and 28 days that end on it."""
     longest = max(ACTIVE_WINDOWS)

@@ -84,5 +84,5 @@ def volume_verdicts(detail: DataFrame, first: date, last: date) -> DataFrame:
         .when(rows > 1.5 * baseline, "spike")
         .otherwise("normal")
     )
-    compared = suite_calendar(detail, first - timedelta(weeks=BASELINE_WEEKS), last).withColumn("baseline", middle_two / 2)
-    return filter_days(compared, first).withColumn("verdict", verdict)
+    days = suite_calendar(detail, first - timedelta(weeks=BASELINE_WEEKS), last)
+    return filter_days(days.withColumn("baseline", middle_two / 2), first).withColumn("verdict", verdict)

@@ -1,14 +1,17 @@
-"""How well the clickstream finds its videos in the catalog, and recovering those it does not."""
+"""How well the clickstream finds its videos in the catalog, and what changes to the catalog would do to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
-from playtally.functions.dates import month_id
+from playtally.functions.dates import local_date, month_id
 from playtally.functions.measures import or_zero, total
 from playtally.functions.text import normal_title
 from playtally.operators.catalog import by_video, videos, with_video
+from playtally.operators.duplicates import latest_per_key
+from playtally.operators.filters import filter_days
 from playtally.operators.near_matches import one_edit_pairs
+from playtally.plans.ingest.catalog_changes import valid_changes
 from playtally.sources.scratch import stash
 
 
@@ -67,3 +70,33 @@ def recover_by_title(detail: DataFrame, content: DataFrame) -> DataFrame:
     return orphans.join(found, "text", "left").select(
         "title", "row_cnt", or_zero("candidates").alias("candidates"), "distance", "newest.video_guid"
     )
+
+
+def relabelled_streams(detail: DataFrame, content: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per month, the streams that a rebuild from the fully changed catalog would move to another category.
+
+    A video starts out as its entry, and a change holds from its local date. A deleted or unknown video has the
+    null category. Viewing and changes are each reduced to one row per video and day and then walked together, so
+    the lookup needs no range join and a video's rows are bounded by the calendar.
+    """
+    state = F.struct("category").alias("state")
+    dated = valid_changes(changes).withColumn("day_dt", local_date("change_ts"))
+    edits = latest_per_key(dated, ["src_video_guid", "day_dt"], ["change_ts", "change_id"])
+    edits = edits.withColumnsRenamed({"src_video_guid": "video_guid", "primary_category_nm": "category"})
+    viewing = by_video(filter_days(detail)).groupBy("video_guid", "day_dt").agg(total("media_start_cnt").alias("strms"))
+    timeline = (
+        viewing.unionByName(videos(content).select("video_guid", state), allowMissingColumns=True)
+        .unionByName(edits.select("video_guid", "day_dt", state), allowMissingColumns=True)
+    )
+    in_order = Window.partitionBy("video_guid").orderBy(F.asc_nulls_first("day_dt"), F.isnull("state"))
+    last_state = F.last("state", ignorenulls=True)
+    categories = {
+        name: last_state.over(in_order.rowsBetween(Window.unboundedPreceding, end))["category"]
+        for name, end in (("category_then", Window.currentRow), ("category_now", Window.unboundedFollowing))
+    }
+    return (
+        timeline.withColumns(categories)
+        .where(F.isnull("state") & ~F.col("category_then").eqNullSafe(F.col("category_now")))
+        .groupBy(month_id("day_dt").alias("month_id"), *categories)
+        .agg(F.count_distinct("video_guid").alias("videos"), F.sum("strms").alias("strms"))
+    )

@@ -53,6 +53,12 @@ def unmatched_title_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_match.recover_by_title(feeds.detail, feeds.content)
 
 
+def catalog_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past streams that merging the catalog's change feed would move to another category."""
+    feeds = Feeds(spark, data_dir)
+    return catalog_match.relabelled_streams(feeds.detail, feeds.content, feeds.read("content_changes"))
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the clickstream and the event feed agree, viewing by viewing."""
     feeds = Feeds(spark, data_dir)

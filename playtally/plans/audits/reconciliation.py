@@ -16,6 +16,7 @@ from playtally.operators.duplicates import distinct_events
 from playtally.operators.filters import filter_event_days
 from playtally.operators.joins import lookup_join
 from playtally.plans.ingest.statements import ACCEPTED, check_lines
+from playtally.sources.scratch import stash
 
 
 def _side_by_side(keys: Sequence[str], **sides: tuple[DataFrame, str]) -> DataFrame:
@@ -54,7 +55,8 @@ def compare_feeds(detail: DataFrame, events: DataFrame, tolerance_seconds: int =
 def check_statements(lines: DataFrame, detail: DataFrame) -> DataFrame:
     """Per syndicator and month, its claimed streams against our own count, item by item (day and video)."""
     own = by_video(detail).withColumnRenamed("v32_video_partner_cd", "partner_cd")
-    syndicators = lines.select("partner_cd").distinct()
+    # Written out, the list shows how short it is, and the clickstream need not be shuffled to meet it.
+    syndicators = stash(lines.select("partner_cd").distinct())
     items = _side_by_side(
         ("partner_cd", "day_dt", "video_guid"),
         claimed=(check_lines(lines).where(F.col("status") == ACCEPTED), "strms"),

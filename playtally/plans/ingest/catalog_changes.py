@@ -1,6 +1,6 @@
 """Applying the change feed to a stored video catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import is_true
@@ -13,6 +13,23 @@ _ATTRIBUTES = ("length_in_seconds", "primary_category_nm", "video_series_nm", "v
 _PRECEDENCE = ("change_ts", "change_id")
 
 
+def change_fault() -> Column:
+    """The first reason for which a change cannot be applied; null if it can."""
+    return (
+        F.when(F.isnull(_GUID), "no_guid")
+        .when(F.isnull("change_ts"), "no_time")
+        .when(~is_true(F.col("change_type").isin("upsert", "delete")), "unknown_type")
+    )
+
+
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can be applied, with `is_deleted` and, for a delete, null attributes."""
+    is_deleted = F.col("change_type") == "delete"
+    attributes = [F.when(~is_deleted, F.col(name)).alias(name) for name in _ATTRIBUTES]
+    valid = changes.where(change_fault().isNull())
+    return valid.select(_GUID, *attributes, *_PRECEDENCE, is_deleted.alias("is_deleted"))
+
+
 class StoredCatalog:
     """One row per GUID, decided by its latest change, whatever order and however often changes arrive.
 
@@ -40,18 +57,10 @@ class StoredCatalog:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of upserts and deletes, setting unusable changes aside with a reason."""
-        reason = (
-            F.when(F.isnull(_GUID), "no_guid")
-            .when(F.isnull("change_ts"), "no_time")
-            .when(~is_true(F.col("change_type").isin("upsert", "delete")), "unknown_type")
-        )
-        judged = changes.withColumn("reason", reason)
-        self.quarantine.append_new(judged.where(F.isnotnull("reason")).distinct(), ["change_id"])
-        is_deleted = F.col("change_type") == "delete"
-        attributes = [F.when(~is_deleted, F.col(name)).alias(name) for name in _ATTRIBUTES]
-        valid = judged.where(F.isnull("reason")).select(_GUID, *attributes, *_PRECEDENCE, is_deleted.alias("is_deleted"))
+        faulty = changes.withColumn("reason", change_fault()).where(F.isnotnull("reason"))
+        self.quarantine.append_new(faulty.distinct(), ["change_id"])
         self.table.merge(
-            self.table.with_bucket(valid),
+            self.table.with_bucket(valid_changes(changes)),
             lambda stored, new: latest_per_key(stored.unionByName(new), [_GUID], _PRECEDENCE),
         )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.columns import computed_once
 from playtally.functions.dates import text_date, utc_month_id
 from playtally.functions.text import csv_fields
 from playtally.sources.scratch import persisted
@@ -20,7 +21,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Lines stand alone, so an unclosed quote spoils one line and not the rest of its file.
     """
-    split = lines.where(F.col("line_nbr") != 1).withColumn("fields", csv_fields("line_txt", _FIELD_COUNT))
+    fields = computed_once(csv_fields("line_txt", _FIELD_COUNT))
+    split = lines.where(F.col("line_nbr") != 1).withColumn("fields", fields)
     day, guid, title, strms, seconds = (F.get("fields", position) for position in range(_FIELD_COUNT))
     status = (
         F.when(F.isnull("fields"), "malformed")
@@ -31,7 +33,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     typed = (text_date(day), guid, F.nullif(title, F.lit("")), strms.try_cast("bigint"), seconds.try_cast("bigint"))
     values = [F.when(F.col("status") == ACCEPTED, value).alias(name) for name, value in zip(_VALUES, typed)]
-    return split.withColumn("status", status).select(*lines.columns, "status", *values)
+    return split.withColumn("status", computed_once(status)).select(*lines.columns, "status", *values)
 
 
 class Statements:

@@ -1,4 +1,4 @@
-"""Reading the KPI table: subtotals, and the slices behind a day's jump or fall."""
+"""Reading the KPIs: subtotals, the weight of ads, and the slices behind a day's jump or fall."""
 
 from functools import reduce
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_id
-from playtally.functions.measures import ratio, total
+from playtally.functions.measures import minutes, or_zero, ratio, total
 from playtally.plans.kpi.daily import KPI_MEASURES, RULE_KEYS, summed_measures
 from playtally.sources.scratch import stash
 
@@ -30,6 +30,26 @@ def subtotals(kpi_rows: DataFrame) -> DataFrame:
     return levels.select("rollup_level", *ROLLUP_KEYS, *KPI_MEASURES, per_stream)
 
 
+def ad_load(classified: DataFrame) -> DataFrame:
+    """How much advertising viewers sit through, by the seconds as the rules clean them.
+
+    Only viewings that played some content and reported their ad time count, so that both sides of a ratio cover
+    the same rows. The KPI table's two minute columns do not: each skips its own nulls.
+    """
+    content, ads = F.col("new_sec_calc"), F.col("new_ad_sec_calc")
+    return (
+        classified.where((content > 0) & ads.isNotNull())
+        .groupBy(month_id(F.to_date("day_dt")).alias("month_id"), "t_platform", "ep_type", "sub_or_not")
+        .agg(
+            F.count("*").alias("viewings"),
+            minutes(content).alias("content_min"),
+            minutes(ads).alias("ad_min"),
+            (60 * F.sum(ads) / F.sum(content)).alias("ad_min_per_hour"),
+            (F.count_if(ads == 0) / F.count("*")).alias("ad_free_share"),
+        )
+    )
+
+
 def explain_changes(
     kpi_rows: DataFrame, least_change: float = 0.2, slices_per_day: int = 3, days_back: int = 7
 ) -> DataFrame:
@@ -40,16 +60,21 @@ def explain_changes(
     A last row holds everything else, so a day's rows add up to its change. A day that moved evenly has only
     that row. All days are explained together, in two passes per slice.
     """
-    cells = stash(_changed_cells(stash(kpi_rows.select("day_dt", *RULE_KEYS, "strms")), least_change, days_back))
+    kpi_rows = stash(kpi_rows.select(F.to_date("day_dt").alias("day_dt"), *RULE_KEYS, "strms"))
+    # These days, and the slices chosen for them, are one row per calendar day at most and can be broadcast.
+    days = stash(_changed_days(kpi_rows, least_change, days_back))
+    values = F.array(*[F.col(key).cast("string") for key in RULE_KEYS]).alias("values")
+    cells = stash(kpi_rows.select(values, _as_both_sides(days_back)).join(F.broadcast(days), "day_dt", "left_semi"))
     explained = []
     for rank in range(1, slices_per_day + 1):
-        chosen = stash(_best_slices(cells))
-        explained.append(chosen.select("day_dt", F.lit(rank).alias("rank"), _label("terms"), "before", "after"))
-        # The chosen slices number at most one per calendar day.
-        cells = cells.join(F.broadcast(chosen.select("day_dt", "terms")), "day_dt", "left")
-        cells = cells.where(F.isnull("terms") | ~_matches("terms")).drop("terms")
-    rest = cells.groupBy("day_dt").agg(*_sums())
-    explained.append(rest.withColumns({"rank": F.lit(slices_per_day + 1), "slice": F.lit(REMAINDER)}))
+        chosen = stash(_best_slices(cells, days))
+        explained.append(chosen.select("day_dt", F.lit(rank).alias("rank"), _label(), "before", "after"))
+        cells = cells.join(F.broadcast(chosen.select("day_dt", "broad", "narrow")), "day_dt", "left")
+        cells = cells.where(F.isnull("broad") | ~(_matches("broad") & _matches("narrow"))).drop("broad", "narrow")
+        left = {f"all_{side}": F.col(f"all_{side}") - or_zero(side) for side in ("before", "after")}
+        days = stash(days.join(chosen, "day_dt", "left").withColumns(left).select(*days.columns))
+    rest = days.select("day_dt", F.lit(slices_per_day + 1), F.lit(REMAINDER), "all_before", "all_after")
+    explained.append(rest.toDF("day_dt", "rank", "slice", "before", "after"))
 
     day = Window.partitionBy("day_dt")
     change = F.col("after") - F.col("before")
@@ -66,50 +91,47 @@ def explain_changes(
     )
 
 
-def _sums() -> list[Column]:
-    return [total("before").alias("before"), total("after").alias("after")]
+def _as_both_sides(days_back: int) -> Column:
+    """A KPI row twice: with its streams as `after` on its own day, and as `before` on the day it is a baseline for."""
+    strms, none = F.col("strms"), F.lit(None).cast("bigint")
+    own = F.struct("day_dt", none.alias("before"), strms.alias("after"))
+    baseline = F.struct(F.date_add("day_dt", days_back).alias("day_dt"), strms.alias("before"), none.alias("after"))
+    return F.inline(F.array(own, baseline))
 
 
-def _changed_cells(kpi_rows: DataFrame, least_change: float, days_back: int) -> DataFrame:
-    """The KPI rows of each changed day and of its baseline, with their key values as the array `values`."""
-    day, strms, none = F.to_date("day_dt"), F.col("strms"), F.lit(None).cast("bigint")
-    sides = F.array(
-        F.struct(day.alias("day_dt"), none.alias("before"), strms.alias("after")),
-        F.struct(F.date_add(day, days_back).alias("day_dt"), strms.alias("before"), none.alias("after")),
-    )
-    values = F.array(*[F.col(key).cast("string") for key in RULE_KEYS]).alias("values")
-    cells = kpi_rows.select(values, F.inline(sides))
-    first, last = kpi_rows.agg(F.date_add(F.min(day), days_back), F.max(day)).first()
-    change = F.col("after") - F.col("before")
-    changed = (
-        cells.where(F.col("day_dt").between(first, last))
+def _changed_days(kpi_rows: DataFrame, least_change: float, days_back: int) -> DataFrame:
+    """The days that moved enough, with the `direction` and the streams `all_before` and `all_after`."""
+    first, last = kpi_rows.agg(F.date_add(F.min("day_dt"), days_back), F.max("day_dt")).first()
+    change = F.col("all_after") - F.col("all_before")
+    return (
+        kpi_rows.select(_as_both_sides(days_back))
+        .where(F.col("day_dt").between(first, last))
         .groupBy("day_dt")
-        .agg(*_sums())
-        .where((change != 0) & (F.abs(change) >= least_change * F.abs("before")))
-        .select("day_dt", F.signum(change).alias("direction"))
+        .agg(total("before").alias("all_before"), total("after").alias("all_after"))
+        .where((change != 0) & (F.abs(change) >= least_change * F.abs("all_before")))
+        .withColumn("direction", F.signum(change))
     )
-    return cells.join(F.broadcast(changed), "day_dt")
 
 
-def _best_slices(cells: DataFrame) -> DataFrame:
-    """Per day, the most surprising single term, narrowed by a second if that is clearly more surprising."""
-    days = cells.groupBy("day_dt", "direction").agg(
-        total("before").alias("all_before"), total("after").alias("all_after")
-    )
+def _best_slices(cells: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day, the most surprising term, `broad`, and one that makes it clearly more so, `narrow`.
+
+    A term is a key's position and a value. Where no second term helps, `narrow` repeats the first.
+    """
 
     def best_term(rows: DataFrame) -> DataFrame:
         terms = rows.select("day_dt", "before", "after", F.posexplode("values").alias("key", "value"))
-        scored = terms.groupBy("day_dt", "key", "value").agg(*_sums()).join(F.broadcast(days), "day_dt")
+        sums = terms.groupBy("day_dt", "key", "value").agg(*[total(side).alias(side) for side in ("before", "after")])
         candidate = F.struct(_surprise().alias("surprise"), F.struct("key", "value").alias("term"), "before", "after")
-        return scored.groupBy("day_dt").agg(F.max(candidate).alias("best"))
+        return sums.join(F.broadcast(days), "day_dt").groupBy("day_dt").agg(F.max(candidate).alias("best"))
 
-    broad = stash(best_term(cells).where(F.col("best.surprise") >= LEAST_SURPRISE).toDF("day_dt", "broad"))
-    inside = cells.join(F.broadcast(broad), "day_dt").where(_matches(F.array("broad.term")))
-    narrows = F.col("best.surprise") >= F.col("broad.surprise") + LEAST_SURPRISE
-    narrow = F.struct(F.array("broad.term", "best.term").alias("terms"), "best.before", "best.after")
-    wide = F.struct(F.array("broad.term").alias("terms"), "broad.before", "broad.after")
-    chosen = broad.join(best_term(inside), "day_dt").withColumn("slice", F.when(narrows, narrow).otherwise(wide))
-    return chosen.select("day_dt", "slice.*")
+    first = stash(best_term(cells).where(F.col("best.surprise") >= LEAST_SURPRISE).toDF("day_dt", "first"))
+    inside = cells.join(F.broadcast(first), "day_dt").where(_matches("first.term"))
+    narrows = F.col("best.surprise") >= F.col("first.surprise") + LEAST_SURPRISE
+    final = F.when(narrows, F.col("best")).otherwise(F.col("first"))
+    chosen = first.join(best_term(inside), "day_dt").withColumn("final", final)
+    terms = F.col("first.term").alias("broad"), F.col("final.term").alias("narrow")
+    return chosen.select("day_dt", *terms, "final.before", "final.after")
 
 
 def _surprise() -> Column:
@@ -128,13 +150,13 @@ def _surprise() -> Column:
     return statistic * F.signum(after * rest_before - before * rest_after) * F.col("direction")
 
 
-def _matches(terms: Column | str) -> Column:
-    return F.forall(terms, lambda term: F.get("values", term["key"]).eqNullSafe(term["value"]))
+def _matches(term: str) -> Column:
+    return F.get("values", F.col(term)["key"]).eqNullSafe(F.col(term)["value"])
 
 
-def _label(terms: str) -> Column:
+def _label() -> Column:
     def describe(term: Column) -> Column:
         test = F.coalesce(F.concat(F.lit(" = "), term["value"]), F.lit(" is null"))
         return F.concat(F.get(F.lit(list(RULE_KEYS)), term["key"]), test)
 
-    return F.array_join(F.transform(terms, describe), " and ").alias("slice")
+    return F.array_join(F.transform(F.array_distinct(F.array("broad", "narrow")), describe), " and ").alias("slice")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from playtally.operators.filters import arrived_between, filter_days
 from playtally.operators.loads import ONE_DAY, load_days, loaded_days
-from playtally.plans.kpi.daily import DailyKpi, summed_measures
+from playtally.plans.kpi.daily import DailyKpi
 from playtally.sources.frames import small_frame
 from playtally.sources.tables import Table
 
-NOTICE_SCHEMA = "run_ts timestamp_ntz, found_dt date, reached_dt date, missed_days int, warning boolean, message string"
+NOTICE_SCHEMA = """
+    run_ts timestamp_ntz, found_dt date, reached_dt date, missed_days int, warning boolean, message string
+"""
 
 
 def kpi_table(spark: SparkSession, path: str) -> Table:
@@ -59,6 +61,7 @@ def daily_run(
     rows come late, set `lookback_days` or restate the days they touch.
     """
     yesterday = run_time.date() - ONE_DAY
+    target.recover()
     found = max(loaded_days(target), default=None)
     if found == yesterday and not lookback_days:
         return False
@@ -98,8 +101,3 @@ def restate_late_days(
         rows = kpi.summary(detail.where(F.col("day_dt").isin(days)))
         target.replace(rows.withColumn("run_dt", F.lit(run_day)) if run_day else rows)
     return touched
-
-
-def control_totals(kpi_rows: DataFrame) -> DataFrame:
-    """Row count and summed measures per day, for comparing two states of the table."""
-    return kpi_rows.groupBy("day_dt").agg(F.count("*").alias("kpi_rows"), *summed_measures())

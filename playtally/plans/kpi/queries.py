@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import RUN_DAY, at_run_hour
 from playtally.operators.filters import arrived_between
-from playtally.plans.kpi import insights, loading, rule_review
+from playtally.plans.kpi import checks, insights, loading, rule_review
 from playtally.plans.kpi.classify import SHEET_IN_FORCE, kpi_rules
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.sources.feeds import Feeds
@@ -18,6 +18,8 @@ from playtally.sources.tables import Table
 EARLIER_SHEET = "clickstream"
 DRAFT_SHEET = "draft"
 
+_FIRST_RUN_OF_JUNE = at_run_hour(date(2024, 6, 1))
+
 
 def _job(spark: SparkSession, data_dir: str) -> tuple[DailyKpi, DataFrame]:
     feeds = Feeds(spark, data_dir)
@@ -67,18 +69,17 @@ def daily_kpi_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         loading.add_new_days(kpi, detail, _StoppingTable(spark, target.path, target.partition_by))
     for _ in range(2):
         loading.add_new_days(kpi, detail, target)
-    return loading.control_totals(target.read())
+    return checks.control_totals(target.read())
 
 
 def daily_kpi_late_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's totals before and after restating the days that rows arriving from June 2024 on touch."""
     kpi, detail = _job(spark, data_dir)
     target = _new_target(spark)
-    cutoff = at_run_hour(date(2024, 6, 1))
-    loading.build_table(kpi, arrived_between(detail, None, cutoff), target)
-    before = stash(loading.control_totals(target.read())).alias("before")
-    touched = loading.restate_late_days(kpi, detail, target, since=cutoff)
-    after = loading.control_totals(target.read()).alias("after")
+    loading.build_table(kpi, arrived_between(detail, None, _FIRST_RUN_OF_JUNE), target)
+    before = stash(checks.control_totals(target.read())).alias("before")
+    touched = loading.restate_late_days(kpi, detail, target, since=_FIRST_RUN_OF_JUNE)
+    after = checks.control_totals(target.read()).alias("after")
     return after.join(before, "day_dt", "left").select(
         "day_dt",
         F.col("day_dt").isin(touched).alias("touched"),
@@ -90,6 +91,20 @@ def daily_kpi_late_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kpi_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far a KPI table built at the start of June 2024 has drifted from the feed as it is now."""
+    kpi, detail = _job(spark, data_dir)
+    target = _new_target(spark)
+    loading.build_table(kpi, arrived_between(detail, None, _FIRST_RUN_OF_JUNE), target)
+    return checks.compare_with_feed(kpi, detail, target)
+
+
+def ad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of ads per hour of content, by month, platform, episode type and subscription."""
+    kpi, detail = _job(spark, data_dir)
+    return insights.ad_load(kpi.classified(detail))
+
+
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI subtotals for every combination of month, region, platform and episode type."""
     kpi, detail = _job(spark, data_dir)

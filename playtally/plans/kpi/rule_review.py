@@ -49,10 +49,10 @@ def moves_between_sheets(enriched: DataFrame, old: RuleSheet, new: RuleSheet) ->
 
     waiting = F.struct(*source_columns(), *new.columns(first.rules)).alias("waiting")
     started = enriched.select(*source_columns(), *old.columns(first.rules), waiting)
-    # Unpacking by a generator makes Spark emit the two passes as separate methods, each small enough to compile.
     with_old = apply_stages(started, old, later, carry=["waiting"]).select(*outcome("old"), "waiting")
     kept = ["old_values", "old_strms"]
-    resumed = with_old.select(*kept, F.inline(F.array("waiting")))
+    # A generator that takes the whole row makes Spark emit each pass as its own method, small enough to compile.
+    resumed = with_old.select(F.inline(F.array(F.struct(*kept, "waiting.*"))))
     both = apply_stages(resumed, new, later, carry=kept).select(*kept, *outcome("new"))
     return (
         both.select("*", F.posexplode("old_values").alias("key", "old_value"))

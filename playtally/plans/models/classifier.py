@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.scratch import persisted
+from playtally.sources.scratch import stash
 
 
 @dataclass(frozen=True)
@@ -23,14 +23,17 @@ class Classifier:
     def fit(
         cls, examples: DataFrame, classes: int, featurisers: Sequence[Transformer], **regression: object
     ) -> "Classifier":
-        """Learn `label`, a class number from 0. The featurisers must produce the vector column `features`."""
-        with persisted(examples):
-            counts = dict(examples.groupBy("label").count().collect())
-            shares = [(counts.get(label, 0) + 1) / (sum(counts.values()) + classes) for label in range(classes)]
-            if len(counts) < 2:
-                return cls(None, shares)
-            learner = LogisticRegression(**{"maxIter": 50, "tol": 1e-5, **regression})
-            return cls(Pipeline(stages=[*featurisers, learner]).fit(examples), shares)
+        """Learn `label`, a class number from 0. The featurisers must produce the vector column `features`.
+
+        Equal examples become one weighted row, so the many passes of training go over far fewer rows than the feed's.
+        """
+        weighted = stash(examples.groupBy(*examples.columns).count())
+        counts = dict(weighted.groupBy("label").sum("count").collect())
+        shares = [(counts.get(label, 0) + 1) / (sum(counts.values()) + classes) for label in range(classes)]
+        if len(counts) < 2:
+            return cls(None, shares)
+        learner = LogisticRegression(**{"maxIter": 50, "tol": 1e-5, "weightCol": "count", **regression})
+        return cls(Pipeline(stages=[*featurisers, learner]).fit(weighted), shares)
 
     def with_chances(self, rows: DataFrame) -> DataFrame:
         """Add `chances`, an array with the chance of each class."""

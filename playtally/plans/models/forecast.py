@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
@@ -24,20 +24,21 @@ def forecast_streams(detail: DataFrame, cutoff: date, horizon_days: int = 28) ->
     """
     last = cutoff + timedelta(days=horizon_days - 1)
     first = F.greatest("first_dt", F.lit(cutoff - timedelta(days=_HISTORY_DAYS)))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day_dt", "strms")))
     days = (
         filter_days(detail, last=last)
         .where(present("device_type_nm"))
         .groupBy("device_type_nm", "day_dt")
         .agg(positive_total("media_start_cnt").alias("strms"))
         .groupBy("device_type_nm")
-        .agg(F.min("day_dt").alias("first_dt"), F.map_from_entries(F.collect_list(F.struct("day_dt", "strms"))).alias("daily"))
+        .agg(F.min("day_dt").alias("first_dt"), by_day.alias("daily"))
         .where(F.col("first_dt") < cutoff)
         .withColumn("day_dt", each_day(first, F.lit(last)))
         .select("device_type_nm", "day_dt", or_zero(F.try_element_at("daily", "day_dt")).alias("actual_strms"))
     )
     age = F.datediff(F.lit(cutoff), "day_dt")
 
-    def smoothed(column: str, half_life: int, over: Window):
+    def smoothed(column: str, half_life: int, over: WindowSpec) -> Column:
         weight = F.when(age > 0, F.pow(0.5, age / half_life))
         return ratio(F.sum(weight * F.col(column)).over(over), F.sum(weight).over(over))
 
@@ -47,4 +48,5 @@ def forecast_streams(detail: DataFrame, cutoff: date, horizon_days: int = 28) ->
     weekday = Window.partitionBy("device_type_nm", F.weekday("day_dt")).orderBy("day_dt").rowsBetween(*whole)
     usual = F.coalesce(*[smoothed("actual_strms", _RHYTHM_HALF_LIFE_DAYS, over) for over in (weekday, device)])
     level = ratio(*[smoothed(column, _LEVEL_HALF_LIFE_DAYS, device) for column in ("actual_strms", "usual")])
-    return days.withColumn("usual", usual).select(*days.columns, (F.col("usual") * or_zero(level)).alias("forecast_strms"))
+    fitted = days.withColumn("usual", usual).withColumn("forecast_strms", F.col("usual") * or_zero(level))
+    return filter_days(fitted, cutoff).drop("usual")

@@ -44,8 +44,9 @@ def standing_at(detail: DataFrame, cutoff: date) -> DataFrame:
 def train(detail: DataFrame, cutoff: date) -> Classifier:
     """Learn from the same question asked four weeks earlier, whose answers are all in before the cutoff."""
     earlier = standing_at(detail, cutoff - timedelta(days=AWAY_DAYS))
-    examples = earlier.withColumn("label", F.col("lapsed").cast("int"))
-    return Classifier.fit(examples, 2, [VectorAssembler(inputCols=list(_habits()), outputCol="features")], regParam=0.01)
+    habits = list(_habits())
+    examples = earlier.select(F.col("lapsed").cast("int").alias("label"), *habits)
+    return Classifier.fit(examples, 2, [VectorAssembler(inputCols=habits, outputCol="features")], regParam=0.01)
 
 
 def lapse_risks(detail: DataFrame, cutoff: date) -> DataFrame:

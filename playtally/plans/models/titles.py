@@ -33,9 +33,8 @@ def predict_categories(content: DataFrame, cutoff: date) -> DataFrame:
     is_example = present("category") & F.col("aired_before")
     label = (F.array_position(names, F.col("category")) - 1).alias("label")
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=2**15, binary=True)
-    model = Classifier.fit(
-        titled.where(is_example).select(label, "words"), len(CATEGORIES), [hasher], regParam=0.002, standardization=False
-    )
+    examples = titled.where(is_example).select(label, "words")
+    model = Classifier.fit(examples, len(CATEGORIES), [hasher], regParam=0.002, standardization=False)
     confidence = F.array_max("chances")
     predicted = F.element_at(names, F.array_position("chances", confidence).cast("int"))
     return model.with_chances(titled.where(~is_example)).select(

@@ -43,7 +43,8 @@ def view_scores(detail: DataFrame, content: DataFrame, cutoff: date) -> DataFram
     def with_patience(rows: DataFrame, seen: Column, kept: Column) -> DataFrame:
         rate = (or_zero(kept) + _PRIOR_VIEWS * general_rate) / (or_zero(seen) + _PRIOR_VIEWS)
         recorded = lookup_join(rows, records.where(present("visitor_id")), ["visitor_id"], "left")
-        return recorded.withColumn("patience", F.log(rate / (1 - rate)))
+        # In steps of a quarter, the distinct training examples stay few however many views there are.
+        return recorded.withColumn("patience", F.rint(4 * F.log(rate / (1 - rate))) / 4)
 
     # A training view is left out of its own visitor's record, which would otherwise give its label away.
     examples = with_patience(earlier, F.col("seen") - 1, F.col("kept") - F.col("label"))

@@ -5,7 +5,7 @@ Viewing is summed per network and day or month first, so the archive meets few r
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import is_true, present
@@ -123,7 +123,7 @@ def branch_totals(detail: DataFrame, snapshots: Snapshots) -> DataFrame:
 def _branches(snapshots: Snapshots) -> DataFrame:
     """Per snapshot, each `network_id` with every `member_id` at or below it."""
 
-    def node(column: str):
+    def node(column: str) -> Column:
         return F.struct("effective_date", F.col(column).alias("id"))
 
     tree = snapshots.rows.select(node("network_id").alias("node"), node("parent_network_id").alias("parent"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import present, whole_part
 from playtally.functions.dates import epoch_micros, from_epoch_micros, utc_date
-from playtally.functions.viewing import LONGEST_BEAT_SECONDS, is_plausible_beat
+from playtally.functions.viewing import LONGEST_BEAT_SECONDS, is_live, is_plausible_beat
 from playtally.operators.catalog import videos, with_video
 from playtally.operators.duplicates import distinct_events
 from playtally.operators.ordered import cut_ranges, merge_ranges, union_of_ranges
@@ -20,19 +20,42 @@ def _beats(events: DataFrame, *required: str) -> DataFrame:
     return events.where(present(*required) & is_plausible_beat("watched_sec"))
 
 
+def _clock_span() -> list[Column]:
+    """The `start` and `end` of an event's watching, in epoch microseconds."""
+    end = epoch_micros("event_ts")
+    return [(end - F.col("watched_sec") * _MICROS).alias("start"), end.alias("end")]
+
+
+def hourly_live_audience(events: DataFrame, content: DataFrame) -> DataFrame:
+    """Each live video's average audience over every UTC hour, the figure that compares with television ratings.
+
+    Watching that runs across the top of an hour is divided between the two hours.
+    """
+    hour = 3600 * _MICROS
+    live = with_video(_beats(events, "event_ts"), videos(content).where(is_live("category")))
+    watched = F.sum(F.col("end") - F.col("start"))
+    return (
+        cut_ranges(distinct_events(live, "video_guid", "visitor_id", *_clock_span()), hour)
+        .groupBy("video_guid", from_epoch_micros("block").alias("hour_ts"))
+        .agg(
+            F.count_distinct("visitor_id").alias("visitors"),
+            (watched / (60 * _MICROS)).alias("watched_min"),
+            (watched / hour).alias("average_audience"),
+        )
+    )
+
+
 def daily_peaks(events: DataFrame) -> DataFrame:
     """The most playbacks running at once on each video and UTC day, and the first instant of that peak.
 
     Spans are cut into ten-minute blocks of the clock. Each block then holds all that runs in it and is swept
     on its own, so even a live event that everybody watches spreads over many tasks.
     """
-    end = epoch_micros("event_ts")
-    spans = _beats(events, "playback_id", "video_guid", "event_ts").select(
-        "video_guid", "playback_id", (end - F.col("watched_sec") * _MICROS).alias("start"), end.alias("end")
-    )
+    spans = _beats(events, "playback_id", "video_guid", "event_ts").select("video_guid", "playback_id", *_clock_span())
     pieces = cut_ranges(spans, LONGEST_BEAT_SECONDS * _MICROS).distinct()
     running = merge_ranges(pieces, ["video_guid", "block", "playback_id"])
-    steps = running.select("video_guid", "block", F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("instant", "step"))
+    up_and_down = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("instant", "step")
+    steps = running.select("video_guid", "block", up_and_down)
     audience = F.sum("step").over(Window.partitionBy("video_guid", "block").orderBy("instant"))
     highest_then_earliest = F.struct("audience", (-F.col("instant")).alias("earliness"))
     return (
@@ -63,7 +86,8 @@ def retention_curves(events: DataFrame, content: DataFrame) -> DataFrame:
     end = F.greatest("playhead_sec", F.lit(0))
     start = end - F.col("watched_sec")
     bits = [F.when(position(step).between(start, end - 1), 1 << step).otherwise(0) for step in range(CURVE_STEPS)]
-    beats = with_video(_beats(events, "playback_id", "playhead_sec"), videos(content).where(length > 0), "length_in_seconds")
+    measured = videos(content).where(length > 0)
+    beats = with_video(_beats(events, "playback_id", "playhead_sec"), measured, "length_in_seconds")
     playbacks = beats.groupBy("video_guid", length, "playback_id").agg(F.bit_or(sum(bits)).alias("seen"))
     per_step = F.array(*[F.sum(F.getbit("seen", F.lit(step))) for step in range(CURVE_STEPS)])
     return (

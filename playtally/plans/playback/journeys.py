@@ -77,5 +77,6 @@ def flow_ranking(events: DataFrame, content: DataFrame) -> DataFrame:
         walk_shares(arrivals.select("node"), edges)
         .join(arrivals, "node")
         .join(departures.withColumnRenamed("source", "node"), "node", "left")
-        .select(F.col("node").alias("series"), "moves_in", or_zero("moves_out").alias("moves_out"), F.col("share").alias("score"))
+        .select("node", "moves_in", or_zero("moves_out"), "share")
+        .toDF("series", "moves_in", "moves_out", "score")
     )

@@ -21,6 +21,12 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.daily_peaks(Feeds(spark, data_dir).events)
 
 
+def average_minute_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average audience of each live video in every hour."""
+    feeds = Feeds(spark, data_dir)
+    return coverage.hourly_live_audience(feeds.events, feeds.content)
+
+
 def dropoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each video's playbacks that saw each twentieth of its length."""
     feeds = Feeds(spark, data_dir)

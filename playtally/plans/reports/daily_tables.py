@@ -5,7 +5,7 @@ Each builder takes a range of days last, so that `load_days` can ask it for the
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
@@ -29,7 +29,7 @@ _EVENT_KEYS = ("t_platform", "ep_type", "t_series")
 _TITLE_MEASURES = ("strms", "seconds")
 
 
-def _is_start():
+def _is_start() -> Column:
     return F.col("event_type") == "start"
 
 

@@ -5,7 +5,7 @@ The `deliver_` and `load_` jobs act only on the first of a month and tell whethe
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import is_true
@@ -35,11 +35,11 @@ LATE_NIGHT_SCHEMA = """
 _DEVICE_COLUMNS = {"Mobile": "mobile_strms", "Desktop": "desktop_strms", "OTT": "ott_strms"}
 
 
-def _month():
+def _month() -> Column:
     return month_id("day_dt").alias("month_id")
 
 
-def _visitors():
+def _visitors() -> Column:
     return F.count_distinct("visitor_id").alias("visitors")
 
 

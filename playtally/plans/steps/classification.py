@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.defaults import HISTORY_START
@@ -80,7 +80,7 @@ def rules_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_stage(spark, data_dir, 4)
 
 
-def _per_day_and_series(spark: SparkSession, data_dir: str):
+def _per_day_and_series(spark: SparkSession, data_dir: str) -> GroupedData:
     return rules_group_keys(spark, data_dir).groupBy("day_dt", "t_series")
 
 
@@ -124,10 +124,11 @@ def rule_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     write_worksheets(feeds.rules, path)
     catalog = read_worksheets(spark, path)
     suite_rules = ["t_title", "region"]
+    suite_sheet = load_sheet(catalog, SUITE_SHEET, suite_rules)
     events = classify_events(filters.filter_event_days(feeds.events), feeds.content, catalog)
     results = {
         EVENT_SHEET: events.drop("day_dt", "event_type"),
-        SUITE_SHEET: apply_rules(feeds.read("suite_report"), load_sheet(catalog, SUITE_SHEET, suite_rules), suite_rules),
+        SUITE_SHEET: apply_rules(feeds.read("suite_report"), suite_sheet, suite_rules),
     }
     for sheet in (SHEET_IN_FORCE, EARLIER_SHEET):
         kpi = DailyKpi(feeds.content, catalog, KpiSettings(sheet=sheet))

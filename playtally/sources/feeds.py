@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources.schemas import FEED_SCHEMAS, conform
+from playtally.sources.worksheets import read_worksheets
 
 DATABASE_PREFIX = "database:"
 
@@ -14,11 +15,13 @@ class Feeds:
     """The input tables at one location.
 
     The location is a folder that holds `<feed>.parquet` for each feed, as a file or a partitioned folder,
-    or `database:<name>` for tables of those names in any catalog the session knows.
+    or `database:<name>` for tables of those names in any catalog the session knows. If `worksheets` names CSV
+    files exported from a spreadsheet, the rules come from there instead.
     """
 
     spark: SparkSession
     location: str
+    worksheets: str | None = None
 
     def read(self, feed: str) -> DataFrame:
         if self.location.startswith(DATABASE_PREFIX):
@@ -57,7 +60,7 @@ class Feeds:
     @property
     def rules(self) -> DataFrame:
         """The worksheets of business rules."""
-        return self.read("rule_sheet")
+        return read_worksheets(self.spark, self.worksheets) if self.worksheets else self.read("rule_sheet")
 
 
 def feed_stream(spark: SparkSession, feed: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:

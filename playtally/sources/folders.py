@@ -26,6 +26,12 @@ class Folder:
         """The names that Spark's readers do not skip as hidden."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def move_into(self, parent: "Folder", name: str) -> None:
+        """Make this folder appear, with all its files, under a name inside another."""
+        self.file_system.mkdirs(parent.hadoop_path)
+        if not self.file_system.rename(self.hadoop_path, self._hadoop.Path(parent.hadoop_path, name)):
+            raise OSError(f"Could not move {self.path} into {parent.path}")
+
     def read_note(self, name: str) -> str:
         """The text of a small file; empty if it is absent."""
         path = self._hadoop.Path(self.hadoop_path, name)

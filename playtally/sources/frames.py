@@ -24,5 +24,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame with exactly these columns and no rows."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
-    return spark.range(0).select(*nulls).limit(0).alias("empty")
+    row = F.lit(None).cast(_as_struct(schema)).alias("row")
+    return spark.range(0).select(row).select("row.*").limit(0).alias("empty")

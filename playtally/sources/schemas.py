@@ -66,4 +66,4 @@ def conform(rows: DataFrame, feed: str) -> DataFrame:
     declared = StructType.fromDDL(FEED_SCHEMAS[feed])
     if faults := schema_faults(rows.schema, declared, allow_extra=True):
         raise SchemaError(f"{feed}: {'; '.join(faults)}")
-    return rows.select(*declared.names)
+    return rows if rows.columns == declared.names else rows.select(*declared.names)

@@ -25,6 +25,7 @@ _SCHEMA_NOTE = "_schema.json"
 _LOAD_NOTE = "_unfinished_load.json"
 _REPLACE_NOTE = "_unfinished_replace.json"
 _BATCH_NOTE = "_last_batch.json"
+_EMPTIED_NOTE = "_emptied.json"
 
 
 class Table:
@@ -50,8 +51,11 @@ class Table:
         return self.schema() is not None
 
     def partitions(self) -> list[str]:
-        """The partitions that are completely written, found without reading any rows."""
-        return sorted(set(self._listed_partitions()) - set(self._unfinished_partitions()))
+        """The partitions that are completely written and hold rows. Only those that were once emptied are read."""
+        finished = self._finished_partitions()
+        if emptied := finished & self._emptied_partitions():
+            finished -= emptied - set(self.partitions_of(self.read(emptied)))
+        return sorted(finished)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to. Their number is bounded by the calendar or the buckets."""
@@ -65,7 +69,7 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         paths = [self.path]
         if partitions is not None or self._note(_LOAD_NOTE):
-            chosen = set(self.partitions())
+            chosen = self._finished_partitions()
             if partitions is not None:
                 chosen &= {str(value) for value in partitions}
             if not chosen:
@@ -78,9 +82,11 @@ class Table:
         return rows.select(*schema.names)
 
     def create(self, rows: DataFrame) -> None:
+        """Make a new table of the rows. If computing them fails there is still no table, so the call can be retried."""
         if self.exists():
             raise FileExistsError(f"There is already a table at {self.path}")
-        self.append(rows)
+        self._write(rows, "append")
+        self._set_note(_SCHEMA_NOTE, rows.schema.jsonValue())
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as they are; nothing is de-duplicated."""
@@ -91,9 +97,11 @@ class Table:
 
         After a stop, repeating the call adds exactly the rows that are still missing.
         """
-        with persisted(self.prepare(rows)) as offered:
-            stored = self.read(self.partitions_of(offered)).select(*keys)
-            self._write(offered.join(stored, list(keys), "left_anti").select(*offered.columns), "append")
+        rows = self.prepare(rows)
+        if self._listed_partitions():
+            stored = self.read(self.partitions_of(rows)).select(*keys)
+            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+        self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Overwrite the partitions that the rows fall in, or the whole of an unpartitioned table."""
@@ -105,10 +113,10 @@ class Table:
         Whatever a stopped load left behind is replaced.
         """
         rows = self.prepare(rows)
-        if leftovers := self._unfinished_partitions():
+        if leftovers := self._listed_partitions() - self._finished_partitions():
             self.replace(rows, leftovers)
         else:
-            self._set_note(_LOAD_NOTE, {"finished_partitions": self._listed_partitions()})
+            self._set_note(_LOAD_NOTE, {"finished_partitions": self.partitions()})
             self._write(rows, "overwrite")
         self._set_note(_LOAD_NOTE, None)
 
@@ -142,9 +150,15 @@ class Table:
             if touched := self.partitions_of(changes):
                 self.replace(combine(self.read(touched), changes), batch_id=batch_id)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows, displacing stored rows with the same non-null keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+    def upsert(self, changes: DataFrame, keys: Sequence[str], among: Column | str = "true") -> None:
+        """Insert the rows, displacing stored rows with the same non-null keys, in whichever partition those lie.
+
+        Only partitions that gain or lose a row are rewritten. `among` narrows the search for rows to displace.
+        """
+        with persisted(self.prepare(changes)) as new:
+            displaced = self.read().where(among).join(new, list(keys), "left_semi")
+            if touched := self.partitions_of(new.unionByName(displaced)):
+                self.replace(self.read(touched).join(new, list(keys), "left_anti").unionByName(new), touched)
 
     def recover(self) -> None:
         """Complete a replacement that an earlier run left unfinished. Every write does this first."""
@@ -164,11 +178,12 @@ class Table:
 
     def _publish(self, staged: str, partitions: list[str], batch_id: int | None) -> None:
         rows = self.spark.read.schema(self.schema()).parquet(staged)
-        outdated = set(partitions) & set(self._listed_partitions())
+        outdated = set(partitions) & self._listed_partitions()
         self._write(rows, "overwrite")
-        if outdated:
-            # Dynamic overwrite leaves a partition alone when there are no rows for it.
-            for value in sorted(outdated - set(self.partitions_of(rows))):
+        # Dynamic overwrite leaves a partition alone when there are no rows for it.
+        if outdated and (emptied := outdated - set(self.partitions_of(rows))):
+            self._set_note(_EMPTIED_NOTE, {"partitions": sorted(emptied | self._emptied_partitions())})
+            for value in sorted(emptied):
                 rows.drop(self.partition_by).limit(0).write.parquet(self._partition_path(value), "overwrite")
         if batch_id is not None:
             self._set_note(_BATCH_NOTE, {"batch_id": batch_id})
@@ -189,16 +204,20 @@ class Table:
         with temporary_settings(rows.sparkSession, spread):
             rows.write.options(**options).partitionBy(columns).parquet(self.path, mode)
 
-    def _listed_partitions(self) -> list[str]:
+    def _listed_partitions(self) -> set[str]:
         prefix = f"{self.partition_by}="
         names = self._folder.data_names()
         if self.partition_by and not all(name.startswith(prefix) for name in names):
             raise SchemaError(f"The table at {self.path} is not partitioned by {self.partition_by}")
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def _finished_partitions(self) -> set[str]:
+        listed, load = self._listed_partitions(), self._note(_LOAD_NOTE)
+        return listed & set(load["finished_partitions"]) if load else listed
 
-    def _unfinished_partitions(self) -> list[str]:
-        load = self._note(_LOAD_NOTE)
-        return sorted(set(self._listed_partitions()) - set(load["finished_partitions"])) if load else []
+    def _emptied_partitions(self) -> set[str]:
+        noted = self._note(_EMPTIED_NOTE)
+        return set(noted["partitions"]) if noted else set()
 
     def _partition_path(self, value: str) -> str:
         return f"{self.path}/{self.partition_by}={value}"

@@ -2,18 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
 from playtally.functions.dates import elapsed_millis, interval, time_block
-from playtally.operators.joins import lookup_join
-from playtally.streaming.job import EventLog, Period, PeriodTable, StreamJob
+from playtally.streaming.job import LookaheadJob
 
 LONGEST_AD = timedelta(seconds=120)
 
 _BLOCK = timedelta(minutes=10)
-_GROUP = ["playback_id", "ad_slot", "block"]
 
 
 def in_blocks(ad_events: DataFrame) -> DataFrame:
@@ -27,10 +25,11 @@ def in_blocks(ad_events: DataFrame) -> DataFrame:
 def match_ads(blocked: DataFrame) -> DataFrame:
     """Each start with the earliest end of its playback and slot within the longest ad, if there is one.
 
-    A block is walked backwards in time while remembering the last end passed, so starts and ends are never paired up.
+    A block is walked backwards in time, remembering the last end passed, so starts and ends are never paired up.
     """
     is_end = F.col("event_type") == "ad_end"
-    backwards = Window.partitionBy(*_GROUP).orderBy(F.desc("event_ts"), is_end.desc(), F.desc("event_id"))
+    block = Window.partitionBy("playback_id", "ad_slot", "block")
+    backwards = block.orderBy(F.desc("event_ts"), is_end.desc(), F.desc("event_id"))
     passed = backwards.rowsBetween(Window.unboundedPreceding, 0)
     next_end = F.last(F.when(is_end, F.struct("event_id", "event_ts")), ignorenulls=True).over(passed)
     match = F.when(F.col("next_end.event_ts") <= F.col("event_ts") + interval(LONGEST_AD), F.col("next_end"))
@@ -49,24 +48,16 @@ def match_ads(blocked: DataFrame) -> DataFrame:
     )
 
 
-class AdMatching(StreamJob):
+class AdMatching(LookaheadJob):
     """An ad counts as abandoned until its end arrives, which may be before its start or any time after."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "day"):
-        super().__init__(spark, folder)
-        self.log = EventLog(spark, f"{folder}/events", period)
-        self.ads = PeriodTable(spark, f"{folder}/ads", "start_ts", period)
+    columns = ("event_id", "event_ts", "event_type", "playback_id", "ad_slot")
+    time_column = "start_ts"
+    lookahead = LONGEST_AD
 
     def select(self, stream: DataFrame) -> DataFrame:
-        is_ad = F.col("event_type").isin("ad_start", "ad_end") & present("playback_id", "ad_slot", "event_ts")
-        return stream.where(is_ad).select("event_id", "event_ts", "event_type", "playback_id", "ad_slot")
+        is_ad = F.col("event_type").isin("ad_start", "ad_end")
+        return stream.where(is_ad & present("playback_id", "ad_slot", "event_ts"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.add(batch)
-        touched = in_blocks(batch).select(*_GROUP).distinct()
-        nearby = in_blocks(self.log.near(batch, _BLOCK + LONGEST_AD))
-        ads = match_ads(lookup_join(nearby, touched, _GROUP, "left_semi", salts=2))
-        self.ads.upsert(self.ads.with_period(ads), ["start_event_id"])
-
-    def read(self) -> DataFrame:
-        return self.ads.read().drop(self.ads.partition_by)
+    def compute(self, events: DataFrame) -> DataFrame:
+        return match_ads(in_blocks(events))

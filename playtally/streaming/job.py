@@ -1,37 +1,35 @@
 """What the streaming jobs share.
 
 None of them may drop a late row, so no watermark could ever clear Spark's state store. Their memory lives in
-partitioned tables instead: a micro-batch reads and rewrites only the partitions it touches, and applying the
-same micro-batch again changes nothing.
+partitioned tables instead: a micro-batch rewrites only the partitions it touches, and applying the same
+micro-batch again changes nothing.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.columns import ColumnLike, as_column
-from playtally.functions.dates import each_day, interval, utc_date
+from playtally.functions.dates import interval
 from playtally.sources.scratch import persisted
-from playtally.sources.tables import Table
-
-Period = Literal["day", "week", "month"]
+from playtally.streaming.periods import PERIOD_HOURS, EventLog, PeriodTable
 
 
 class StreamJob(ABC):
-    """A job over the feed named `feed`. Its tables and its saved progress lie together in one shared folder."""
+    """A job over the `columns` of the feed named `feed`. Its tables and saved progress lie in one shared folder."""
 
     feed = "player_events"
+    columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def select(self, stream: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs, chosen in the stream so that the choice reaches the scan."""
+        """The rows that the job needs, chosen in the stream so that the choice reaches the scan."""
         return stream
 
     @abstractmethod
@@ -44,50 +42,40 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Runs at the interval `every`, or else until the input is used up."""
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            with persisted(batch):
-                self.apply(batch, batch_id)
-
-        writer = self.select(stream).writeStream.foreachBatch(process)
+        writer = self.select(stream.select(*self.columns)).writeStream.foreachBatch(self.apply)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
 
-class PeriodTable(Table):
-    """A table partitioned by the UTC day, week or month of one timestamp column.
+class LookaheadJob(StreamJob):
+    """A job whose result row at `time_column` depends only on the events from then until `lookahead` later.
 
-    Days suit a live stream. Longer periods suit catching up on history, when a micro-batch spans months.
+    The periods that a micro-batch affects are computed afresh from the event log. The stored result is never an
+    input, so a write that stops halfway is put right when its micro-batch is replayed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str, period: Period = "day"):
-        super().__init__(spark, path, f"{period}_dt")
-        self._time_column = time_column
-        self._period = period
-
-    def with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition_by, self._period_of(utc_date(self._time_column)))
-
-    def periods_around(self, rows: DataFrame, start: ColumnLike, end: ColumnLike, margin: timedelta) -> list[str]:
-        """The partitions that overlap any row's span of time, widened by a margin on both sides."""
-        first, last = as_column(start) - interval(margin), as_column(end) + interval(margin)
-        spans = rows.select(utc_date(first).alias("first"), utc_date(last).alias("last")).distinct()
-        days = spans.select(each_day("first", "last").alias("day"))
-        return self.partitions_of(days.select(self._period_of(F.col("day")).alias(self.partition_by)))
+    time_column: str
+    lookahead: timedelta
 
-    def _period_of(self, day: Column) -> Column:
-        return day if self._period == "day" else F.trunc(day, self._period)
+    def __init__(self, spark: SparkSession, folder: str, period_hours: int = PERIOD_HOURS):
+        super().__init__(spark, folder)
+        self.log = EventLog(spark, f"{folder}/events", period_hours)
+        self.results = PeriodTable(spark, f"{folder}/results", self.time_column, period_hours)
 
+    @abstractmethod
+    def compute(self, events: DataFrame) -> DataFrame:
+        """The result rows of distinct events. Further events may change or add rows, but never remove one."""
 
-class EventLog(PeriodTable):
-    """The events that a job has seen, once each, for recomputing whatever a late event affects."""
-
-    def __init__(self, spark: SparkSession, path: str, period: Period = "day"):
-        super().__init__(spark, path, "event_ts", period)
-
-    def add(self, events: DataFrame) -> None:
-        self.append_new(self.with_period(events.distinct()), ["event_id"])
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        earliest_affected = F.col("event_ts") - interval(self.lookahead)
+        with persisted(batch):
+            self.log.add(batch)
+            affected = self.log.periods_of(batch, earliest_affected, "event_ts")
+        # A lookahead is shorter than an hour, so a period needs no more than the beginning of the next.
+        nearby = self.log.read({*affected, *(period + 1 for period in affected)})
+        matters = self.log.period("event_ts").isin(affected) | self.log.period(earliest_affected).isin(affected)
+        rows = self.results.with_period(self.compute(nearby.where(matters)))
+        self.results.overwrite(rows.where(F.col(self.results.partition_by).isin(affected)))
 
-    def near(self, events: DataFrame, margin: timedelta) -> DataFrame:
-        """The logged events of all periods that come within a margin of the given ones."""
-        return self.read(self.periods_around(events, "event_ts", "event_ts", margin))
+    def read(self) -> DataFrame:
+        return self.results.read().drop(self.results.partition_by)

@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import interval, utc_date
+from playtally.functions.dates import interval, utc_date, utc_month_id
 from playtally.functions.measures import positive_total
-from playtally.streaming.job import PeriodTable, StreamJob
+from playtally.sources.scratch import persisted
+from playtally.sources.tables import Table
+from playtally.streaming.job import StreamJob
 
 USABLE = "ok"
 CLOCK_TOLERANCE = timedelta(minutes=5)
@@ -33,14 +35,16 @@ class EventLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = PeriodTable(spark, f"{folder}/events", "received_ts", "day")
-        self.quarantine = PeriodTable(spark, f"{folder}/quarantine", "received_ts", "month")
+        self.events = Table(spark, f"{folder}/events", "received_dt")
+        self.quarantine = Table(spark, f"{folder}/quarantine", "received_month_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = batch.distinct().withColumn("status", event_status())
-        is_usable = F.col("status") == USABLE
-        self.events.append_new(self.events.with_period(judged.where(is_usable).drop("status")), ["event_id"])
-        self.quarantine.append_new(self.quarantine.with_period(judged.where(~is_usable)), ["event_id"])
+        usable = batch.where(event_status() == USABLE).withColumn("received_dt", utc_date("received_ts"))
+        labels = {"status": event_status(), "received_month_id": utc_month_id("received_ts")}
+        unusable = batch.withColumns(labels).where(F.col("status") != USABLE)
+        with persisted(batch):
+            self.events.append_new(usable.distinct(), ["event_id"])
+            self.quarantine.append_new(unusable.distinct(), ["event_id"])
 
     def read(self) -> DataFrame:
         """Stored events, how many of them came late, and their seconds, per day of receipt and status."""

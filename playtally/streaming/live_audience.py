@@ -9,50 +9,42 @@ from playtally.functions.columns import present
 from playtally.functions.measures import positive_total
 from playtally.functions.viewing import is_live
 from playtally.operators.catalog import videos, with_video
-from playtally.operators.joins import lookup_join
-from playtally.sources.scratch import persisted
-from playtally.streaming.job import EventLog, Period, PeriodTable, StreamJob
+from playtally.sources.scratch import stash
+from playtally.streaming.job import LookaheadJob
+from playtally.streaming.periods import PERIOD_HOURS
 
 WINDOW_MINUTES = 15
 SLIDE_MINUTES = 5
 
-_KEYS = ["video_guid", "window_start"]
 
-
-def in_windows(events: DataFrame) -> DataFrame:
-    """Each event once for every `window_start` whose window holds it."""
+def window_audiences(events: DataFrame) -> DataFrame:
+    """The exact audience and the seconds watched of each video in every sliding window that has events."""
     window = F.window("event_ts", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-    return events.withColumn("window_start", window["start"])
-
-
-def window_audiences(windowed: DataFrame) -> DataFrame:
-    return windowed.groupBy(*_KEYS).agg(
-        F.count_distinct("visitor_id").alias("visitors"),
-        F.count_distinct("playback_id").alias("playbacks"),
-        positive_total("watched_sec").alias("watched_sec"),
+    return (
+        events.withColumn("window_start", window["start"])
+        .groupBy("video_guid", "window_start")
+        .agg(
+            F.count_distinct("visitor_id").alias("visitors"),
+            F.count_distinct("playback_id").alias("playbacks"),
+            positive_total("watched_sec").alias("watched_sec"),
+        )
     )
 
 
-class LiveAudience(StreamJob):
-    """Exact distinct counts cannot be added to, so the windows that a micro-batch falls in are counted afresh."""
+class LiveAudience(LookaheadJob):
+    """Exact distinct counts cannot be added to, so the windows around a micro-batch are counted afresh."""
 
-    def __init__(self, spark: SparkSession, folder: str, content: DataFrame, period: Period = "day"):
-        super().__init__(spark, folder)
-        self.live_videos = videos(content).where(is_live("category"))
-        self.log = EventLog(spark, f"{folder}/events", period)
-        self.windows = PeriodTable(spark, f"{folder}/windows", "window_start", period)
+    columns = ("event_id", "event_ts", "video_guid", "visitor_id", "playback_id", "watched_sec")
+    time_column = "window_start"
+    lookahead = timedelta(minutes=WINDOW_MINUTES)
+
+    def __init__(self, spark: SparkSession, folder: str, content: DataFrame, period_hours: int = PERIOD_HOURS):
+        super().__init__(spark, folder, period_hours)
+        self.live_videos = videos(content).where(is_live("category")).select("video_guid")
 
     def select(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where(present("event_ts", "video_guid"))
-        return timed.select("event_id", "event_ts", "video_guid", "visitor_id", "playback_id", "watched_sec")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(with_video(batch, self.live_videos)) as live:
-            self.log.add(live)
-            touched = in_windows(live).select(*_KEYS).distinct()
-            nearby = in_windows(self.log.near(live, timedelta(minutes=WINDOW_MINUTES)))
-            audiences = window_audiences(lookup_join(nearby, touched, _KEYS, "left_semi"))
-            self.windows.upsert(self.windows.with_period(audiences), _KEYS)
-
-    def read(self) -> DataFrame:
-        return self.windows.read().drop(self.windows.partition_by)
+        # Stashed, the catalog is worked through once per start and not once per micro-batch.
+        return with_video(stream.where(present("event_ts")), stash(self.live_videos))
+
+    def compute(self, events: DataFrame) -> DataFrame:
+        return window_audiences(events)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
@@ -12,38 +12,49 @@ from playtally.operators.catalog import videos, with_video
 from playtally.operators.duplicates import latest_per_key
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import with_running_total
-from playtally.sources.scratch import persisted
+from playtally.sources.scratch import persisted, stash
 from playtally.sources.tables import BucketedTable
 from playtally.streaming.job import StreamJob
+from playtally.streaming.periods import PERIOD_HOURS, EventLog, PeriodTable
 
 _VIEWER_VIDEO = ["visitor_id", "video_guid"]
 _PLAYBACK_VIDEO = ["playback_id", "video_guid"]
 _EVENT_ORDER = ["event_ts", "event_id"]
 
 
+def _latest_points(points: DataFrame) -> DataFrame:
+    return latest_per_key(points, _VIEWER_VIDEO, _EVENT_ORDER)
+
+
 class ResumePoints(StreamJob):
     """Each visitor's last position in every video they have not finished.
 
     A finished video keeps a marker row, so that an older event arriving later cannot bring it back.
+
+    A busy micro-batch touches every bucket. Where rewriting them each time costs too much, raise `merge_every`:
+    the micro-batches in between only add their rows, and `read` still gives each pair's latest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    columns = (*_VIEWER_VIDEO, *_EVENT_ORDER, "playhead_sec", "event_type")
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16, merge_every: int = 1):
         super().__init__(spark, folder)
         self.points = BucketedTable(spark, f"{folder}/points", _VIEWER_VIDEO, buckets)
+        self.merge_every = merge_every
 
     def select(self, stream: DataFrame) -> DataFrame:
         positioned = stream.where(present(*_VIEWER_VIDEO, "event_ts") & (F.col("playhead_sec") >= 0))
-        is_finished = F.col("event_type").eqNullSafe("complete").alias("is_finished")
-        return positioned.select(*_VIEWER_VIDEO, *_EVENT_ORDER, "playhead_sec", is_finished)
+        return positioned.withColumn("is_finished", F.col("event_type").eqNullSafe("complete")).drop("event_type")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def latest(rows: DataFrame) -> DataFrame:
-            return latest_per_key(rows, _VIEWER_VIDEO, _EVENT_ORDER)
-
-        self.points.merge(self.points.with_bucket(latest(batch)), lambda stored, new: latest(stored.unionByName(new)))
+        changes = self.points.with_bucket(_latest_points(batch))
+        if batch_id % self.merge_every:
+            self.points.append(changes)
+        else:
+            self.points.merge(changes, lambda stored, new: _latest_points(stored.unionByName(new)))
 
     def read(self) -> DataFrame:
-        unfinished = self.points.read().where(~F.col("is_finished"))
+        unfinished = _latest_points(self.points.read()).where(~F.col("is_finished"))
         return unfinished.select(*_VIEWER_VIDEO, "playhead_sec", F.col("event_ts").alias("updated_ts"))
 
 
@@ -52,7 +63,7 @@ def qualifying_moments(beats: DataFrame) -> DataFrame:
     hour = time_block("event_ts", timedelta(hours=1))
     watched = F.col("running")
 
-    def qualifies(seconds):
+    def qualifies(seconds: Column) -> Column:
         return qualified_view("is_live", seconds, "length_in_seconds")
 
     return (
@@ -65,25 +76,27 @@ def qualifying_moments(beats: DataFrame) -> DataFrame:
 class QualifiedPlaybacks(StreamJob):
     """Works out again the playbacks that a micro-batch adds to, since a late event may move their moment earlier."""
 
-    def __init__(self, spark: SparkSession, folder: str, content: DataFrame, buckets: int = 16):
+    columns = (*_PLAYBACK_VIDEO, *_EVENT_ORDER, "watched_sec")
+
+    def __init__(self, spark: SparkSession, folder: str, content: DataFrame, period_hours: int = PERIOD_HOURS):
         super().__init__(spark, folder)
-        entries = videos(content).withColumn("is_live", is_live("category"))
+        entries = videos(content).select("video_guid", is_live("category").alias("is_live"), "length_in_seconds")
         self.eligible = entries.where(F.col("is_live") | (F.col("length_in_seconds") > 0))
-        self.beats = BucketedTable(spark, f"{folder}/beats", ["playback_id"], buckets)
-        self.qualified = BucketedTable(spark, f"{folder}/qualified", ["playback_id"], buckets)
+        self.log = EventLog(spark, f"{folder}/events", period_hours)
+        self.qualified = PeriodTable(spark, f"{folder}/qualified", "qualified_ts", period_hours)
 
     def select(self, stream: DataFrame) -> DataFrame:
         beats = stream.where(present(*_PLAYBACK_VIDEO, "event_ts") & is_plausible_beat("watched_sec"))
-        return beats.select(*_PLAYBACK_VIDEO, *_EVENT_ORDER, "watched_sec")
+        return with_video(beats, stash(self.eligible), "is_live", "length_in_seconds")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        described = with_video(batch.distinct(), self.eligible, "is_live", "length_in_seconds")
-        with persisted(self.beats.with_bucket(described)) as new:
-            self.beats.append_new(new, ["event_id"])
-            logged = self.beats.read(self.beats.partitions_of(new))
-            touched = new.select(*_PLAYBACK_VIDEO).distinct()
-            moments = qualifying_moments(lookup_join(logged, touched, _PLAYBACK_VIDEO, "left_semi"))
-            self.qualified.upsert(self.qualified.with_bucket(moments), _PLAYBACK_VIDEO)
+        with persisted(batch):
+            self.log.add(batch)
+            # A playback may have events in any period. Where ids rise with time, their range skips the old files.
+            in_range = F.col("playback_id").between(*batch.agg(F.min("playback_id"), F.max("playback_id")).first())
+            touched = batch.select(*_PLAYBACK_VIDEO).distinct()
+            history = lookup_join(self.log.read().where(in_range), touched, _PLAYBACK_VIDEO, "left_semi")
+            self.qualified.upsert(self.qualified.with_period(qualifying_moments(history)), _PLAYBACK_VIDEO, in_range)
 
     def read(self) -> DataFrame:
         return self.qualified.read().drop(self.qualified.partition_by)

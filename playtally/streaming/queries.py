@@ -14,7 +14,7 @@ from playtally.streaming.replay import replay
 from playtally.streaming.sessions import ViewingSessions
 
 # A micro-batch of a replay spans months.
-_PERIOD = "month"
+_PERIOD_HOURS = 30 * 24
 
 
 def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +31,17 @@ def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running audience of live video in sliding quarter-hour windows."""
     feeds = Feeds(spark, data_dir)
-    return replay(LiveAudience(spark, scratch_path(spark, "live_audience"), feeds.content, _PERIOD), feeds)
+    return replay(LiveAudience(spark, scratch_path(spark, "live_audience"), feeds.content, _PERIOD_HOURS), feeds)
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's viewing sessions, which end after thirty idle minutes."""
-    return replay(ViewingSessions(spark, scratch_path(spark, "sessions"), _PERIOD), Feeds(spark, data_dir))
+    return replay(ViewingSessions(spark, scratch_path(spark, "sessions"), _PERIOD_HOURS), Feeds(spark, data_dir))
 
 
 def stream_ad_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad start with its end, or marked as abandoned."""
-    return replay(AdMatching(spark, scratch_path(spark, "ads"), _PERIOD), Feeds(spark, data_dir))
+    return replay(AdMatching(spark, scratch_path(spark, "ads"), _PERIOD_HOURS), Feeds(spark, data_dir))
 
 
 def stream_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def stream_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_qualified_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment at which each playback became a qualified view."""
     feeds = Feeds(spark, data_dir)
-    return replay(QualifiedPlaybacks(spark, scratch_path(spark, "qualified"), feeds.content), feeds)
+    return replay(QualifiedPlaybacks(spark, scratch_path(spark, "qualified"), feeds.content, _PERIOD_HOURS), feeds)

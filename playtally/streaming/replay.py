@@ -1,26 +1,34 @@
-"""Running a streaming job over a feed that is already stored, to build its tables from history."""
+"""Running a streaming job over a feed that is already stored, to build its tables from history.
 
-from collections.abc import Iterable
+A feed that lies in a folder of many files can be streamed where it is, with `feed_stream`. A replay is for the
+others, single files and catalog tables, whose rows first have to be cut into deliveries.
+"""
 
 from pyspark.sql import DataFrame
 
 from playtally.functions.dates import epoch_micros
-from playtally.operators.batches import arrival_batches
+from playtally.operators.batches import batch_number
 from playtally.sources.feeds import Feeds, feed_stream
+from playtally.sources.folders import Folder
 from playtally.streaming.job import StreamJob
 
 _ARRIVAL_TIMES = {"video_detail": "load_ts", "player_events": "received_ts"}
 
 
-def deliver(job: StreamJob, deliveries: Iterable[DataFrame]) -> None:
-    """Put each delivery in the job's inbox and let the job resume, take it as a micro-batch, and stop."""
-    inbox = f"{job.folder}/inbox"
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        job.start(feed_stream(job.spark, job.feed, inbox)).awaitTermination()
-
-
 def replay(job: StreamJob, feeds: Feeds, batches: int = 3) -> DataFrame:
-    """Stream the job's whole feed through it in order of arrival, and return the stored result."""
-    deliver(job, arrival_batches(feeds.read(job.feed), epoch_micros(_ARRIVAL_TIMES[job.feed]), batches))
+    """Stream the whole feed through a new job in order of arrival, and return the stored result.
+
+    The columns that the job reads are copied once. Each delivery is then moved into the job's inbox, and the job
+    resumes, takes it as one micro-batch, and stops.
+    """
+    rows = feeds.read(job.feed)
+    pending, inbox = (Folder(job.spark, f"{job.folder}/{name}") for name in ("pending", "inbox"))
+    delivery = batch_number(rows, epoch_micros(_ARRIVAL_TIMES[job.feed]), batches)
+    rows.select(*job.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(pending.path)
+    if not pending.data_names():
+        # An empty feed is one empty delivery, from which the job makes its empty tables.
+        rows.write.parquet(f"{pending.path}/delivery=0")
+    for number in sorted(int(name.removeprefix("delivery=")) for name in pending.data_names()):
+        Folder(job.spark, f"{pending.path}/delivery={number}").move_into(inbox, str(number))
+        job.start(feed_stream(job.spark, job.feed, f"{inbox.path}/*")).awaitTermination()
     return job.read()

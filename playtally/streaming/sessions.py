@@ -10,7 +10,8 @@ from playtally.functions.dates import interval, time_block
 from playtally.functions.measures import positive_total
 from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import persisted
-from playtally.streaming.job import EventLog, Period, PeriodTable, StreamJob
+from playtally.streaming.job import StreamJob
+from playtally.streaming.periods import PERIOD_HOURS, EventLog, PeriodTable
 
 IDLE_GAP = timedelta(minutes=30)
 
@@ -46,38 +47,39 @@ def sessionize(events: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
 class ViewingSessions(StreamJob):
     """Rebuilds, per visitor, the stretch of time around the new events, since a late one may join two sessions."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "day", gap: timedelta = IDLE_GAP):
+    columns = ("event_id", "event_ts", "visitor_id", "playback_id", "video_guid", "watched_sec")
+
+    def __init__(self, spark: SparkSession, folder: str, period_hours: int = PERIOD_HOURS, gap: timedelta = IDLE_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        self.log = EventLog(spark, f"{folder}/events", period)
+        self.log = EventLog(spark, f"{folder}/events", period_hours)
         # Stored by their end, sessions that ended before a micro-batch begins are never read.
-        self.sessions = PeriodTable(spark, f"{folder}/sessions", "end_ts", period)
+        self.sessions = PeriodTable(spark, f"{folder}/sessions", "end_ts", period_hours)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        placed = stream.where(present("visitor_id", "event_ts"))
-        return placed.select("event_id", "event_ts", "visitor_id", "playback_id", "video_guid", "watched_sec")
+        return stream.where(present("visitor_id", "event_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.add(batch)
         self.sessions.prepare(self.sessions.with_period(sessionize(batch, self.gap)))
-        with persisted(self._stretches(batch)) as stretches:
+        with persisted(batch), persisted(self._stretches(batch)) as stretches:
 
-            def within_stretch(rows: DataFrame, moment: str) -> DataFrame:
-                joined = lookup_join(rows, stretches, ["visitor_id"], "left")
-                return joined.select(*rows.columns, is_true(F.col(moment).between(F.col("from_ts"), F.col("to_ts"))).alias("inside"))
+            def located(rows: DataFrame, moment: str) -> DataFrame:
+                inside = is_true(F.col(moment).between(F.col("from_ts"), F.col("to_ts"))).alias("inside")
+                return lookup_join(rows, stretches, ["visitor_id"], "left").select(*rows.columns, inside)
 
-            periods = self.log.periods_around(stretches, "from_ts", "to_ts", timedelta(0))
-            events = within_stretch(self.log.read(periods), "event_ts").where("inside")
-            untouched = within_stretch(self.sessions.read(periods), "end_ts").where("not inside").drop("inside")
+            self.log.add(batch)
+            periods = self.log.periods_between(stretches, "from_ts", "to_ts")
+            events = located(self.log.read(periods), "event_ts").where("inside")
+            untouched = located(self.sessions.read(periods), "end_ts").where("not inside").drop("inside")
             rebuilt = self.sessions.with_period(sessionize(events, self.gap))
             self.sessions.replace(untouched.unionByName(rebuilt), periods)
 
     def _stretches(self, batch: DataFrame) -> DataFrame:
         """Per visitor, `from_ts` and `to_ts` around the new events and the stored sessions within a gap of them."""
         new = batch.groupBy("visitor_id").agg(F.min("event_ts").alias("from_ts"), F.max("event_ts").alias("to_ts"))
-        earliest = min(self.sessions.periods_around(batch, "event_ts", "event_ts", self.gap), default=None)
-        stored = self.sessions.read(period for period in self.sessions.partitions() if earliest and period >= earliest)
         gap = interval(self.gap)
+        near = self.sessions.periods_of(batch, F.col("event_ts") - gap)
+        stored = self.sessions.read(period for period in self.sessions.periods() if near and period >= near[0])
         reached = lookup_join(stored, new, ["visitor_id"]).where(
             (F.col("end_ts") > F.col("from_ts") - gap) & (F.col("start_ts") < F.col("to_ts") + gap)
         )

@@ -10,7 +10,10 @@ from playtally.sources.feeds import Feeds
 from tests.awkward import awkward_feeds
 from tests.support import write_feeds
 
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Suited to thousands of tiny jobs. Without its native library, Hadoop starts a process for every file it writes.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")

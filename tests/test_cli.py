@@ -1,6 +1,7 @@
 """The command line, from arguments to stored results."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -45,11 +46,24 @@ def test_the_daily_load_takes_its_settings_skips_and_can_be_restated(spark, run,
     options = "--target TARGET --start 2024-06-01 --sheet clickstream --exclude-partners p|syn q|syn"
     for _ in range(2):
         run(f"load-kpi {options} --run-time 2024-06-03T23:00-05:00 --closed-days-only")
-    assert capsys.readouterr().out.splitlines() == ["Done.", "Nothing to do."]
+    assert capsys.readouterr().out.splitlines() == ["Done.", f"{target} now reaches 2024-06-03.", "Nothing to do."]
     table = Table(spark, target, "day_dt")
     assert table.partitions() == ["2024-06-01", "2024-06-02", "2024-06-03"]
     assert set(rows_of(table.read(), "caca_partner")) == {("none",), ("affiliate",)}
+    assert run(f"check-kpi {options}") == 1
+    assert "2024-06-03: " in capsys.readouterr().out
     assert run(f"restate-kpi {options} --since 2024-06-04T04:00 --run-day 2024-07-01") == 0
+    assert run(f"check-kpi {options}") == 0
+
+
+def test_rules_can_be_exported_edited_and_used_from_csv(run, target, capsys):
+    assert run("export-rules --target TARGET") == 0
+    (exported,) = Path(target).glob("sheet=clickstream_bq/*.csv")
+    edited = Path(target).with_name("edited.csv")
+    edited.write_text(exported.read_text("utf-8").replace("geo_country_cd", "no_such_column"), "utf-8")
+    assert run("check-rules clickstream_bq --worksheets TARGET") == 0
+    assert run(f"check-rules clickstream_bq --worksheets {edited}") == 1
+    assert "stage 1, region: " in capsys.readouterr().out
 
 
 def test_a_faulty_sheet_is_reported_and_nothing_is_written(spark, run, target, capsys):

@@ -1,12 +1,15 @@
-"""Every query that SQL can state returns what its statement returns in DuckDB."""
+"""Every query that SQL can state returns what its statement returns in DuckDB, by a plan that can scale."""
+
+import re
 
 import pytest
 
 from playtally import crosscheck
 from playtally.queries import all_queries
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, physical_plan
 
 STATED = sorted(crosscheck.statement_files())
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|GlobalLimit|CollectLimit")
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -17,4 +20,6 @@ def test_on_the_sample_feeds(spark, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_feeds_with_shuffled_joins(spark, awkward, no_broadcast, name):
-    assert_matches_sql(all_queries()[name](spark, awkward.location), name, awkward.location)
+    result = all_queries()[name](spark, awkward.location)
+    assert not UNSCALABLE.search(physical_plan(result))
+    assert_matches_sql(result, name, awkward.location)

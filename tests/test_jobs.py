@@ -12,7 +12,7 @@ from playtally.plans.ingest.catalog_changes import StoredCatalog
 from playtally.plans.ingest.clickstream import ValidatedClickstream
 from playtally.plans.ingest.statements import Statements
 from playtally.plans.ingest.suite_report import SuiteFigures
-from playtally.plans.kpi import loading
+from playtally.plans.kpi import checks, loading
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.plans.networks.traffic import backfill, monthly_traffic
 from playtally.plans.reports import monthly
@@ -84,6 +84,27 @@ def test_rebuilding_drops_days_that_no_longer_have_rows(spark, kpi, target):
     assert streams_by_day(target) == {2: 2, 3: 1}
 
 
+def test_a_day_that_a_rebuild_emptied_is_loaded_again_later(spark, kpi, target):
+    loading.build_table(kpi, viewings(spark, (1, 2), (3, 4)), target)
+    loading.build_table(kpi, viewings(spark, (1, 2)), target)
+    loading.add_new_days(kpi, viewings(spark, (1, 2), (2, 3), (3, 4)), target)
+    assert streams_by_day(target) == {1: 1, 2: 1, 3: 1}
+    assert target.partitions()[-1] == "2024-01-03"
+
+
+def test_the_table_check_finds_late_doubled_and_absent_days(spark, kpi, target):
+    on_time = viewings(spark, (1, 2), (2, 3), (4, 5))
+    loading.build_table(kpi, on_time, target)
+    target.append(kpi.summary(viewings(spark, (4, 5))))
+    report = checks.compare_with_feed(kpi, on_time.union(viewings(spark, (2, 9), (3, 9), (8, 9))), target)
+    assert rows_of(report, "day_dt", "missing_rows", "surplus_rows", "changed_rows", "is_current") == [
+        ("2024-01-01", 0, 0, 0, True),
+        ("2024-01-02", 0, 0, 1, False),
+        ("2024-01-03", 1, 0, 0, False),
+        ("2024-01-04", 0, 1, 1, False),
+    ]
+
+
 def test_a_backfill_resumes_completes_short_months_and_reaches_back(spark, awkward, tmp_path):
     inputs, target = (awkward.detail, Snapshots(awkward.archive)), Table(spark, str(tmp_path), "month_id")
     backfill(*inputs, target, date(2023, 6, 1), date(2024, 3, 2))

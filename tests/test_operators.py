@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import floor_to
 from playtally.operators import graphs, ordered
-from playtally.operators.baskets import Baskets, frequent_sets, nearest_items
+from playtally.operators.baskets import Baskets, frequent_sets, greedy_cover, nearest_items
 from playtally.operators.batches import arrival_batches
 from playtally.operators.duplicates import latest_per_key, repeat_rows
 from playtally.operators.joins import lookup_join
@@ -164,3 +164,15 @@ def test_frequent_sets_are_exact_wherever_wide_baskets_begin(spark, seed, narrow
     for size, sets in zip((2, 3), found):
         counts = Counter(members for basket in baskets for members in combinations(sorted(basket), size))
         assert_same_rows(sets, [(*members, count) for members, count in counts.items() if count >= 4])
+
+
+@pytest.mark.parametrize(("seed", "narrow_width"), [(1, 100), (2, 3)])
+def test_the_greedy_cover_is_exact_wherever_wide_baskets_begin(spark, seed, narrow_width):
+    baskets = random_baskets(seed)
+    uncovered, expected = baskets, []
+    for _ in range(4):
+        counts = Counter(item for basket in uncovered for item in basket)
+        best = min(counts, key=lambda item: (-counts[item], item))
+        expected.append((best, counts[best]))
+        uncovered = [basket for basket in uncovered if best not in basket]
+    assert list(greedy_cover(Baskets.split(memberships(spark, baskets), narrow_width), 4).items()) == expected

@@ -7,15 +7,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playtally.plans.kpi.daily import DailyKpi
+from playtally.sources.feeds import Feeds, feed_stream
 from playtally.sources.scratch import stash
 from playtally.streaming.ads import AdMatching
 from playtally.streaming.kpi import KpiStream
 from playtally.streaming.landing import EventLanding
 from playtally.streaming.live_audience import LiveAudience
 from playtally.streaming.progress import QualifiedPlaybacks, ResumePoints
-from playtally.streaming.replay import deliver
+from playtally.streaming.replay import replay
 from playtally.streaming.sessions import ViewingSessions
-from tests.support import assert_matches_sql, data_files, feed, rows_of, stopped_write
+from tests.support import assert_matches_sql, data_files, feed, rows_of, stopped_write, write_feeds
 
 MIDNIGHT = datetime(2024, 2, 1)
 
@@ -23,14 +24,22 @@ MIDNIGHT = datetime(2024, 2, 1)
 JOBS = {
     "stream_daily_kpi": (lambda feeds, at: KpiStream(feeds.spark, at, DailyKpi.of(feeds)), "kpi"),
     "stream_event_landing": (lambda feeds, at: EventLanding(feeds.spark, at), "quarantine"),
-    "stream_live_audience": (lambda feeds, at: LiveAudience(feeds.spark, at, feeds.content), "windows"),
+    "stream_live_audience": (lambda feeds, at: LiveAudience(feeds.spark, at, feeds.content), "results"),
     "stream_viewing_sessions": (lambda feeds, at: ViewingSessions(feeds.spark, at), "sessions"),
-    "stream_ad_matching": (lambda feeds, at: AdMatching(feeds.spark, at), "ads"),
+    "stream_ad_matching": (lambda feeds, at: AdMatching(feeds.spark, at), "results"),
     "stream_resume_points": (lambda feeds, at: ResumePoints(feeds.spark, at, 4), "points"),
     "stream_qualified_playbacks": (lambda feeds, at: QualifiedPlaybacks(feeds.spark, at, feeds.content), "qualified"),
 }
 
 
+def deliver(job, deliveries):
+    """Put each delivery in the job's inbox and let the job resume, take it as a micro-batch, and stop."""
+    inbox = f"{job.folder}/inbox"
+    for delivery in deliveries:
+        delivery.write.mode("append").parquet(inbox)
+        job.start(feed_stream(job.spark, job.feed, inbox)).awaitTermination()
+
+
 @pytest.mark.parametrize("query", JOBS)
 def test_random_batches_and_a_stop_in_mid_write_change_nothing(awkward, tmp_path, query):
     make_job, table = JOBS[query]
@@ -58,7 +67,7 @@ def test_a_late_event_joins_two_sessions_stored_on_different_days(spark, tmp_pat
     job = ViewingSessions(spark, str(tmp_path))
     deliver(job, [events(spark, -900_000, -900, 900)])
     assert job.read().count() == 3
-    long_ago = data_files(f"{job.sessions.path}/day_dt=2024-01-21")
+    long_ago = data_files(f"{job.sessions.path}/{job.sessions.partition_by}={job.sessions.periods()[0]}")
     deliver(job, [events(spark, -1)])
     sessions = [(at(-900_000), at(-900_000), 1), (at(-900), at(900), 3)]
     assert rows_of(job.read(), "start_ts", "end_ts", "event_cnt") == sessions
@@ -72,8 +81,9 @@ def test_an_ad_end_may_come_first_on_the_next_day_and_close_two_starts(spark, tm
     assert dict(rows_of(job.read(), "start_ts", "played_ms")) == {at(-60.5): None, at(-60): 120_000, at(59.9995): 0}
 
 
-def test_only_a_newer_event_brings_a_finished_video_back(spark, tmp_path):
-    job = ResumePoints(spark, str(tmp_path))
+@pytest.mark.parametrize("merge_every", [1, 2])
+def test_only_a_newer_event_brings_a_finished_video_back(spark, tmp_path, merge_every):
+    job = ResumePoints(spark, str(tmp_path), merge_every=merge_every)
     deliver(job, [events(spark, 50, event_type="complete", playhead_sec=99), events(spark, 10, playhead_sec=5)])
     assert job.read().isEmpty()
     deliver(job, [events(spark, 70, playhead_sec=3)])
@@ -87,3 +97,16 @@ def test_a_late_event_moves_the_qualifying_moment_earlier(spark, tmp_path):
     assert rows_of(job.read(), "qualified_ts", "qualified_sec") == [(at(90), 90)]
     deliver(job, [events(spark, -9_000_000, watched_sec=1)])
     assert rows_of(job.read(), "qualified_ts", "qualified_sec") == [(at(60), 61)]
+    deliver(job, [events(spark, -200_000, watched_sec=60)])
+    assert rows_of(job.read(), "qualified_ts", "qualified_sec") == [(at(-200_000), 61)]
+
+
+def test_a_replay_takes_the_feed_in_as_many_micro_batches_as_asked(spark, awkward, tmp_path):
+    assert not replay(AdMatching(spark, str(tmp_path)), awkward, batches=4).isEmpty()
+    assert sorted(path.name for path in tmp_path.glob("progress/commits/[0-9]")) == ["0", "1", "2", "3"]
+
+
+def test_replaying_an_empty_feed_gives_an_empty_table(spark, tmp_path):
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", {}))
+    for job in (AdMatching(spark, f"{tmp_path}/ads"), ViewingSessions(spark, f"{tmp_path}/sessions")):
+        assert replay(job, feeds).isEmpty()

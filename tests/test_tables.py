@@ -74,6 +74,21 @@ def test_a_failing_query_leaves_the_table_as_it_was(spark, table):
     assert stored(table) == [(1, 5)]
 
 
+def test_creating_can_be_retried_after_a_failing_query(spark, table):
+    with pytest.raises(PySparkException):
+        table.create(figures(spark, (1, 0)).repartition(2).selectExpr("day_dt", "6 div amount AS amount"))
+    table.create(figures(spark, (1, 5)))
+    assert stored(table) == [(1, 5)]
+
+
+def test_an_upsert_moves_a_key_between_partitions_and_leaves_the_others(spark, table):
+    table.load(figures(spark, (1, 5), (2, 6)))
+    untouched = data_files(f"{table.path}/day_dt=2024-01-02")
+    table.upsert(figures(spark, (3, 5)), ["amount"])
+    assert (stored(table), loaded_days(table)) == ([(2, 6), (3, 5)], [day(2), day(3)])
+    assert untouched <= data_files(table.path)
+
+
 def test_half_written_days_do_not_count_and_are_replaced(spark, table):
     table.load(figures(spark, (1, 5)))
     finished = data_files(table.path)
