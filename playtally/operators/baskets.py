@@ -135,9 +135,10 @@ def _add_wide_baskets(narrow_pairs: DataFrame, baskets: Baskets, count: int) ->
     placed = _with_size(members, baskets.items, "other").withColumn("place", by_size)
     smallest = placed.where(F.col("place") <= count + 1)
     met = _companions(baskets.wide.join(skipped, ["basket", "item"], "left_anti"), baskets.wide)
+    unmet = lookup_join(skipped, smallest, ["basket"]).where(F.col("item") != F.col("other"))
     candidates = (
         narrow_pairs.unionByName(met.select("item", "other", F.lit(1).alias("together")))
-        .unionByName(lookup_join(skipped, smallest, ["basket"]).select("item", "other", F.lit(0).alias("together")))
+        .unionByName(unmet.select("item", "other", F.lit(0).alias("together")))
         .groupBy("item", "other")
         .agg(F.sum("together").alias("together"))
     )

@@ -81,8 +81,11 @@ def cut_ranges(ranges: DataFrame, block_width: int) -> DataFrame:
     return pieces.withColumns({"start": F.greatest("start", "block"), "end": F.least("end", block_end)})
 
 
-def merge_ranges(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join the ranges [`start`, `end`) of a group that overlap or touch. Each group is sorted in one task."""
+def merge_ranges(ranges: DataFrame, group: Sequence[str], *figures: Column) -> DataFrame:
+    """Join the ranges [`start`, `end`) of a group that overlap or touch, and aggregate `figures` over them.
+
+    Each group is sorted in one task.
+    """
     in_order = Window.partitionBy(*group).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(~is_true(F.col("start") <= reached), F.col("start"))
@@ -91,7 +94,7 @@ def merge_ranges(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
         ranges.withColumn("_opening", opening)
         .withColumn("start", joined_start)
         .groupBy(*group, "start")
-        .agg(F.max("end").alias("end"))
+        .agg(F.max("end").alias("end"), *figures)
     )
 
 

@@ -15,7 +15,8 @@ WITH titles AS (
 ),
 compared AS (
     SELECT s.title, k.content_id, k.video_guid, s.plain AS a, k.plain AS b,
-        list_position([pair[1] IS DISTINCT FROM pair[2] FOR pair IN list_zip(split(a, ''), split(b, ''))], true) AS first
+        list_position([pair[1] IS DISTINCT FROM pair[2] FOR pair IN list_zip(split(a, ''), split(b, ''))], true)
+            AS first
     FROM titles s JOIN titles k ON abs(length(s.plain) - length(k.plain)) <= 1
     WHERE s.row_cnt IS NOT NULL AND k.content_id IS NOT NULL
 ),

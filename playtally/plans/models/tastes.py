@@ -92,7 +92,7 @@ def recommend_series(detail: DataFrame, content: DataFrame, cutoff: date, count:
 
 
 def _peer_charts(history: DataFrame) -> DataFrame:
-    """Every series' `score` and `place` for each group of `peers`. Weights are decimals, so ties break alike every run."""
+    """Every series' `score` and `place` for each group of `peers`. Decimal weights break ties alike every run."""
     among_peers = [total_where(F.col("peers") == peers, "weight") for peers in range(len(DAYPART_SHARES) + 1)]
     score = F.col("among_peers").cast("double") + _GENERAL_WEIGHT * F.col("among_all")
     scored = stash(

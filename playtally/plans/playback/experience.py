@@ -78,8 +78,9 @@ def delivery_quality(events: DataFrame) -> DataFrame:
     """Stalls, errors and the time-weighted bit rate per month and delivery network, from the JSON payloads."""
     payload = json_object("props", ["cdn", "error", "buffer_ms", "bitrate_kbps"])
     parsed = events.where(present("event_ts", "props")).withColumn("payload", payload)
+    month = utc_month_id("event_ts").alias("month_id")
     # Parsing comes before removing copies, so long error traces are never shuffled.
-    readings = distinct_events(parsed, utc_month_id("event_ts").alias("month_id"), "watched_sec", *payload_fields("payload"))
+    readings = distinct_events(parsed, month, "watched_sec", *payload_fields("payload"))
     weight = F.when(present("bitrate_kbps") & (F.col("watched_sec") > 0), F.col("watched_sec").cast("double"))
     per_code = readings.groupBy("month_id", "cdn", "error_code").agg(
         F.count("*").alias("event_cnt"),

@@ -58,7 +58,7 @@ def families(content: DataFrame, detail: DataFrame) -> DataFrame:
 
     A video whose parents run in a circle has no family.
     """
-    lineage = roots(videos(content).select(F.col("video_guid").alias("node"), F.col("parent_video_guid").alias("parent")))
+    lineage = roots(videos(content).select("video_guid", "parent_video_guid").toDF("node", "parent"))
     streams = by_video(detail).groupBy("video_guid").agg(F.sum("media_start_cnt").alias("strms"))
     members = stash(
         lineage.toDF("video_guid", "root_guid", "depth")

@@ -112,7 +112,8 @@ dated_report AS (
 latest_report AS (
     SELECT * FROM dated_report
     WHERE day_dt IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY day_dt, rsid, video_title_nm ORDER BY delivered_ts DESC, report_row_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY day_dt, rsid, video_title_nm ORDER BY delivered_ts DESC, report_row_id DESC) = 1
 ),
 snapshots AS (
     SELECT * FROM (

@@ -1,51 +1,35 @@
-"""Viewing sessions: a visitor's events up to a pause of thirty minutes."""
+"""Viewing sessions: a visitor's events up to a pause of thirty minutes.
+
+Events within one pause-long slot of the clock always share a session. So sessions are found from the first and
+last time of each slot, and a visitor's events are never sorted together, however many there are.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import is_true, present
-from playtally.functions.dates import interval, time_block
+from playtally.functions.columns import present
+from playtally.functions.dates import block_number, interval
 from playtally.functions.measures import positive_total
 from playtally.operators.joins import lookup_join
+from playtally.operators.ordered import merge_ranges
+from playtally.sources.frames import empty_frame
 from playtally.sources.scratch import persisted
 from playtally.streaming.job import StreamJob
 from playtally.streaming.periods import PERIOD_HOURS, EventLog, PeriodTable
 
 IDLE_GAP = timedelta(minutes=30)
+SESSION_SCHEMA = """
+    visitor_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, event_cnt bigint, playbacks bigint,
+    videos bigint, watched_sec bigint
+"""
 
-
-def sessionize(events: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
-    """One row per session of distinct events. An event that comes `gap` or more after the last opens a new one.
-
-    Events within one gap-long slot of the clock always share a session. So sessions are found from each slot's
-    first and last time, and a visitor's events are never sorted together, however many there are.
-    """
-    slotted = events.withColumn("slot", time_block("event_ts", gap))
-    in_order = Window.partitionBy("visitor_id").orderBy("slot")
-    continues = is_true(F.col("first_ts") < F.lag("last_ts").over(in_order) + interval(gap))
-    slots = (
-        slotted.groupBy("visitor_id", "slot")
-        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
-        .withColumn("opened_ts", F.when(~continues, F.col("first_ts")))
-        .select("visitor_id", "slot", F.max("opened_ts").over(in_order).alias("start_ts"))
-    )
-    return (
-        lookup_join(slotted, slots, ["visitor_id", "slot"], salts=2)
-        .groupBy("visitor_id", "start_ts")
-        .agg(
-            F.max("event_ts").alias("end_ts"),
-            F.count("*").alias("event_cnt"),
-            F.count_distinct("playback_id").alias("playbacks"),
-            F.count_distinct("video_guid").alias("videos"),
-            positive_total("watched_sec").alias("watched_sec"),
-        )
-    )
+_VISITOR_SLOT = ["visitor_id", "slot"]
 
 
 class ViewingSessions(StreamJob):
-    """Rebuilds, per visitor, the stretch of time around the new events, since a late one may join two sessions."""
+    """Counts afresh the sessions that new events open, extend or join. An event after `gap` or more opens one."""
 
     columns = ("event_id", "event_ts", "visitor_id", "playback_id", "video_guid", "watched_sec")
 
@@ -60,31 +44,45 @@ class ViewingSessions(StreamJob):
         return stream.where(present("visitor_id", "event_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.sessions.prepare(self.sessions.with_period(sessionize(batch, self.gap)))
-        with persisted(batch), persisted(self._stretches(batch)) as stretches:
+        self.sessions.prepare(self.sessions.with_period(empty_frame(self.spark, SESSION_SCHEMA)))
+        with persisted(batch), persisted(self._changed_sessions(batch)) as changed:
+            self.log.add(batch)
+            periods = self.log.periods_between(changed, "start_ts", "end_ts")
+            each_slot = F.sequence(block_number("start_ts", self.gap), block_number("end_ts", self.gap))
+            slots = changed.select("visitor_id", "start_ts", F.explode(each_slot).alias("slot"))
 
-            def located(rows: DataFrame, moment: str) -> DataFrame:
-                inside = is_true(F.col(moment).between(F.col("from_ts"), F.col("to_ts"))).alias("inside")
-                return lookup_join(rows, stretches, ["visitor_id"], "left").select(*rows.columns, inside)
+            events = self.log.read(periods).withColumn("slot", block_number("event_ts", self.gap))
+            counted = self.sessions.with_period(_figures(lookup_join(events, slots, _VISITOR_SLOT, salts=2)))
+            stored = self.sessions.read(periods).withColumn("slot", block_number("end_ts", self.gap))
+            unchanged = stored.join(slots, _VISITOR_SLOT, "left_anti").drop("slot")
+            self.sessions.replace(unchanged.unionByName(counted), periods)
 
-            self.log.add(batch)
-            periods = self.log.periods_between(stretches, "from_ts", "to_ts")
-            events = located(self.log.read(periods), "event_ts").where("inside")
-            untouched = located(self.sessions.read(periods), "end_ts").where("not inside").drop("inside")
-            rebuilt = self.sessions.with_period(sessionize(events, self.gap))
-            self.sessions.replace(untouched.unionByName(rebuilt), periods)
-
-    def _stretches(self, batch: DataFrame) -> DataFrame:
-        """Per visitor, `from_ts` and `to_ts` around the new events and the stored sessions within a gap of them."""
-        new = batch.groupBy("visitor_id").agg(F.min("event_ts").alias("from_ts"), F.max("event_ts").alias("to_ts"))
-        gap = interval(self.gap)
-        near = self.sessions.periods_of(batch, F.col("event_ts") - gap)
+    def read(self) -> DataFrame:
+        return self.sessions.read().drop(self.sessions.partition_by)
+
+    def _changed_sessions(self, batch: DataFrame) -> DataFrame:
+        """The `start_ts` and `end_ts` of each session that holds a new event, with the stored ones it swallows."""
+        reach = interval(self.gap - timedelta.resolution)
+        near = self.sessions.periods_of(batch, F.col("event_ts") - reach)
         stored = self.sessions.read(period for period in self.sessions.periods() if near and period >= near[0])
-        reached = lookup_join(stored, new, ["visitor_id"]).where(
-            (F.col("end_ts") > F.col("from_ts") - gap) & (F.col("start_ts") < F.col("to_ts") + gap)
+        new = batch.groupBy("visitor_id", block_number("event_ts", self.gap)).agg(
+            F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts")
         )
-        spans = new.union(reached.select("visitor_id", "start_ts", "end_ts"))
-        return spans.groupBy("visitor_id").agg(F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts"))
 
-    def read(self) -> DataFrame:
-        return self.sessions.read().drop(self.sessions.partition_by)
+        def spans(rows: DataFrame, is_new: bool) -> DataFrame:
+            widened = rows.select("visitor_id", "start_ts", F.col("end_ts") + reach, F.lit(is_new))
+            return widened.toDF("visitor_id", "start", "end", "is_new")
+
+        has_new = F.bool_or("is_new").alias("has_new")
+        merged = merge_ranges(spans(stored, False).union(spans(new, True)), ["visitor_id"], has_new).where("has_new")
+        return merged.select("visitor_id", F.col("start").alias("start_ts"), (F.col("end") - reach).alias("end_ts"))
+
+
+def _figures(events: DataFrame) -> DataFrame:
+    return events.groupBy("visitor_id", "start_ts").agg(
+        F.max("event_ts").alias("end_ts"),
+        F.count("*").alias("event_cnt"),
+        F.count_distinct("playback_id").alias("playbacks"),
+        F.count_distinct("video_guid").alias("videos"),
+        positive_total("watched_sec").alias("watched_sec"),
+    )

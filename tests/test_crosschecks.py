@@ -1,25 +1,43 @@
-"""Every query that SQL can state returns what its statement returns in DuckDB, by a plan that can scale."""
+"""Every query that SQL can state returns what its statement returns in DuckDB, by a plan that can scale.
+
+Each runs on the sample feeds, and on the awkward feeds with the shuffled joins that large inputs get.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from playtally import crosscheck
 from playtally.queries import all_queries
 from tests.support import assert_matches_sql, data_folder, physical_plan
 
-STATED = sorted(crosscheck.statement_files())
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|GlobalLimit|CollectLimit")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_feeds(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(all_queries()[name](spark, folder), name, folder)
+def check(spark, name, folder, broadcast):
+    session = spark.newSession()
+    if not broadcast:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = all_queries()[name](session, folder)
+    assert not UNSCALABLE.search(physical_plan(result))
+    assert_matches_sql(result, name, folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_feeds_with_shuffled_joins(spark, awkward, no_broadcast, name):
-    result = all_queries()[name](spark, awkward.location)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_matches_sql(result, name, awkward.location)
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward):
+    """The selected checks, running side by side, since on small feeds a query keeps only one core busy planning."""
+    inputs = {"sample": (data_folder("sf0.001"), True), "awkward": (awkward.location, False)}
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    # The first streaming query would do this itself, but two must not try at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(p["name"], p["feeds"]): pool.submit(check, spark, p["name"], *inputs[p["feeds"]]) for p in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(crosscheck.statement_files()))
+@pytest.mark.parametrize("feeds", ["sample", "awkward"])
+def test_a_query_equals_its_statement(checks, feeds, name):
+    checks[name, feeds].result()

@@ -151,7 +151,8 @@ def test_planted_changes_are_explained_by_their_slices(spark):
     ]
     schema = ", ".join(f"{key} string" for key in ("day_dt", *RULE_KEYS)) + ", strms bigint"
     found = explain_changes(small_frame(spark, rows, schema)).collect()
-    assert sorted((row.day_dt.day, row.slice_nbr, set(row.slice.split(" and ")), row.strms_change) for row in found) == [
+    slices = [(row.day_dt.day, row.slice_nbr, set(row.slice.split(" and ")), row.strms_change) for row in found]
+    assert sorted(slices) == [
         (8, 1, {"region is null", "t_platform = tv"}, 800),
         (8, 2, {REMAINDER}, 0),
         (9, 1, {"t_platform = web"}, -300),
@@ -161,7 +162,8 @@ def test_planted_changes_are_explained_by_their_slices(spark):
 
 
 def test_every_changed_day_is_explained_in_full(spark, awkward):
-    totals = Counter({date.fromisoformat(row[0]): row[2] or 0 for row in sql_rows("daily_kpi_restart", awkward.location)})
+    control_totals = sql_rows("daily_kpi_restart", awkward.location)
+    totals = Counter({date.fromisoformat(row[0]): row[2] or 0 for row in control_totals})
     week = timedelta(days=7)
     days = [day for day in {*totals, *(day + week for day in totals)} if min(totals) + week <= day <= max(totals)]
     changes = {day: totals[day] - totals[day - week] for day in days}

@@ -129,8 +129,9 @@ def test_titles_give_away_most_categories(spark, scale):
 
 def test_any_title_gets_a_category_whatever_later_entries_say(awkward):
     later = F.col("video_air_dt_ut") >= F.lit(THIS_YEAR).cast("timestamp_ntz")
-    altered = awkward.content.withColumn("primary_category_nm", F.when(later, "Live").otherwise(F.col("primary_category_nm")))
-    result, other = (rows_of(titles.predict_categories(c, THIS_YEAR).drop("category")) for c in (awkward.content, altered))
+    relabelled = F.when(later, "Live").otherwise(F.col("primary_category_nm"))
+    catalogs = awkward.content, awkward.content.withColumn("primary_category_nm", relabelled)
+    result, other = (rows_of(titles.predict_categories(content, THIS_YEAR).drop("category")) for content in catalogs)
     assert result and all(category in titles.CATEGORIES and 0 <= chance <= 1 for _, category, chance in result)
     assert_same_rows(other, result)
 
@@ -139,7 +140,12 @@ def test_any_title_gets_a_category_whatever_later_entries_say(awkward):
     ("model", "cutoff", "changed", "outcome"),
     [
         (lambda detail, _, day: lapse.lapse_risks(detail, day), LAST_FOUR_WEEKS, "visitor_id", "lapsed"),
-        (lambda detail, _, day: forecast.forecast_streams(detail, day), LAST_FOUR_WEEKS, "media_start_cnt", "actual_strms"),
+        (
+            lambda detail, _, day: forecast.forecast_streams(detail, day),
+            LAST_FOUR_WEEKS,
+            "media_start_cnt",
+            "actual_strms",
+        ),
         (view_quality.view_scores, LAST_TWO_MONTHS, "duration_sec_qty", "qualified"),
         (tastes.recommend_series, LAST_TWO_MONTHS, "visitor_id", ""),
     ],

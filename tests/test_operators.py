@@ -119,7 +119,8 @@ def test_walk_shares_meet_their_tolerance_with_a_trap_and_dead_ends(spark):
 def test_one_edit_pairs_misses_none(spark):
     short = ["".join(letters) for length in range(6) for letters in product("a🎬", repeat=length)]
     base = "abcdefghij" * 5
-    long = [base, *(base[:n] + edit + base[n + cut :] for n in range(51) for edit, cut in [("", 1), ("#", 0), ("#", 1)])]
+    edits = [("", 1), ("#", 0), ("#", 1)]
+    long = [base, *(base[:n] + edit + base[n + cut :] for n in range(51) for edit, cut in edits)]
     texts = sorted({*short, *long})
 
     def is_one_apart(a, b):
