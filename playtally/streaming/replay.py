@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from playtally.functions.dates import epoch_micros
 from playtally.operators.batches import batch_number
+from playtally.session import temporary_settings
 from playtally.sources.feeds import Feeds, feed_stream
 from playtally.sources.folders import Folder
 from playtally.streaming.job import StreamJob
@@ -24,7 +25,9 @@ def replay(job: StreamJob, feeds: Feeds, batches: int = 3) -> DataFrame:
     rows = feeds.read(job.feed)
     pending, inbox = (Folder(job.spark, f"{job.folder}/{name}") for name in ("pending", "inbox"))
     delivery = batch_number(rows, epoch_micros(_ARRIVAL_TIMES[job.feed]), batches)
-    rows.select(*job.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(pending.path)
+    # With a file open for each delivery, the rows need no sorting.
+    with temporary_settings(job.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+        rows.select(*job.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(pending.path)
     if not pending.data_names():
         # An empty feed is one empty delivery, from which the job makes its empty tables.
         rows.write.parquet(f"{pending.path}/delivery=0")
