@@ -45,6 +45,14 @@ def arrived_between(
     return rows if before is None else rows.where(F.col(column) < timestamp_literal(before))
 
 
+def is_in_range_of(others: DataFrame, column: str) -> Column:
+    """Whether a number lies between the least and the greatest that other rows have in the same column.
+
+    Ahead of a join on an id, this changes no result. Where ids rise with time, it lets the scan skip old files.
+    """
+    return F.col(column).between(*others.agg(F.min(column), F.max(column)).first())
+
+
 def is_unlisted(column: str, values: Sequence[str]) -> Column:
     """Whether the column is none of the values; never null."""
     unlisted = ~F.col(column).isin(list(values))

@@ -1,43 +1,72 @@
-"""Joins that stay balanced when one key is hot."""
+"""Joins that stay balanced when one key is hot.
+
+A lookup within the session's broadcast threshold is broadcast by Spark, and the rows do not move. With a larger
+one, the rows of a key are dealt over several copies of its lookup rows. That salt also puts a fresh shuffle on both
+sides, without which adaptive execution could not split what is still too large: it leaves a join alone if one side
+comes straight from an aggregation on the join key, as lookups usually do.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Columns that both sides have, or columns of the rows mapped to columns of the lookup.
+JoinKeys = Sequence[str] | Mapping[str, str]
+
 DEFAULT_SALTS = 8
+HOT_KEYS = 100
+HOT_KEY_SALTS = 256
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    """Whether the optimizer's size estimate is within the session's broadcast threshold. No rows always are."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, 0)
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str] | Mapping[str, str],
-    how: str = "inner",
-    salts: int = DEFAULT_SALTS,
+    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """Equi-join rows, in which any key may be hot, to a lookup that has few rows per key.
+    """Equi-join rows, in which any key may be hot, to a smaller lookup, of which `salts` copies may be made."""
+    if fits_broadcast(lookup):
+        return _join(rows, lookup, on, how)
+    return _join(_dealt(rows, F.lit(salts)), _copied(lookup, F.lit(salts)), on, how, "_salt")
+
 
-    A lookup within the broadcast threshold is broadcast by Spark and the rows do not move. A larger one is
-    copied `salts` times and the rows are dealt over the copies. The salt also puts a fresh shuffle on both
-    sides, without which adaptive execution could not split what is still too large: it leaves a join alone
-    if one side comes straight from an aggregation on the join key, as lookups usually do.
+def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+    """Like `lookup_join`, for a lookup too large to copy whole, such as the catalog against one day of viewing.
 
-    `on` lists columns that both sides have, or maps columns of the rows to columns of the lookup.
+    Unless it can be broadcast, a pass over the rows' keys sketches the commonest, and only those are salted.
+    Which keys the sketch finds decides the speed and never the result.
     """
+    if fits_broadcast(lookup):
+        return _join(rows, lookup, on, how)
+    keys, lookup_keys = list(on), list(on.values() if isinstance(on, Mapping) else on)
+    if rows.select(*keys).dtypes != lookup.select(*lookup_keys).toDF(*keys).dtypes:
+        raise ValueError("The keys must have the same types on both sides, or they would hash differently")
+    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(HOT_KEYS), F.lit(20 * HOT_KEYS))
+    # The list is never empty, or Spark would optimise the salt away.
+    hot = rows.agg(sketch["item"]).first()[0] or [0]
+
+    def salts(columns: list[str]) -> Column:
+        return F.when(F.xxhash64(*columns).isin(hot), HOT_KEY_SALTS).otherwise(1)
+
+    return _join(_dealt(rows, salts(keys)), _copied(lookup, salts(lookup_keys)), on, how, "_salt")
+
+
+def _dealt(rows: DataFrame, salts: Column) -> DataFrame:
+    # The input partition spreads even identical rows, and a retried task gets the same number again.
+    return rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+
+
+def _copied(lookup: DataFrame, salts: Column) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, *salt: str) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's copies")
-    salt = []
-    if not fits_broadcast(lookup):
-        salt = ["_salt"]
-        # The input partition spreads even identical rows, and a retried task gets the same number again.
-        rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     if isinstance(on, Mapping):
         condition = [rows[left] == lookup[right] for left, right in [*on.items(), *zip(salt, salt)]]
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import iso_date, local_date
 from playtally.operators.catalog import DETAIL_GUID
-from playtally.operators.joins import lookup_join
+from playtally.operators.joins import hot_key_join
 from playtally.operators.rules import RuleError, RuleSheet, load_sheet
 from playtally.sources.frames import empty_frame
 from playtally.sources.schemas import FEED_SCHEMAS
@@ -94,7 +94,7 @@ def enrich(detail: DataFrame, content: DataFrame) -> DataFrame:
     """
     # The local air date is worked out once per catalog row instead of once per viewing.
     dated = content.withColumn("video_air_dt_et", iso_date(local_date("video_air_dt_ut")))
-    return lookup_join(detail.alias("ms"), dated.alias("vc"), {DETAIL_GUID: "src_video_guid"}, "left")
+    return hot_key_join(detail.alias("ms"), dated.alias("vc"), {DETAIL_GUID: "src_video_guid"}, "left")
 
 
 def source_columns() -> list[Column]:

@@ -80,15 +80,20 @@ def retention_curves(events: DataFrame, content: DataFrame) -> DataFrame:
     """
     length = F.col("length_in_seconds")
 
-    def position(step: Column | int) -> Column:
-        return whole_part(length, CURVE_STEPS) * step + whole_part(length % CURVE_STEPS * step, CURVE_STEPS)
+    def exact(number: Column) -> Column:
+        return number.cast("decimal(20, 0)")
+
+    def steps_before(position: Column) -> Column:
+        """One bit for each step that lies before the position."""
+        inside = F.least(F.greatest(position, F.lit(0)), length)
+        count = whole_part(exact(inside) * CURVE_STEPS + exact(length) - 1, exact(length))
+        return F.call_function("shiftleft", F.lit(1), count.cast("int")) - 1
 
     end = F.greatest("playhead_sec", F.lit(0))
-    start = end - F.col("watched_sec")
-    bits = [F.when(position(step).between(start, end - 1), 1 << step).otherwise(0) for step in range(CURVE_STEPS)]
+    covered = steps_before(end) - steps_before(end - F.col("watched_sec"))
     measured = videos(content).where(length > 0)
     beats = with_video(_beats(events, "playback_id", "playhead_sec"), measured, "length_in_seconds")
-    playbacks = beats.groupBy("video_guid", length, "playback_id").agg(F.bit_or(sum(bits)).alias("seen"))
+    playbacks = beats.groupBy("video_guid", length, "playback_id").agg(F.bit_or(covered).alias("seen"))
     per_step = F.array(*[F.sum(F.getbit("seen", F.lit(step))) for step in range(CURVE_STEPS)])
     return (
         playbacks.groupBy("video_guid", length)
@@ -97,7 +102,7 @@ def retention_curves(events: DataFrame, content: DataFrame) -> DataFrame:
         .select(
             "video_guid",
             "step_nbr",
-            position(F.col("step_nbr")).alias("position_sec"),
+            whole_part(exact(length) * F.col("step_nbr"), CURVE_STEPS).alias("position_sec"),
             "playbacks",
             "present",
             (F.col("present") / F.col("playbacks")).alias("retention"),

@@ -14,12 +14,13 @@ from playtally.functions.measures import minutes, positive_total, total
 from playtally.functions.viewing import is_repeat, viewing_totals
 from playtally.operators.catalog import by_video, catalog_entries, full_episodes, videos
 from playtally.operators.duplicates import distinct_events
-from playtally.operators.filters import filter_days, filter_event_days
-from playtally.operators.joins import lookup_join
+from playtally.operators.filters import filter_days, filter_event_days, is_in_range_of
+from playtally.operators.joins import hot_key_join, lookup_join
 from playtally.operators.loads import RangeBuilder, load_days, loaded_days
 from playtally.operators.periods import month_to_date
 from playtally.operators.rules import apply_rules, load_sheet
 from playtally.plans.ingest.suite_report import latest_figures
+from playtally.sources.scratch import stash
 from playtally.sources.tables import Table
 
 EVENT_SHEET = "default"
@@ -39,10 +40,10 @@ def classify_events(
     """`day_dt`, `event_type` and the results of the sheet's four rules over each event (`ev`) and its entry (`vc`)."""
     rules = ("new_sec_calc", *_EVENT_KEYS)
     sheet = load_sheet(rule_catalog, sheet_name, rules)
-    once = events.dropDuplicates(["event_id"]).alias("ev")
-    joined = lookup_join(once, catalog_entries(content).alias("vc"), {"video_guid": "src_video_guid"}, "left")
+    entries = catalog_entries(content).alias("vc")
+    joined = hot_key_join(events.alias("ev"), entries, {"video_guid": "src_video_guid"}, "left")
     sheet.require(joined, rules)
-    return joined.select("day_dt", "event_type", *sheet.columns(rules))
+    return distinct_events(joined, "day_dt", "event_type", *sheet.columns(rules)).drop("event_id")
 
 
 def event_kpi(
@@ -77,8 +78,9 @@ def event_episodes(
     events = events.where(present("playback_id"))
     if first is not None:
         # A playback's events may lie on any day, but only playbacks with a start in the range can count.
-        starting = filter_event_days(events, first, last).where(_is_start()).select("playback_id").distinct()
-        events = lookup_join(events, starting, ["playback_id"], "left_semi")
+        starting = stash(filter_event_days(events, first, last).where(_is_start()).select("playback_id").distinct())
+        candidates = events.where(is_in_range_of(starting, "playback_id"))
+        events = lookup_join(candidates, starting, ["playback_id"], "left_semi")
     once = distinct_events(events, "playback_id", "event_type", "event_ts", "video_guid", "visitor_id", "watched_sec")
     opening = F.when(_is_start() & present("event_ts"), F.struct("event_ts", "event_id", "video_guid", "visitor_id"))
     playbacks = once.groupBy("playback_id").agg(

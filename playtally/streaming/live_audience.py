@@ -1,6 +1,7 @@
 """The running audience of live video in sliding windows."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +41,18 @@ class LiveAudience(LookaheadJob):
 
     def __init__(self, spark: SparkSession, folder: str, content: DataFrame, period_hours: int = PERIOD_HOURS):
         super().__init__(spark, folder, period_hours)
-        self.live_videos = videos(content).where(is_live("category")).select("video_guid")
+        self.content = content
+
+    @cached_property
+    def live_videos(self) -> DataFrame:
+        """Stashed, so that the catalog is worked through once and not for every micro-batch."""
+        return stash(videos(self.content).where(is_live("category")).select("video_guid"))
 
     def select(self, stream: DataFrame) -> DataFrame:
-        # Stashed, the catalog is worked through once per start and not once per micro-batch.
-        return with_video(stream.where(present("event_ts")), stash(self.live_videos))
+        return stream.where(present("event_ts", "video_guid"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(with_video(batch, self.live_videos), batch_id)
 
     def compute(self, events: DataFrame) -> DataFrame:
         return window_audiences(events)

@@ -1,6 +1,7 @@
 """How far viewers have got: where to resume a video, and when a playback became a qualified view."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from playtally.functions.dates import time_block
 from playtally.functions.viewing import is_live, is_plausible_beat, qualified_view
 from playtally.operators.catalog import videos, with_video
 from playtally.operators.duplicates import latest_per_key
+from playtally.operators.filters import is_in_range_of
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import with_running_total
 from playtally.sources.scratch import persisted, stash
@@ -80,21 +82,25 @@ class QualifiedPlaybacks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, content: DataFrame, period_hours: int = PERIOD_HOURS):
         super().__init__(spark, folder)
-        entries = videos(content).select("video_guid", is_live("category").alias("is_live"), "length_in_seconds")
-        self.eligible = entries.where(F.col("is_live") | (F.col("length_in_seconds") > 0))
+        self.content = content
         self.log = EventLog(spark, f"{folder}/events", period_hours)
         self.qualified = PeriodTable(spark, f"{folder}/qualified", "qualified_ts", period_hours)
 
+    @cached_property
+    def eligible(self) -> DataFrame:
+        """The videos that can qualify, stashed so that the catalog is not worked through for every micro-batch."""
+        entries = videos(self.content).select("video_guid", is_live("category").alias("is_live"), "length_in_seconds")
+        return stash(entries.where(F.col("is_live") | (F.col("length_in_seconds") > 0)))
+
     def select(self, stream: DataFrame) -> DataFrame:
-        beats = stream.where(present(*_PLAYBACK_VIDEO, "event_ts") & is_plausible_beat("watched_sec"))
-        return with_video(beats, stash(self.eligible), "is_live", "length_in_seconds")
+        return stream.where(present(*_PLAYBACK_VIDEO, "event_ts") & is_plausible_beat("watched_sec"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            self.log.add(batch)
-            # A playback may have events in any period. Where ids rise with time, their range skips the old files.
-            in_range = F.col("playback_id").between(*batch.agg(F.min("playback_id"), F.max("playback_id")).first())
-            touched = batch.select(*_PLAYBACK_VIDEO).distinct()
+        with persisted(with_video(batch, self.eligible, "is_live", "length_in_seconds")) as beats:
+            self.log.add(beats)
+            # A playback may have events in any period.
+            in_range = is_in_range_of(beats, "playback_id")
+            touched = beats.select(*_PLAYBACK_VIDEO).distinct()
             history = lookup_join(self.log.read().where(in_range), touched, _PLAYBACK_VIDEO, "left_semi")
             self.qualified.upsert(self.qualified.with_period(qualifying_moments(history)), _PLAYBACK_VIDEO, in_range)
 

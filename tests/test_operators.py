@@ -12,17 +12,26 @@ from playtally.operators import graphs, ordered
 from playtally.operators.baskets import Baskets, frequent_sets, greedy_cover, nearest_items
 from playtally.operators.batches import arrival_batches
 from playtally.operators.duplicates import latest_per_key, repeat_rows
-from playtally.operators.joins import lookup_join
+from playtally.operators.joins import hot_key_join, lookup_join
 from playtally.operators.near_matches import one_edit_pairs
 from playtally.sources.frames import small_frame
 from tests.support import assert_same_rows, exact_walk_shares, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how):
+@pytest.mark.parametrize("join", [lookup_join, hot_key_join])
+def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, join, how):
     rows = spark.range(60, numPartitions=5).selectExpr("nullif(least(id, 9), 0) AS key", "id")
     lookup = small_frame(spark, [(9, "a"), (9, "b"), (1, "c"), (None, "d"), (77, "e")], "key bigint, label string")
-    assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+    assert_same_rows(join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+
+
+def test_hot_and_ordinary_keys_both_find_their_rows(spark, no_broadcast):
+    rows = spark.range(30_000, numPartitions=7).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(20_000)
+    assert_same_rows(hot_key_join(rows, lookup, {"key": "id"}, "left"), rows.join(lookup, F.expr("key = id"), "left"))
+    with pytest.raises(ValueError, match="same types"):
+        hot_key_join(rows, lookup.selectExpr("int(id) AS key"), ["key"])
 
 
 def test_latest_per_key_keeps_whole_rows_and_null_keys(spark):

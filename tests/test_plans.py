@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import fits_broadcast, lookup_join
+from playtally.operators.joins import HOT_KEY_SALTS, HOT_KEYS, fits_broadcast, hot_key_join, lookup_join
 from playtally.plans.audience.reach import cohorts
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.plans.kpi.queries import rule_change_impact
@@ -31,6 +31,17 @@ def columns_read(frame, feed):
     return set(re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]))
 
 
+def rows_out_of(frame, operator):
+    """The rows that the operators of one name produced when the frame ran without adaptive execution."""
+    pending, produced = [frame._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == operator:
+            produced += node.metrics().apply("numOutputRows").value()
+    return produced
+
+
 def test_the_kpi_query_scans_once_shuffles_once_and_filters_in_the_scan(awkward):
     summary = DailyKpi.of(awkward).summary(awkward.detail)
     (scan,) = scans(summary, "video_detail")
@@ -61,6 +72,16 @@ def test_a_catalog_above_the_threshold_is_not_broadcast(spark, awkward):
         assert "Broadcast" not in physical_plan(DailyKpi.of(awkward).summary(awkward.detail))
 
 
+def test_only_hot_keys_of_a_large_lookup_are_copied(spark, no_broadcast):
+    rows = spark.range(300_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, settings):
+        joined = hot_key_join(rows, spark.range(300_000).toDF("key"), ["key"])
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in per_task.collect()) < 300_000 / 20
+    assert 300_000 < rows_out_of(per_task, "Generate") <= 300_000 + HOT_KEYS * HOT_KEY_SALTS
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_and_can_be_split_further(spark, no_broadcast):
     rows = spark.range(300_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS filler")
     lookup = spark.range(300_000).groupBy((F.col("id") + 0).alias("key")).count()
