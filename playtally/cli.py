@@ -1,6 +1,7 @@
 """Video consumption reporting on Spark. Each command is one job, for cron or any scheduler to call."""
 
 import argparse
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -22,7 +23,7 @@ from playtally.plans.kpi.daily import DailyKpi, KpiSettings
 from playtally.plans.kpi.rule_review import validate_sheets
 from playtally.plans.networks.traffic import backfill
 from playtally.plans.reports import monthly
-from playtally.plans.reports.nightly import Deliveries, run_night
+from playtally.plans.reports.nightly import DAILY_JOBS, MONTHLY_JOBS, Deliveries, run_night
 from playtally.queries import all_queries
 from playtally.session import build_session
 from playtally.sources.csv_folders import export_csv
@@ -102,7 +103,14 @@ def check_freshness(feeds: Feeds, args: Namespace) -> None:
 
 def nightly(feeds: Feeds, args: Namespace) -> None:
     """Deliver all daily and monthly outputs that are due, resuming after an earlier failure."""
-    run_night(Deliveries(feeds, args.target, args.run_day, args.closed_days_only, _kpi_settings(args)))
+    run_night(_deliveries(feeds, args))
+
+
+def deliver(feeds: Feeds, args: Namespace) -> None:
+    """Bring one of the nightly outputs up to date, if it is due, whatever the record of finished jobs says."""
+    if job := _deliveries(feeds, args).jobs().get(args.job):
+        job()
+    _report(job is not None)
 
 
 def load_brand_months(feeds: Feeds, args: Namespace) -> None:
@@ -202,6 +210,10 @@ def _daily_kpi(feeds: Feeds, args: Namespace) -> DailyKpi:
     return DailyKpi.of(feeds, _kpi_settings(args))
 
 
+def _deliveries(feeds: Feeds, args: Namespace) -> Deliveries:
+    return Deliveries(feeds, args.target, args.run_day, args.closed_days_only, _kpi_settings(args))
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -257,6 +269,7 @@ def build_parser() -> ArgumentParser:
     add(check_rules, "rules")("sheets", nargs="+", metavar="SHEET")
     add(check_freshness, "run_day")
     add(nightly, "target", "rules", "kpi", "run_day", "closed")
+    add(deliver, "target", "rules", "kpi", "run_day", "closed")("job", choices=DAILY_JOBS + MONTHLY_JOBS)
     add(load_brand_months, "target", "run_time")
     add(report_partners, "target", "run_day")
     for command, needs_range in ((backfill_networks, True), (validate_clickstream, False)):
@@ -296,6 +309,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in all_queries().items():
             print(f"{name}: {function.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("playtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         return args.command(Feeds(spark, args.feeds, args.worksheets), args) or 0

@@ -1,5 +1,6 @@
 """Bringing a stored table up to date. The table itself says where to resume; there is no other state."""
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 from functools import reduce
@@ -15,6 +16,8 @@ RangeBuilder = Callable[[date | None, date | None], DataFrame]
 
 ONE_DAY = timedelta(days=1)
 
+logger = logging.getLogger(__name__)
+
 
 def is_month_start(day: date) -> bool:
     return day.day == 1
@@ -59,9 +62,11 @@ def load_days(
     if first is not None and through is not None and first > through:
         return False
     if redone := [day for day in days if first <= day <= (through or date.max)]:
+        logger.info("Redoing the last %d day(s) of %s", len(redone), table.path)
         table.replace(build(max(first, initial_start or first), max(redone)), redone)
         load_days(table, build, through=through)
     else:
+        logger.info("Loading %s from %s through %s", table.path, first or "the first day", through or "the last day")
         table.load(build(first, through))
     return True
 
@@ -74,6 +79,7 @@ def load_months(table: Table, build: RangeBuilder, run_day: date) -> bool:
     last = end_of_prior_month(run_day)
     if first is not None and first > last:
         return False
+    logger.info("Loading %s from %s through %s", table.path, first or "the first month", last)
     table.load(build(first, last))
     return True
 

@@ -8,7 +8,9 @@ from playtally.functions.dates import month_id
 from playtally.functions.measures import positive_total, ratio
 from playtally.functions.viewing import viewing_totals
 from playtally.operators.catalog import DETAIL_GUID
+from playtally.operators.joins import lookup_join
 from playtally.plans.kpi.daily import KpiSettings
+from playtally.sources.scratch import stash
 
 
 def excluded_traffic(detail: DataFrame, settings: KpiSettings) -> DataFrame:
@@ -26,15 +28,11 @@ def suspect_visitor_days(detail: DataFrame, most_starts: int = 100, most_seconds
     """Visitor days with more starts or more viewing time than a person could manage."""
     visits = detail.where(present("visitor_id", "day_dt"))
     too_many, too_long = F.col("strms") > most_starts, F.col("seconds") > most_seconds
-    suspects = (
-        visits.groupBy("visitor_id", "day_dt")
-        .agg(
-            positive_total("media_start_cnt").alias("strms"),
-            positive_total("duration_sec_qty").alias("seconds"),
-            F.count_distinct(DETAIL_GUID).alias("videos"),
-        )
-        .where(too_many | too_long)
-    )
+    sums = positive_total("media_start_cnt").alias("strms"), positive_total("duration_sec_qty").alias("seconds")
+    busy = stash(visits.groupBy("visitor_id", "day_dt").agg(*sums).where(too_many | too_long))
+    # Counting videos for these few days alone keeps everyone else's GUIDs out of the shuffle.
+    watched = lookup_join(visits, busy, ["visitor_id", "day_dt"]).groupBy(*busy.columns)
+    suspects = watched.agg(F.count_distinct(DETAIL_GUID).alias("videos"))
     # One row per calendar day.
     days = visits.groupBy("day_dt").agg(positive_total("media_start_cnt").alias("day_strms"))
     return suspects.join(F.broadcast(days), "day_dt").select(

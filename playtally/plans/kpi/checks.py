@@ -30,7 +30,7 @@ def compare_with_feed(kpi: DailyKpi, detail: DataFrame, target: Table, first: da
     catalog entry as all three.
     """
     days = [day for day in loaded_days(target) if first is None or day >= first]
-    fresh = kpi.summary(filter_days(detail, first, max(days, default=date.min)))
+    fresh = kpi.summary(filter_days(detail, first, max(days)) if days else detail.limit(0))
     both = _side(target.read(days), "stored").unionByName(_side(fresh, "feed"), allowMissingColumns=True)
     groups = both.groupBy(*KPI_KEYS).agg(*[F.sum(name).alias(name) for name in both.columns if name not in KPI_KEYS])
 

@@ -79,12 +79,15 @@ class DailyKpi:
         rows = self.classified(detail, identifiers)
         return rows.select("day_dt", *identifiers, "video_air_dt_et", *NUMERIC_RULES, *RULE_KEYS)
 
-    def summary(self, detail: DataFrame) -> DataFrame:
-        """The KPI rows: one scan and, while the catalog can be broadcast, one shuffle of partial sums."""
+    def summary(self, detail: DataFrame, keys: Sequence[str] = RULE_KEYS) -> DataFrame:
+        """The KPI rows: one scan and, while the catalog can be broadcast, one shuffle of partial sums.
+
+        With fewer `keys`, rules that nothing then depends on are not evaluated.
+        """
         # Grouping by the date itself leaves turning it into text to the fewer rows of the result.
         rows = self.classified(detail.withColumn("_day", F.col("day_dt")), carry=["_day"])
-        sums = rows.groupBy("_day", *RULE_KEYS).agg(*kpi_measures())
-        return sums.select(iso_date("_day").alias("day_dt"), *RULE_KEYS, *KPI_MEASURES)
+        sums = rows.groupBy("_day", *keys).agg(*kpi_measures())
+        return sums.select(iso_date("_day").alias("day_dt"), *keys, *KPI_MEASURES)
 
 
 def kpi_measures() -> list[Column]:

@@ -10,7 +10,8 @@ from playtally.functions.measures import minutes, or_zero, ratio, total
 from playtally.plans.kpi.daily import KPI_MEASURES, RULE_KEYS, summed_measures
 from playtally.sources.scratch import stash
 
-ROLLUP_KEYS = ("month_id", "region", "t_platform", "ep_type")
+ROLLUP_RULES = ("region", "t_platform", "ep_type")
+ROLLUP_KEYS = ("month_id", *ROLLUP_RULES)
 REMAINDER = "everything else"
 
 # A slice must grow so unlike the rest that chance would give it about once in ten thousand (chi-squared, 1 df).

@@ -108,7 +108,7 @@ def ad_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI subtotals for every combination of month, region, platform and episode type."""
     kpi, detail = _job(spark, data_dir)
-    return insights.subtotals(kpi.summary(detail))
+    return insights.subtotals(kpi.summary(detail, insights.ROLLUP_RULES))
 
 
 def kpi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import is_true, present
-from playtally.functions.dates import month_first_day, month_id
+from playtally.functions.dates import month_id
 from playtally.functions.measures import or_zero, total, total_where
 from playtally.functions.viewing import viewing_totals
 from playtally.operators.filters import filter_days
@@ -97,27 +97,27 @@ def branch_totals(detail: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Per month and network, the streams and distinct visitors of everything below it at the month's start."""
     visits = stash(
         detail.where(present("day_dt"))
-        .groupBy(month_id("day_dt").alias("month_id"), F.col("network_id").alias("member_id"), "visitor_id")
+        .groupBy(F.trunc("day_dt", "month").alias("month"), F.col("network_id").alias("member_id"), "visitor_id")
         .agg(F.sum("media_start_cnt").alias("strms"))
     )
-    months = visits.select("month_id").distinct().withColumn("first_dt", month_first_day("month_id"))
     members = stash(
-        snapshots.with_effective_date(months, "first_dt")
+        snapshots.with_effective_date(visits.select("month").distinct(), "month")
         .join(_branches(snapshots), "effective_date")
-        .select("month_id", "network_id", "member_id")
+        .select("month", "network_id", "member_id")
     )
     figures = (
-        lookup_join(visits, members, ["month_id", "member_id"])
-        .groupBy("month_id", "network_id")
+        lookup_join(visits, members, ["month", "member_id"])
+        .groupBy("month", "network_id")
         .agg(
             total_where(F.col("member_id") == F.col("network_id"), "strms").alias("own_strms"),
             total("strms").alias("branch_strms"),
             F.count_distinct("visitor_id").alias("branch_visitors"),
         )
     )
-    sizes = members.groupBy("month_id", "network_id").agg(F.count("*").alias("branch_networks"))
+    sizes = members.groupBy("month", "network_id").agg(F.count("*").alias("branch_networks"))
     measures = [or_zero(name).alias(name) for name in ("own_strms", "branch_strms", "branch_visitors")]
-    return sizes.join(figures, ["month_id", "network_id"], "left").select(*sizes.columns, *measures)
+    branches = sizes.join(figures, ["month", "network_id"], "left")
+    return branches.select(month_id("month").alias("month_id"), "network_id", "branch_networks", *measures)
 
 
 def _branches(snapshots: Snapshots) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import present, whole_part
+from playtally.functions.columns import floor_to, present, whole_part
 from playtally.functions.dates import epoch_micros, from_epoch_micros, utc_date
 from playtally.functions.viewing import LONGEST_BEAT_SECONDS, is_live, is_plausible_beat
 from playtally.operators.catalog import videos, with_video
@@ -48,21 +48,28 @@ def hourly_live_audience(events: DataFrame, content: DataFrame) -> DataFrame:
 def daily_peaks(events: DataFrame) -> DataFrame:
     """The most playbacks running at once on each video and UTC day, and the first instant of that peak.
 
-    Spans are cut into ten-minute blocks of the clock. Each block then holds all that runs in it and is swept
-    on its own, so even a live event that everybody watches spreads over many tasks.
+    A playback's spans are joined within ten-minute blocks of the clock and become steps up and down. Each second
+    is swept on its own, and only its net change and its highest point meet the rest of the day. So even a live
+    final that everybody watches at once spreads over many tasks.
     """
     spans = _beats(events, "playback_id", "video_guid", "event_ts").select("video_guid", "playback_id", *_clock_span())
     pieces = cut_ranges(spans, LONGEST_BEAT_SECONDS * _MICROS).distinct()
     running = merge_ranges(pieces, ["video_guid", "block", "playback_id"])
     up_and_down = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("instant", "step")
-    steps = running.select("video_guid", "block", up_and_down)
-    audience = F.sum("step").over(Window.partitionBy("video_guid", "block").orderBy("instant"))
-    highest_then_earliest = F.struct("audience", (-F.col("instant")).alias("earliness"))
+    steps = running.select("video_guid", utc_date(from_epoch_micros("block")).alias("day_dt"), up_and_down)
+    day = ["video_guid", "day_dt"]
+    within_second = F.sum("step").over(Window.partitionBy(*day, "second").orderBy("instant"))
+    before_second = F.sum("step").over(Window.partitionBy(*day).orderBy("second")) - F.col("step")
+    highest_then_earliest = F.struct("audience", "earliness")
     return (
-        steps.groupBy("video_guid", "block", "instant")
+        steps.groupBy(*day, "instant")
         .agg(F.sum("step").alias("step"))
-        .withColumn("audience", audience)
-        .groupBy("video_guid", utc_date(from_epoch_micros("block")).alias("day_dt"))
+        .withColumn("second", floor_to("instant", _MICROS))
+        .withColumns({"audience": within_second, "earliness": -F.col("instant")})
+        .groupBy(*day, "second")
+        .agg(F.sum("step").alias("step"), F.max(highest_then_earliest).alias("top"))
+        .select(*day, (before_second + F.col("top.audience")).alias("audience"), "top.earliness")
+        .groupBy(*day)
         .agg(F.max(highest_then_earliest).alias("top"))
         .select(
             "video_guid",

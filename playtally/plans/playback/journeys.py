@@ -23,8 +23,8 @@ def _starts(events: DataFrame) -> DataFrame:
 
 
 def _in_sequence(starts: DataFrame, carry: Sequence[str]) -> DataFrame:
-    hour = time_block("event_ts", timedelta(hours=1))
-    return with_neighbours(starts, ["visitor_id"], ["event_ts", "event_id"], hour, carry)
+    minute = time_block("event_ts", timedelta(minutes=1))
+    return with_neighbours(starts, ["visitor_id"], ["event_ts", "event_id"], minute, carry)
 
 
 def binges(events: DataFrame, content: DataFrame, longest_break: timedelta = timedelta(hours=2)) -> DataFrame:

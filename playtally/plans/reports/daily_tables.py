@@ -75,7 +75,8 @@ def event_episodes(
     events: DataFrame, content: DataFrame, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Playbacks of each full episode per day. A playback belongs wholly to the local day of its first start."""
-    events = events.where(present("playback_id"))
+    is_completion = F.col("event_type") == "complete"
+    events = events.where(present("playback_id") & (_is_start() | is_completion | (F.col("watched_sec") > 0)))
     if first is not None:
         # A playback's events may lie on any day, but only playbacks with a start in the range can count.
         starting = stash(filter_event_days(events, first, last).where(_is_start()).select("playback_id").distinct())
@@ -85,7 +86,7 @@ def event_episodes(
     opening = F.when(_is_start() & present("event_ts"), F.struct("event_ts", "event_id", "video_guid", "visitor_id"))
     playbacks = once.groupBy("playback_id").agg(
         F.min(opening).alias("opening"),
-        F.bool_or(F.col("event_type") == "complete").alias("is_complete"),
+        F.bool_or(is_completion).alias("is_complete"),
         positive_total("watched_sec").alias("seconds"),
     )
     return (

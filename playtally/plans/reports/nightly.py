@@ -1,5 +1,6 @@
 """The nightly run: twelve outputs in a fixed order, with a stored record from which a failed run resumes."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,21 @@ JOB_LOG_SCHEMA = "run_dt date, attempt int, step_nbr int, job_nm string, finishe
 # Brings one output up to date and returns it as stored.
 Job = Callable[[], DataFrame]
 
+# In the order in which they run. Each is a method of `Deliveries`.
+DAILY_JOBS = (
+    "event_feed_daily_kpi",
+    "daily_video_kpi",
+    "episode_consumption_events",
+    "episode_consumption_clickstream",
+    "episode_yoy_csv",
+    "mtd_title_clickstream",
+    "mtd_title_events",
+    "mtd_title_suite_report",
+)
+MONTHLY_JOBS = ("monthly_table_load", "monthly_extract_csv", "partner_prior_month", "late_night_csv")
+
+logger = logging.getLogger(__name__)
+
 
 class JobFailure(RuntimeError):
     """A job of the nightly run failed, so the later ones were not started."""
@@ -42,19 +58,8 @@ class Deliveries:
 
     def jobs(self) -> dict[str, Job]:
         """The jobs that are due, in order: eight every day and four more on the first of a month."""
-        due = [
-            self.event_feed_daily_kpi,
-            self.daily_video_kpi,
-            self.episode_consumption_events,
-            self.episode_consumption_clickstream,
-            self.episode_yoy_csv,
-            self.mtd_title_clickstream,
-            self.mtd_title_events,
-            self.mtd_title_suite_report,
-        ]
-        if is_month_start(self.run_day):
-            due += [self.monthly_table_load, self.monthly_extract_csv, self.partner_prior_month, self.late_night_csv]
-        return {job.__name__: job for job in due}
+        due = DAILY_JOBS + MONTHLY_JOBS if is_month_start(self.run_day) else DAILY_JOBS
+        return {name: getattr(self, name) for name in due}
 
     def table(self, name: str, partition_by: str = "day_dt") -> Table:
         return Table(self.feeds.spark, f"{self.folder}/{name}", partition_by)
@@ -146,6 +151,7 @@ def run_jobs(jobs: Mapping[str, Job], log: Table, run_day: date) -> None:
             record(step, name, False, None, str(error))
             raise JobFailure(f"Job {step}, {name}, failed in attempt {attempt} for {run_day}") from error
         record(step, name, True, row_count, None)
+        logger.info("Job %d, %s, holds %d rows", step, name, row_count)
 
 
 def run_night(deliveries: Deliveries) -> None:

@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.session import temporary_settings
 from playtally.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -66,7 +67,9 @@ def staged_copy(rows: DataFrame, parent: str) -> Iterator[str]:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions in the block read. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    # Otherwise even a few cached rows would keep one task for every shuffle partition.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

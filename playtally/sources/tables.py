@@ -6,6 +6,7 @@ and the next run uses that note to finish or redo it. One application writes to
 """
 
 import json
+import logging
 import secrets
 from collections.abc import Callable, Iterable, Sequence
 
@@ -27,6 +28,8 @@ _REPLACE_NOTE = "_unfinished_replace.json"
 _BATCH_NOTE = "_last_batch.json"
 _EMPTIED_NOTE = "_emptied.json"
 
+logger = logging.getLogger(__name__)
+
 
 class Table:
     """A Parquet folder, optionally partitioned by one column of days, month ids or bucket numbers.
@@ -104,8 +107,16 @@ class Table:
         self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that the rows fall in, or the whole of an unpartitioned table."""
-        self._write(self.prepare(rows), "overwrite")
+        """Overwrite the partitions that the rows fall in, or the whole of an unpartitioned table.
+
+        Parquet files that did not come from this class are refused, so a mistyped path costs no data.
+        """
+        rows = self.prepare(rows)
+        if not (schema := self._note(_SCHEMA_NOTE)):
+            raise FileExistsError(f"{self.path} holds data that something else wrote")
+        self._write(rows, "overwrite")
+        if not self.partition_by:
+            self._set_note(_SCHEMA_NOTE, schema)
 
     def load(self, rows: DataFrame) -> None:
         """Add whole new partitions, which count as loaded only once all of them are in place.
@@ -114,6 +125,7 @@ class Table:
         """
         rows = self.prepare(rows)
         if leftovers := self._listed_partitions() - self._finished_partitions():
+            logger.warning("Replacing %d partition(s) that a stopped load left in %s", len(leftovers), self.path)
             self.replace(rows, leftovers)
         else:
             self._set_note(_LOAD_NOTE, {"finished_partitions": self.partitions()})
@@ -163,6 +175,7 @@ class Table:
     def recover(self) -> None:
         """Complete a replacement that an earlier run left unfinished. Every write does this first."""
         if replacement := self._note(_REPLACE_NOTE):
+            logger.warning("Completing a stopped write to %s from %s", self.path, replacement["staged"])
             self._publish(**replacement)
 
     def prepare(self, rows: DataFrame) -> DataFrame:

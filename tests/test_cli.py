@@ -87,6 +87,13 @@ def test_two_nights_in_a_row_add_one_closed_day(spark, run, target):
     assert Table(spark, f"{target}/job_log").read().where("finished").count() == 16
 
 
+def test_one_output_is_delivered_only_when_it_is_due(run, target):
+    run("deliver late_night_csv --target TARGET --run-day 2024-07-02")
+    assert not Path(target).exists()
+    run("deliver late_night_csv --target TARGET --run-day 2024-07-01")
+    assert [output.name for output in Path(target).iterdir()] == ["late_night_csv"]
+
+
 def test_the_monthly_load_waits_for_the_first(spark, run, target):
     run("load-brand-months --target TARGET --run-time 2023-02-02")
     assert not Table(spark, target).exists()

@@ -94,6 +94,8 @@ def test_a_day_that_a_rebuild_emptied_is_loaded_again_later(spark, kpi, target):
 
 def test_the_table_check_finds_late_doubled_and_absent_days(spark, kpi, target):
     on_time = viewings(spark, (1, 2), (2, 3), (4, 5))
+    loading.build_table(kpi, viewings(spark), target)
+    assert checks.compare_with_feed(kpi, on_time, target).isEmpty()
     loading.build_table(kpi, on_time, target)
     target.append(kpi.summary(viewings(spark, (4, 5))))
     report = checks.compare_with_feed(kpi, on_time.union(viewings(spark, (2, 9), (3, 9), (8, 9))), target)

@@ -59,6 +59,13 @@ def test_rows_of_another_schema_are_refused(spark, table, columns):
     assert stored(table) == [(1, 5)]
 
 
+def test_files_from_elsewhere_are_not_overwritten(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError):
+        Table(spark, f"{tmp_path}/theirs").overwrite(spark.range(1))
+    assert spark.read.parquet(f"{tmp_path}/theirs").count() == 3
+
+
 def test_a_table_cannot_be_opened_with_another_number_of_buckets(spark, tmp_path):
     four, eight = (BucketedTable(spark, str(tmp_path), ["id"], buckets) for buckets in (4, 8))
     four.upsert(four.with_bucket(spark.range(9)), ["id"])
