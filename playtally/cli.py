@@ -161,7 +161,8 @@ def merge_catalog(feeds: Feeds, args: Namespace) -> None:
     """Merge the change feed into the stored catalog, starting the catalog if it is absent."""
     catalog = StoredCatalog(feeds.spark, args.target, args.buckets)
     catalog.start(feeds.content)
-    catalog.merge(feeds.read("content_changes"))
+    changes = feeds.read("content_changes")
+    catalog.merge(changes if args.first_change is None else changes.where(F.col("change_id") >= args.first_change))
 
 
 def draw_panel(feeds: Feeds, args: Namespace) -> None:
@@ -284,7 +285,7 @@ def build_parser() -> ArgumentParser:
     option("--in-catalog", action="store_true", help="the target is a table name, not a folder")
     add(ingest_statements, "target", "since")
     add(upsert_suite_report, "target", "since")
-    add(merge_catalog, "target", "buckets")
+    add(merge_catalog, "target", "buckets")("--first-change", type=int, help="skip changes with a lesser id")
     option = add(draw_panel, "target")
     option("--share", type=float, default=0.1)
     option("--seed", type=int, default=0)

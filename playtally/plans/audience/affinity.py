@@ -9,7 +9,6 @@ from playtally.operators.baskets import Baskets, frequent_sets, greedy_cover, ne
 from playtally.operators.catalog import series_audiences, with_series
 from playtally.operators.joins import lookup_join
 from playtally.sources.frames import small_frame
-from playtally.sources.scratch import stash
 
 _PLAN_SCHEMA = "pick_nbr int, series string, added bigint, reach bigint, reach_share double"
 

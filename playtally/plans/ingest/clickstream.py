@@ -34,7 +34,7 @@ class ValidatedClickstream:
         self.quarantine = Table(spark, f"{folder}/quarantine", "day_dt")
 
     def validate(self, detail: DataFrame) -> None:
-        """Judge whole days of the feed and store them in place of what was stored for those days.
+        """Check whole days of the feed and store them in place of what was stored for those days.
 
         Fails before writing if a declared column is absent or has another type.
         """

@@ -1,4 +1,4 @@
-"""The models over a folder of feeds, with cutoffs that leave the end of the reporting period to judge them by."""
+"""The models over a folder of feeds, with cutoffs that leave the end of the reporting period to test them on."""
 
 from datetime import date
 

@@ -22,7 +22,7 @@ def title_words(title: str) -> Column:
 
 
 def predict_categories(content: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the categorised videos aired before the cutoff, and judge every other titled video."""
+    """Learn from the categorised videos aired before the cutoff, and classify every other titled video."""
     names = F.lit(list(CATEGORIES))
     titled = videos(content).where(present("title")).select(
         "video_guid",

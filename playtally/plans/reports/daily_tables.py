@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
-from playtally.functions.dates import month_id
+from playtally.functions.dates import month_id, text_date
 from playtally.functions.measures import minutes, positive_total, total
 from playtally.functions.viewing import is_repeat, viewing_totals
 from playtally.operators.catalog import by_video, catalog_entries, full_episodes, videos
 from playtally.operators.duplicates import distinct_events
-from playtally.operators.filters import filter_days, filter_event_days, is_in_range_of
+from playtally.operators.filters import arrived_between, filter_days, filter_event_days, is_in_range_of
 from playtally.operators.joins import hot_key_join, lookup_join
 from playtally.operators.loads import RangeBuilder, load_days, loaded_days
 from playtally.operators.periods import month_to_date
@@ -135,15 +135,33 @@ def load_title_table(target: Table, daily_titles: RangeBuilder, through: date |
 
 
 def suite_titles_to_date(report: DataFrame, rule_catalog: DataFrame) -> DataFrame:
-    """The vendor's latest figures per cleaned title and day, over all suites, with month-to-date totals."""
+    """The vendor's latest figures per cleaned title and day, over all suites, with month-to-date totals.
+
+    Each row also has its `month_id` and `delivered_ts`, the time of the last delivery that went into it.
+    """
     sheet = load_sheet(rule_catalog, SUITE_SHEET, ["t_title"])
-    titled = apply_rules(latest_figures(report), sheet, ["t_title"], ["day_dt", "video_views", "seconds_viewed"])
+    kept = ["day_dt", "video_views", "seconds_viewed", "delivered_ts"]
+    titled = apply_rules(latest_figures(report), sheet, ["t_title"], kept)
     daily = titled.groupBy(F.col("t_title").alias("title"), "day_dt").agg(
-        total("video_views").alias("strms"), total("seconds_viewed").alias("seconds")
+        total("video_views").alias("strms"),
+        total("seconds_viewed").alias("seconds"),
+        F.max("delivered_ts").alias("delivered_ts"),
     )
-    return month_to_date(daily, ["title"], _TITLE_MEASURES)
+    return month_to_date(daily, ["title"], _TITLE_MEASURES).withColumn("month_id", month_id("day_dt"))
 
 
 def refresh_suite_titles(report: DataFrame, rule_catalog: DataFrame, target: Table) -> None:
-    """Rewrite the vendor's table, which is stored by `month_id`. The vendor restates old days, so none is final."""
-    target.overwrite(suite_titles_to_date(report, rule_catalog).withColumn("month_id", month_id("day_dt")))
+    """Bring the vendor's table, which is stored by `month_id`, up to date.
+
+    The vendor restates old days, so none is final. Instead, every month is redone that deliveries report on from
+    the time of the newest one in the table.
+    """
+    target.recover()
+    if not target.partitions():
+        target.load(suite_titles_to_date(report, rule_catalog))
+        return
+    (newest,) = target.read().agg(F.max("delivered_ts")).first()
+    month = month_id(text_date("report_dt"))
+    recent = arrived_between(report, newest, None, "delivered_ts").select(month.alias("month_id")).dropna()
+    touched = [int(value) for value in target.partitions_of(recent)]
+    target.replace(suite_titles_to_date(report.where(month.isin(touched)), rule_catalog))

@@ -101,7 +101,7 @@ class Deliveries:
     def mtd_title_suite_report(self) -> DataFrame:
         target = self.table("mtd_title_suite_report", "month_id")
         daily_tables.refresh_suite_titles(self.feeds.read("suite_report"), self.feeds.rules, target)
-        return target.read().drop("month_id")
+        return target.read().drop("month_id", "delivered_ts")
 
     def monthly_table_load(self) -> DataFrame:
         target = self.table("monthly_table_load", "month_id")

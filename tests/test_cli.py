@@ -34,7 +34,7 @@ def run(awkward, target):
         ("backfill-networks --first-day 2023-01-01 --last-day 2024-06-29", Table, "monthly_backfill"),
         ("ingest-statements", Statements, "partner_file_ingest"),
         ("upsert-suite-report --since 2020-01-01", SuiteFigures, "suite_report_upsert"),
-        ("merge-catalog", StoredCatalog, "content_catalog_merge"),
+        ("merge-catalog --first-change 0", StoredCatalog, "content_catalog_merge"),
     ],
 )
 def test_commands_store_their_tables(spark, awkward, run, target, line, output, query):

@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from playtally.plans.audience import queries as audience
 from playtally.plans.audience.sketches import daily_sketches, reach_by_period, refresh_sketches

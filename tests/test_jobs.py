@@ -16,6 +16,7 @@ from playtally.plans.kpi import checks, loading
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.plans.networks.traffic import backfill, monthly_traffic
 from playtally.plans.reports import monthly
+from playtally.plans.reports.daily_tables import refresh_suite_titles, suite_titles_to_date
 from playtally.plans.reports.nightly import Deliveries, JobFailure, run_jobs
 from playtally.plans.reports.queries import nightly_run
 from playtally.sources.schemas import SchemaError
@@ -198,6 +199,22 @@ def test_vendor_deliveries_may_come_in_any_order_and_twice(spark, awkward, tmp_p
     assert_same_rows(figures.quarantine.read().select("report_row_id"), undated)
 
 
+def test_the_vendors_title_table_redoes_only_restated_months(spark, awkward, tmp_path):
+    figures = [("2023-12-31", 1, 1), ("2024-01-01", 1, 2), ("2024-01-02", 2, 3), ("2024-1-1", 7, 3), ("soon", 9, 4)]
+    rows = [
+        {"report_row_id": key, "report_dt": day, "video_views": views, "delivered_ts": noon(came)}
+        for key, (day, views, came) in enumerate(figures)
+    ]
+    report, table = feed(spark, "suite_report", rows), Table(spark, str(tmp_path), "month_id")
+    refresh_suite_titles(report.where("report_row_id < 3"), awkward.rules, table)
+    december = data_files(f"{table.path}/month_id=202312")
+    for _ in range(2):
+        refresh_suite_titles(report, awkward.rules, table)
+        assert rows_of(table.read(), "mtd_strms") == [(1,), (7,), (9,)]
+    assert_same_rows(table.read(), suite_titles_to_date(report, awkward.rules))
+    assert december and december <= data_files(table.path)
+
+
 def test_statement_lines_are_stored_once_and_quarantined_as_they_came(spark, awkward, tmp_path):
     lines, statements = awkward.read("partner_lines"), Statements(spark, str(tmp_path))
     for batch in (lines.where("line_id < 200"), lines, lines):
