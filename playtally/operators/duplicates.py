@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import ColumnLike
 from playtally.operators.joins import spread
 
-_COPIES_PER_STEP = 100_000
+_COPIES_PER_STEP = 10_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,10 +23,22 @@ def distinct_events(events: DataFrame, *columns: ColumnLike) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
-def repeat_rows(rows: DataFrame, times: Column, copies_per_step: int = _COPIES_PER_STEP) -> DataFrame:
-    """Each row that many times. A large number is cut into portions that different tasks expand."""
+def repeat_rows(
+    rows: DataFrame, times: Column, cluster_by: Sequence[str] = (), copies_per_step: int = _COPIES_PER_STEP
+) -> DataFrame:
+    """Each row that many times, in evenly sized tasks that are clustered by some columns and ready to be written.
+
+    A large number of copies is cut into portions that different tasks expand after the last shuffle. Shuffled,
+    the copies would compress to almost nothing, and Spark would leave them all to one task.
+    """
+    times_left = F.col("_times") - F.col("_offset")
     offsets = F.explode(F.sequence(F.lit(0), F.col("_times") - 1, F.lit(copies_per_step)))
     portions = rows.withColumn("_times", times).where(F.col("_times") > 0).withColumn("_offset", offsets)
-    size = F.least(F.col("_times") - F.col("_offset"), F.lit(copies_per_step))
-    copies = spread(portions, *portions.columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return copies.select(*rows.columns)
+
+    def expanded(some: DataFrame) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(1), F.least(times_left, F.lit(copies_per_step))))
+        return some.withColumn("_copy", copies).select(*rows.columns)
+
+    is_large = F.col("_times") > copies_per_step
+    small = expanded(portions.where(~is_large)).hint("rebalance", *cluster_by)
+    return small.union(expanded(spread(portions.where(is_large), *portions.columns)))

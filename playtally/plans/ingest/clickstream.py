@@ -31,7 +31,7 @@ class ValidatedClickstream:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.clean = Table(spark, f"{folder}/clean", "day_dt")
-        self.quarantine = Table(spark, f"{folder}/quarantine", "day_dt")
+        self.quarantine = Table(spark, f"{folder}/quarantine", "day_dt", rebalance=False)
 
     def validate(self, detail: DataFrame) -> None:
         """Check whole days of the feed and store them in place of what was stored for those days.
@@ -44,7 +44,7 @@ class ValidatedClickstream:
         with persisted(rows.groupBy(*rows.columns).count().withColumn("fault", row_fault())) as distinct:
             self.clean.overwrite(distinct.where(is_sound).select(*rows.columns))
             verdict = F.coalesce("fault", F.lit("duplicate")).alias("verdict")
-            self.quarantine.overwrite(repeat_rows(distinct, surplus).select(*rows.columns, verdict))
+            self.quarantine.overwrite(repeat_rows(distinct, surplus, ["day_dt"]).select(*rows.columns, verdict))
 
     def report(self) -> DataFrame:
         """Stored rows and their streams per day of arrival and verdict."""

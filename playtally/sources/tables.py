@@ -35,12 +35,13 @@ class Table:
     """A Parquet folder, optionally partitioned by one column of days, month ids or bucket numbers.
 
     Partitions are named by their values as text. Every write creates the table if it is absent and refuses
-    rows whose columns or types differ from the table's.
+    rows whose columns or types differ from the table's. Turn `rebalance` off if rows come already arranged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, *, rebalance: bool = True):
         self.spark = spark
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -204,7 +205,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         columns = [self.partition_by] if self.partition_by else []
-        if columns:
+        if columns and self._rebalance:
             # One file for a small partition, and as many tasks and files as a heavy one needs.
             rows = rows.hint("rebalance", *columns)
         options = {

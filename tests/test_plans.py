@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.operators.duplicates import repeat_rows
 from playtally.operators.joins import HOT_KEY_SALTS, HOT_KEYS, fits_broadcast, hot_key_join, lookup_join
 from playtally.plans.audience.reach import cohorts
 from playtally.plans.kpi.daily import DailyKpi
@@ -96,3 +97,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_can_be_split_further(spark
         per_task = lookup_join(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("filler"))
         assert max(count for _, count, _ in per_task.collect()) < 300_000 / 20
         assert "skew=true" in physical_plan(per_task)
+
+
+def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = repeat_rows(spark.range(1), F.lit(1_000_000), ["id"])
+    per_task = [count for _, count in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 1_000_000 / 4
