@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from playtally.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_stash_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +47,23 @@ def stash(rows: DataFrame) -> DataFrame:
     """Write the rows to working storage and read them back.
 
     This computes them once however often they are used, cuts the lineage of iterative jobs, and tells the
-    optimizer their true size.
+    optimizer their true size. The shuffle files behind the rows are released at once, since nothing needs them again.
     """
-    path = scratch_path(rows.sparkSession, "stash")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stash")
+    with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stash_paths[stored] = path
+    return stored
+
+
+def discard(*stashed: DataFrame) -> None:
+    """Free the storage of frames that `stash` returned and nothing will read again. Other frames are left alone."""
+    for rows in stashed:
+        if path := _stash_paths.pop(rows, None):
+            own = Folder(rows.sparkSession, path)
+            own.file_system.delete(own.hadoop_path, True)
 
 
 @contextmanager
