@@ -1,6 +1,8 @@
 """Small helpers shared by the column expressions."""
 
-from pyspark.sql import Column
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -10,6 +12,12 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames' own columns has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    return next(name for number in count() if (name := f"_{stem}_{number}") not in taken)
+
+
 def whole_part(dividend: ColumnLike, divisor: Column | int) -> Column:
     """Exact integer division, towards zero."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

@@ -151,7 +151,7 @@ def _add_wide_baskets(narrow_pairs: DataFrame, baskets: Baskets, count: int) ->
         .select("item", "other", "together", "unasked")
     )
     questions = contenders.select("item", "other", F.explode("unasked").alias("basket"))
-    confirmed = lookup_join(questions, members, ["basket", "other"], "left_semi", salts=2)
+    confirmed = lookup_join(questions, members, ["basket", "other"], "left_semi")
     return (
         contenders.drop("unasked")
         .unionByName(confirmed.select("item", "other", F.lit(1).alias("together")))
@@ -196,7 +196,7 @@ def _triangles(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     ends = F.when(in_order, F.array("first", "second")).otherwise(F.array("second", "first"))
     upward = stash(sized.select(ends[0].alias("low"), ends[1].alias("middle")))
     paths = lookup_join(spread(upward, "low", "middle"), upward.toDF("middle", "high"), ["middle"])
-    closed = lookup_join(paths, upward.toDF("low", "high"), ["low", "high"], "left_semi", salts=2)
+    closed = lookup_join(paths, upward.toDF("low", "high"), ["low", "high"], "left_semi")
     members = F.sort_array(F.array("low", "middle", "high"))
     return closed.select(members[0].alias("first"), members[1].alias("second"), members[2].alias("third"))
 
@@ -220,7 +220,7 @@ def _frequent_with_wide(
     hits = lookup_join(hopeful.withColumn("item", rarest_first[0]["item"]), holdings, ["item"])
     for position in range(1, len(members)):
         asked = hits.withColumn("item", rarest_first[position]["item"])
-        hits = lookup_join(asked, holdings, ["basket", "item"], "left_semi", salts=2)
+        hits = lookup_join(asked, holdings, ["basket", "item"], "left_semi")
     return (
         hopeful.select(*members, "together")
         .union(hits.select(*members, F.lit(1)))

@@ -1,6 +1,7 @@
 """Iterative graph computations as DataFrame joins.
 
-Each pass is written to shared storage, so plans stay short and a lost executor costs part of one pass.
+Each pass is written to shared storage, so plans stay short and a lost executor costs part of one pass. A pass is
+discarded as soon as a later one has taken its place.
 """
 
 from itertools import count
@@ -10,10 +11,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.measures import total, total_where
 from playtally.operators.joins import lookup_join
-from playtally.sources.scratch import stash
+from playtally.sources.scratch import discard, stash
 
-# Both sides of these joins are about equally large, so few copies of the lookup are made.
-_SALTS = 2
 _WALK_STEPS_PER_PASS = 4
 
 
@@ -29,18 +28,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         leaders = stash(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
+        contracted = edges
         for end in ("node", "neighbour"):
             renamed = leaders.withColumnRenamed("node", end)
-            edges = lookup_join(edges, renamed, [end], salts=_SALTS).drop(end).withColumnRenamed("component", end)
-        edges = stash(_simple_edges(edges))
+            contracted = lookup_join(contracted, renamed, [end]).drop(end).withColumnRenamed("component", end)
+        edges = _superseding(_simple_edges(contracted), edges)
     labels = passes.pop()
     for leaders in reversed(passes):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        joined = lookup_join(leaders, later, ["component"], "left", _SALTS)
-        labels = stash(joined.select("node", F.coalesce("merged_into", "component").alias("component")))
+        joined = lookup_join(leaders, later, ["component"], "left")
+        merged = joined.select("node", F.coalesce("merged_into", "component").alias("component"))
+        labels = _superseding(merged, labels, leaders)
     return labels
 
 
+def _superseding(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
+    stored = stash(rows)
+    discard(*earlier)
+    return stored
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
     return edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
@@ -64,7 +71,7 @@ def roots(nodes: DataFrame) -> DataFrame:
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("is_known"))
     has_parent = F.isnotnull("is_known")
     pointers = stash(
-        lookup_join(nodes, known, ["parent"], "left", _SALTS).select(
+        lookup_join(nodes, known, ["parent"], "left").select(
             "node",
             F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("target"),
             has_parent.cast("bigint").alias("steps"),
@@ -76,10 +83,10 @@ def roots(nodes: DataFrame) -> DataFrame:
     # A path to a root has a node at every depth, so once a pass brings no node home the rest never arrive.
     while underway not in (0, earlier):
         onward = pointers.select(F.col("node").alias("target"), F.struct("target", "steps", "arrived").alias("hop"))
-        jumped = lookup_join(pointers.where(~arrived), onward, ["target"], salts=_SALTS).select(
+        jumped = lookup_join(pointers.where(~arrived), onward, ["target"]).select(
             "node", "hop.target", (F.col("steps") + F.col("hop.steps")).alias("steps"), "hop.arrived"
         )
-        pointers = stash(pointers.where(arrived).unionByName(jumped))
+        pointers = _superseding(pointers.where(arrived).unionByName(jumped), pointers)
         earlier, underway = underway, pointers.where(~arrived).count()
     return pointers.select(
         "node",
@@ -96,14 +103,14 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     itself = nodes.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("steps"))
     parents = nodes.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("steps"))
     known = nodes.select(F.col("node").alias("ancestor"))
-    paths = itself.unionByName(lookup_join(parents, known, ["ancestor"], "left_semi", _SALTS))
+    paths = found = itself.unionByName(lookup_join(parents, known, ["ancestor"], "left_semi"))
     for doublings in count():
-        paths = stash(paths.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
+        paths = _superseding(found.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")), paths)
         longest = paths.where(F.col("steps") == 2**doublings).select("node", F.col("ancestor").alias("via"))
         if longest.isEmpty():
             return paths.drop("steps")
         onward = paths.withColumnRenamed("node", "via").withColumn("steps", F.col("steps") + 2**doublings)
-        paths = paths.unionByName(longest.join(onward, "via").drop("via"))
+        found = paths.unionByName(longest.join(onward, "via").drop("via"))
 
 
 def walk_shares(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -125,12 +132,13 @@ def walk_shares(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolera
         return arrivals.agg(*kept, (jump + follow * total("flow")).alias("weight"))
 
     # Every pass begins with weights that average 1.
-    weights, jump = nodes.withColumn("weight", F.lit(1.0)), 1 - follow
+    weights, jump, latest = nodes.withColumn("weight", F.lit(1.0)), 1 - follow, []
     while True:
         for _ in range(_WALK_STEPS_PER_PASS - 1):
             weights = step(weights, nodes, jump)
-        weights = stash(weights)
-        weights = stash(step(weights, weights.withColumnRenamed("weight", "before"), jump))
+        weights = _superseding(weights, *latest)
+        weights = _superseding(step(weights, weights.withColumnRenamed("weight", "before"), jump), weights)
+        latest = [weights]
         change, whole, stranded, node_count = weights.agg(
             F.max(F.abs(F.col("weight") - F.col("before"))),
             F.sum("weight"),

@@ -1,20 +1,21 @@
 """Joins that stay balanced when one key is hot.
 
 A lookup within the session's broadcast threshold is broadcast by Spark, and the rows do not move. With a larger
-one, the rows of a key are dealt over several copies of its lookup rows. That salt also puts a fresh shuffle on both
-sides, without which adaptive execution could not split what is still too large: it leaves a join alone if one side
-comes straight from an aggregation on the join key, as lookups usually do.
+one, adaptive execution measures the shuffle, deals the rows of an oversized partition over many tasks, and copies
+only that partition of the lookup to them. That takes no pass over the rows beforehand, and later filters still reach
+the scan. A session that has it switched off gets salted keys instead.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.columns import spare_name
+
 # Columns that both sides have, or columns of the rows mapped to columns of the lookup.
 JoinKeys = Sequence[str] | Mapping[str, str]
 
-DEFAULT_SALTS = 8
 HOT_KEYS = 100
 HOT_KEY_SALTS = 256
 
@@ -25,53 +26,61 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, 0)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", salts: int = DEFAULT_SALTS
-) -> DataFrame:
-    """Equi-join rows, in which any key may be hot, to a smaller lookup, of which `salts` copies may be made."""
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+    """Equi-join rows, in which any key may be hot, to a lookup of any size that has few rows for each key."""
     if fits_broadcast(lookup):
         return _join(rows, lookup, on, how)
-    return _join(_dealt(rows, F.lit(salts)), _copied(lookup, F.lit(salts)), on, how, "_salt")
+    if not _splits_skewed_joins(rows.sparkSession):
+        return hot_key_join(rows, lookup, on, how)
+    # Spark splits a join only if its shuffles serve nothing else, and a lookup usually comes from an aggregation on
+    # the same keys. A further key that is always 0, in a form that is not optimised away, keeps the shuffles apart.
+    zeros = [F.hash(side[0]).bitwiseAND(0) for side in _sides(on)]
+    return _join(rows, lookup, on, how, zeros)
 
 
 def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
-    """Like `lookup_join`, for a lookup too large to copy whole, such as the catalog against one day of viewing.
+    """`lookup_join` without adaptive execution: a pass over the rows sketches their commonest keys, which are salted.
 
-    Unless it can be broadcast, a pass over the rows' keys sketches the commonest, and only those are salted.
-    Which keys the sketch finds decides the speed and never the result.
+    Which keys the sketch finds decides the speed and never the result. Filter the rows first: no filter passes a salt.
     """
-    if fits_broadcast(lookup):
-        return _join(rows, lookup, on, how)
-    keys, lookup_keys = list(on), list(on.values() if isinstance(on, Mapping) else on)
-    if rows.select(*keys).dtypes != lookup.select(*lookup_keys).toDF(*keys).dtypes:
-        raise ValueError("The keys must have the same types on both sides, or they would hash differently")
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(HOT_KEYS), F.lit(20 * HOT_KEYS))
-    # The list is never empty, or Spark would optimise the salt away.
-    hot = rows.agg(sketch["item"]).first()[0] or [0]
+    keys, lookup_keys = _sides(on)
+    # Equal keys hash alike only if they have one type.
+    common = rows.select(*keys).union(lookup.select(*lookup_keys)).schema
 
-    def salts(columns: list[str]) -> Column:
-        return F.when(F.xxhash64(*columns).isin(hot), HOT_KEY_SALTS).otherwise(1)
+    def digest(columns: list[str]) -> Column:
+        return F.xxhash64(*(F.col(column).cast(field.dataType) for column, field in zip(columns, common, strict=True)))
 
-    return _join(_dealt(rows, salts(keys)), _copied(lookup, salts(lookup_keys)), on, how, "_salt")
+    sketch = F.call_function("approx_top_k", digest(keys), F.lit(HOT_KEYS), F.lit(20 * HOT_KEYS))
+    hot = rows.agg(sketch["item"]).first()[0] or []
 
+    def salts(columns: list[str]) -> Column:
+        return F.when(digest(columns).isin(hot), HOT_KEY_SALTS).otherwise(1)
 
-def _dealt(rows: DataFrame, salts: Column) -> DataFrame:
     # The input partition spreads even identical rows, and a retried task gets the same number again.
-    return rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    dealt, copied = F.pmod(F.spark_partition_id(), salts(keys)), F.explode(F.sequence(F.lit(0), salts(lookup_keys) - 1))
+    return _join(rows, lookup, on, how, [dealt, copied])
 
 
-def _copied(lookup: DataFrame, salts: Column) -> DataFrame:
-    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "skewJoin.enabled"))
 
 
-def _join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, *salt: str) -> DataFrame:
+def _sides(on: JoinKeys) -> tuple[list[str], list[str]]:
+    return list(on), list(on.values() if isinstance(on, Mapping) else on)
+
+
+def _join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, extra_key: Sequence[Column] = ()) -> DataFrame:
+    """Join on the keys and, if its value on each side is given, on one more that the result does not show."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's copies")
+    extra = [spare_name("salt", rows, lookup)] if extra_key else []
+    if extra:
+        rows, lookup = (side.withColumn(*extra, value) for side, value in zip((rows, lookup), extra_key, strict=True))
     if isinstance(on, Mapping):
-        condition = [rows[left] == lookup[right] for left, right in [*on.items(), *zip(salt, salt)]]
+        condition = [rows[left] == lookup[right] for left, right in [*on.items(), *zip(extra, extra)]]
     else:
-        condition = [*on, *salt]
-    return rows.join(lookup, condition, how).drop(*salt)
+        condition = [*on, *extra]
+    return rows.join(lookup, condition, how).drop(*extra)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,9 +90,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input and would hand such a small input to very few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -74,7 +74,7 @@ def credit_for_conversions(detail: DataFrame, content: DataFrame, lead_days: int
     )
     totals = watched.groupBy("account").agg(F.sum("seconds").alias("all_seconds"))
     share = F.col("seconds") / F.col("all_seconds")
-    shared = lookup_join(watched, totals, ["account"], salts=2).withColumn("credit", share)
+    shared = lookup_join(watched, totals, ["account"]).withColumn("credit", share)
     unexplained = conversions.join(totals, "account", "left_anti").withColumn("credit", F.lit(1.0))
     return (
         shared.unionByName(unexplained, allowMissingColumns=True)
@@ -91,7 +91,7 @@ def households(detail: DataFrame) -> DataFrame:
     """
     links = stash(_with_account(detail).where(present("visitor_id")).select("visitor_id", "account").distinct())
     anchors = links.where(present("account")).groupBy("account").agg(F.min("visitor_id").alias("anchor"))
-    edges = lookup_join(links, anchors, ["account"], salts=2).select("visitor_id", "anchor").toDF("node", "neighbour")
+    edges = lookup_join(links, anchors, ["account"]).select("visitor_id", "anchor").toDF("node", "neighbour")
     components = connected_components(edges).withColumnRenamed("node", "visitor_id")
     # Counting an account at its anchor counts it once.
     anchored = anchors.groupBy(F.col("anchor").alias("visitor_id")).agg(F.count("*").alias("accounts"))
@@ -107,7 +107,7 @@ def households(detail: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_visitors"),
         total("accounts").alias("cluster_accounts"),
     )
-    labelled = lookup_join(members, clusters, ["component"], salts=2)
+    labelled = lookup_join(members, clusters, ["component"])
     return labelled.select("visitor_id", "cluster_id", "cluster_visitors", "cluster_accounts")
 
 

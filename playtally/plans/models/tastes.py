@@ -80,7 +80,7 @@ def recommend_series(detail: DataFrame, content: DataFrame, cutoff: date, count:
         .groupBy("visitor_id")
         .agg(F.max(F.struct("watched", "viewings", "taste"))["taste"].alias("peers"), F.sum("watched").alias("watched"))
     )
-    charts = stash(_peer_charts(lookup_join(history, visitors, ["visitor_id"], salts=2)))
+    charts = stash(_peer_charts(lookup_join(history, visitors, ["visitor_id"])))
     places = visitors.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("watched") + count)))
     rank = F.row_number().over(Window.partitionBy("visitor_id").orderBy("place"))
     return (

@@ -34,7 +34,7 @@ def startup_funnel(events: DataFrame) -> DataFrame:
     )
     entry_times = entered.select("playback_id", F.col("entry.event_ts").alias("entry_ts"))
     started = (
-        lookup_join(timed.where(kind == "start"), entry_times, ["playback_id"], salts=2)
+        lookup_join(timed.where(kind == "start"), entry_times, ["playback_id"])
         .where(F.col("event_ts") >= F.col("entry_ts"))
         .groupBy("playback_id")
         .agg(F.min("event_ts").alias("start_ts"))

@@ -66,4 +66,4 @@ def families(content: DataFrame, detail: DataFrame) -> DataFrame:
         .withColumn("strms", or_zero("strms"))
     )
     totals = members.groupBy("root_guid").agg(F.sum("strms").alias("family_strms"))
-    return lookup_join(members, totals, ["root_guid"], "left", salts=2).select(*members.columns, "family_strms")
+    return lookup_join(members, totals, ["root_guid"], "left").select(*members.columns, "family_strms")

@@ -15,7 +15,7 @@ from playtally.functions.viewing import is_repeat, viewing_totals
 from playtally.operators.catalog import by_video, catalog_entries, full_episodes, videos
 from playtally.operators.duplicates import distinct_events
 from playtally.operators.filters import arrived_between, filter_days, filter_event_days, is_in_range_of
-from playtally.operators.joins import hot_key_join, lookup_join
+from playtally.operators.joins import lookup_join
 from playtally.operators.loads import RangeBuilder, load_days, loaded_days
 from playtally.operators.periods import month_to_date
 from playtally.operators.rules import apply_rules, load_sheet
@@ -41,7 +41,7 @@ def classify_events(
     rules = ("new_sec_calc", *_EVENT_KEYS)
     sheet = load_sheet(rule_catalog, sheet_name, rules)
     entries = catalog_entries(content).alias("vc")
-    joined = hot_key_join(events.alias("ev"), entries, {"video_guid": "src_video_guid"}, "left")
+    joined = lookup_join(events.alias("ev"), entries, {"video_guid": "src_video_guid"}, "left")
     sheet.require(joined, rules)
     return distinct_events(joined, "day_dt", "event_type", *sheet.columns(rules)).drop("event_id")
 

@@ -52,7 +52,7 @@ class ViewingSessions(StreamJob):
             slots = changed.select("visitor_id", "start_ts", F.explode(each_slot).alias("slot"))
 
             events = self.log.read(periods).withColumn("slot", block_number("event_ts", self.gap))
-            counted = self.sessions.with_period(_figures(lookup_join(events, slots, _VISITOR_SLOT, salts=2)))
+            counted = self.sessions.with_period(_figures(lookup_join(events, slots, _VISITOR_SLOT)))
             stored = self.sessions.read(periods).withColumn("slot", block_number("end_ts", self.gap))
             unchanged = stored.join(slots, _VISITOR_SLOT, "left_anti").drop("slot")
             self.sessions.replace(unchanged.unionByName(counted), periods)

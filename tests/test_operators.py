@@ -14,6 +14,7 @@ from playtally.operators.batches import arrival_batches
 from playtally.operators.duplicates import latest_per_key, repeat_rows
 from playtally.operators.joins import hot_key_join, lookup_join
 from playtally.operators.near_matches import one_edit_pairs
+from playtally.session import temporary_settings
 from playtally.sources.frames import small_frame
 from tests.support import assert_same_rows, exact_walk_shares, rows_of
 
@@ -26,12 +27,15 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, join, how):
     assert_same_rows(join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_hot_and_ordinary_keys_both_find_their_rows(spark, no_broadcast):
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+@pytest.mark.parametrize(("threshold", "adaptive"), [("10m", "true"), ("-1", "true"), ("-1", "false")])
+def test_hot_and_ordinary_keys_find_their_rows_on_every_path(spark, key_type, threshold, adaptive):
     rows = spark.range(30_000, numPartitions=7).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    lookup = spark.range(20_000)
-    assert_same_rows(hot_key_join(rows, lookup, {"key": "id"}, "left"), rows.join(lookup, F.expr("key = id"), "left"))
-    with pytest.raises(ValueError, match="same types"):
-        hot_key_join(rows, lookup.selectExpr("int(id) AS key"), ["key"])
+    lookup = spark.range(20_000).selectExpr(f"{key_type}(id) AS id")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": adaptive}
+    with temporary_settings(spark, settings):
+        joined = lookup_join(rows, lookup, {"key": "id"}, "left")
+        assert_same_rows(joined, rows.join(lookup, F.expr("key = id"), "left"))
 
 
 def test_latest_per_key_keeps_whole_rows_and_null_keys(spark):
