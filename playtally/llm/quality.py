@@ -8,23 +8,25 @@ the part of the corpus that looks most like the trusted documents (best-bin esti
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.text_signals import SIGNALS, signals
-from playtally.operators.joins import hot_key_join
+from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import discard, stash
 
 KEEP_FROM = 0.3
 MAX_EXAMPLES = 20_000
 
-_STEPS = 600
+_STEPS = 400
 _STEP_SIZE = 0.05
-_WEIGHT_DECAY = 1e-3
-_LEAST_SPREAD = 0.01
+# Weights decay at a fixed rate, and at one that fades with the number of trusted examples.
+_WEIGHT_DECAY, _WEIGHT_DECAY_FOR_ONE = 1e-4, 0.1
+# A signal that hardly varies is not scaled up until its noise looks like evidence.
+_LEAST_SPREAD = 0.05
 _PRIOR_BINS = 50
 
 
@@ -57,14 +59,14 @@ def fit_quality_model(
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
     measured = stash(docs.select("doc_id", ticket, signals().alias("signals")))
     corpus = measured.where(F.isnotnull("signals"))
-    positives = _draw(hot_key_join(corpus, trusted.select("doc_id"), ["doc_id"], "left_semi"), max_examples)
+    positives = _draw(lookup_join(corpus, trusted.select("doc_id"), ["doc_id"], "left_semi"), max_examples)
     model = QualityModel()
     if len(positives) > 1:
         unlabelled = _draw(corpus, max_examples)
         # One half of the trusted documents finds what they look like, and the other measures how many do.
-        ranker = _fit(positives[::2], unlabelled, _telling_apart, prior=0.5)
+        ranker = _fit(model, positives[::2], unlabelled, _telling_apart)
         prior = _estimate_prior(ranker, positives[1::2], corpus)
-        model = _fit(positives, unlabelled, _non_negative_risk, prior)
+        model = _fit(replace(ranker, prior=prior), positives, unlabelled, _non_negative_risk)
     discard(measured)
     return model
 
@@ -103,29 +105,35 @@ _Slopes = Callable[[np.ndarray, np.ndarray, float], tuple[np.ndarray, np.ndarray
 
 
 def _telling_apart(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """The logistic loss of taking all unlabelled examples for junk. That ranks texts well, but draws no line."""
     return -prior * _sigmoid(-positive), (1 - prior) * _sigmoid(unlabelled)
 
 
 def _non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """prior * loss(trusted as good) + max(0, loss(corpus as junk) - prior * loss(trusted as junk)), logistic loss."""
-    as_good = -prior * _sigmoid(-positive)
-    if np.logaddexp(0, unlabelled).mean() >= prior * np.logaddexp(0, positive).mean():
-        return as_good - prior * _sigmoid(positive), _sigmoid(unlabelled)
-    return as_good, np.zeros_like(unlabelled)
+    """prior * loss(trusted as good) + max(0, loss(corpus as junk) - prior * loss(trusted as junk)).
+
+    The loss is the sigmoid. Being bounded, it keeps a few unusual texts or a slightly wrong prior from deciding.
+    """
+    trusted, corpus = _sigmoid(positive), _sigmoid(unlabelled)
+    along_trusted = -prior * trusted * (1 - trusted)
+    if corpus.mean() >= prior * trusted.mean():
+        return 2 * along_trusted, corpus * (1 - corpus)
+    return along_trusted, np.zeros_like(corpus)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes, prior: float) -> QualityModel:
+def _fit(start: QualityModel, positives: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes) -> QualityModel:
     """Minimise a risk over standardised signals by full-batch Adam, with steps that shrink to nothing."""
     centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
     samples = [np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positives, unlabelled)]
-    decay = np.append(np.full(len(SIGNALS), _WEIGHT_DECAY + 1 / len(positives)), 0)
-    weights, momentum, energy = np.zeros((3, len(SIGNALS) + 1))
+    decay = np.append(np.full(len(SIGNALS), _WEIGHT_DECAY + _WEIGHT_DECAY_FOR_ONE / len(positives)), 0)
+    weights = np.append(spread * start.weights, start.bias + centre @ start.weights)
+    momentum, energy = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        along_margins = slopes(samples[0] @ weights, samples[1] @ weights, prior)
+        along_margins = slopes(samples[0] @ weights, samples[1] @ weights, start.prior)
         gradient = decay * weights + sum(
             slope @ rows / len(rows) for slope, rows in zip(along_margins, samples, strict=True)
         )
@@ -133,4 +141,4 @@ def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes, prior:
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
         weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
     per_signal = weights[:-1] / spread
-    return QualityModel(tuple(per_signal.tolist()), float(weights[-1] - centre @ per_signal), prior)
+    return QualityModel(tuple(per_signal.tolist()), float(weights[-1] - centre @ per_signal), start.prior)
