@@ -1,12 +1,13 @@
 """Extracting the article of a web page by scoring its tree.
 
-Paragraphs pass points for their length and commas up to the containers around them, and a container's points are
-discounted by the share of its text that is links. The best container is kept, with the siblings that belong to it.
+Paragraphs pass points for their length and commas up to the containers around them. Both a paragraph's points and
+a container's are discounted by the share of its text that is links. The best container is kept, with the siblings
+that belong to it.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from playtally.llm.page_tree import Block, Container, read_blocks
 
 # What a paragraph's container gets of its points, that container's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_REACH = 16
 # These hold parts of a paragraph's own structure, so its points go to what holds them.
 _PARAGRAPH_PARTS = frozenset("blockquote dd dl dt figcaption figure hgroup li ol tbody tfoot thead tr ul".split())
 _CHARACTERS_PER_POINT = 100
@@ -83,9 +85,9 @@ def _scores(blocks: list[Block]) -> dict[Container, float]:
             points[container] = 0.0
         length = len(block.text)
         earned = min(length / _FULL_PARAGRAPH, 1) + length / _CHARACTERS_PER_POINT + sum(map(block.text.count, _COMMAS))
-        holders = (container for container in _ancestry(block.container) if container.tag not in _PARAGRAPH_PARTS)
-        for share, container in zip(_SHARES, holders, strict=False):
-            points[container] += share * earned
+        holders = [above for above in islice(_ancestry(block.container), _REACH) if above.tag not in _PARAGRAPH_PARTS]
+        for share, container in zip(_SHARES, holders or [block.container], strict=False):
+            points[container] += share * earned * (1 - block.link_length / length)
     lengths = [0, *accumulate(len(block.text) for block in blocks)]
     links = [0, *accumulate(block.link_length for block in blocks)]
 
