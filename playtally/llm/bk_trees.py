@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import as_batch, as_row, expand_ranges, rows_of, run_leaders, run_starts
-from playtally.operators.joins import fits_broadcast, hot_key_join, spread
+from playtally.operators.joins import fits_broadcast, lookup_join, spread
 from playtally.sources.scratch import discard, stash
 
 BITS = 64
@@ -131,7 +131,7 @@ def _members(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame
     filed = fingerprints.select("fingerprint", F.explode(F.array(cells)).alias("cell"))
     filed = filed.withColumn("shard", F.pmod("cell", F.lit(shards)))
     sizes = filed.groupBy("shard").agg(F.ceil(F.count("*") / shard_size).alias("parts"))
-    split = hot_key_join(filed, stash(sizes.where(F.col("parts") > 1)), ["shard"], "left")
+    split = lookup_join(filed, stash(sizes.where(F.col("parts") > 1)), ["shard"], "left")
     return split.withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))))
 
 

@@ -1,12 +1,11 @@
 """Column helpers that the corpus operators share."""
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import ColumnLike, as_column
+from playtally.functions.columns import ColumnLike, as_column, spare_name
 
 
 def text_or_empty(text: ColumnLike = "text") -> Column:
@@ -28,15 +27,9 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the frame's own columns has."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_{stem}_{number}") not in taken)
-
-
 def with_fields(rows: DataFrame, record: Column, *fields: str) -> DataFrame:
     """Add fields of a struct as columns, computing the struct once."""
-    whole = spare_name(rows, "record")
+    whole = spare_name("record", rows)
     return rows.withColumn(whole, record).withColumns({name: F.col(whole)[name] for name in fields}).drop(whole)
 
 

@@ -10,10 +10,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import ColumnLike, as_column, whole_part
+from playtally.functions.columns import ColumnLike, as_column, spare_name, whole_part
 from playtally.functions.measures import or_zero
-from playtally.llm.columns import spare_name, text_or_empty
-from playtally.operators.joins import hot_key_join
+from playtally.llm.columns import text_or_empty
+from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import discard, stash
 
 # A leaf's order is cut into 4096 stretches, of which only the one where its budget ends is ever sorted.
@@ -126,16 +126,16 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, epoch_col
         .where(F.col("budget") > 0)
         .select("path", whole_part("budget", F.col("tokens")).alias("epochs"), F.pmod("budget", "tokens").alias("rest"))
     )
-    drawn = hot_key_join(sizes, quotas, ["path"]).withColumn("ticket", ticket(F.col("epochs"), F.col("document")))
+    drawn = lookup_join(sizes, quotas, ["path"]).withColumn("ticket", ticket(F.col("epochs"), F.col("document")))
     plans = stash(quotas.join(_last_tickets(drawn), "path", "left"))
     discard(sizes, leaves, quotas)
 
-    path, plan, unwanted = (spare_name(docs, stem) for stem in ("path", "plan", "epoch"))
+    path, plan, unwanted = (spare_name(stem, docs) for stem in ("path", "plan", "epoch"))
     plans = plans.select(F.col("path").alias(path), F.struct("epochs", "last_ticket").alias(plan))
     whole_epochs = F.col(plan)["epochs"]
     in_last_epoch = ticket(whole_epochs, identity) <= F.col(plan)["last_ticket"]
     copies = (whole_epochs + F.when(in_last_epoch, 1).otherwise(0)).cast("int")
-    planned = hot_key_join(docs.withColumn(path, recipe.path()), plans, [path]).where(copies > 0)
+    planned = lookup_join(docs.withColumn(path, recipe.path()), plans, [path]).where(copies > 0)
     repeated = planned.withColumn(epoch_column or unwanted, F.explode(F.sequence(F.lit(0), copies - 1)))
     return repeated.drop(path, plan, unwanted)
 
@@ -152,6 +152,6 @@ def _last_tickets(drawn: DataFrame) -> DataFrame:
         return sums.withColumn("rest", rest - or_zero(F.sum(tokens).over(before))).where(rest.between(1, tokens))
 
     ends = stash(counted_down(drawn, "stretch").drop("tokens"))
-    crossing = counted_down(hot_key_join(drawn.drop("rest"), ends, ["path", "stretch"]), "ticket")
+    crossing = counted_down(lookup_join(drawn.drop("rest"), ends, ["path", "stretch"]), "ticket")
     last = F.when(2 * rest >= tokens, F.col("ticket")).otherwise(F.try_subtract("ticket", F.lit(1)))
     return crossing.select("path", last.alias("last_ticket"))

@@ -13,6 +13,7 @@ from playtally.functions.columns import whole_part
 from playtally.functions.measures import or_zero
 from playtally.llm.columns import let
 from playtally.llm.tokens import Vocabulary, token_ids
+from playtally.operators.joins import shuffle_partitions
 from playtally.sources.scratch import stash
 
 _TOKENS_PER_LANE = 1 << 22
@@ -85,7 +86,6 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings | No
     and its `batch_row` there. A bucket's sequences are in a seeded order, and all its batches but the last are full.
     """
     settings = settings or PackingSettings()
-    spark = docs.sparkSession
     sequences = stash(_sequences(docs, vocabulary, settings))
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, settings.buckets) or [settings.max_length]
@@ -97,7 +97,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings | No
 
     # The order of tickets is cut into lanes that are numbered separately, so no bucket is sorted by one task.
     tokens = sum(length * count for length, count in histogram.items())
-    lanes = max(tokens // _TOKENS_PER_LANE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lanes = max(tokens // _TOKENS_PER_LANE, shuffle_partitions(docs.sparkSession))
     dealt = sequences.withColumns(
         {
             "bucket": F.size(F.filter(F.lit(boundaries), lambda longest: longest < F.col("n_tokens"))),

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from playtally.functions.columns import spare_name
 from playtally.llm.anchors import segments
 from playtally.llm.arrays import as_batch, cuts, expand_ranges, run_leaders, run_starts
-from playtally.llm.columns import let, spare_name, text_or_empty
+from playtally.llm.columns import let, text_or_empty
 from playtally.llm.suffix_buckets import sort_suffixes
-from playtally.operators.joins import hot_key_join, spread
+from playtally.operators.joins import lookup_join, spread
 from playtally.session import temporary_settings
 from playtally.sources.scratch import discard, stash
 
@@ -61,7 +62,7 @@ def with_repeated_spans(
     """
     if min_length < 1:
         raise ValueError("A repeat must be at least one byte long")
-    key, runs = spare_name(docs, "key"), spare_name(docs, "runs")
+    key, runs = spare_name("key", docs), spare_name("runs", docs)
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
     identity = doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")
     texts = docs.where(F.octet_length("text") >= min_length).select(*identity, F.col("text").cast("binary"))
@@ -79,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> D
     A character that a span covers in part goes as a whole. Texts without spans, null and empty ones among them,
     stay as they are. `n_chars` is brought up to date if there is such a column.
     """
-    spans = spare_name(docs, "spans")
+    spans = spare_name("spans", docs)
     is_cut = F.size(spans) > 0
 
     def whole_characters(piece: Column) -> Column:
@@ -130,7 +131,7 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int) -> DataF
     candidates = stash(runs.withColumn("met", met).where(may_repeat).drop("met", "lane"))
     loads = candidates.select("anchor", "digest", "windows").distinct().groupBy("anchor")
     loads = loads.agg((F.sum(F.col("windows") + (length - 1)) > anchor_bytes).alias("crowded"))
-    marked = hot_key_join(candidates, stash(loads.where("crowded")), ["anchor"], "left")
+    marked = lookup_join(candidates, stash(loads.where("crowded")), ["anchor"], "left")
     wanted = F.struct("start", "windows", "anchor", "repeats", F.isnotnull("crowded").alias("crowded"))
     requests = marked.groupBy(*_KEY).agg(F.collect_set(wanted).alias("runs"))
     pieces = texts.join(requests, _KEY).mapInArrow(partial(_cut_out, length), f"{_ANCHORED_SCHEMA}, data binary")

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.columns import spare_name, text_or_empty
+from playtally.functions.columns import spare_name
+from playtally.llm.columns import text_or_empty
 from playtally.sources.scratch import discard, stash
 
 _TEXT_DIGITS = 16
@@ -91,7 +92,7 @@ def with_shards(docs: DataFrame, settings: ShardSettings | None = None) -> DataF
         found = np.searchsorted(bounds, np.array(keys.to_pylist(), "S"), "right").astype(np.int32) - 1
         return pa.StructArray.from_arrays([pa.array(found), pa.array(first_slots[found])], ["part", "first_slot"])
 
-    key, destination, part = (spare_name(docs, stem) for stem in ("key", "destination", "part"))
+    key, destination, part = (spare_name(stem, docs) for stem in ("key", "destination", "part"))
     addressed = docs.withColumn(key, sort_key).withColumn(destination, destinations(key))
     moved = addressed.withColumn(part, F.col(destination)["part"]).repartitionById(len(splitters), part)
     slot = F.col(destination)["first_slot"] + F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1

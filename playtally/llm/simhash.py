@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playtally.functions.columns import ColumnLike
+from playtally.functions.columns import ColumnLike, spare_name
 from playtally.llm.bk_trees import BITS, hamming_links
-from playtally.llm.columns import document_key, spare_name, text_or_empty
+from playtally.llm.columns import document_key, text_or_empty
 from playtally.operators.graphs import connected_components
-from playtally.operators.joins import hot_key_join
+from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import discard, stash
 
 SHINGLE_WORDS = 4
@@ -66,7 +66,7 @@ def drop_near_duplicates(
 
     It is the one of least `doc_id`; a hash of the text decides between equal ids, and repeated rows stay once.
     """
-    key = spare_name(docs, "key")
+    key = spare_name("key", docs)
     labelled = _labelled(docs, shingle_words, max_distance)
     kept = labelled.where(F.col("key") == F.col("first.key")).select(F.col("key").alias(key)).distinct()
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
@@ -86,6 +86,6 @@ def _labelled(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     )
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    labels = stash(hot_key_join(grouped.drop("first"), firsts, ["component"]).drop("component"))
+    labels = stash(lookup_join(grouped.drop("first"), firsts, ["component"]).drop("component"))
     discard(distinct, links, grouped)
-    return hot_key_join(rows, labels, ["fingerprint"], "left").withColumn("first", F.coalesce("first", precedence))
+    return lookup_join(rows, labels, ["fingerprint"], "left").withColumn("first", F.coalesce("first", precedence))

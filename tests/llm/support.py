@@ -10,7 +10,7 @@ from playtally.sources.frames import small_frame
 
 # Names that the operators might use for their own working columns, and names that need quoting.
 CLASHING = (
-    *"key KEY_2 _key_0 _record_0 _runs_0 _spans_0 _path_0 _plan_0 _epoch_0 _part_0 _salt".split(),
+    *"key KEY_2 _key_0 _record_0 _runs_0 _spans_0 _path_0 _plan_0 _epoch_0 _part_0 _salt_0".split(),
     *"path plan part first ticket tokens size signals anchor start runs ids bucket lane count leaf".split(),
     "a.b",
     "two words",

@@ -24,7 +24,7 @@ def originals(spark):
 def outputs(spark, originals):
     """The input and what each stage made of it: the sample, odd rows, and three cases made up for the test."""
     first, second = (row.text for row in originals)
-    planted = [(JUNK, "BUY!! NOW$$$ " * 80), (COPY, first), (BORROWER, f"{first[200:800]} {second[::-1].lower()}")]
+    planted = [(JUNK, "BUY!! NOW$$$ " * 80), (COPY, first), (BORROWER, f"{first[200:800]} {second.replace('e', 'a')}")]
     odd = [(doc_id and doc_id + 20_000, text) for doc_id, text in odd_documents()]
     added = documents(spark, [(*row, None, None, None) for row in planted + odd], SCHEMA)
     folder = data_folder("sf0.001")
