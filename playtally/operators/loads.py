@@ -1,7 +1,7 @@
 """Bringing a stored table up to date. The table itself says where to resume; there is no other state."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
 from functools import reduce
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_id, text_date
-from playtally.sources.tables import NULL_PARTITION, Table
+from playtally.sources.catalog_tables import Target
+from playtally.sources.tables import NULL_PARTITION
 
 # Computes a table's rows from a first through a last day; None leaves that end open.
 RangeBuilder = Callable[[date | None, date | None], DataFrame]
@@ -31,18 +32,22 @@ def start_of_next_month(day: date) -> date:
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 
-def loaded_days(table: Table) -> list[date]:
-    """The days that a table stored by day holds completely."""
-    return [date.fromisoformat(day) for day in table.partitions() if day != NULL_PARTITION]
+def as_days(partitions: Iterable[str]) -> list[date]:
+    return [date.fromisoformat(day) for day in partitions if day != NULL_PARTITION]
 
 
-def loaded_months(table: Table) -> list[date]:
-    """The first days of the months that a table stored by month id holds completely."""
-    return sorted(date(*divmod(int(month), 100), 1) for month in table.partitions() if month != NULL_PARTITION)
+def loaded_days(table: Target) -> list[date]:
+    """The days that loads have completed in a table stored by day."""
+    return as_days(table.loaded_partitions())
+
+
+def loaded_months(table: Target) -> list[date]:
+    """The first days of the months that loads have completed in a table stored by month id."""
+    return sorted(date(*divmod(int(month), 100), 1) for month in table.loaded_partitions() if month != NULL_PARTITION)
 
 
 def load_days(
-    table: Table,
+    table: Target,
     build: RangeBuilder,
     *,
     initial_start: date | None = None,
@@ -56,22 +61,24 @@ def load_days(
     """
     table.recover()
     days = loaded_days(table)
+    if days and max(days) > (through or date.max):
+        logger.warning("%s already reaches %s, so no load will add the days before that", table, max(days))
     if days and not lookback_days and max(days) >= (through or date.max):
         return False
     first = max(days) + timedelta(days=1 - lookback_days) if days else initial_start
     if first is not None and through is not None and first > through:
         return False
     if redone := [day for day in days if first <= day <= (through or date.max)]:
-        logger.info("Redoing the last %d day(s) of %s", len(redone), table.path)
+        logger.info("Redoing the last %d day(s) of %s", len(redone), table)
         table.replace(build(max(first, initial_start or first), max(redone)), redone)
         load_days(table, build, through=through)
     else:
-        logger.info("Loading %s from %s through %s", table.path, first or "the first day", through or "the last day")
+        logger.info("Loading %s from %s through %s", table, first or "the first day", through or "the last day")
         table.load(build(first, through))
     return True
 
 
-def load_months(table: Table, build: RangeBuilder, run_day: date) -> bool:
+def load_months(table: Target, build: RangeBuilder, run_day: date) -> bool:
     """Add every closed month after the table's latest, and tell whether there was anything to do."""
     table.recover()
     months = loaded_months(table)
@@ -79,7 +86,7 @@ def load_months(table: Table, build: RangeBuilder, run_day: date) -> bool:
     last = end_of_prior_month(run_day)
     if first is not None and first > last:
         return False
-    logger.info("Loading %s from %s through %s", table.path, first or "the first month", last)
+    logger.info("Loading %s from %s through %s", table, first or "the first month", last)
     table.load(build(first, last))
     return True
 

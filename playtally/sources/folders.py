@@ -26,6 +26,15 @@ class Folder:
         """The names that Spark's readers do not skip as hidden."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def version(self) -> tuple[int, int]:
+        """For a path that is a file, its length and the time of its last change."""
+        status = self.file_system.getFileStatus(self.hadoop_path)
+        return status.getLen(), status.getModificationTime()
+
     def move_into(self, parent: "Folder", name: str) -> None:
         """Make this folder appear, with all its files, under a name inside another."""
         self.file_system.mkdirs(parent.hadoop_path)

@@ -43,6 +43,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[owner]}/{label}-{uuid4().hex[:12]}"
 
 
+def scratch_namespace(spark: SparkSession) -> str:
+    """A new namespace of the session's catalog, whose tables lie in working storage."""
+    name = f"playtally_{uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION '{scratch_path(spark, 'namespace')}'")
+    return name
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """Write the rows to working storage and read them back.
 

@@ -1,37 +1,10 @@
 """Running a caller's SQL and storing its result."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.sources.schemas import SchemaError, schema_faults
-from playtally.sources.tables import Table
-
-
-@dataclass(frozen=True)
-class CatalogTable:
-    """A target that is addressed by its name in the session's catalog instead of a path."""
-
-    spark: SparkSession
-    name: str
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def create(self, rows: DataFrame) -> None:
-        if self.exists():
-            raise FileExistsError(f"There is already a table {self.name}")
-        rows.write.saveAsTable(self.name)
-
-    def append(self, rows: DataFrame) -> None:
-        schema = self.read().schema
-        if faults := schema_faults(rows.schema, schema):
-            raise SchemaError(f"The rows do not fit the table {self.name}: {'; '.join(faults)}")
-        rows.select(*schema.names).write.insertInto(self.name)
+from playtally.sources.catalog_tables import Target
 
 
 def read_query(spark: SparkSession, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -42,7 +15,7 @@ def read_query(spark: SparkSession, sql: str, parameters: Mapping[str, object] |
     return spark.sql(sql, args=dict(parameters or {}))
 
 
-def materialize(rows: DataFrame, target: Table | CatalogTable, first: bool) -> None:
+def materialize(rows: DataFrame, target: Target, first: bool) -> None:
     """Create the target from the first rows of a series, failing if it exists, and insert later ones."""
     if first:
         target.create(rows)
@@ -52,8 +25,6 @@ def materialize(rows: DataFrame, target: Table | CatalogTable, first: bool) -> N
         raise FileNotFoundError("Only the first call creates the target, and it does not exist yet")
 
 
-def store_query(
-    sql: str, parameters: Mapping[str, object], target: Table | CatalogTable, call_number: int
-) -> None:
+def store_query(sql: str, parameters: Mapping[str, object], target: Target, call_number: int) -> None:
     """Run parameterised SQL and store its result: call 1 creates the target and any other call inserts."""
     materialize(read_query(target.spark, sql, parameters), target, first=call_number == 1)

@@ -8,9 +8,9 @@ and the next run uses that note to finish or redo it. One application writes to
 import json
 import logging
 import secrets
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,9 @@ from playtally.sources.schemas import SchemaError, schema_faults
 from playtally.sources.scratch import persisted, staged_copy
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FILE_BYTES = 128 << 20
+# Appends that a small partition of changes takes before it is compacted. A large one takes more in proportion.
+MERGE_EVERY = 16
 
 _SCHEMA_NOTE = "_schema.json"
 _LOAD_NOTE = "_unfinished_load.json"
@@ -31,6 +34,12 @@ _EMPTIED_NOTE = "_emptied.json"
 logger = logging.getLogger(__name__)
 
 
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The partitions that the rows belong to. Their number is bounded by the calendar or the buckets."""
+    values = rows.select(F.col(column).cast("string")).distinct().collect()
+    return sorted(NULL_PARTITION if value is None else value for (value,) in values)
+
+
 class Table:
     """A Parquet folder, optionally partitioned by one column of days, month ids or bucket numbers.
 
@@ -45,6 +54,9 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    def __str__(self) -> str:
+        return self.path
+
     def schema(self) -> StructType | None:
         """The table's columns; None if there is no table."""
         if noted := self._note(_SCHEMA_NOTE):
@@ -61,10 +73,30 @@ class Table:
             finished -= emptied - set(self.partitions_of(self.read(emptied)))
         return sorted(finished)
 
+    def loaded_partitions(self) -> list[str]:
+        """The partitions after which a load resumes.
+
+        Those that other writes added since a load stopped are left out, or they could hide what that load still owes.
+        """
+        stopped = self._note(_LOAD_NOTE)
+        return [value for value in self.partitions() if not stopped or value in stopped["finished_partitions"]]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong to. Their number is bounded by the calendar or the buckets."""
-        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        return sorted(NULL_PARTITION if value is None else value for (value,) in values)
+        return partitions_of(rows, self.partition_by)
+
+    def file_sizes(self) -> DataFrame:
+        """The number of data `files` and their `bytes` in each `partition`, from listings alone."""
+        if not self._listed_partitions():
+            return empty_frame(self.spark, "partition string, files bigint, bytes bigint")
+        files = self._load_files(self.spark.read.format("binaryFile").option("recursiveFileLookup", True), [self.path])
+        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).alias("partition")
+        return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+    def abandoned_copies(self) -> list[str]:
+        """The hidden folders in which stopped writes left rows. Nothing reads them once the table has recovered."""
+        hidden = [name for name in self._folder.names() if name.startswith(("_staged", "_temporary", ".spark-staging"))]
+        folders = [Folder(self.spark, f"{self.path}/{name}") for name in hidden]
+        return sorted(folder.path for folder in folders if folder.size())
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The finished rows. With `partitions`, no other folder is even listed."""
@@ -79,11 +111,8 @@ class Table:
             if not chosen:
                 return empty_frame(self.spark, schema)
             paths = [self._partition_path(value) for value in sorted(chosen)]
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        # Left alone, Spark would start one listing task for every folder.
-        with temporary_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*schema.names)
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", self.path)
+        return self._load_files(reader, paths).select(*schema.names)
 
     def create(self, rows: DataFrame) -> None:
         """Make a new table of the rows. If computing them fails there is still no table, so the call can be retried."""
@@ -94,7 +123,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as they are; nothing is de-duplicated."""
-        self._write(self.prepare(rows), "append")
+        self._write_finished(self.prepare(rows), "append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. Equal keys must fall in the same partition.
@@ -105,7 +134,7 @@ class Table:
         if self._listed_partitions():
             stored = self.read(self.partitions_of(rows)).select(*keys)
             rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-        self._write(rows, "append")
+        self._write_finished(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Overwrite the partitions that the rows fall in, or the whole of an unpartitioned table.
@@ -115,21 +144,32 @@ class Table:
         rows = self.prepare(rows)
         if not (schema := self._note(_SCHEMA_NOTE)):
             raise FileExistsError(f"{self.path} holds data that something else wrote")
-        self._write(rows, "overwrite")
+        self._write_finished(rows, "overwrite")
         if not self.partition_by:
             self._set_note(_SCHEMA_NOTE, schema)
 
+    def empty(self, partitions: Iterable[object]) -> None:
+        """Overwrite those of the partitions that exist with no rows, which a dynamic overwrite never does."""
+        if emptied := {str(value) for value in partitions} & self._listed_partitions():
+            self._set_note(_EMPTIED_NOTE, {"partitions": sorted(emptied | self._emptied_partitions())})
+            nothing = empty_frame(self.spark, self.schema()).drop(self.partition_by)
+            for value in sorted(emptied):
+                nothing.write.parquet(self._partition_path(value), "overwrite")
+
     def load(self, rows: DataFrame) -> None:
         """Add whole new partitions, which count as loaded only once all of them are in place.
 
-        Whatever a stopped load left behind is replaced.
+        Whatever a stopped load left behind is replaced. Partitions that other writes have finished since are kept.
         """
         rows = self.prepare(rows)
+        stopped = self._note(_LOAD_NOTE)
+        if stopped and stopped.get("added_since"):
+            rows = rows.where(~self._partition().isin(stopped["added_since"]))
         if leftovers := self._listed_partitions() - self._finished_partitions():
             logger.warning("Replacing %d partition(s) that a stopped load left in %s", len(leftovers), self.path)
             self.replace(rows, leftovers)
         else:
-            self._set_note(_LOAD_NOTE, {"finished_partitions": self.partitions()})
+            self._set_note(_LOAD_NOTE, stopped or {"finished_partitions": self.partitions()})
             self._write(rows, "overwrite")
         self._set_note(_LOAD_NOTE, None)
 
@@ -139,11 +179,27 @@ class Table:
         The rows may be computed from the table itself: they are staged first, and a replacement that stops
         halfway is completed from that copy before the table is next written.
         """
-        rows = self.prepare(rows)
-        with staged_copy(rows, f"{self.path}/_staged") as staged:
-            replacement = {"staged": staged, "partitions": [str(p) for p in partitions], "batch_id": batch_id}
-            self._set_note(_REPLACE_NOTE, replacement)
-            self._publish(**replacement)
+        self._replace(rows, partitions=[str(value) for value in partitions], batch_id=batch_id)
+
+    def compact(
+        self, file_bytes: int = FILE_BYTES, slack: int = 2, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> list[str]:
+        """Rewrite, in as few files as their size needs, the partitions that have `slack` times as many or more.
+
+        Rows stay as they are unless `combine` is given. A stop is made up for like one in `replace`, and compacting
+        again rewrites nothing. Returns the rewritten partitions.
+        """
+        self.recover()
+        needed = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
+        is_fragmented, rewritten = F.col("files") >= max(slack, 2) * needed, set()
+        # Rows take less room in fewer files, so a partition that still has several may turn out to need fewer again.
+        while files := dict(self.file_sizes().where(is_fragmented).select("partition", needed).collect()):
+            rows = self.read(files)
+            self._replace(combine(rows) if combine else rows, partitions=list(files), files=files)
+            rewritten.update(files)
+            if max(files.values()) == 1:
+                break
+        return sorted(rewritten)
 
     def merge(
         self,
@@ -163,13 +219,13 @@ class Table:
             if touched := self.partitions_of(changes):
                 self.replace(combine(self.read(touched), changes), batch_id=batch_id)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], among: Column | str = "true") -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows, displacing stored rows with the same non-null keys, in whichever partition those lie.
 
-        Only partitions that gain or lose a row are rewritten. `among` narrows the search for rows to displace.
+        Only partitions that gain or lose a row are rewritten.
         """
         with persisted(self.prepare(changes)) as new:
-            displaced = self.read().where(among).join(new, list(keys), "left_semi")
+            displaced = self.read().join(new, list(keys), "left_semi")
             if touched := self.partitions_of(new.unionByName(displaced)):
                 self.replace(self.read(touched).join(new, list(keys), "left_anti").unionByName(new), touched)
 
@@ -190,19 +246,56 @@ class Table:
         self.recover()
         return rows.select(*schema.names)
 
-    def _publish(self, staged: str, partitions: list[str], batch_id: int | None) -> None:
+    def _load_files(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        # Left alone, Spark would start one listing task for every folder.
+        with temporary_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return reader.load(paths)
+
+    def _replace(self, rows: DataFrame, **replacement: object) -> None:
+        with staged_copy(self.prepare(rows), f"{self.path}/_staged") as staged:
+            self._set_note(_REPLACE_NOTE, {"staged": staged, **replacement})
+            self._publish(staged, **replacement)
+
+    def _publish(
+        self, staged: str, partitions: list[str], batch_id: int | None = None, files: Mapping[str, int] | None = None
+    ) -> None:
         rows = self.spark.read.schema(self.schema()).parquet(staged)
         outdated = set(partitions) & self._listed_partitions()
-        self._write(rows, "overwrite")
-        # Dynamic overwrite leaves a partition alone when there are no rows for it.
-        if outdated and (emptied := outdated - set(self.partitions_of(rows))):
-            self._set_note(_EMPTIED_NOTE, {"partitions": sorted(emptied | self._emptied_partitions())})
-            for value in sorted(emptied):
-                rows.drop(self.partition_by).limit(0).write.parquet(self._partition_path(value), "overwrite")
+        if files:
+            as_arranged = Table(self.spark, self.path, self.partition_by, rebalance=False)
+            as_arranged._write_finished(self._in_files(rows, files), "overwrite")
+        else:
+            self._write_finished(rows, "overwrite")
+        if outdated:
+            self.empty(outdated - set(self.partitions_of(rows)))
         if batch_id is not None:
             self._set_note(_BATCH_NOTE, {"batch_id": batch_id})
         self._set_note(_REPLACE_NOTE, None)
 
+    def _in_files(self, staged: DataFrame, files: Mapping[str, int]) -> DataFrame:
+        """Staged rows, dealt so that each partition lies in as many tasks as it is to have files."""
+        firsts = accumulate(files.values(), initial=0)
+        plan = {value: {"first": first, "count": count} for (value, count), first in zip(files.items(), firsts)}
+        own = F.from_json(F.lit(json.dumps(plan)), "map<string, struct<first: int, count: int>>")[self._partition()]
+        # A row's place in the staged copy spreads even identical rows, and is the same for a retried task.
+        task = own["first"] + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), own["count"])
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return staged.repartitionById(max(min(sum(files.values()), usual), *files.values()), task)
+
+    def _partition(self) -> Column:
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+
+    def _write_finished(self, rows: DataFrame, mode: str) -> None:
+        """Write rows whose partitions count as finished afterwards, even if a stopped load is still to be resumed."""
+        if not (stopped := self._note(_LOAD_NOTE)):
+            return self._write(rows, mode)
+        added = set(self.partitions_of(rows)) - self._finished_partitions()
+        if mode == "append":
+            self.empty(added)
+        self._write(rows, mode)
+        self._set_note(_LOAD_NOTE, {**stopped, "added_since": sorted({*stopped.get("added_since", ()), *added})})
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         columns = [self.partition_by] if self.partition_by else []
         if columns and self._rebalance:
@@ -227,7 +320,7 @@ class Table:
 
     def _finished_partitions(self) -> set[str]:
         listed, load = self._listed_partitions(), self._note(_LOAD_NOTE)
-        return listed & set(load["finished_partitions"]) if load else listed
+        return listed & {*load["finished_partitions"], *load.get("added_since", ())} if load else listed
 
     def _emptied_partitions(self) -> set[str]:
         noted = self._note(_EMPTIED_NOTE)

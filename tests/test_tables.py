@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from playtally.operators.filters import filter_days
 from playtally.operators.loads import freshness, load_days, load_months, loaded_days
 from playtally.operators.periods import month_windows, monthly_totals
+from playtally.sources.catalog_tables import CatalogTable
 from playtally.sources.frames import small_frame
 from playtally.sources.schemas import SchemaError
+from playtally.sources.scratch import scratch_namespace
 from playtally.sources.tables import BucketedTable, Table
 from tests.support import data_files, rows_of, stopped_write
 
@@ -119,6 +121,63 @@ def test_a_load_that_stops_twice_still_ends_whole(spark, table):
     assert stored(table) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
+OTHER_WRITES = {
+    "replace": Table.replace,
+    "overwrite": Table.overwrite,
+    "append": Table.append,
+    "merge": lambda table, rows: table.merge(rows, add_up),
+}
+
+
+@pytest.mark.parametrize("write", OTHER_WRITES)
+def test_days_finished_after_a_stopped_load_survive_its_resumption(spark, table, write):
+    feed = figures(spark, *[(number, amount) for number in (1, 3, 4, 5, 6, 7) for amount in (1, 2)])
+    load_days(table, lambda *days: filter_days(feed, *days), through=day(3))
+    with stopped_write(keep="amount = 1 AND day_dt < '2024-01-06'"):
+        load_days(table, lambda *days: filter_days(feed, *days))
+    # One day before those of the stopped load, one that it half wrote, and one beyond a day that it still owes.
+    OTHER_WRITES[write](table, figures(spark, (2, 9), (4, 9), (6, 9)))
+    assert stored(table) == [(1, 1), (1, 2), (2, 9), (3, 1), (3, 2), (4, 9), (6, 9)]
+    load_days(table, lambda *days: filter_days(feed, *days))
+    assert stored(table) == [(1, 1), (1, 2), (2, 9), (3, 1), (3, 2), (4, 9), (5, 1), (5, 2), (6, 9), (7, 1), (7, 2)]
+
+
+def test_compaction_merges_only_fragmented_days_and_survives_a_stop(spark, table):
+    undated = figures(spark, (1, 7)).withColumn("day_dt", F.lit(None).cast("date"))
+    for rows in (figures(spark, (1, 1), (2, 1)), figures(spark, (1, 1), (1, 2))):
+        table.append(rows.union(undated))
+    before, whole = rows_of(table.read()), data_files(f"{table.path}/day_dt=2024-01-02")
+    with stopped_write(keep="amount = 1"):
+        table.compact()
+    table.compact()
+    assert rows_of(table.read()) == before and whole <= data_files(table.path)
+    assert rows_of(table.file_sizes(), "files") == [(1,)] * 3
+    assert table.compact() == []
+
+
+def test_a_large_day_is_compacted_into_files_of_about_the_size(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "day_dt", rebalance=False)
+    rows = spark.range(60_000, numPartitions=40).select(F.lit(day(1)).alias("day_dt"), F.xxhash64("id").alias("amount"))
+    table.append(rows)
+    assert table.compact(file_bytes=100_000) == ["2024-01-01"]
+    assert all(50_000 < file.stat().st_size < 110_000 for file in data_files(table.path))
+    assert rows_of(table.read()) == rows_of(rows) and table.compact(file_bytes=100_000) == []
+
+
+def test_a_named_table_is_loaded_from_its_own_latest_day(spark):
+    named = CatalogTable(spark, f"{scratch_namespace(spark)}.figures", "day_dt")
+    early, late = figures(spark, (1, 1), (2, 1), (3, 1)), figures(spark, (1, 2), (2, 2), (4, 2))
+
+    def load(feed, **options):
+        return load_days(named, lambda *days: filter_days(feed, *days), **options)
+
+    assert [load(early, through=day(through)) for through in (1, 3, 3)] == [True, True, False]
+    load(late, lookback_days=2)
+    assert rows_of(named.read(), "day_dt", "amount") == [(day(1), 1), (day(2), 2), (day(4), 2)]
+    with pytest.raises(SchemaError, match="extra is not expected"):
+        load(figures(spark, (5, 1)).withColumn("extra", F.lit(0)))
+
+
 def test_task_files_that_a_stopped_append_left_are_not_committed_later(spark, table):
     table.append(figures(spark, (1, 5)))
     orphan = f"{table.path}/_temporary/0/task_1_0001_m_000000/day_dt=2024-01-02"
