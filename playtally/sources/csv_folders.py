@@ -39,11 +39,10 @@ def export_csv(rows: DataFrame, path: str, folder_by: str | None = None) -> None
     writer.options(**_DIALECT, partitionOverwriteMode="static").csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All CSV files at or below a path. A wrong header or a value of the wrong type fails the read."""
     options = {
         **_DIALECT,
-        "lineSep": line_end,
         "multiLine": True,
         "mode": "FAILFAST",
         "enforceSchema": False,

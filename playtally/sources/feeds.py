@@ -1,10 +1,15 @@
 """Reading the input feeds with their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from playtally.sources.schemas import FEED_SCHEMAS, conform
+from playtally.sources.folders import Folder
+from playtally.sources.schemas import FEED_SCHEMAS, SchemaError, conform, schema_faults
 from playtally.sources.worksheets import read_worksheets
 
 DATABASE_PREFIX = "database:"
@@ -24,9 +29,10 @@ class Feeds:
     worksheets: str | None = None
 
     def read(self, feed: str) -> DataFrame:
+        """The feed's declared columns. Fails, naming them, if it lacks any or stores them as other types."""
         if self.location.startswith(DATABASE_PREFIX):
             return conform(self.as_stored(feed), feed)
-        return conform(self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(self._path(feed)), feed)
+        return conform(_checked_files(self.spark, feed, self._path(feed)), feed)
 
     def as_stored(self, feed: str) -> DataFrame:
         """The feed with the columns it really has, for checking them against the declared ones."""
@@ -63,9 +69,36 @@ class Feeds:
         return read_worksheets(self.spark, self.worksheets) if self.worksheets else self.read("rule_sheet")
 
 
-def feed_stream(spark: SparkSession, feed: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the feed's declared schema."""
+def feed_stream(
+    spark: SparkSession, feed: str, inbox: str, files_per_batch: int | None = None, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream of `columns` from the feed's declared schema.
+
+    Fails if the files that are there already lack one of those.
+    """
+    _checked_files(spark, feed, inbox, columns)
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox).select(*columns)
+
+
+def _checked_files(spark: SparkSession, feed: str, path: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Parquet files under a declared schema, which on its own would read a column that they lack as null.
+
+    The first and the last file are looked into. In a feed stored by day, they are of its oldest and newest day.
+    """
+    rows = spark.read.schema(FEED_SCHEMAS[feed]).parquet(path).select(*columns)
+    files = sorted(map(unquote, rows.inputFiles()))
+    for file in {*files[:1], *files[-1:]}:
+        expected = StructType([field for field in rows.schema if f"/{field.name}=" not in file])
+        stored = _file_schema(spark, file, Folder(spark, file).version())
+        if faults := schema_faults(stored, expected, allow_extra=True):
+            raise SchemaError(f"{feed}: {'; '.join(faults)} in {file}")
+    return rows
+
+
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, file: str, version: tuple[int, int]) -> StructType:
+    """Reading it takes a Spark job, so it is remembered for each version of the file."""
+    return spark.read.parquet(file).schema

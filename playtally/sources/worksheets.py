@@ -1,10 +1,21 @@
 """Rule worksheets as CSV files, the form in which they travel to and from a spreadsheet."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.sources.csv_folders import export_csv, read_csv
-from playtally.sources.schemas import FEED_SCHEMAS, conform
+from playtally.sources.csv_folders import export_csv
+from playtally.sources.folders import Folder
+from playtally.sources.schemas import SchemaError, conform
+
+RULE_COLUMNS = ("filter_name", "filter_value")
+
+_BYTE_ORDER_MARK = "﻿"
+# Spark's CSV reader either needs to be told the line end, or changes the line breaks inside quoted rules.
+_RECORD = r"""(?!\z)((?:[^"\r\n]++|"[^"]*+")*+)(?:\r\n|\n|\r|\z)"""
+_FIELD = r""",((?:[^",]++|"[^"]*+")*+)"""
 
 
 def write_worksheets(catalog: DataFrame, path: str) -> None:
@@ -12,6 +23,56 @@ def write_worksheets(catalog: DataFrame, path: str) -> None:
     export_csv(conform(catalog, "rule_sheet").withColumn("sheet", F.col("sheet_nm")), path, folder_by="sheet")
 
 
-def read_worksheets(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The rule catalog held by the CSV files at or below a path."""
-    return read_csv(spark, path, FEED_SCHEMAS["rule_sheet"], line_end)
+def save_worksheet(catalog: DataFrame, sheet: str, folder: str) -> str:
+    """Write one worksheet as a spreadsheet would, to a new file `<sheet>.csv` in the folder, and return its path.
+
+    The file has a byte-order mark and CRLF line ends, the rules in their order, and an empty column for comments.
+    """
+    destination, name = Folder(catalog.sparkSession, folder), f"{sheet}.csv"
+    if name in destination.names():
+        raise FileExistsError(f"There is already a file {destination.path}/{name}")
+    rules = catalog.where(F.col("sheet_nm") == sheet).orderBy("sheet_row").select(*RULE_COLUMNS).collect()
+    text = io.StringIO()
+    csv.writer(text).writerows([("filter_value", "comment", "filter_name"), *((body, "", rule) for rule, body in rules)])
+    destination.write_note(name, _BYTE_ORDER_MARK + text.getvalue())
+    return f"{destination.path}/{name}"
+
+
+def read_worksheets(spark: SparkSession, path: str) -> DataFrame:
+    """The rule catalog held by the UTF-8 CSV files at or below a path, with any line ends and byte-order mark.
+
+    Columns are found by their header, and others are ignored. A file needs `filter_name` and `filter_value`. Without
+    `sheet_nm` its sheet is named like the file, and without `sheet_row` its records are numbered from 1.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    text = F.regexp_replace("value", f"^{_BYTE_ORDER_MARK}", "")
+    sheets = files.select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file"),
+        F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"),
+        (F.regexp_count(text, F.lit('"')) % 2 == 1).alias("has_open_quote"),
+    ).withColumn("header", _fields(F.coalesce(F.get("records", 0), F.lit(""))))
+    for file, header, has_open_quote in sheets.select("file", "header", "has_open_quote").collect():
+        faults = [f"{name} is missing" for name in RULE_COLUMNS if name not in header]
+        if faults := faults + ["a quote is never closed"] * has_open_quote:
+            raise SchemaError(f"The worksheet {file}: {'; '.join(faults)}")
+
+    def cell(name: str, default: Column | None = None) -> Column:
+        place = F.array_position("header", name).cast("int")
+        return F.when(place > 0, F.get(_fields(F.col("record")), place - 1)).otherwise(default)
+
+    records = sheets.select("file", "header", F.posexplode("records").alias("number", "record")).where("number > 0")
+    return records.select(
+        cell("sheet_nm", F.regexp_replace("file", r"\.[^.]*$", "")).alias("sheet_nm"),
+        cell("sheet_row", F.col("number").cast("string")).cast("int").alias("sheet_row"),
+        *(cell(name).alias(name) for name in RULE_COLUMNS),
+    )
+
+
+def _fields(record: Column) -> Column:
+    """A record's values. An empty field is null, and `""` is empty text."""
+
+    def value(field: Column) -> Column:
+        quoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), quoted).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD)), value)

@@ -10,14 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playtally.session import temporary_settings
+from playtally.sources.catalog_tables import CatalogTable
 from playtally.sources.csv_folders import export_csv, read_csv
-from playtally.sources.feeds import Feeds
+from playtally.sources.feeds import Feeds, feed_stream
 from playtally.sources.frames import small_frame
 from playtally.sources.schemas import SchemaError, conform
-from playtally.sources.scratch import CHECKPOINT_SETTING, scratch_path, shared_folder, stash
-from playtally.sources.sql import CatalogTable, read_query, store_query
+from playtally.sources.scratch import CHECKPOINT_SETTING, discard, scratch_path, shared_folder, stash
+from playtally.sources.sql import read_query, store_query
 from playtally.sources.tables import Table
-from playtally.sources.worksheets import read_worksheets, write_worksheets
+from playtally.sources.worksheets import read_worksheets, save_worksheet, write_worksheets
 from tests.support import assert_same_rows, feed, physical_plan, rows_of
 
 TRICKY_TEXT = [None, "", " ", " a ", '"', '""', "\\", '\\"', "a,b", "\r", "a\r\nb", "x\n", "#a", "﻿a", "\0", "\\N"]
@@ -54,6 +55,40 @@ def test_worksheets_survive_csv_whatever_they_are_called(spark, tmp_path):
     assert_same_rows(read_worksheets(spark, str(tmp_path)), catalog)
 
 
+@pytest.mark.parametrize(("mark", "line_end"), [("\ufeff", "\r\n"), ("", "\n")])
+def test_a_saved_worksheet_needs_only_names_and_rules(spark, tmp_path, mark, line_end):
+    records = ["filter_value,comment,filter_name", '"a,\r\n""b""\nc",why,x', "", " 2 ,,x", ",,"]
+    (tmp_path / "my sheet.csv").write_bytes((mark + line_end.join(records) + line_end).encode())
+    expected = [(1, "x", 'a,\r\n"b"\nc'), (2, None, None), (3, "x", " 2 "), (4, None, None)]
+    assert rows_of(read_worksheets(spark, str(tmp_path))) == [("my sheet", *row) for row in expected]
+
+
+@pytest.mark.parametrize(
+    ("text", "fault"), [("filter_name,rule\nx,1\n", "filter_value is missing"), ('filter_name,filter_value\nx,"', "quote")]
+)
+def test_an_unusable_worksheet_is_refused_by_name(spark, tmp_path, text, fault):
+    (tmp_path / "bad.csv").write_text(text)
+    with pytest.raises(SchemaError, match=f"bad.csv.*{fault}"):
+        read_worksheets(spark, str(tmp_path / "bad.csv"))
+
+
+def test_a_worksheet_is_saved_as_a_spreadsheet_would(spark, tmp_path):
+    rules = [{"sheet_row": 9, "filter_name": "b", "filter_value": '"x",\ny'}, {"sheet_row": 2, "filter_name": "a"}]
+    file = save_worksheet(feed(spark, "rule_sheet", rules, sheet_nm="s"), "s", str(tmp_path))
+    assert Path(file).read_bytes() == '\ufefffilter_value,comment,filter_name\r\n,,a\r\n"""x"",\ny",,b\r\n'.encode()
+
+
+def test_a_feed_whose_newest_day_lacks_a_column_is_refused_by_name(spark, awkward, tmp_path):
+    folder, column = f"{tmp_path}/video_detail.parquet", "v32_video_partner_cd"
+    awkward.detail.where("day_dt = '2024-06-01'").write.partitionBy("day_dt").parquet(folder)
+    renamed = awkward.detail.where("day_dt = '2024-06-02'").withColumnRenamed(column, "partner")
+    renamed.write.partitionBy("day_dt").parquet(folder, "append")
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        Feeds(spark, str(tmp_path)).read("video_detail")
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        feed_stream(spark, "video_detail", folder)
+
+
 def test_a_feed_stored_by_day_is_pruned_by_day(spark, awkward, tmp_path):
     two_days = awkward.detail.where(F.col("day_dt").between(date(2024, 6, 1), date(2024, 6, 2)))
     two_days.write.partitionBy("day_dt").parquet(f"{tmp_path}/video_detail.parquet")
@@ -100,6 +135,15 @@ def test_stashed_rows_lie_in_the_sessions_checkpoint_folder(spark):
     assert stashed.inputFiles() and all(file.startswith(shared) for file in stashed.inputFiles())
 
 
+def test_only_a_stash_can_be_discarded(spark):
+    stashed = stash(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in stashed.inputFiles()]
+    discard(stashed.select("id"), spark.read.parquet(str(files[0].parent)))
+    assert all(file.exists() for file in files)
+    discard(stashed)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
