@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import is_true
 from playtally.functions.measures import positive_total, total
 from playtally.operators.filters import filter_days
-from playtally.operators.loads import loaded_days
+from playtally.operators.loads import as_days
 from playtally.plans.kpi.daily import KPI_KEYS, KPI_MEASURES, DailyKpi, summed_measures
 from playtally.sources.tables import Table
 
@@ -29,7 +29,7 @@ def compare_with_feed(kpi: DailyKpi, detail: DataFrame, target: Table, first: da
     Late playback rows show as missing and changed rows, a doubled append as surplus ones, and an edited rule or
     catalog entry as all three.
     """
-    days = [day for day in loaded_days(target) if first is None or day >= first]
+    days = [day for day in as_days(target.partitions()) if first is None or day >= first]
     fresh = kpi.summary(filter_days(detail, first, max(days)) if days else detail.limit(0))
     both = _side(target.read(days), "stored").unionByName(_side(fresh, "feed"), allowMissingColumns=True)
     groups = both.groupBy(*KPI_KEYS).agg(*[F.sum(name).alias(name) for name in both.columns if name not in KPI_KEYS])

@@ -1,6 +1,8 @@
 """The daily KPI table: streams and minutes per day and sixteen rule-made keys. All its measures are additive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,8 +14,10 @@ from playtally.functions.dates import iso_date
 from playtally.functions.measures import available_minutes, minutes, streams
 from playtally.operators.catalog import DETAIL_GUID
 from playtally.operators.filters import Exclusions, filter_days
-from playtally.plans.kpi.classify import NUMERIC_RULES, SHEET_IN_FORCE, apply_stages, enrich, kpi_rules
+from playtally.operators.joins import fits_broadcast
+from playtally.plans.kpi.classify import NUMERIC_RULES, SHEET_IN_FORCE, STAGES, apply_stages, enrich, kpi_rules
 from playtally.sources.feeds import Feeds
+from playtally.sources.scratch import discard, stash
 
 # The table's columns, in the order its readers expect them.
 RULE_KEYS = (
@@ -62,6 +66,21 @@ class DailyKpi:
     def of(cls, feeds: Feeds, settings: KpiSettings | None = None) -> "DailyKpi":
         return cls(feeds.content, feeds.rules, settings)
 
+    @contextmanager
+    def narrowed_to(self, detail: DataFrame) -> Iterator["DailyKpi"]:
+        """The same job for a small part of the feed, such as a day, with the catalog cut to that part's videos.
+
+        A catalog that is too large to broadcast often is not after that, and the viewing then need not be shuffled.
+        """
+        used = {"src_video_guid", "video_air_dt_ut", *STAGES[0].passes_on}
+        narrowed = copy(self)
+        if not fits_broadcast(self.content.select(*used.intersection(self.content.columns))):
+            watched = self.counted(detail).select(F.col(DETAIL_GUID).alias("src_video_guid")).distinct()
+            narrowed.content = stash(self.content.join(watched, "src_video_guid", "left_semi"))
+        yield narrowed
+        if narrowed.content is not self.content:
+            discard(narrowed.content)
+
     def counted(self, detail: DataFrame) -> DataFrame:
         """The rows from the start day on that no exclusion removes."""
         return self.settings.exclusions.apply(filter_days(detail, self.settings.start))

@@ -1,13 +1,15 @@
 """Keeping the stored KPI table: building it, adding each day, and restating days that got late rows."""
 
+from contextlib import ExitStack
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.filters import arrived_between, filter_days
-from playtally.operators.loads import ONE_DAY, load_days, loaded_days
+from playtally.operators.loads import ONE_DAY, as_days, load_days, loaded_days
 from playtally.plans.kpi.daily import DailyKpi
+from playtally.sources.catalog_tables import CatalogTable, Target
 from playtally.sources.frames import small_frame
 from playtally.sources.tables import Table
 
@@ -20,35 +22,43 @@ def kpi_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by="day_dt")
 
 
-def notices_table(target: Table) -> Table:
+def notices_table(target: Target) -> Target:
     """One row per loading run, kept with the table, for mail or alerting to pick up."""
+    if isinstance(target, CatalogTable):
+        return CatalogTable(target.spark, f"{target.name}_notices")
     return Table(target.spark, f"{target.path}/_monitoring/notices")
 
 
 def build_table(kpi: DailyKpi, detail: DataFrame, target: Table) -> None:
     """Compute every day from the start day on and store it, in place of whatever the table held for those days."""
-    if outdated := [day for day in loaded_days(target) if day >= kpi.settings.start]:
+    if outdated := [day for day in as_days(target.partitions()) if day >= kpi.settings.start]:
         target.replace(kpi.summary(filter_days(detail, last=max(outdated))), outdated)
     target.load(kpi.summary(filter_days(detail, max(outdated) + ONE_DAY if outdated else None)))
 
 
 def add_new_days(
-    kpi: DailyKpi, detail: DataFrame, target: Table, through: date | None = None, lookback_days: int = 0
+    kpi: DailyKpi,
+    detail: DataFrame,
+    target: Target,
+    through: date | None = None,
+    lookback_days: int = 0,
+    run_day: date | None = None,
 ) -> bool:
-    """Add the days after the table's latest, and tell whether there was anything to do."""
-    return load_days(
-        target,
-        lambda first, last: kpi.summary(filter_days(detail, first, last)),
-        initial_start=kpi.settings.start,
-        through=through,
-        lookback_days=lookback_days,
-    )
+    """Add the days after the table's latest, and tell whether there was anything to do. `run_day` stamps the rows."""
+    with ExitStack() as narrowings:
+
+        def build(first: date | None, last: date | None) -> DataFrame:
+            days = filter_days(detail, first, last)
+            job = kpi if first == kpi.settings.start else narrowings.enter_context(kpi.narrowed_to(days))
+            return _stamped(job.summary(days), run_day)
+
+        return load_days(target, build, initial_start=kpi.settings.start, through=through, lookback_days=lookback_days)
 
 
 def daily_run(
     kpi: DailyKpi,
     detail: DataFrame,
-    target: Table,
+    target: Target,
     run_time: datetime,
     *,
     closed_days_only: bool = False,
@@ -57,33 +67,37 @@ def daily_run(
     """The scheduled load: unless the table reaches yesterday, add all later days and leave a notice.
 
     The run sees the rows that arrived before `run_time`, a UTC time, and stamps what it writes with `run_dt`.
-    A loaded day is final. So where the feed holds part of the current day, set `closed_days_only`, and where
-    rows come late, set `lookback_days` or restate the days they touch.
+    A loaded day is final. So where the feed holds part of the current day or wrongly dated rows, set
+    `closed_days_only`, and where rows come late, set `lookback_days` or restate the days they touch.
+    Returns whether there is a notice.
     """
     yesterday = run_time.date() - ONE_DAY
-    target.recover()
-    found = max(loaded_days(target), default=None)
+    found = latest_day(target)
     if found == yesterday and not lookback_days:
         return False
-    seen = arrived_between(detail, None, run_time)
+    seen, through = arrived_between(detail, None, run_time), yesterday if closed_days_only else None
+    add_new_days(kpi, seen, target, through, lookback_days, run_time.date())
+    leave_notice(target, run_time, found)
+    return True
 
-    def build(first: date | None, last: date | None) -> DataFrame:
-        return kpi.summary(filter_days(seen, first, last)).withColumn("run_dt", F.lit(run_time.date()))
 
-    through = yesterday if closed_days_only else None
-    loaded = load_days(target, build, initial_start=kpi.settings.start, through=through, lookback_days=lookback_days)
-    if loaded:
-        _leave_notice(target, run_time, found)
-    return loaded
+def latest_day(target: Target) -> date | None:
+    """The day after which the next load resumes."""
+    target.recover()
+    return max(loaded_days(target), default=None)
 
 
-def _leave_notice(target: Table, run_time: datetime, found: date | None) -> None:
-    reached = max(loaded_days(target), default=None)
-    missed = max((run_time.date() - found).days - 2, 0) if found else 0
-    message = f"{target.path} now reaches {reached}." if reached else f"{target.path} is still empty."
+def leave_notice(target: Target, run_time: datetime, found: date | None) -> None:
+    """Record how far a run took a table that it found at a day. It warns if that was too early, or in the future."""
+    reached, run_day = latest_day(target), run_time.date()
+    missed = max((run_day - found).days - 2, 0) if found else 0
+    is_ahead = reached is not None and reached > run_day
+    message = f"{target} now reaches {reached}." if reached else f"{target} is still empty."
     if missed:
         message += f" Earlier runs missed {missed} day(s); check them and the feed."
-    notice = (run_time, found, reached, missed, missed > 0, message)
+    if is_ahead:
+        message += " That is in the future, so loads will skip the days until then; rebuild it from a corrected feed."
+    notice = (run_time, found, reached, missed, missed > 0 or is_ahead, message)
     notices_table(target).append(small_frame(target.spark, [notice], NOTICE_SCHEMA))
 
 
@@ -97,7 +111,11 @@ def restate_late_days(
     """
     touched = target.partitions_of(kpi.counted(arrived_between(detail, since, None)))
     if touched:
-        days = [date.fromisoformat(day) for day in touched]
-        rows = kpi.summary(detail.where(F.col("day_dt").isin(days)))
-        target.replace(rows.withColumn("run_dt", F.lit(run_day)) if run_day else rows)
+        days = detail.where(F.col("day_dt").isin(as_days(touched)))
+        with kpi.narrowed_to(days) as job:
+            target.replace(_stamped(job.summary(days), run_day))
     return touched
+
+
+def _stamped(rows: DataFrame, run_day: date | None) -> DataFrame:
+    return rows.withColumn("run_dt", F.lit(run_day)) if run_day else rows

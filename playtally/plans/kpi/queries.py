@@ -11,9 +11,11 @@ from playtally.operators.filters import arrived_between
 from playtally.plans.kpi import checks, insights, loading, rule_review
 from playtally.plans.kpi.classify import SHEET_IN_FORCE, kpi_rules
 from playtally.plans.kpi.daily import DailyKpi
+from playtally.plans.kpi.from_worksheet import build_from_worksheet
 from playtally.sources.feeds import Feeds
 from playtally.sources.scratch import scratch_path, stash
 from playtally.sources.tables import Table
+from playtally.sources.worksheets import save_worksheet
 
 EARLIER_SHEET = "clickstream"
 DRAFT_SHEET = "draft"
@@ -37,6 +39,13 @@ def daily_video_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def saved_worksheet_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI totals per value of each key rule, with the rules read from a file as a spreadsheet saves it."""
+    feeds = Feeds(spark, data_dir)
+    file = save_worksheet(feeds.rules, SHEET_IN_FORCE, scratch_path(spark, "worksheet"))
+    return build_from_worksheet(feeds, file, _new_target(spark))
+
+
 def classified_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted playback row with its twenty rule results, for drilling down from a KPI figure."""
     kpi, detail = _job(spark, data_dir)

@@ -11,10 +11,11 @@ from playtally.plans.audience.reach import cohorts
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.plans.kpi.queries import rule_change_impact
 from playtally.plans.programming.series import rolling_trend
+from playtally.plans.programming.videos import started_views
 from playtally.plans.reports.daily_tables import event_titles
 from playtally.session import temporary_settings
 from tests.awkward import DAYS
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -73,6 +74,30 @@ def test_a_catalog_above_the_threshold_is_not_broadcast(spark, awkward):
         assert "Broadcast" not in physical_plan(DailyKpi.of(awkward).summary(awkward.detail))
 
 
+def test_a_large_catalog_costs_no_extra_pass_and_no_copies(spark, awkward, no_broadcast):
+    kpi, detail, tracker = DailyKpi.of(awkward), awkward.detail, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "building the KPI query")
+    summary = kpi.summary(detail)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(scans(summary, "video_detail")) == 1 and "Generate" not in physical_plan(summary)
+    assert not tracker.getJobIdsForGroup("planning")
+
+
+def test_a_filter_after_a_large_lookup_reaches_the_scan(awkward, no_broadcast):
+    (scan,) = scans(started_views(awkward.detail, awkward.content).where(F.col("day_dt") >= DAYS[-2]), "video_detail")
+    assert "GreaterThanOrEqual(day_dt" in scan
+
+
+def test_a_catalog_cut_to_one_days_videos_is_broadcast_again(spark, awkward, tmp_path):
+    unwatched = spark.range(50_000).select(F.sha1(F.col("id").cast("string")).alias("src_video_guid"))
+    awkward.content.unionByName(unwatched, allowMissingColumns=True).write.parquet(str(tmp_path), "append")
+    kpi, day = DailyKpi(spark.read.parquet(str(tmp_path)), awkward.rules), awkward.detail.where("day_dt = '2024-06-01'")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}), kpi.narrowed_to(day) as narrowed:
+        assert "Broadcast" not in physical_plan(kpi.summary(day))
+        assert physical_plan(narrowed.summary(day)).count("Exchange hashpartitioning") == 1
+        assert_same_rows(narrowed.summary(day), kpi.summary(day))
+
+
 def test_only_hot_keys_of_a_large_lookup_are_copied(spark, no_broadcast):
     rows = spark.range(300_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key")
     settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
