@@ -7,11 +7,20 @@ from playtally.functions.columns import ColumnLike, as_column
 
 
 def batch_number(rows: DataFrame, arrival: ColumnLike, count: int = 3) -> Column:
-    """For each row, from 0, which of `count` batches of similar size it falls in by a never-null number."""
+    """For each row, from 0, which of `count` batches of similar size it falls in by a never-null number.
+
+    Where so many rows share a number that a batch would stay empty, a hash of each row decides among them.
+    """
     arrival = as_column(arrival)
     (ends,) = rows.agg(F.percentile_approx(arrival, [part / count for part in range(1, count + 1)], 100)).first()
     cuts = ends[:-1] if ends else []
-    return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    is_past = [arrival > cut for cut in cuts]
+    if len(set(ends or ())) <= len(cuts):
+        shares = (F.struct(F.avg((arrival < cut).cast("int")), F.avg((arrival == cut).cast("int"))) for cut in cuts)
+        draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+        for place, (below, tied) in enumerate(rows.agg(*shares).first() if cuts else ()):
+            is_past[place] |= (arrival == cuts[place]) & (below + draw * tied > (place + 1) / count)
+    return sum((test.cast("int") for test in is_past), F.lit(0))
 
 
 def arrival_batches(rows: DataFrame, arrival: ColumnLike, count: int = 3) -> list[DataFrame]:

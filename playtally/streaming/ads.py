@@ -11,6 +11,7 @@ from playtally.streaming.job import LookaheadJob
 
 LONGEST_AD = timedelta(seconds=120)
 
+_AD = ("playback_id", "ad_slot")
 _BLOCK = timedelta(minutes=10)
 
 
@@ -28,7 +29,7 @@ def match_ads(blocked: DataFrame) -> DataFrame:
     A block is walked backwards in time, remembering the last end passed, so starts and ends are never paired up.
     """
     is_end = F.col("event_type") == "ad_end"
-    block = Window.partitionBy("playback_id", "ad_slot", "block")
+    block = Window.partitionBy(*_AD, "block")
     backwards = block.orderBy(F.desc("event_ts"), is_end.desc(), F.desc("event_id"))
     passed = backwards.rowsBetween(Window.unboundedPreceding, 0)
     next_end = F.last(F.when(is_end, F.struct("event_id", "event_ts")), ignorenulls=True).over(passed)
@@ -51,7 +52,9 @@ def match_ads(blocked: DataFrame) -> DataFrame:
 class AdMatching(LookaheadJob):
     """An ad counts as abandoned until its end arrives, which may be before its start or any time after."""
 
-    columns = ("event_id", "event_ts", "event_type", "playback_id", "ad_slot")
+    columns = ("event_id", "event_ts", "event_type", *_AD)
+    group = _AD
+    result_keys = ("start_event_id",)
     time_column = "start_ts"
     lookahead = LONGEST_AD
 

@@ -1,8 +1,8 @@
 """What the streaming jobs share.
 
 None of them may drop a late row, so no watermark could ever clear Spark's state store. Their memory lives in
-partitioned tables instead: a micro-batch rewrites only the partitions it touches, and applying the same
-micro-batch again changes nothing.
+partitioned tables instead. A micro-batch reads the partitions it touches and adds the rows it changes, and applying
+the same micro-batch again changes nothing. Now and then, partitions in which files have piled up are compacted.
 """
 
 from abc import ABC, abstractmethod
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.dates import interval
+from playtally.functions.dates import block_number, interval
+from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import persisted
+from playtally.sources.tables import MERGE_EVERY
 from playtally.streaming.periods import PERIOD_HOURS, EventLog, PeriodTable
+from playtally.streaming.versions import Versions
 
 
 class StreamJob(ABC):
@@ -23,6 +26,7 @@ class StreamJob(ABC):
 
     feed = "player_events"
     columns: Sequence[str] = ("*",)
+    merge_every = MERGE_EVERY
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -40,20 +44,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as it is stored now."""
 
+    def compact(self, batch_id: int) -> None:
+        """Tidy the tables ahead of a micro-batch. It is called once in `merge_every` of them."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Runs at the interval `every`, or else until the input is used up."""
-        writer = self.select(stream.select(*self.columns)).writeStream.foreachBatch(self.apply)
+        writer = self.select(stream.select(*self.columns)).writeStream.foreachBatch(self._take)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.merge_every == 0:
+            self.compact(batch_id)
+        self.apply(batch, batch_id)
+
 
 class LookaheadJob(StreamJob):
-    """A job whose result row at `time_column` depends only on the events from then until `lookahead` later.
+    """A job whose result row at `time_column` depends only on its `group`'s events from then until `lookahead` later.
 
-    The periods that a micro-batch affects are computed afresh from the event log. The stored result is never an
-    input, so a write that stops halfway is put right when its micro-batch is replayed.
+    The rows that a micro-batch can affect are computed afresh from the event log, and stored as new versions of
+    their `result_keys`. The stored result is never an input.
     """
 
+    group: Sequence[str]
+    result_keys: Sequence[str]
     time_column: str
     lookahead: timedelta
 
@@ -61,21 +75,32 @@ class LookaheadJob(StreamJob):
         super().__init__(spark, folder)
         self.log = EventLog(spark, f"{folder}/events", period_hours)
         self.results = PeriodTable(spark, f"{folder}/results", self.time_column, period_hours)
+        self.versions = Versions(self.results, self.result_keys)
 
     @abstractmethod
     def compute(self, events: DataFrame) -> DataFrame:
         """The result rows of distinct events. Further events may change or add rows, but never remove one."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest_affected = F.col("event_ts") - interval(self.lookahead)
+        # With time cut into slots of one lookahead, an event affects rows in its own slot and the one before.
+        # Those need the events of these two slots and of the next.
+        def near_the_batch(rows: DataFrame, moment: str, *offsets: int) -> DataFrame:
+            slots = F.explode(F.array(*(block_number("event_ts", self.lookahead) + offset for offset in offsets)))
+            touched = batch.select(*self.group, slots.alias("slot")).distinct()
+            slotted = rows.withColumn("slot", block_number(moment, self.lookahead))
+            return lookup_join(slotted, touched, [*self.group, "slot"], "left_semi").select(*rows.columns)
+
+        reach = interval(2 * self.lookahead)
         with persisted(batch):
             self.log.add(batch)
-            affected = self.log.periods_of(batch, earliest_affected, "event_ts")
-        # A lookahead is shorter than an hour, so a period needs no more than the beginning of the next.
-        nearby = self.log.read({*affected, *(period + 1 for period in affected)})
-        matters = self.log.period("event_ts").isin(affected) | self.log.period(earliest_affected).isin(affected)
-        rows = self.results.with_period(self.compute(nearby.where(matters)))
-        self.results.overwrite(rows.where(F.col(self.results.partition_by).isin(affected)))
+            # That reach is shorter than a period, so its two ends and its middle name every period it touches.
+            periods = self.log.periods_of(batch, F.col("event_ts") - reach, "event_ts", F.col("event_ts") + reach)
+            rows = self.compute(near_the_batch(self.log.read(periods), "event_ts", -1, 0, 1).distinct())
+            self.versions.put(self.results.with_period(near_the_batch(rows, self.time_column, -1, 0)), batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        self.log.drop_repeats(self.merge_every)
+        self.versions.compact(batch_id, self.merge_every)
 
     def read(self) -> DataFrame:
-        return self.results.read().drop(self.results.partition_by)
+        return self.versions.read()

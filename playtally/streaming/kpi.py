@@ -24,7 +24,8 @@ class KpiStream(StreamJob):
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*KPI_KEYS).agg(*summed_measures())
 
-        self.table.merge(self.kpi.summary(batch), add, batch_id)
+        with self.kpi.narrowed_to(batch) as kpi:
+            self.table.merge(kpi.summary(batch), add, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

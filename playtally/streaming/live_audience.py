@@ -36,6 +36,8 @@ class LiveAudience(LookaheadJob):
     """Exact distinct counts cannot be added to, so the windows around a micro-batch are counted afresh."""
 
     columns = ("event_id", "event_ts", "video_guid", "visitor_id", "playback_id", "watched_sec")
+    group = ("video_guid",)
+    result_keys = ("video_guid", "window_start")
     time_column = "window_start"
     lookahead = timedelta(minutes=WINDOW_MINUTES)
 

@@ -50,10 +50,16 @@ class PeriodTable(Table):
 
 
 class EventLog(PeriodTable):
-    """The events that a job has seen, once each, for recomputing whatever a late event affects."""
+    """The events that a job has seen, for recomputing whatever a late event affects.
+
+    Adding reads nothing, so redeliveries and replayed batches leave identical copies, which readers count once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, period_hours: int = PERIOD_HOURS):
         super().__init__(spark, path, "event_ts", period_hours)
 
     def add(self, events: DataFrame) -> None:
-        self.append_new(self.with_period(events).distinct(), ["event_id"])
+        self.append(self.with_period(events))
+
+    def drop_repeats(self, slack: int) -> None:
+        self.compact(slack=slack, combine=lambda events: events.distinct())

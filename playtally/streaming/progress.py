@@ -15,9 +15,10 @@ from playtally.operators.filters import is_in_range_of
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import with_running_total
 from playtally.sources.scratch import persisted, stash
-from playtally.sources.tables import BucketedTable
+from playtally.sources.tables import MERGE_EVERY, BucketedTable
 from playtally.streaming.job import StreamJob
-from playtally.streaming.periods import PERIOD_HOURS, EventLog, PeriodTable
+from playtally.streaming.periods import PERIOD_HOURS, EventLog
+from playtally.streaming.versions import Versions
 
 _VIEWER_VIDEO = ["visitor_id", "video_guid"]
 _PLAYBACK_VIDEO = ["playback_id", "video_guid"]
@@ -33,13 +34,12 @@ class ResumePoints(StreamJob):
 
     A finished video keeps a marker row, so that an older event arriving later cannot bring it back.
 
-    A busy micro-batch touches every bucket. Where rewriting them each time costs too much, raise `merge_every`:
-    the micro-batches in between only add their rows, and `read` still gives each pair's latest.
+    A micro-batch only adds its own latest points, and `read` picks each pair's latest of all.
     """
 
     columns = (*_VIEWER_VIDEO, *_EVENT_ORDER, "playhead_sec", "event_type")
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16, merge_every: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16, merge_every: int = MERGE_EVERY):
         super().__init__(spark, folder)
         self.points = BucketedTable(spark, f"{folder}/points", _VIEWER_VIDEO, buckets)
         self.merge_every = merge_every
@@ -49,11 +49,10 @@ class ResumePoints(StreamJob):
         return positioned.withColumn("is_finished", F.col("event_type").eqNullSafe("complete")).drop("event_type")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.points.with_bucket(_latest_points(batch))
-        if batch_id % self.merge_every:
-            self.points.append(changes)
-        else:
-            self.points.merge(changes, lambda stored, new: _latest_points(stored.unionByName(new)))
+        self.points.append(self.points.with_bucket(_latest_points(batch)))
+
+    def compact(self, batch_id: int) -> None:
+        self.points.compact(slack=self.merge_every, combine=_latest_points)
 
     def read(self) -> DataFrame:
         unfinished = _latest_points(self.points.read()).where(~F.col("is_finished"))
@@ -62,29 +61,36 @@ class ResumePoints(StreamJob):
 
 def qualifying_moments(beats: DataFrame) -> DataFrame:
     """Per playback and video, the first of its distinct events at which the time watched makes a qualified view."""
-    hour = time_block("event_ts", timedelta(hours=1))
+    minute = time_block("event_ts", timedelta(minutes=1))
     watched = F.col("running")
 
     def qualifies(seconds: Column) -> Column:
         return qualified_view("is_live", seconds, "length_in_seconds")
 
     return (
-        with_running_total(beats, _PLAYBACK_VIDEO, _EVENT_ORDER, hour, "watched_sec")
+        with_running_total(beats, _PLAYBACK_VIDEO, _EVENT_ORDER, minute, "watched_sec")
         .where(qualifies(watched) & ~qualifies(watched - F.col("watched_sec")))
         .select(*_PLAYBACK_VIDEO, "is_live", F.col("event_ts").alias("qualified_ts"), watched.alias("qualified_sec"))
     )
 
 
 class QualifiedPlaybacks(StreamJob):
-    """Works out again the playbacks that a micro-batch adds to, since a late event may move their moment earlier."""
+    """Works out again the playbacks that a micro-batch adds to, since a late event may move their moment earlier.
+
+    A playback may have events in any period of the log. An index, in buckets by playback, says in which.
+    """
 
     columns = (*_PLAYBACK_VIDEO, *_EVENT_ORDER, "watched_sec")
 
-    def __init__(self, spark: SparkSession, folder: str, content: DataFrame, period_hours: int = PERIOD_HOURS):
+    def __init__(
+        self, spark: SparkSession, folder: str, content: DataFrame, period_hours: int = PERIOD_HOURS, buckets: int = 16
+    ):
         super().__init__(spark, folder)
         self.content = content
         self.log = EventLog(spark, f"{folder}/events", period_hours)
-        self.qualified = PeriodTable(spark, f"{folder}/qualified", "qualified_ts", period_hours)
+        self.index = BucketedTable(spark, f"{folder}/periods", ["playback_id"], buckets)
+        self.qualified = BucketedTable(spark, f"{folder}/qualified", ["playback_id"], buckets)
+        self.versions = Versions(self.qualified, _PLAYBACK_VIDEO)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -98,11 +104,21 @@ class QualifiedPlaybacks(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(with_video(batch, self.eligible, "is_live", "length_in_seconds")) as beats:
             self.log.add(beats)
-            # A playback may have events in any period.
-            in_range = is_in_range_of(beats, "playback_id")
-            touched = beats.select(*_PLAYBACK_VIDEO).distinct()
-            history = lookup_join(self.log.read().where(in_range), touched, _PLAYBACK_VIDEO, "left_semi")
-            self.qualified.upsert(self.qualified.with_period(qualifying_moments(history)), _PLAYBACK_VIDEO, in_range)
+            entries = self.log.with_period(beats).select("playback_id", self.log.partition_by).distinct()
+            self.index.append(self.index.with_bucket(entries))
+            touched, in_range = beats.select("playback_id").distinct(), is_in_range_of(beats, "playback_id")
+
+            def of_the_batch(rows: DataFrame) -> DataFrame:
+                return lookup_join(rows.where(in_range), touched, ["playback_id"], "left_semi")
+
+            known = of_the_batch(self.index.read(self.index.partitions_of(self.index.with_bucket(beats))))
+            history = of_the_batch(self.log.read(self.log.partitions_of(known))).distinct()
+            self.versions.put(self.qualified.with_bucket(qualifying_moments(history)), batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        self.log.drop_repeats(self.merge_every)
+        self.index.compact(slack=self.merge_every, combine=lambda entries: entries.distinct())
+        self.versions.compact(batch_id, self.merge_every)
 
     def read(self) -> DataFrame:
-        return self.qualified.read().drop(self.qualified.partition_by)
+        return self.versions.read()

@@ -33,5 +33,5 @@ def replay(job: StreamJob, feeds: Feeds, batches: int = 3) -> DataFrame:
         rows.write.parquet(f"{pending.path}/delivery=0")
     for number in sorted(int(name.removeprefix("delivery=")) for name in pending.data_names()):
         Folder(job.spark, f"{pending.path}/delivery={number}").move_into(inbox, str(number))
-        job.start(feed_stream(job.spark, job.feed, f"{inbox.path}/*")).awaitTermination()
+        job.start(feed_stream(job.spark, job.feed, f"{inbox.path}/*", columns=job.columns)).awaitTermination()
     return job.read()

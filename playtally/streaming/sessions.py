@@ -18,6 +18,7 @@ from playtally.sources.frames import empty_frame
 from playtally.sources.scratch import persisted
 from playtally.streaming.job import StreamJob
 from playtally.streaming.periods import PERIOD_HOURS, EventLog, PeriodTable
+from playtally.streaming.versions import Versions
 
 IDLE_GAP = timedelta(minutes=30)
 SESSION_SCHEMA = """
@@ -39,32 +40,47 @@ class ViewingSessions(StreamJob):
         self.log = EventLog(spark, f"{folder}/events", period_hours)
         # Stored by their end, sessions that ended before a micro-batch begins are never read.
         self.sessions = PeriodTable(spark, f"{folder}/sessions", "end_ts", period_hours)
+        self.versions = Versions(self.sessions, ["visitor_id", "end_ts"])
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(present("visitor_id", "event_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.sessions.prepare(self.sessions.with_period(empty_frame(self.spark, SESSION_SCHEMA)))
-        with persisted(batch), persisted(self._changed_sessions(batch)) as changed:
+        with (
+            persisted(batch),
+            persisted(self._stored_sessions(batch, batch_id)) as stored,
+            persisted(self._changed_sessions(batch, stored)) as changed,
+        ):
             self.log.add(batch)
             periods = self.log.periods_between(changed, "start_ts", "end_ts")
             each_slot = F.sequence(block_number("start_ts", self.gap), block_number("end_ts", self.gap))
             slots = changed.select("visitor_id", "start_ts", F.explode(each_slot).alias("slot"))
 
             events = self.log.read(periods).withColumn("slot", block_number("event_ts", self.gap))
-            counted = self.sessions.with_period(_figures(lookup_join(events, slots, _VISITOR_SLOT)))
-            stored = self.sessions.read(periods).withColumn("slot", block_number("end_ts", self.gap))
-            unchanged = stored.join(slots, _VISITOR_SLOT, "left_anti").drop("slot")
-            self.sessions.replace(unchanged.unionByName(counted), periods)
+            counted = _figures(lookup_join(events, slots, _VISITOR_SLOT).distinct())
+            ends = stored.withColumn("slot", block_number("end_ts", self.gap))
+            swallowed = ends.join(slots, _VISITOR_SLOT, "left_semi").drop("slot")
+            self.versions.put(self.sessions.with_period(counted), batch_id, self.sessions.with_period(swallowed))
 
-    def read(self) -> DataFrame:
-        return self.sessions.read().drop(self.sessions.partition_by)
+    def compact(self, batch_id: int) -> None:
+        self.log.drop_repeats(self.merge_every)
+        self.versions.compact(batch_id, self.merge_every)
 
-    def _changed_sessions(self, batch: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self.versions.read()
+
+    def _stored_sessions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The sessions of the batch's visitors, as they were before it, that end late enough to meet its events."""
+        near = self.sessions.periods_of(batch, F.col("event_ts") - interval(self.gap))
+        if not near or not self.sessions.exists():
+            return empty_frame(self.spark, SESSION_SCHEMA)
+        recent = self.sessions.read(period for period in self.sessions.periods() if period >= near[0])
+        visitors = batch.select("visitor_id").distinct()
+        return self.versions.resolve(lookup_join(recent, visitors, ["visitor_id"], "left_semi"), batch_id)
+
+    def _changed_sessions(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         """The `start_ts` and `end_ts` of each session that holds a new event, with the stored ones it swallows."""
         reach = interval(self.gap - timedelta.resolution)
-        near = self.sessions.periods_of(batch, F.col("event_ts") - reach)
-        stored = self.sessions.read(period for period in self.sessions.periods() if near and period >= near[0])
         new = batch.groupBy("visitor_id", block_number("event_ts", self.gap)).agg(
             F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts")
         )

@@ -1,6 +1,7 @@
 """The streaming jobs under disorder, redelivery and stops."""
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.sources.feeds import Feeds, feed_stream
 from playtally.sources.scratch import stash
+from playtally.sources.tables import Table
 from playtally.streaming.ads import AdMatching
 from playtally.streaming.kpi import KpiStream
 from playtally.streaming.landing import EventLanding
 from playtally.streaming.live_audience import LiveAudience
+from playtally.streaming.periods import EventLog
 from playtally.streaming.progress import QualifiedPlaybacks, ResumePoints
 from playtally.streaming.replay import replay
 from playtally.streaming.sessions import ViewingSessions
-from tests.support import assert_matches_sql, data_files, feed, rows_of, stopped_write, write_feeds
+from tests.support import assert_matches_sql, data_files, data_folder, feed, rows_of, stopped_write, write_feeds
 
 MIDNIGHT = datetime(2024, 2, 1)
 
@@ -50,10 +53,29 @@ def test_random_batches_and_a_stop_in_mid_write_change_nothing(awkward, tmp_path
     with stopped_write(keep="hash(*) > 0", table=table, raises=StreamingQueryException):
         deliver(job, [second])
     resumed = make_job(awkward, str(tmp_path))
+    # Both the replayed batch and the next begin by compacting what the stopped one left.
+    resumed.merge_every = 1
     deliver(resumed, [third])
     assert_matches_sql(resumed.read(), query, awkward.location)
 
 
+@pytest.mark.parametrize("query", [name for name in JOBS if name not in ("stream_daily_kpi", "stream_event_landing")])
+def test_ten_scattered_events_after_a_long_history_add_a_few_rows_and_rewrite_none(spark, tmp_path, query):
+    make_job, table = JOBS[query]
+    feeds = Feeds(spark, data_folder("sf0.01"))
+    job, stored = make_job(feeds, str(tmp_path)), Table(spark, f"{tmp_path}/{table}")
+    history = feeds.events.where("received_ts >= '2024-05-01'")
+    is_latest = F.col("received_ts") >= "2024-06-30"
+    latest = stash(job.select(history).where(is_latest).orderBy(F.hash("event_id")).limit(10).select("event_id"))
+    deliver(job, [history.join(latest, "event_id", "left_anti")])
+    files, rows = data_files(str(tmp_path)), stored.read().count()
+    with patch.object(EventLog, "read", autospec=True, side_effect=EventLog.read) as reads:
+        deliver(job, [history.join(latest, "event_id")])
+    assert files < data_files(str(tmp_path))
+    assert stored.read().count() <= rows + 60
+    assert sum(len(call.args[1]) for call in reads.call_args_list) <= 6, "of some sixty days in the log"
+
+
 def at(seconds: float) -> datetime:
     return MIDNIGHT + timedelta(seconds=seconds)
 
