@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import is_true
 from playtally.operators.catalog import catalog_entries
 from playtally.operators.duplicates import latest_per_key
-from playtally.sources.tables import BucketedTable, Table
+from playtally.sources.tables import MERGE_EVERY, BucketedTable, Table
 
 _GUID = "src_video_guid"
 _ATTRIBUTES = ("length_in_seconds", "primary_category_nm", "video_series_nm", "video_title")
@@ -30,14 +30,22 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return valid.select(_GUID, *attributes, *_PRECEDENCE, is_deleted.alias("is_deleted"))
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, [_GUID], _PRECEDENCE)
+
+
 class StoredCatalog:
     """One row per GUID, decided by its latest change, whatever order and however often changes arrive.
 
     A deleted GUID keeps a marker row without attributes. That is what stops an older upsert that arrives
     afterwards from bringing the video back.
+
+    A batch only adds its own winners, and `read` picks each GUID's latest. A bucket is rewritten with one row per
+    GUID once it has `merge_every` times the files it needs, so a batch costs what it holds and not what the table does.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16, merge_every: int = MERGE_EVERY):
+        self.merge_every = merge_every
         self.table = BucketedTable(spark, f"{folder}/catalog", [_GUID], buckets)
         self.quarantine = Table(spark, f"{folder}/quarantine", "reason")
 
@@ -59,11 +67,9 @@ class StoredCatalog:
         """Apply a batch of upserts and deletes, setting unusable changes aside with a reason."""
         faulty = changes.withColumn("reason", change_fault()).where(F.isnotnull("reason"))
         self.quarantine.append_new(faulty.distinct(), ["change_id"])
-        self.table.merge(
-            self.table.with_bucket(valid_changes(changes)),
-            lambda stored, new: latest_per_key(stored.unionByName(new), [_GUID], _PRECEDENCE),
-        )
+        self.table.append(self.table.with_bucket(_latest(valid_changes(changes))))
+        self.table.compact(slack=self.merge_every, combine=_latest)
 
     def read(self) -> DataFrame:
         """The videos that exist, with the time of the change that made them as they are."""
-        return self.table.read().where(~F.col("is_deleted")).select(_GUID, *_ATTRIBUTES, "change_ts")
+        return _latest(self.table.read()).where(~F.col("is_deleted")).select(_GUID, *_ATTRIBUTES, "change_ts")

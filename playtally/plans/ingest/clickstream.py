@@ -7,7 +7,7 @@ from playtally.functions.dates import utc_date
 from playtally.functions.measures import total
 from playtally.operators.duplicates import repeat_rows
 from playtally.sources.schemas import conform
-from playtally.sources.scratch import persisted
+from playtally.sources.scratch import discard, stash
 from playtally.sources.tables import Table
 
 CLEAN = "clean"
@@ -41,10 +41,14 @@ class ValidatedClickstream:
         rows = conform(detail, "video_detail")
         is_sound = F.isnull("fault")
         surplus = F.col("count") - is_sound.cast("int")
-        with persisted(rows.groupBy(*rows.columns).count().withColumn("fault", row_fault())) as distinct:
-            self.clean.overwrite(distinct.where(is_sound).select(*rows.columns))
-            verdict = F.coalesce("fault", F.lit("duplicate")).alias("verdict")
-            self.quarantine.overwrite(repeat_rows(distinct, surplus, ["day_dt"]).select(*rows.columns, verdict))
+        judged = stash(rows.groupBy(*rows.columns).count().withColumn("fault", row_fault()))
+        self.clean.overwrite(judged.where(is_sound).select(*rows.columns))
+        verdict = F.coalesce("fault", F.lit("duplicate")).alias("verdict")
+        self.quarantine.overwrite(repeat_rows(judged, surplus, ["day_dt"]).select(*rows.columns, verdict))
+        days = set(self.clean.partitions_of(judged))
+        for table, gets_rows in ((self.clean, is_sound), (self.quarantine, surplus > 0)):
+            table.empty(days - set(table.partitions_of(judged.where(gets_rows))))
+        discard(judged)
 
     def report(self) -> DataFrame:
         """Stored rows and their streams per day of arrival and verdict."""

@@ -1,17 +1,23 @@
 """The ingest jobs over a folder of feeds, each run into working storage and read back."""
 
 from datetime import datetime
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.functions.dates import utc_date
+from playtally.functions.viewing import account, viewing_totals
 from playtally.operators.batches import arrival_batches
 from playtally.operators.filters import arrived_between
+from playtally.operators.joins import null_safe_join
 from playtally.operators.rules import rules_in_force
 from playtally.plans.ingest.catalog_changes import StoredCatalog
 from playtally.plans.ingest.clickstream import ValidatedClickstream, row_totals, write_panel
 from playtally.plans.ingest.statements import Statements
 from playtally.plans.ingest.suite_report import SuiteFigures
+from playtally.plans.ingest.upkeep import StoredFeed, compact_days, erase_expired_visitors
 from playtally.sources.feeds import Feeds
 from playtally.sources.scratch import scratch_path
 from playtally.sources.tables import Table
@@ -58,6 +64,44 @@ def detail_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.report()
 
 
+def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's files and totals after compacting a clickstream table that prompt and late deliveries added to."""
+    detail, table = Feeds(spark, data_dir).detail, Table(spark, scratch_path(spark, "clickstream"), "day_dt")
+    lag = F.datediff(utc_date("load_ts"), "day_dt")
+    delivery = F.when(lag > 7, 2).when(lag > 1, 1).otherwise(0)
+    for number in range(3):
+        table.append(detail.where(delivery == number))
+    files = compact_days(table)
+    deliveries = F.count_distinct(delivery).cast("int").alias("deliveries")
+    days = table.read().groupBy("day_dt").agg(deliveries, F.count("*").alias("row_cnt"), *viewing_totals())
+    report = null_safe_join(days, files, ["day_dt"])
+    return report.select("day_dt", "deliveries", "files_before", "files_after", "row_cnt", "strms", "seconds")
+
+
+def visitor_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored day of both feeds holds after erasing the visitors who have not been seen for a year."""
+    feeds = Feeds(spark, data_dir)
+    detail = Table(spark, scratch_path(spark, "clickstream"), "day_dt")
+    events = Table(spark, scratch_path(spark, "events"), "received_dt")
+    detail.create(feeds.detail)
+    events.create(feeds.events.withColumn("received_dt", utc_date("received_ts")))
+    stored = {"video_detail": StoredFeed.clickstream(detail), "player_events": StoredFeed.events(events)}
+    erased = erase_expired_visitors(stored, cutoff=datetime(2023, 7, 1))
+    identifiers = [
+        detail.read().select(F.lit("video_detail"), "day_dt", "visitor_id", account("v69_registration_id_nbr")),
+        events.read().select(F.lit("player_events"), "received_dt", "visitor_id", F.lit(None)),
+    ]
+    days = reduce(DataFrame.union, identifiers).toDF("table_nm", "day_dt", "visitor_id", "account")
+    left = days.groupBy("table_nm", "day_dt").agg(
+        F.count("*").alias("row_cnt"),
+        F.count_if(F.isnull("visitor_id")).alias("anonymous_rows"),
+        F.count_distinct("visitor_id").alias("visitors"),
+        F.count_distinct("account").alias("accounts"),
+    )
+    report = null_safe_join(left, erased, ["table_nm", "day_dt"], "left").fillna(0, ["erased_rows"])
+    return report.select("table_nm", "day_dt", "row_cnt", "erased_rows", "anonymous_rows", "visitors", "accounts")
+
+
 def visitor_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and streams of each visitor in a repeatable panel of one in ten."""
     panel = Table(spark, scratch_path(spark, "panel"))
