@@ -14,12 +14,13 @@ from playtally.functions.measures import minutes, positive_total, total
 from playtally.functions.viewing import is_repeat, viewing_totals
 from playtally.operators.catalog import by_video, catalog_entries, full_episodes, videos
 from playtally.operators.duplicates import distinct_events
-from playtally.operators.filters import arrived_between, filter_days, filter_event_days, is_in_range_of
+from playtally.operators.filters import arrived_between, filter_days, filter_event_days
 from playtally.operators.joins import lookup_join
-from playtally.operators.loads import RangeBuilder, load_days, loaded_days
+from playtally.operators.loads import ONE_DAY, RangeBuilder, load_days, loaded_days
 from playtally.operators.periods import month_to_date
 from playtally.operators.rules import apply_rules, load_sheet
 from playtally.plans.ingest.suite_report import latest_figures
+from playtally.plans.reports.playback_index import PlaybackIndex
 from playtally.sources.scratch import stash
 from playtally.sources.tables import Table
 
@@ -72,16 +73,15 @@ def clickstream_episodes(
 
 
 def event_episodes(
-    events: DataFrame, content: DataFrame, first: date | None = None, last: date | None = None
+    events: DataFrame, content: DataFrame, index: PlaybackIndex, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Playbacks of each full episode per day. A playback belongs wholly to the local day of its first start."""
-    is_completion = F.col("event_type") == "complete"
-    events = events.where(present("playback_id") & (_is_start() | is_completion | (F.col("watched_sec") > 0)))
     if first is not None:
         # A playback's events may lie on any day, but only playbacks with a start in the range can count.
         starting = stash(filter_event_days(events, first, last).where(_is_start()).select("playback_id").distinct())
-        candidates = events.where(is_in_range_of(starting, "playback_id"))
-        events = lookup_join(candidates, starting, ["playback_id"], "left_semi")
+        events = index.events_of(events, starting, open_day=first - ONE_DAY)
+    is_completion = F.col("event_type") == "complete"
+    events = events.where(present("playback_id") & (_is_start() | is_completion | (F.col("watched_sec") > 0)))
     once = distinct_events(events, "playback_id", "event_type", "event_ts", "video_guid", "visitor_id", "watched_sec")
     opening = F.when(_is_start() & present("event_ts"), F.struct("event_ts", "event_id", "video_guid", "visitor_id"))
     playbacks = once.groupBy("playback_id").agg(

@@ -16,6 +16,7 @@ from playtally.operators.catalog import DETAIL_GUID, videos, with_video
 from playtally.operators.filters import arrived_between, filter_days
 from playtally.operators.loads import end_of_prior_month, is_month_start, load_months
 from playtally.operators.periods import closed_months, prior_month, year_over_year
+from playtally.sources.catalog_tables import Target
 from playtally.sources.csv_folders import export_csv
 from playtally.sources.tables import Table
 
@@ -54,7 +55,7 @@ def brand_months(detail: DataFrame) -> DataFrame:
     return detail.groupBy(_month(), "v1_brand_nm").agg(*viewing_totals(), _visitors())
 
 
-def load_brand_months(detail: DataFrame, target: Table, run_time: datetime) -> bool:
+def load_brand_months(detail: DataFrame, target: Target, run_time: datetime) -> bool:
     """Add the closed months that the brand table lacks, from the rows that arrived before the run."""
     run_day = run_time.date()
     seen = arrived_between(detail, None, run_time)

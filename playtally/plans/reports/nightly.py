@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from playtally.defaults import at_run_hour
 from playtally.operators.loads import ONE_DAY, RangeBuilder, is_month_start, load_days
 from playtally.plans.kpi.daily import DailyKpi, KpiSettings
-from playtally.plans.kpi.loading import add_new_days
+from playtally.plans.kpi.loading import add_new_days, latest_day, leave_notice
 from playtally.plans.reports import daily_tables, monthly
+from playtally.plans.reports.playback_index import PlaybackIndex
 from playtally.sources.csv_folders import export_csv, read_csv
 from playtally.sources.feeds import Feeds
 from playtally.sources.frames import small_frame
@@ -72,12 +73,16 @@ class Deliveries:
         return self._add_days("event_feed_daily_kpi", build)
 
     def daily_video_kpi(self) -> DataFrame:
+        """Also leaves the load's notice, which warns of missed days."""
         target = self.table("daily_video_kpi")
+        found = latest_day(target)
         add_new_days(DailyKpi.of(self.feeds, self.kpi_settings), self.feeds.detail, target, self._through)
+        leave_notice(target, at_run_hour(self.run_day), found)
         return target.read()
 
     def episode_consumption_events(self) -> DataFrame:
-        build = partial(daily_tables.event_episodes, self.feeds.events, self.feeds.content)
+        index = PlaybackIndex(self.feeds.spark, f"{self.folder}/playback_index")
+        build = partial(daily_tables.event_episodes, self.feeds.events, self.feeds.content, index)
         return self._add_days("episode_consumption_events", build)
 
     def episode_consumption_clickstream(self) -> DataFrame:

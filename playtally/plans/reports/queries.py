@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.defaults import RUN_DAY, at_run_hour
 from playtally.operators.loads import load_days
+from playtally.plans.kpi.daily import DailyKpi
 from playtally.plans.reports import daily_tables, monthly
 from playtally.plans.reports.nightly import Deliveries, JobFailure, run_jobs, run_night
+from playtally.plans.reports.playback_index import PlaybackIndex
+from playtally.plans.reports.warehouse import REPORT_SCHEMA, WarehouseLoads
 from playtally.sources.csv_folders import export_csv, read_csv
 from playtally.sources.feeds import Feeds
-from playtally.sources.scratch import scratch_path
+from playtally.sources.frames import small_frame
+from playtally.sources.scratch import scratch_namespace, scratch_path
 from playtally.sources.tables import Table
 
 _END_OF_MAY = date(2024, 5, 31)
@@ -50,7 +54,8 @@ def episode_consumption_clickstream(spark: SparkSession, data_dir: str) -> DataF
 def episode_consumption_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event feed's daily table of whole full-episode playbacks, loaded in two runs."""
     feeds, target = Feeds(spark, data_dir), _new_table(spark, "event_episodes")
-    build = partial(daily_tables.event_episodes, feeds.events, feeds.content)
+    index = PlaybackIndex(spark, scratch_path(spark, "playback_index"))
+    build = partial(daily_tables.event_episodes, feeds.events, feeds.content, index)
     for through in (_END_OF_MAY, None):
         load_days(target, build, through=through)
     return target.read()
@@ -95,6 +100,15 @@ def monthly_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def named_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of six runs of the daily and the monthly load against two named tables, with gaps and repeats."""
+    feeds, namespace = Feeds(spark, data_dir), scratch_namespace(spark)
+    loads = WarehouseLoads(feeds, DailyKpi.of(feeds), f"{namespace}.daily_video_kpi", f"{namespace}.brand_months")
+    days = (date(2024, 5, 1), date(2024, 5, 2), date(2024, 5, 2), date(2024, 6, 5), RUN_DAY, RUN_DAY)
+    reports = [(number, *report) for number, day in enumerate(days, 1) for report in loads.run(at_run_hour(day))]
+    return small_frame(spark, reports, f"run_nbr int, {REPORT_SCHEMA}")
+
+
 def monthly_extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV of closed months' streams per brand and device class."""
     return _deliveries(spark, data_dir).monthly_extract_csv()

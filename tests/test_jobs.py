@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,18 +11,30 @@ from playtally.defaults import RUN_DAY, at_run_hour
 from playtally.operators.snapshots import Snapshots
 from playtally.plans.ingest.catalog_changes import StoredCatalog
 from playtally.plans.ingest.clickstream import ValidatedClickstream
+from playtally.plans.ingest.queries import detail_compaction
 from playtally.plans.ingest.statements import Statements
 from playtally.plans.ingest.suite_report import SuiteFigures
+from playtally.plans.ingest.upkeep import StoredFeed, erase_expired_visitors
 from playtally.plans.kpi import checks, loading
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.plans.networks.traffic import backfill, monthly_traffic
 from playtally.plans.reports import monthly
 from playtally.plans.reports.daily_tables import refresh_suite_titles, suite_titles_to_date
 from playtally.plans.reports.nightly import Deliveries, JobFailure, run_jobs
+from playtally.plans.reports.playback_index import PlaybackIndex
 from playtally.plans.reports.queries import nightly_run
 from playtally.sources.schemas import SchemaError
 from playtally.sources.tables import Table
-from tests.support import assert_matches_sql, assert_same_rows, data_files, feed, rows_of, sql_rows, stopped_write
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    duck,
+    feed,
+    rows_of,
+    sql_rows,
+    stopped_write,
+)
 
 
 def viewings(spark, *day_and_arrival):
@@ -121,11 +134,14 @@ def test_a_backfill_resumes_completes_short_months_and_reaches_back(spark, awkwa
 
 
 def test_a_snapshot_holds_from_its_own_day_and_dates_compare_as_dates(spark):
-    texts = ["2023-9-1", "2023-10-01", "pending"]
+    texts = ["2023-9-1", "2023-10-01", "pending", "9999-12-31"]
     snapshots = Snapshots(feed(spark, "networks_archive", [{"effective_date": text} for text in texts]))
     cutoffs = [date(2023, 8, 31), date(2023, 9, 1), date(2023, 9, 30), date(2030, 1, 1)]
     expected = [None, date(2023, 9, 1), date(2023, 9, 1), date(2023, 10, 1)]
     assert [snapshots.effective_date(cutoff) for cutoff in cutoffs] == expected
+    days = feed(spark, "video_detail", [{"day_dt": cutoff} for cutoff in [*cutoffs, None]])
+    found = snapshots.with_effective_date(days, "day_dt")
+    assert_same_rows(found.select("day_dt", "effective_date"), [*zip(cutoffs, expected), (None, None)])
 
 
 def test_monthly_jobs_write_nothing_in_mid_month(spark, awkward, tmp_path):
@@ -180,7 +196,7 @@ def test_the_nightly_run_delivers_what_each_job_delivers_alone(spark, awkward):
 
 
 def test_catalog_changes_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
-    changes, catalog = awkward.read("content_changes"), StoredCatalog(spark, str(tmp_path), buckets=4)
+    changes, catalog = awkward.read("content_changes"), StoredCatalog(spark, str(tmp_path), buckets=4, merge_every=3)
     deletes = F.col("change_type").eqNullSafe("delete")
     for batch in (changes.where(deletes), changes.where(~deletes), changes.where("change_id < 60")):
         catalog.start(awkward.content)
@@ -231,3 +247,73 @@ def test_validation_loses_no_row_and_repeating_it_adds_none(spark, awkward, tmp_
     for _ in range(2):
         validated.validate(awkward.detail)
     assert_same_rows(validated.clean.read().union(validated.quarantine.read().drop("verdict")), awkward.detail)
+
+
+def test_validating_a_corrected_day_leaves_none_of_its_old_rows(spark, tmp_path):
+    validated = ValidatedClickstream(spark, str(tmp_path))
+    for starts, verdict in ((-1, "negative"), (1, "clean"), (-1, "negative")):
+        validated.validate(viewings(spark, (1, 2)).withColumn("media_start_cnt", F.lit(starts).cast("bigint")))
+        assert rows_of(validated.report(), "verdict", "row_cnt") == [(verdict, 1)]
+
+
+def test_a_rebuild_after_a_stopped_load_keeps_every_day(spark, kpi, target):
+    loading.add_new_days(kpi, viewings(spark, (1, 2), (3, 4)), target)
+    detail = viewings(spark, (1, 2), (2, 9), (3, 4), (4, 5), (5, 6))
+    with stopped_write(keep="day_dt = '2024-01-04'"):
+        loading.add_new_days(kpi, detail, target)
+    loading.build_table(kpi, detail, target)
+    loading.add_new_days(kpi, detail, target)
+    assert streams_by_day(target) == dict.fromkeys(range(1, 6), 1)
+
+
+def test_a_small_batch_of_catalog_changes_rewrites_nothing(spark, awkward, tmp_path):
+    catalog = StoredCatalog(spark, str(tmp_path), buckets=4)
+    catalog.start(awkward.content)
+    files, rows = data_files(catalog.table.path), catalog.table.read().count()
+    catalog.merge(awkward.read("content_changes").where("change_id < 10"))
+    assert files < data_files(catalog.table.path) and catalog.table.read().count() <= rows + 10
+
+
+def test_old_days_without_events_of_the_playbacks_are_not_read_again(spark, tmp_path):
+    rows = [{"event_id": day, "playback_id": day % 7, "received_ts": noon(day)} for day in range(1, 31)]
+    events, index = feed(spark, "player_events", rows), PlaybackIndex(spark, str(tmp_path))
+    wanted = spark.range(3, 4).toDF("playback_id")
+    for open_day in (date(2024, 1, 12), date(2024, 1, 20)):
+        assert rows_of(index.events_of(events, wanted, open_day), "event_id") == [(10,), (17,), (24,), (3,)]
+    # Were the indexed days searched again, these stand-ins for their events would all be found.
+    seen = index.events_of(events.withColumn("playback_id", F.lit(3).cast("bigint")), wanted, date(2024, 1, 20))
+    assert sorted(rows_of(seen, "event_id")) == [(day,) for day in (3, 10, 17, *range(20, 31))]
+
+
+def test_the_compacted_clickstream_has_one_file_a_day_and_all_its_rows(spark, awkward):
+    report = detail_compaction(spark, awkward.location).cache()
+    assert report.where("files_before < deliveries OR files_after != 1").isEmpty()
+    assert not report.where("files_before > 1").isEmpty()
+    with duck(awkward.location) as connection:
+        expected = connection.sql(
+            """SELECT day_dt, count(DISTINCT [load_ts::DATE - day_dt > 1, load_ts::DATE - day_dt > 7]), count(*),
+                   coalesce(sum(media_start_cnt), 0), coalesce(sum(duration_sec_qty), 0)
+               FROM video_detail GROUP BY ALL"""
+        ).fetchall()
+    assert_same_rows(report.drop("files_before", "files_after"), expected)
+
+
+def test_a_stopped_erasure_is_finished_and_leaves_other_days_and_visitors_alone(spark, tmp_path):
+    # Visitor 1 has left. Visitor 2 has sent an event since, and visitor 3 shares their account.
+    seen = [(1, 1), (1, 1), (2, 1), (3, 1), (1, 2), (3, 20)]
+    rows = [{"visitor_id": visitor, "day_dt": date(2024, 1, day), "load_ts": noon(day)} for visitor, day in seen]
+    sent = feed(spark, "player_events", [{"visitor_id": v, "received_ts": noon(day)} for v, day in ((1, 3), (2, 15))])
+    detail, events = Table(spark, f"{tmp_path}/detail", "day_dt"), Table(spark, f"{tmp_path}/events", "received_dt")
+    detail.create(feed(spark, "video_detail", rows, v69_registration_id_nbr="a"))
+    events.create(sent.withColumn("received_dt", F.to_date("received_ts")))
+    untouched = data_files(f"{detail.path}/day_dt=2024-01-20")
+    stored = {"detail": StoredFeed.clickstream(detail), "events": StoredFeed.events(events)}
+    with stopped_write(keep="visitor_id = 2", table="detail"):
+        erase_expired_visitors(stored, noon(10))
+    assert rows_of(erase_expired_visitors(stored, noon(10))) == [(date(2024, 1, 3), 1, "events")]
+    expected = [(2, "a"), (3, "a"), (3, "a"), *[(None, None)] * 3]
+    assert rows_of(detail.read(), "visitor_id", "v69_registration_id_nbr") == expected
+    assert untouched <= data_files(detail.path)
+    assert not any(1 in pq.ParquetFile(file).read()["visitor_id"].to_pylist() for file in data_files(str(tmp_path)))
+    files = data_files(str(tmp_path))
+    assert erase_expired_visitors(stored, noon(10)).isEmpty() and files == data_files(str(tmp_path))
