@@ -13,17 +13,16 @@ from playtally.operators.filters import filter_days
 # The weekly rhythm changes slowly and is learned over months; the level is learned over weeks.
 _RHYTHM_HALF_LIFE_DAYS = 120
 _LEVEL_HALF_LIFE_DAYS = 14
-_HISTORY_DAYS = 728
 
 
 def forecast_streams(detail: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """Each device type's streams on the days from the cutoff on: as forecast from earlier days, and as they were.
 
     The forecast is exponential smoothing with a multiplicative weekly season: the weekday's usual streams,
-    scaled by how far recent days ran above or below their own weekdays' usual.
+    scaled by how far recent days ran above or below their own weekdays' usual. All earlier days count, the older
+    ones less and less.
     """
     last = cutoff + timedelta(days=horizon_days - 1)
-    first = F.greatest("first_dt", F.lit(cutoff - timedelta(days=_HISTORY_DAYS)))
     by_day = F.map_from_entries(F.collect_list(F.struct("day_dt", "strms")))
     days = (
         filter_days(detail, last=last)
@@ -33,7 +32,7 @@ def forecast_streams(detail: DataFrame, cutoff: date, horizon_days: int = 28) ->
         .groupBy("device_type_nm")
         .agg(F.min("day_dt").alias("first_dt"), by_day.alias("daily"))
         .where(F.col("first_dt") < cutoff)
-        .withColumn("day_dt", each_day(first, F.lit(last)))
+        .withColumn("day_dt", each_day("first_dt", F.lit(last)))
         .select("device_type_nm", "day_dt", or_zero(F.try_element_at("daily", "day_dt")).alias("actual_strms"))
     )
     age = F.datediff(F.lit(cutoff), "day_dt")

@@ -71,7 +71,7 @@ def recommend_series(detail: DataFrame, content: DataFrame, cutoff: date, count:
         .agg(
             F.max("taste").alias("taste"),
             F.count("*").alias("viewings"),
-            F.exp(F.datediff(F.max("day_dt"), F.lit(cutoff)) / _FADE_DAYS).cast("decimal(7, 6)").alias("weight"),
+            F.exp(F.datediff(F.max("day_dt"), F.lit(cutoff)) / _FADE_DAYS).cast("decimal(28, 27)").alias("weight"),
         )
     )
     visitors = stash(

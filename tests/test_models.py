@@ -11,7 +11,7 @@ from playtally.operators.catalog import series_audiences
 from playtally.plans.models import forecast, lapse, queries, tastes, titles, view_quality
 from playtally.plans.models.queries import LAST_FOUR_WEEKS, LAST_TWO_MONTHS, THIS_YEAR
 from playtally.sources.feeds import Feeds
-from tests.support import assert_same_rows, data_folder, rows_of, sql_rows, write_feeds
+from tests.support import assert_same_rows, data_folder, feed, rows_of, sql_rows, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +115,17 @@ def test_the_forecast_beats_a_flat_one(spark, large):
     assert error <= 0.85 * flat_error
 
 
+def test_a_day_a_thousand_days_back_still_moves_the_forecast(spark):
+    def forecasts(spike):
+        starts = {back: spike if back == 1000 else 10 for back in range(1, 1001)}
+        rows = [{"day_dt": LAST_FOUR_WEEKS - timedelta(days=back), "media_start_cnt": n} for back, n in starts.items()]
+        detail = feed(spark, "video_detail", rows, device_type_nm="OTT")
+        return [value for (value,) in rows_of(forecast.forecast_streams(detail, LAST_FOUR_WEEKS), "forecast_strms")]
+
+    assert forecasts(10) == pytest.approx([10] * 28)
+    assert max(forecasts(100_000)) > 11
+
+
 def test_one_day_of_history_gives_a_forecast_for_every_weekday(awkward):
     detail = awkward.detail.where(F.col("day_dt") >= LAST_FOUR_WEEKS - timedelta(days=1))
     forecasts = rows_of(forecast.forecast_streams(detail, LAST_FOUR_WEEKS), "forecast_strms")
