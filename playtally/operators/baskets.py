@@ -1,8 +1,8 @@
 """Items that occur together, counted exactly however large a basket is.
 
 The input has one row per distinct `basket` and `item`. Listing the pairs of a basket costs the square of its
-width, so that is done only for narrow baskets, where it is a bounded cost per row. Wide baskets stay as rows
-and are asked, through joins, only about the pairs and triples that can still matter.
+width, so that is done only for narrow baskets, where it is a bounded cost, and once for all that are equal. Wide
+baskets stay as rows and are asked, through joins, only about the pairs and triples that can still matter.
 """
 
 from dataclasses import dataclass, replace
@@ -45,11 +45,12 @@ class Baskets:
 
     @cached_property
     def narrow(self) -> DataFrame:
-        """One sorted array `items`, of no more than the narrow width, per narrow basket."""
+        """Each distinct sorted array of a narrow basket's `items`, with the number of such baskets as `weight`."""
         rows = self.memberships
         if self.has_wide:
             rows = lookup_join(rows, self.wide_widths, ["basket"], "left_anti")
-        return rows.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).select("items")
+        contents = rows.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        return contents.groupBy("items").agg(F.count("*").alias("weight"))
 
     @cached_property
     def wide(self) -> DataFrame:
@@ -70,7 +71,7 @@ def _extend(chosen: DataFrame, *members: str) -> DataFrame:
 
 
 def _together(chosen: DataFrame, members: list[str]) -> DataFrame:
-    return chosen.groupBy(*members).agg(F.count("*").alias("together"))
+    return chosen.groupBy(*members).agg(F.sum("weight").alias("together"))
 
 
 def _companions(probes: DataFrame, wide: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ def nearest_items(memberships: DataFrame, count: int, narrow_width: int = 128) -
     """
     baskets = Baskets.split(memberships, narrow_width)
     both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "other")
-    pairs = _together(_extend(baskets.narrow, *_PAIR), _PAIR).select(both_ways, "together")
+    several = spread(baskets.narrow.where(F.size("items") > 1), "items")
+    pairs = _together(_extend(several, *_PAIR), _PAIR).select(both_ways, "together")
     if baskets.has_wide:
         pairs = _add_wide_baskets(stash(pairs), baskets, count)
     return _best(_sized(pairs, baskets), count).select("item", "rank", "other", "together", "jaccard")
@@ -177,12 +179,17 @@ def frequent_sets(baskets: Baskets, support: int) -> tuple[DataFrame, DataFrame]
         return pairs, narrow_triples(pairs).where(is_frequent)
 
     wide_sizes = stash(baskets.wide.groupBy("item").count())
-    # A pair that no narrow basket holds needs two items that are frequent in the wide baskets alone.
-    common = lookup_join(baskets.wide, wide_sizes.where(F.col("count") >= support), ["item"], "left_semi")
+    # A set that no narrow basket holds needs items that are all frequent in the wide baskets alone.
+    common_items = wide_sizes.where(F.col("count") >= support).select("item")
+    common = lookup_join(baskets.wide, common_items, ["item"], "left_semi")
     only_wide = _companions(common, common).where(F.col("item") < F.col("other")).select("item", "other", F.lit(0))
     pairs = _together(begun, _PAIR).union(only_wide).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
     pairs = stash(_frequent_with_wide(pairs, _PAIR, baskets.wide, wide_sizes, support))
-    triples = _triangles(pairs, baskets.items).join(narrow_triples(pairs), _TRIPLE, "left").fillna(0, ["together"])
+    common_pairs = pairs
+    for member in _PAIR:
+        common_pairs = lookup_join(common_pairs, common_items.toDF(member), [member], "left_semi")
+    triples = narrow_triples(pairs).union(_triangles(common_pairs, baskets.items).withColumn("together", F.lit(0)))
+    triples = triples.groupBy(*_TRIPLE).agg(F.sum("together").alias("together"))
     return pairs, _frequent_with_wide(triples, _TRIPLE, baskets.wide, wide_sizes, support)
 
 
@@ -237,11 +244,12 @@ def greedy_cover(baskets: Baskets, picks: int) -> dict[object, int]:
     """
     uncovered, chosen = stash(baskets.narrow), {}
     while len(chosen) < picks and sum(chosen.values()) < baskets.count:
-        offers = uncovered.select(F.explode("items").alias("item"))
+        offers = uncovered.select(F.explode("items").alias("item"), "weight")
         if baskets.has_wide:
             covered = baskets.wide.where(F.col("item").isin(list(chosen))).select("basket").distinct()
-            offers = offers.union(lookup_join(baskets.wide, covered, ["basket"], "left_anti").select("item"))
-        item, added = offers.groupBy("item").count().orderBy(F.desc("count"), "item").first()
+            offers = offers.union(lookup_join(baskets.wide, covered, ["basket"], "left_anti").select("item", F.lit(1)))
+        gains = offers.groupBy("item").agg(F.sum("weight").alias("added"))
+        item, added = gains.orderBy(F.desc("added"), "item").first()
         chosen[item] = added
         uncovered = uncovered.where(~F.array_contains("items", F.lit(item)))
     return chosen

@@ -1,11 +1,15 @@
 """Estimates from small mergeable summaries: reach, shared audiences and percentiles of viewing time."""
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
 from playtally.functions.dates import iso_date, month_id
-from playtally.operators.filters import filter_days
+from playtally.operators.filters import arrived_between, filter_days
+from playtally.operators.joins import shuffle_partitions, spread
 from playtally.operators.loads import loaded_months
 from playtally.sources.scratch import stash
 from playtally.sources.tables import Table
@@ -15,16 +19,26 @@ SKETCH_BITS = 14
 
 
 def daily_sketches(detail: DataFrame) -> DataFrame:
-    """Per day and device type, the exact number of rows and a HyperLogLog sketch of the visitors."""
+    """Per day and device type, the exact number of rows, a HyperLogLog sketch of the visitors and the last arrival."""
     days = detail.where(present("day_dt", "visitor_id")).groupBy("day_dt", "device_type_nm")
-    return days.agg(F.count("*").alias("row_cnt"), F.hll_sketch_agg("visitor_id", SKETCH_BITS).alias("visitors"))
+    visitors = F.hll_sketch_agg("visitor_id", SKETCH_BITS).alias("visitors")
+    return days.agg(F.count("*").alias("row_cnt"), visitors, F.max("load_ts").alias("load_ts"))
 
 
 def refresh_sketches(detail: DataFrame, target: Table) -> None:
-    """Bring a table of daily sketches, stored by `month_id`, up to date: redo its latest month and add later ones."""
+    """Bring a table of daily sketches, stored by `month_id`, up to date.
+
+    Its latest month is redone and later ones are added. So is any earlier month for which rows have come late.
+    """
+    month = month_id("day_dt")
     target.recover()
-    recent = filter_days(detail, max(loaded_months(target), default=None))
-    target.replace(daily_sketches(recent).withColumn("month_id", month_id("day_dt")))
+    if latest := max(loaded_months(target), default=None):
+        (newest,) = target.read().agg(F.max("load_ts")).first()
+        late = filter_days(arrived_between(detail, newest, None), last=latest).withColumn("month_id", month)
+        touched = [int(value) for value in target.partitions_of(late)]
+        first = min([latest, *(date(*divmod(value, 100), 1) for value in touched)])
+        detail = filter_days(detail, first).where(month.isin(touched) | (F.col("day_dt") >= latest))
+    target.replace(daily_sketches(detail).withColumn("month_id", month))
 
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:
@@ -43,16 +57,21 @@ def brand_sketches(detail: DataFrame) -> DataFrame:
 
 
 def brand_overlaps(sketches: DataFrame) -> DataFrame:
-    """The estimated combined and shared audience of every two brands. The work is one step per row of the result."""
+    """The estimated combined and shared audience of every two brands.
+
+    All pairs are the result. Brands are hashed into groups, and each two groups meet in a tile of their own. So the
+    pairs are spread over all tasks, and a sketch is shuffled once for each group and not once for each pair.
+    """
     sketches = stash(sketches)
-    brands = sketches.agg(F.collect_list("brand")).scalar()
-    pairs = (
-        sketches.toDF("brand_a", "audience_a")
-        .withColumn("brands", brands)
-        .withColumn("brand_b", F.explode("brands"))
-        .where(F.col("brand_a") < F.col("brand_b"))
-        .join(sketches.toDF("brand_b", "audience_b"), "brand_b")
-    )
+    groups = math.isqrt(shuffle_partitions(sketches.sparkSession)) + 1
+
+    def in_tiles(side: str, own: str, other: str) -> DataFrame:
+        named = sketches.toDF(f"brand_{side}", f"audience_{side}")
+        grouped = named.withColumn(own, F.pmod(F.hash(f"brand_{side}"), F.lit(groups)))
+        return spread(grouped.withColumn(other, F.explode(F.lit(list(range(groups))))), "row", "column")
+
+    tiles = in_tiles("a", "row", "column").join(in_tiles("b", "column", "row"), ["row", "column"])
+    pairs = tiles.where(F.col("brand_a") < F.col("brand_b"))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b")), either)
     return pairs.select("brand_a", "brand_b", either.alias("either_est"), both.alias("both_est"))

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from playtally.defaults import at_run_hour
 from playtally.plans.audience import queries as audience
 from playtally.plans.audience.sketches import daily_sketches, reach_by_period, refresh_sketches
 from playtally.plans.ingest.clickstream import panel_rows
@@ -18,7 +19,7 @@ from playtally.plans.playback.queries import series_flow_rank
 from playtally.plans.programming.queries import approx_heavy_videos
 from playtally.sources.frames import small_frame
 from playtally.sources.tables import Table
-from tests.support import assert_same_rows, data_folder, duck, exact_walk_shares, rows_of, sql_rows
+from tests.support import assert_same_rows, data_files, data_folder, duck, exact_walk_shares, feed, rows_of, sql_rows
 
 
 @pytest.fixture(params=["awkward", "sf0.1"])
@@ -50,6 +51,20 @@ def test_sketches_can_be_refreshed_and_merged_twice(spark, awkward, tmp_path):
     assert_same_rows(reach_by_period(stored.read().union(stored.read())).drop("row_cnt"), whole.drop("row_cnt"))
 
 
+def test_a_row_that_comes_45_days_late_reaches_its_sketch(spark, tmp_path):
+    seen = [(date(2024, 1, 9), 1), (date(2024, 2, 20), 1), (date(2024, 4, 2), 1), (date(2024, 2, 20), 45)]
+    rows = [
+        {"visitor_id": visitor, "day_dt": day, "load_ts": at_run_hour(day + timedelta(days=lag))}
+        for visitor, (day, lag) in enumerate(seen)
+    ]
+    stored = Table(spark, str(tmp_path), "month_id")
+    refresh_sketches(feed(spark, "video_detail", rows[:3]), stored)
+    january = data_files(f"{tmp_path}/month_id=202401")
+    refresh_sketches(feed(spark, "video_detail", rows), stored)
+    assert rows_of(reach_by_period(stored.read()).where("period = '2024-02'"), "visitors_est") == [(2,)]
+    assert january <= data_files(stored.path)
+
+
 def test_percentiles_are_close_in_rank(spark, folder):
     truth = exact(
         folder,

@@ -49,10 +49,10 @@ def test_rows_are_repeated_exactly_across_portions(spark):
     assert_same_rows(repeated, [(number,) for number in range(9) for _ in range(number)])
 
 
-@pytest.mark.parametrize("arrival", ["id", "id * 0"])
+@pytest.mark.parametrize("arrival", ["id", "id * 0", "least(id, 33)", "greatest(id, 66)"])
 def test_batches_hold_every_row_once(spark, arrival):
     batches = arrival_batches(spark.range(100), F.expr(arrival), 4)
-    assert len(batches) == 4
+    assert len(batches) == 4 and all(batch.count() > 10 for batch in batches)
     assert_same_rows([row for batch in batches for row in rows_of(batch)], spark.range(100))
 
 
@@ -147,11 +147,12 @@ def test_one_edit_pairs_misses_none(spark):
 
 
 def random_baskets(seed):
-    """Mostly small baskets of popular items, some wide ones, and up to two that hold everything."""
+    """Mostly small baskets of popular items, a third of them equal, some wide ones, and up to two that hold everything."""
     dice = random.Random(seed)
     weights = [1 / (item + 1) for item in range(40)]
     sizes = [dice.choice([1, 2, 3, 3, 5, 8, 25]) for _ in range(150)]
-    return [set(dice.choices(range(40), weights, k=size)) for size in sizes] + [set(range(50))] * (seed % 3)
+    drawn = [set(dice.choices(range(40), weights, k=size)) for size in sizes]
+    return drawn + [{1, 7, 30}] * 75 + [set(range(50))] * (seed % 3)
 
 
 def memberships(spark, baskets):
