@@ -5,11 +5,11 @@ from datetime import date
 from functools import cached_property
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import present
-from playtally.functions.dates import each_day, text_date
+from playtally.functions.dates import text_date
 from playtally.operators.duplicates import latest_per_key
 from playtally.operators.joins import lookup_join
 from playtally.sources.frames import small_frame
@@ -47,13 +47,16 @@ class Snapshots:
     def with_effective_date(self, rows: DataFrame, day: str) -> DataFrame:
         """Add the `effective_date` in force on each row's day, null if there is none.
 
-        A calendar of the days between the first and the last snapshot turns the range lookup into an equi-join.
+        Each row finds it by a binary search of the snapshot dates, so nothing is joined or broadcast.
         """
-        last_day = F.coalesce(F.date_sub("next_date", 1), "effective_date")
-        calendar = self.periods().select(each_day("effective_date", last_day).alias("_day"), "effective_date")
-        final = F.lit(self.effective_date(date.max)).cast("date")
-        capped = rows.withColumn("_day", F.when(F.col(day) > final, final).otherwise(F.col(day)))
-        return capped.join(F.broadcast(calendar), "_day", "left").drop("_day")
+
+        def in_force(dates: list[date | None]) -> Column:
+            if len(dates) == 1:
+                return F.lit(dates[0]).cast("date")
+            half = len(dates) // 2
+            return F.when(F.col(day) >= dates[half], in_force(dates[half:])).otherwise(in_force(dates[:half]))
+
+        return rows.withColumn("effective_date", in_force([None, *self.dates]))
 
     def join_as_of(self, rows: DataFrame, day: str, attributes: Sequence[str]) -> DataFrame:
         """Add `effective_date` and the key's attributes in that snapshot. No row is lost or repeated."""
