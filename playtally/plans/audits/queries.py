@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.defaults import HISTORY_END, HISTORY_START, RUN_DAY
-from playtally.plans.audits import arrivals, catalog_match, reconciliation, traffic
+from playtally.plans.audits import arrivals, catalog_match, drift, reconciliation, traffic
 from playtally.plans.kpi.daily import KpiSettings
 from playtally.sources.feeds import Feeds
 
@@ -15,6 +15,11 @@ def freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.feed_freshness(Feeds(spark, data_dir), RUN_DAY)
 
 
+def feed_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month and text column of the clickstream, its new values and how far the mix of values has moved."""
+    return drift.drift_profile(Feeds(spark, data_dir).detail)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each report suite's rows arrive, for choosing how many days a load should redo."""
     return arrivals.lateness_profile(Feeds(spark, data_dir).detail)

@@ -38,9 +38,10 @@ def compare_feeds(detail: DataFrame, events: DataFrame, tolerance_seconds: int =
     senders = events.select("visitor_id").distinct()
     viewings = _side_by_side(
         keys,
-        detail_seconds=(lookup_join(by_video(detail), senders, ["visitor_id"], "left_semi"), "duration_sec_qty"),
+        detail_seconds=(by_video(detail), "duration_sec_qty"),
         event_seconds=(distinct_events(filter_event_days(events), *keys, "watched_sec"), "watched_sec"),
     )
+    viewings = lookup_join(viewings, senders, ["visitor_id"], "left_semi")
     outcome = (
         F.when(F.isnull("event_seconds"), "detail_only")
         .when(F.isnull("detail_seconds"), "events_only")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.plans.programming import episodes, series, videos
+from playtally.defaults import HISTORY_END, HISTORY_START
+from playtally.plans.programming import episodes, seasons, series, videos
 from playtally.sources.feeds import Feeds
 
 
@@ -24,6 +25,12 @@ def series_goal_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.goal_pacing(feeds.read("series_goals"), feeds.detail, feeds.content)
 
 
+def season_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's full-episode streams, week by week from its premiere, against the season before."""
+    feeds = Feeds(spark, data_dir)
+    return seasons.season_pacing(feeds.detail, feeds.content, HISTORY_START, HISTORY_END)
+
+
 def air_date_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams of each episode on its air day and within 3, 7 and 35 days after."""
     feeds = Feeds(spark, data_dir)
