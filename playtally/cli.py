@@ -18,20 +18,24 @@ from playtally.plans.ingest.catalog_changes import StoredCatalog
 from playtally.plans.ingest.clickstream import ValidatedClickstream, write_panel
 from playtally.plans.ingest.statements import Statements
 from playtally.plans.ingest.suite_report import SuiteFigures
+from playtally.plans.ingest.upkeep import StoredFeed, erase_expired_visitors
 from playtally.plans.kpi import checks, loading
 from playtally.plans.kpi.daily import DailyKpi, KpiSettings
+from playtally.plans.kpi.from_worksheet import build_from_worksheet
 from playtally.plans.kpi.rule_review import validate_sheets
 from playtally.plans.networks.traffic import backfill
 from playtally.plans.reports import monthly
 from playtally.plans.reports.nightly import DAILY_JOBS, MONTHLY_JOBS, Deliveries, run_night
 from playtally.queries import all_queries
+from playtally.plans.reports.warehouse import WarehouseLoads
 from playtally.session import build_session
+from playtally.sources.catalog_tables import CatalogTable, Target
 from playtally.sources.csv_folders import export_csv
 from playtally.sources.feeds import Feeds, feed_stream
 from playtally.sources.schemas import FEED_SCHEMAS, SchemaError
-from playtally.sources.sql import CatalogTable, store_query
-from playtally.sources.tables import Table
-from playtally.sources.worksheets import write_worksheets
+from playtally.sources.sql import store_query
+from playtally.sources.tables import FILE_BYTES, MERGE_EVERY, Table
+from playtally.sources.worksheets import save_worksheet, write_worksheets
 from playtally.streaming.ads import AdMatching
 from playtally.streaming.job import StreamJob
 from playtally.streaming.kpi import KpiStream
@@ -50,9 +54,15 @@ def build_kpi(feeds: Feeds, args: Namespace) -> None:
     loading.build_table(_daily_kpi(feeds, args), feeds.detail, loading.kpi_table(feeds.spark, args.target))
 
 
+def try_worksheet(feeds: Feeds, args: Namespace) -> None:
+    """Build a KPI table by the rules of one saved worksheet, and show the largest values of its keys."""
+    totals = build_from_worksheet(feeds, args.file, loading.kpi_table(feeds.spark, args.target), _kpi_settings(args))
+    totals.orderBy(F.desc("strms")).show(truncate=40)
+
+
 def load_kpi(feeds: Feeds, args: Namespace) -> None:
     """Add the days that the KPI table lacks, and store and print a notice."""
-    target = loading.kpi_table(feeds.spark, args.target)
+    target = _target(feeds, args, "day_dt")
     loaded = loading.daily_run(
         _daily_kpi(feeds, args),
         feeds.detail,
@@ -66,6 +76,13 @@ def load_kpi(feeds: Feeds, args: Namespace) -> None:
         print(loading.notices_table(target).read().orderBy(F.desc("run_ts")).first().message)
 
 
+def load_warehouse(feeds: Feeds, args: Namespace) -> None:
+    """Run the daily and the monthly load against two named tables, and report on both."""
+    loads = WarehouseLoads(feeds, _daily_kpi(feeds, args), args.daily_table, args.monthly_table, args.closed_days_only)
+    for job, before, after, rows, _, notice in loads.run(args.run_time):
+        print(f"{job}: from {before} to {after}, {rows} rows" + (f", {notice}" if notice else ""))
+
+
 def restate_kpi(feeds: Feeds, args: Namespace) -> None:
     """Recompute the days of the KPI table that late rows touch."""
     target = loading.kpi_table(feeds.spark, args.target)
@@ -85,7 +102,10 @@ def check_kpi(feeds: Feeds, args: Namespace) -> int:
 
 def export_rules(feeds: Feeds, args: Namespace) -> None:
     """Write the rule worksheets as CSV files, for editing in a spreadsheet."""
-    write_worksheets(feeds.rules, args.target)
+    if args.sheet:
+        print(save_worksheet(feeds.rules, args.sheet, args.target))
+    else:
+        write_worksheets(feeds.rules, args.target)
 
 
 def check_rules(feeds: Feeds, args: Namespace) -> int:
@@ -115,7 +135,7 @@ def deliver(feeds: Feeds, args: Namespace) -> None:
 
 def load_brand_months(feeds: Feeds, args: Namespace) -> None:
     """On the first of a month, add the closed months that the brand table lacks."""
-    _report(monthly.load_brand_months(feeds.detail, Table(feeds.spark, args.target, "month_id"), args.run_time))
+    _report(monthly.load_brand_months(feeds.detail, _target(feeds, args, "month_id"), args.run_time))
 
 
 def report_partners(feeds: Feeds, args: Namespace) -> None:
@@ -133,8 +153,7 @@ def store_sql(feeds: Feeds, args: Namespace) -> None:
     """Run parameterised SQL and store its result: call 1 creates the target and later calls insert."""
     for feed in args.view:
         feeds.read(feed).createOrReplaceTempView(feed)
-    target = (CatalogTable if args.in_catalog else Table)(feeds.spark, args.target)
-    store_query(args.sql, dict(args.parameter), target, args.call)
+    store_query(args.sql, dict(args.parameter), _target(feeds, args), args.call)
 
 
 def validate_clickstream(feeds: Feeds, args: Namespace) -> None:
@@ -165,6 +184,22 @@ def merge_catalog(feeds: Feeds, args: Namespace) -> None:
     catalog.merge(changes if args.first_change is None else changes.where(F.col("change_id") >= args.first_change))
 
 
+def compact(feeds: Feeds, args: Namespace) -> None:
+    """Merge the small files of a table stored by day."""
+    days = Table(feeds.spark, args.target, args.partition_by).compact(args.file_mib << 20)
+    print(f"Compacted {len(days)} day(s).")
+
+
+def erase_visitors(feeds: Feeds, args: Namespace) -> None:
+    """Erase from the stored clickstream and events the identifiers of visitors not seen since a time."""
+    stored = {
+        "clickstream": StoredFeed.clickstream(Table(feeds.spark, args.clickstream, "day_dt")),
+        "events": StoredFeed.events(Table(feeds.spark, args.events, "received_dt")),
+    }
+    (erased,) = erase_expired_visitors(stored, args.cutoff).agg(F.sum("erased_rows")).first()
+    print(f"Erased the identifiers on {erased or 0} row(s).")
+
+
 def draw_panel(feeds: Feeds, args: Namespace) -> None:
     """Store all rows of a repeatable share of the visitors."""
     write_panel(feeds.detail, Table(feeds.spark, args.target), args.share, args.seed)
@@ -176,15 +211,19 @@ _STREAM_JOBS: dict[str, Callable[[Feeds, Namespace], StreamJob]] = {
     "live-audience": lambda feeds, args: LiveAudience(feeds.spark, args.target, feeds.content, args.period_hours),
     "sessions": lambda feeds, args: ViewingSessions(feeds.spark, args.target, args.period_hours),
     "ads": lambda feeds, args: AdMatching(feeds.spark, args.target, args.period_hours),
-    "resume-points": lambda feeds, args: ResumePoints(feeds.spark, args.target, args.buckets, args.merge_every),
-    "qualified": lambda feeds, args: QualifiedPlaybacks(feeds.spark, args.target, feeds.content, args.period_hours),
+    "resume-points": lambda feeds, args: ResumePoints(feeds.spark, args.target, args.buckets),
+    "qualified": lambda feeds, args: QualifiedPlaybacks(
+        feeds.spark, args.target, feeds.content, args.period_hours, args.buckets
+    ),
 }
 
 
 def stream(feeds: Feeds, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     job = _STREAM_JOBS[args.job](feeds, args)
-    job.start(feed_stream(feeds.spark, job.feed, args.inbox, args.files_per_batch), args.every).awaitTermination()
+    job.merge_every = args.merge_every
+    arrivals = feed_stream(feeds.spark, job.feed, args.inbox, args.files_per_batch, job.columns)
+    job.start(arrivals, args.every).awaitTermination()
 
 
 def query(feeds: Feeds, args: Namespace) -> None:
@@ -202,6 +241,10 @@ def _report(did_work: bool) -> None:
     print("Done." if did_work else "Nothing to do.")
 
 
+def _target(feeds: Feeds, args: Namespace, partition_by: str | None = None) -> Target:
+    return (CatalogTable if args.in_catalog else Table)(feeds.spark, args.target, partition_by)
+
+
 def _kpi_settings(args: Namespace) -> KpiSettings:
     brand_patterns = {pattern: pattern for pattern in args.exclude_brands}
     return KpiSettings(args.start, args.sheet, Exclusions(args.exclude_partners, args.exclude_suites, brand_patterns))
@@ -227,14 +270,17 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 def _shared_options() -> dict[str, ArgumentParser]:
     """Groups of options that several commands take."""
-    names = ("target", "rules", "kpi", "run_day", "run_time", "closed", "since", "buckets")
+    names = ("target", "catalog", "rules", "kpi", "run_day", "run_time", "closed", "since", "buckets")
     groups = {name: ArgumentParser(add_help=False) for name in names}
     now, usual = datetime.now(UTC).replace(tzinfo=None), KpiSettings()
     groups["target"].add_argument("--target", required=True, help="folder that the job writes to")
-    groups["rules"].add_argument("--worksheets", metavar="FOLDER", help="take the rules from these CSV files")
+    groups["catalog"].add_argument("--in-catalog", action="store_true", help="the target is a table name, not a folder")
+    groups["rules"].add_argument("--worksheets", metavar="PATH", help="take the rules from these CSV files")
     groups["run_day"].add_argument("--run-day", type=date.fromisoformat, default=now.date(), help="default: today")
     groups["run_time"].add_argument("--run-time", type=_utc_time, default=now, help="UTC; default: now")
-    groups["closed"].add_argument("--closed-days-only", action="store_true", help="load no day after yesterday")
+    groups["closed"].add_argument(
+        "--closed-days-only", action=argparse.BooleanOptionalAction, default=True, help="stop at yesterday; default: yes"
+    )
     groups["since"].add_argument("--since", type=_utc_time, help="take only what arrived from this UTC time on")
     groups["buckets"].add_argument("--buckets", type=int, default=16, help="of keyed tables; fixed at creation")
     kpi = groups["kpi"].add_argument
@@ -251,41 +297,51 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = _shared_options()
 
-    def add(command: Command, *groups: str) -> Callable[..., argparse.Action]:
+    def add(command: Command, *groups: str, reads_feeds: bool = True) -> Callable[..., argparse.Action]:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         own = commands.add_parser(name, help=purpose, description=purpose, parents=[shared[g] for g in groups])
-        own.add_argument("--feeds", required=True, help="folder of <feed>.parquet, or database:<name>")
+        own.add_argument("--feeds", required=reads_feeds, help="folder of <feed>.parquet, or database:<name>")
         own.set_defaults(command=command, worksheets=None)
         return own.add_argument
 
     add(build_kpi, "target", "rules", "kpi")
-    option = add(load_kpi, "target", "rules", "kpi", "run_time", "closed")
+    add(try_worksheet, "target", "kpi")("file", help="CSV file with the columns filter_name and filter_value")
+    option = add(load_warehouse, "rules", "kpi", "run_time", "closed")
+    option("--daily-table", required=True, metavar="NAME")
+    option("--monthly-table", required=True, metavar="NAME")
+    option = add(load_kpi, "target", "catalog", "rules", "kpi", "run_time", "closed")
     option("--lookback-days", type=int, default=0, help="also redo this many of the latest loaded days")
     option = add(restate_kpi, "target", "rules", "kpi")
     option("--since", type=_utc_time, required=True, help="rows arriving from this UTC time on are late")
     option("--run-day", type=date.fromisoformat, help="needed for a table kept by load-kpi")
     option = add(check_kpi, "target", "rules", "kpi")
     option("--first-day", type=date.fromisoformat, help="check no earlier day")
-    add(export_rules, "target")
+    add(export_rules, "target")("--sheet", help="save only this one, as a single file")
     add(check_rules, "rules")("sheets", nargs="+", metavar="SHEET")
     add(check_freshness, "run_day")
     add(nightly, "target", "rules", "kpi", "run_day", "closed")
     add(deliver, "target", "rules", "kpi", "run_day", "closed")("job", choices=DAILY_JOBS + MONTHLY_JOBS)
-    add(load_brand_months, "target", "run_time")
+    add(load_brand_months, "target", "catalog", "run_time")
     add(report_partners, "target", "run_day")
     for command, needs_range in ((backfill_networks, True), (validate_clickstream, False)):
         option = add(command, "target")
         option("--first-day", type=date.fromisoformat, required=needs_range)
         option("--last-day", type=date.fromisoformat, required=needs_range)
-    option = add(store_sql, "target")
+    option = add(store_sql, "target", "catalog")
     option("sql", help="SQL text with :name markers")
     option("--view", action="append", default=[], choices=FEED_SCHEMAS, metavar="FEED", help="a feed it reads")
     option("--parameter", action="append", default=[], type=_name_and_value, metavar="NAME=VALUE")
     option("--call", type=int, required=True)
-    option("--in-catalog", action="store_true", help="the target is a table name, not a folder")
     add(ingest_statements, "target", "since")
     add(upsert_suite_report, "target", "since")
     add(merge_catalog, "target", "buckets")("--first-change", type=int, help="skip changes with a lesser id")
+    option = add(compact, "target", reads_feeds=False)
+    option("--partition-by", default="day_dt", metavar="COLUMN")
+    option("--file-mib", type=int, default=FILE_BYTES >> 20)
+    option = add(erase_visitors, reads_feeds=False)
+    option("--clickstream", required=True, metavar="FOLDER", help="stored by day_dt")
+    option("--events", required=True, metavar="FOLDER", help="stored by received_dt")
+    option("--cutoff", type=_utc_time, required=True, help="visitors last seen before this UTC time are erased")
     option = add(draw_panel, "target")
     option("--share", type=float, default=0.1)
     option("--seed", type=int, default=0)
@@ -295,7 +351,7 @@ def build_parser() -> ArgumentParser:
     option("--every", metavar="INTERVAL", help="such as '5 minutes'; default: take what is there and stop")
     option("--files-per-batch", type=int)
     option("--period-hours", type=int, default=PERIOD_HOURS, help="time that a partition covers; fixed at creation")
-    option("--merge-every", type=int, default=1, help="micro-batches between rewrites of the resume points")
+    option("--merge-every", type=int, default=MERGE_EVERY, help="micro-batches between compactions")
     option = add(query)
     option("name", choices=all_queries(), metavar="NAME", help="see the list command")
     option("--csv", metavar="FOLDER")

@@ -1,6 +1,7 @@
 """The command line, from arguments to stored results."""
 
 import shlex
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,12 @@ from playtally.plans.ingest.catalog_changes import StoredCatalog
 from playtally.plans.ingest.clickstream import ValidatedClickstream
 from playtally.plans.ingest.statements import Statements
 from playtally.plans.ingest.suite_report import SuiteFigures
+from playtally.plans.kpi.loading import notices_table
 from playtally.sources.csv_folders import read_csv
+from playtally.sources.scratch import scratch_namespace
 from playtally.sources.tables import Table
 from playtally.streaming.progress import ResumePoints
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, stored_rules, write_feeds
 
 
 @pytest.fixture
@@ -66,6 +69,42 @@ def test_rules_can_be_exported_edited_and_used_from_csv(run, target, capsys):
     assert "stage 1, region: " in capsys.readouterr().out
 
 
+def test_a_worksheet_saved_with_a_mark_and_crlf_passes_the_check(run, target):
+    assert run("export-rules --target TARGET --sheet clickstream_bq") == 0
+    assert run("check-rules clickstream_bq --worksheets TARGET/clickstream_bq.csv") == 0
+    assert run("export-rules --target TARGET --sheet draft") == 0
+    assert run("try-worksheet TARGET/draft.csv --target TARGET/kpi") == 1
+    assert not Path(target, "kpi").exists()
+
+
+def test_a_row_dated_in_the_future_cannot_stall_the_daily_load(spark, tmp_path, target, capsys):
+    arrivals = [(1, 2), (20, 2), (2, 3), (3, 4)]
+    detail = [{"day_dt": date(2024, 1, day), "load_ts": datetime(2024, 1, came, 7)} for day, came in arrivals]
+    feeds = write_feeds(tmp_path / "feeds", {"video_detail": detail, "rule_sheet": stored_rules()})
+    for day in (2, 3, 4):
+        main(shlex.split(f"load-kpi --feeds {feeds} --target {target} --run-time 2024-01-0{day}T12:00"))
+    assert Table(spark, target, "day_dt").partitions() == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert "future" not in capsys.readouterr().out.replace(target, "")
+    main(shlex.split(f"load-kpi --feeds {feeds} --target {target} --run-time 2024-01-05T12:00 --no-closed-days-only"))
+    assert "now reaches 2024-01-20. That is in the future" in capsys.readouterr().out
+
+
+def test_named_tables_are_loaded_once(spark, run, capsys):
+    namespace, when = scratch_namespace(spark), "--run-time 2024-06-02T12:00 --start 2024-06-01"
+    for _ in range(2):
+        run(f"load-kpi --in-catalog --target {namespace}.kpi {when}")
+        run(f"load-brand-months --in-catalog --target {namespace}.brands --run-time 2023-02-01")
+    run(f"load-warehouse --daily-table {namespace}.kpi --monthly-table {namespace}.brands {when}")
+    assert capsys.readouterr().out.splitlines() == [
+        "Done.",
+        f"{namespace}.kpi now reaches 2024-06-01.",
+        "Done.",
+        *["Nothing to do."] * 2,
+        f"daily: from 2024-06-01 to 2024-06-01, {spark.table(f'{namespace}.kpi').count()} rows",
+        f"monthly: from 202301 to 202301, {spark.table(f'{namespace}.brands').count()} rows",
+    ]
+
+
 def test_a_faulty_sheet_is_reported_and_nothing_is_written(spark, run, target, capsys):
     assert (run("check-rules clickstream_bq"), run("check-rules draft")) == (0, 1)
     assert run("build-kpi --target TARGET --sheet draft") == 1
@@ -85,6 +124,8 @@ def test_two_nights_in_a_row_add_one_closed_day(spark, run, target):
         assert run(f"nightly --target TARGET --run-day {day} --closed-days-only") == 0
     assert Table(spark, f"{target}/daily_video_kpi", "day_dt").partitions()[-2:] == ["2023-01-02", "2023-01-04"]
     assert Table(spark, f"{target}/job_log").read().where("finished").count() == 16
+    notices = notices_table(Table(spark, f"{target}/daily_video_kpi")).read()
+    assert rows_of(notices, "missed_days", "warning") == [(0, False), (1, True)]
 
 
 def test_one_output_is_delivered_only_when_it_is_due(run, target):
