@@ -1,13 +1,16 @@
 """Every query that SQL can state returns what its statement returns in DuckDB, by a plan that can scale.
 
-Each runs on the sample feeds, and on the awkward feeds with the shuffled joins that large inputs get.
+Each runs on the sample feeds, and on the awkward feeds with the shuffled joins that large inputs get. There
+the plans of what a query stores or stashes on the way are checked too, since that is where most of its work is.
 """
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
+from pyspark.sql import DataFrameWriter
 
 from playtally import crosscheck
 from playtally.queries import all_queries
@@ -16,6 +19,15 @@ from tests.support import assert_matches_sql, data_folder, physical_plan
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|GlobalLimit|CollectLimit")
 
 
+def checking_plans(write):
+    def checked(writer, *arguments, **options):
+        if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert not UNSCALABLE.search(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    return checked
+
+
 def check(spark, name, folder, broadcast):
     session = spark.newSession()
     if not broadcast:
@@ -33,8 +45,10 @@ def checks(request, spark, awkward):
     # The first streaming query would do this itself, but two must not try at once.
     ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(p["name"], p["feeds"]): pool.submit(check, spark, p["name"], *inputs[p["feeds"]]) for p in selected}
-    pool.shutdown(cancel_futures=True)
+    writes = {name: checking_plans(getattr(DataFrameWriter, name)) for name in ("parquet", "csv", "insertInto")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield {(p["name"], p["feeds"]): pool.submit(check, spark, p["name"], *inputs[p["feeds"]]) for p in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(crosscheck.statement_files()))
