@@ -24,6 +24,7 @@ BITS = 64
 _DISTANCES = BITS + 1
 _MOST_AGREEING_BLOCKS = 3
 _VISITS_PER_STEP = 1 << 16
+_ADDRESS = ("shard", "part", "parts")
 _FOREST_SCHEMA = "cells array<bigint>, values array<bigint>, edges array<bigint>, children array<int>"
 
 
@@ -90,19 +91,23 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = 16_384
     if not 0 <= radius < BITS:
         raise ValueError(f"The radius must be from 0 to {BITS - 1}")
     members = _members(fingerprints, radius, shard_size)
-    blocks = members.groupBy("shard", "part").agg(F.collect_list(F.struct("cell", "fingerprint")).alias("members"))
-    blocks = blocks.select("shard", "part", "members.cell", "members.fingerprint")
-    trees = stash(blocks.mapInArrow(_grow, f"shard bigint, part bigint, {_FOREST_SCHEMA}"))
+    blocks = members.groupBy(*_ADDRESS).agg(F.collect_list(F.struct("cell", "fingerprint")).alias("members"))
+    blocks = blocks.select(*_ADDRESS, "members.cell", "members.fingerprint")
+    trees = stash(blocks.mapInArrow(_grow, f"shard bigint, part bigint, parts bigint, {_FOREST_SCHEMA}"))
     # Links have no direction, so a part need only probe itself and the parts before it.
     probes = trees.select(
         "shard",
         F.explode(F.sequence(F.lit(0), "part")).alias("part"),
+        F.col("part").alias("probe_part"),
         F.col("cells").alias("probe_cells"),
         F.col("values").alias("probe_values"),
     )
-    meetings = spread(probes, "shard", "part", F.col("probe_values")[0]).join(
-        F.broadcast(trees) if fits_broadcast(trees) else trees, ["shard", "part"]
-    )
+    tile = ["shard", "part", "probe_part"]
+    if fits_broadcast(trees):
+        meetings = spread(probes, *tile).join(F.broadcast(trees), ["shard", "part"])
+    else:
+        copies = trees.withColumn("probe_part", F.explode(F.sequence("part", F.col("parts") - 1)))
+        meetings = spread(probes, *tile).join(copies, tile)
     links = stash(meetings.mapInArrow(partial(_search, radius), "node bigint, neighbour bigint"))
     discard(trees)
     return links
@@ -132,13 +137,13 @@ def _members(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame
     filed = filed.withColumn("shard", F.pmod("cell", F.lit(shards)))
     sizes = filed.groupBy("shard").agg(F.ceil(F.count("*") / shard_size).alias("parts"))
     split = lookup_join(filed, stash(sizes.where(F.col("parts") > 1)), ["shard"], "left")
-    return split.withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))))
+    return split.fillna(1, "parts").withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
 
 
 def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in rows_of(batches):
         forest = Forest.grow(block["cell"], block["fingerprint"])
-        yield as_row(shard=np.int64(block["shard"]), part=np.int64(block["part"]), **vars(forest))
+        yield as_row(**{name: np.int64(block[name]) for name in _ADDRESS}, **vars(forest))
 
 
 def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
