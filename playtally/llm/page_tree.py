@@ -34,6 +34,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|hidden|style)\b", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_IN_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -79,7 +82,7 @@ class _Reader:
 
     def text(self, source: str) -> None:
         if source and not self.path[-1].muted_by:
-            self.pieces.append(html.unescape(source))
+            self.pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)))
             self.link_length += len(self.pieces[-1].strip()) if self.path[-1].in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -97,7 +100,7 @@ class _Reader:
         if tag in _VOID_TAGS:
             return
         above = self.path[-1]
-        classes, is_furniture, sounds_like_article = _judged(tag, attributes)
+        classes, is_furniture, sounds_like_article = _judged(tag, _TELLING_ATTRIBUTE.search(attributes) and attributes)
         muted_by = above.muted_by
         if is_furniture and muted_by in ("", "form"):
             muted_by = tag
@@ -152,10 +155,10 @@ def read_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
-@lru_cache(maxsize=4096)
-def _judged(tag: str, attributes: str) -> tuple[str, bool, bool]:
+@lru_cache(maxsize=512)
+def _judged(tag: str, attributes: str | None) -> tuple[str, bool, bool]:
     """An element's classes, whether it is furniture, and whether it is marked like an article."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes or "")}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     words = [[word.lower() for word in _WORD_IN_NAME.findall(name)] for name in names]
     # A name such as "has-sidebar" or "tag-cookies" describes the article's surroundings or subject.

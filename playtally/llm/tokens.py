@@ -23,6 +23,8 @@ _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 40
+# Merging takes quadratic time in the length of a word.
+_LONGEST_MERGED = 4096
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,10 @@ class Vocabulary:
 
 
 def token_ids(spark: SparkSession, text: ColumnLike, vocabulary: Vocabulary) -> Column:
-    """The ids of the whole text and one `end_of_text`, as a binary value of `id_type`. A null text is empty."""
+    """The ids of the whole text and one `end_of_text`, as a binary value of `id_type`. A null text is empty.
+
+    A stretch of thousands of characters without a space is encoded in parts, which decode to the same text.
+    """
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
@@ -82,6 +87,9 @@ class _WordEncoder(dict):
         return ids
 
     def _merged(self, text: str) -> bytes:
+        if len(text) > _LONGEST_MERGED:
+            parts = (text[at : at + _LONGEST_MERGED] for at in range(0, len(text), _LONGEST_MERGED))
+            return b"".join(map(self._merged, parts))
         return np.array(self._encoding.encode_ordinary(text), self._id_type).tobytes()
 
 

@@ -27,10 +27,15 @@ LAYOUTS = {
     "hidden parts": f'<div>{BODY}<p hidden>{NOISE}</p><div style="display: none">{NOISE}</div></div>',
     "code": f'<style>p{{}}</style><script>"<p>{NOISE}</p>"</script><div>{BODY}<!-- <p>{NOISE} --></div><script>x',
     "split siblings": f'<div class="x"><p>{A}<p>{B}</div><div>Buy now</div><div class="x"><p>{C}</div>',
-    "wrapped parts": f'<div class="x"><div><p>{A}<p>{B}</div></div><div class="x"><div><p>{C}</div></div><div>Top</div>',
+    "wrappers": f'<div class="x"><div><p>{A}<p>{B}</div></div><div class="x"><div><p>{C}</div></div><div>Top</div>',
     "a form around all": f'<form><div>Sign in</div><div class="content has-sidebar">{BODY}</div></form>',
     "broken markup": f"<DIV title='a > b'></span><P><b>{A}<br><p>{B}</i></p></p><p>{C}</p><a href=",
 }
+TAG_SOUP = [
+    form.format(tag)
+    for tag in "p div li ul td tr a b article main form nav h1 button".split()
+    for form in ("<{}>", "</{}>", "<{}>text, ", "<{} class=ad>")
+]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -47,17 +52,16 @@ def test_all_parts_of_an_article_stay_in_order():
 def test_references_are_decoded_once_and_white_space_is_one_space():
     page = "<p> a&nbsp;&amp;amp;\n\t<b>b</b>old<br>&#x6F22; &lt;p&gt; 1 < 2 </p>"
     assert main_blocks(page) == ["a &amp; bold 漢 <p> 1 < 2"]
+    assert main_blocks(f"&#{'9' * 5000};") == ["\ufffd"]
 
 
-@pytest.mark.parametrize("unit", ["<div>a", "<ul><li>a", "<b><p>a", "<a href='", "<!--", "<", "</b>", "<svg ", "<p x=\""])
+@pytest.mark.parametrize("unit", ["<div>a", "<ul><li>a", "<b><p>a", "<a href='", "<!--", "<", "</b>", "<svg ", '<p x="'])
 def test_hostile_markup_takes_linear_time(unit):
     main_blocks(unit * 50_000)
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from("p div li ul td tr a b article main form nav h1 button".split()).flatmap(
-    lambda tag: st.sampled_from([f"<{tag}>", f"</{tag}>", f"<{tag}>text, ", f"<{tag} class=ad>"])
-)))
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(tags):
     assert all(block and block == " ".join(block.split()) for block in main_blocks("".join(tags)))
 

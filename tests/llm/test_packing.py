@@ -48,10 +48,18 @@ def test_encoding_word_by_word_equals_encoding_the_whole_text(spark):
         assert ids(stored) == [*encoding.encode_ordinary(text or ""), vocabulary.end_of_text], text
 
 
+def test_endless_words_and_spaces_decode_back(spark):
+    vocabulary = standard_vocabulary()
+    docs = documents(spark, enumerate(["a" * 1_000_000, " " * 1_200_000, "漢" * 100_000]))
+    for text, stored in docs.select("text", token_ids(spark, "text", vocabulary)).collect():
+        assert vocabulary.encoding().decode(ids(stored)[:-1]) == text
+
+
 @pytest.fixture(scope="module")
 def corpus():
     chance = random.Random(1)
-    return [*enumerate([prose(chance.randint(1, 50), seed) for seed in range(400)] + ["a copy"] * 200), *odd_documents()]
+    texts = [prose(chance.randint(1, 50), seed) for seed in range(400)] + ["a copy"] * 200
+    return [*enumerate(texts), *odd_documents()]
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +90,8 @@ def test_batches_keep_the_budget_and_only_one_in_a_bucket_is_not_full(packed):
 
 def test_batches_do_not_depend_on_partitioning(spark, corpus, packed, no_broadcast):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "37"}):
-        assert Counter(pack(documents(spark, corpus[::-1], parts=5), BYTES, SMALL).collect()) == Counter(packed.collect())
+        again = pack(documents(spark, corpus[::-1], parts=5), BYTES, SMALL).collect()
+    assert Counter(again) == Counter(packed.collect())
 
 
 def test_padded_batches_are_matrices_of_their_sequences(packed):
