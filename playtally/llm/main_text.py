@@ -48,7 +48,7 @@ def with_main_text(pages: DataFrame, html: str = "html", separator: str = "\n")
 
 def main_blocks(page: str) -> list[str]:
     """The article's blocks of text in one page."""
-    if not (blocks := read_blocks(page.removeprefix("﻿"))):
+    if not (blocks := read_blocks(page.removeprefix("\ufeff"))):
         return []
     scores = _scores(blocks)
     best = max(scores, key=scores.get)

@@ -37,8 +37,9 @@ class Level:
             raise ValueError("Weights cannot be negative")
 
     def weight(self, path: Column) -> Column:
-        by_path = [(path == F.lit(list(key)), value) for key, value in self.weights.items() if isinstance(key, tuple)]
-        by_name = [(F.element_at(path, -1) == key, value) for key, value in self.weights.items() if isinstance(key, str)]
+        given = self.weights.items()
+        by_path = [(path == F.lit(list(key)), value) for key, value in given if isinstance(key, tuple)]
+        by_name = [(F.element_at(path, -1) == key, value) for key, value in given if isinstance(key, str)]
         return F.coalesce(*(F.when(*case) for case in by_path + by_name), F.lit(self.default)).cast("double")
 
 

@@ -181,7 +181,8 @@ def _compare(neighbours: int, fixed_queries: dict, batches: Iterator[pa.RecordBa
     for row in rows_of(batches):
         meeting = row | fixed_queries
         ids, query_ids = meeting["ids"], meeting["query_ids"]
-        vectors, queries = meeting["vectors"].reshape(len(ids), -1), meeting["query_vectors"].reshape(len(query_ids), -1)
+        vectors = meeting["vectors"].reshape(len(ids), -1)
+        queries = meeting["query_vectors"].reshape(len(query_ids), -1)
         is_other = query_ids[:, None] != ids
         rough = np.where(is_other, squared_distances(queries, vectors), np.inf)
         last = min(neighbours, len(ids)) - 1

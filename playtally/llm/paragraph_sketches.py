@@ -87,7 +87,8 @@ def peel(difference: Column, width: Column | int = WIDTH) -> Column:
         def side(sign: int) -> Column:
             return F.sort_array(F.filter(state["items"], lambda item: item["sign"] == sign)["digest"])
 
-        return F.struct(side(1).alias("removed"), side(-1).alias("added"), (F.size(state["cells"]) == 0).alias("complete"))
+        complete = F.size(state["cells"]) == 0
+        return F.struct(side(1).alias("removed"), side(-1).alias("added"), complete.alias("complete"))
 
     start = peeling(difference, F.array().cast("array<struct<digest: bigint, sign: bigint>>"), F.lit(False))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_STEPS)), start, step, outcome)

@@ -16,6 +16,7 @@ from playtally.llm.main_text import with_main_text
 from playtally.llm.mixing import Level, Recipe, mix, word_count
 from playtally.llm.neighbours import nearest_neighbours
 from playtally.llm.packing import pack
+from playtally.llm.paragraph_sketches import fingerprint
 from playtally.llm.quality import QualityModel, fit_quality_model, with_quality
 from playtally.llm.repeated_passages import kept_bytes, with_repeated_spans
 from playtally.llm.sharding import stored_size, with_shards
@@ -64,6 +65,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's paragraph sketch, to be stored and subtracted from that of a later version."""
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every one whose id is a multiple of a hundred."""
     embeddings = read_table(spark, data_dir, "embeddings")

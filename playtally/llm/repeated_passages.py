@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playtally.functions.columns import spare_name
+from playtally.functions.columns import computed_once, spare_name
 from playtally.llm.anchors import segments
 from playtally.llm.arrays import as_batch, cuts, expand_ranges, run_leaders, run_starts
 from playtally.llm.columns import let, text_or_empty
@@ -89,7 +89,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> D
 
     rest = F.array_join(F.transform(_kept_pieces(F.col("text"), F.col(spans)), whole_characters), "")
     rows = with_repeated_spans(docs, min_length, column=spans)
-    rows = rows.withColumn("text", F.when(is_cut, rest).otherwise(F.col("text"))).where(~is_cut | (F.col("text") != ""))
+    rows = rows.withColumn("text", computed_once(F.when(is_cut, rest).otherwise(F.col("text"))))
+    rows = rows.where(~is_cut | (F.col("text") != ""))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")))
     return rows.drop(spans)
@@ -109,7 +110,7 @@ def _kept_pieces(text: Column, spans: Column) -> Column:
 
 
 def _union(ranges: Column) -> Column:
-    """Ranges that overlap or touch, joined. With starts and ends sorted apart, a gap is an end before the next start."""
+    """Ranges that overlap or touch, joined. Sorted on their own, ends before the next start mark the gaps."""
 
     def joined(pairs: Column) -> Column:
         opening = F.filter(pairs, lambda pair, at: (at == 0) | (pair["start"] > F.get(pairs, at - 1)["end"]))

@@ -22,7 +22,7 @@ _CHARACTER_CLASSES = {
     "sentence_marks": _SENTENCE_MARKS,
     "symbols": "".join(mark for mark in string.punctuation if mark not in _SENTENCE_MARKS),
 }
-_CLASS_OF_BYTE = np.array([[chr(byte) in members for members in _CHARACTER_CLASSES.values()] for byte in range(256)], float)
+_CLASS_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_CLASSES.values()] for byte in range(256)], float)
 _NO_LETTERS = (string.punctuation + string.digits).encode()
 # Added to every denominator, in its unit, so that the few characters of a tiny text cannot look extreme.
 _PRIOR_BYTES, _PRIOR_WORDS, _PRIOR_LINES = 40, 8, 2

@@ -38,7 +38,7 @@ def test_a_trigram_is_a_vector_of_signs_that_depends_on_the_order():
 
 
 def test_case_composition_and_what_is_between_words_are_ignored():
-    assert (vector("Café,  12 NOIR!") == vector("café noir")).all()
+    assert (vector("Café,  12 NOIR!") == vector("cafe\u0301 noir")).all()
 
 
 def test_a_prototype_is_the_sum_of_its_texts(training, profiles):
@@ -54,7 +54,7 @@ def test_unseen_texts_are_identified_from_all_of_their_words(spark, profiles):
 
 
 def test_odd_rows_get_defined_answers(spark, profiles):
-    rows = [*odd_documents(), (1, "12 - 3 🙂 ́"), (2, "ß")]
+    rows = [*odd_documents(), (1, "12 - 3 🙂 \u0301"), (2, "ß")]
     found = with_language(with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("stale")), profiles)
     assert found.count() == len(rows)
     for row in found.collect():
@@ -79,5 +79,5 @@ def test_too_many_labels_are_refused(spark, training):
 
 def test_held_out_documents_are_identified(spark):
     folder = data_folder("sf0.01")
-    held_out = document_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
-    assert np.mean([row.lang_pred == row.lang for row in held_out.collect()]) >= 0.97
+    predicted = document_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    assert np.mean([row.lang_pred == row.lang for row in predicted.where("held_out").collect()]) >= 0.97

@@ -50,7 +50,8 @@ def test_each_leaf_gives_the_prefix_of_its_epochs(spark, request, path):
     if path == "no_broadcast":
         request.getfixturevalue(path)
     chance = random.Random(0)
-    leaves = [("A", "x", "hot")] * 9000 + [("A", "x", "cold")] * 900 + [("A", None, None)] * 1500 + [("B", "x", "1")] * 9
+    leaves = [("A", "x", "hot")] * 9000 + [("A", "x", "cold")] * 900 + [("A", None, None)] * 1500
+    leaves += [("B", "x", "1")] * 9
     docs = documents(spark, [(n, "w " * chance.randint(0, 30), *leaf) for n, leaf in enumerate(leaves)], SCHEMA)
     recipe = Recipe(EVEN, 100_000, max_epochs=3, seed=5)
     tickets = F.array(*(F.xxhash64(F.lit(5), F.lit(epoch).cast("bigint"), "doc_id") for epoch in range(3)))

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from playtally.llm.__main__ import main
 from playtally.llm.paragraph_sketches import WIDTH, compare_versions, decode, fingerprint, peel, subtract
+from playtally.llm.queries import read_table
 from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
-from tests.support import physical_plan
+from tests.support import data_folder, physical_plan
 
 SCHEMA = "doc_id bigint, old string, new string"
 
@@ -74,3 +76,11 @@ def test_it_needs_neither_python_nor_a_shuffle_and_takes_an_empty_table(spark):
     result = compare_versions(spark.range(3).select(F.col("id").cast("string").alias("text")), "text", "text")
     assert not any(node in physical_plan(result) for node in ("Python", "Arrow", "Exchange"))
     assert compare_versions(documents(spark, [], SCHEMA), "old", "new").isEmpty()
+
+
+def test_the_command_line_stores_one_fingerprint_for_each_set_of_paragraphs(spark, tmp_path):
+    folder, target = data_folder("sf0.001"), str(tmp_path / "fingerprints")
+    main(["document_fingerprints", "--tables", folder, "--target", target])
+    rows = spark.read.parquet(target).join(read_table(spark, folder, "documents"), "doc_id").collect()
+    pairs = {(row.fingerprint, frozenset(digests(row.text))) for row in rows}
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) < len(rows)

@@ -78,7 +78,7 @@ def test_short_lengths_over_two_letters(spark, length):
 
 def test_removal_keeps_first_copies_and_valid_text(spark):
     passage = prose(40, 1)
-    rows = [(1, f"é{passage}é"), (2, f"start ©{passage}è end"), (3, passage), (4, None), (5, ""), (6, "clean �")]
+    rows = [(1, f"é{passage}é"), (2, f"start ©{passage}è end"), (3, passage), (4, None), (5, ""), (6, "clean \ufffd")]
     docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint")))
     left = remove_repeated_passages(docs).cache()
     assert {row.doc_id: (row.text, row.n_chars) for row in left.collect()} == {
@@ -86,7 +86,7 @@ def test_removal_keeps_first_copies_and_valid_text(spark):
         2: ("start  end", 10),
         4: (None, None),
         5: ("", 0),
-        6: ("clean �", 7),
+        6: ("clean \ufffd", 7),
     }
     assert left.dtypes == docs.dtypes
     assert_clashing_columns_survive(left)

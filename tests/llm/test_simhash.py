@@ -82,10 +82,12 @@ def test_a_tree_search_finds_exactly_the_values_within_the_radius(radius):
     cells = values % 2
     forest = Forest.grow(cells, values)
     found = {
-        (int(a), int(b)) for probes, nodes in forest.search(cells, values, radius)
+        (int(a), int(b))
+        for probes, nodes in forest.search(cells, values, radius)
         for a, b in zip(values[probes], forest.values[nodes])
     }
-    assert {(a, b) for a, b in found if a < b} == {(a, b) for a, b in all_links(values.tolist(), radius) if a % 2 == b % 2}
+    in_one_cell = {(a, b) for a, b in all_links(values.tolist(), radius) if a % 2 == b % 2}
+    assert {(a, b) for a, b in found if a < b} == in_one_cell
 
 
 def test_children_are_keyed_by_their_distance_to_the_parent():
