@@ -279,7 +279,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     groups["run_day"].add_argument("--run-day", type=date.fromisoformat, default=now.date(), help="default: today")
     groups["run_time"].add_argument("--run-time", type=_utc_time, default=now, help="UTC; default: now")
     groups["closed"].add_argument(
-        "--closed-days-only", action=argparse.BooleanOptionalAction, default=True, help="stop at yesterday; default: yes"
+        "--closed-days-only", action=argparse.BooleanOptionalAction, default=True, help="default: stop at yesterday"
     )
     groups["since"].add_argument("--since", type=_utc_time, help="take only what arrived from this UTC time on")
     groups["buckets"].add_argument("--buckets", type=int, default=16, help="of keyed tables; fixed at creation")

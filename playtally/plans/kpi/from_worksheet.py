@@ -22,7 +22,8 @@ def build_from_worksheet(feeds: Feeds, file: str, target: Table, settings: KpiSe
     build_table(DailyKpi(feeds.content, rules, replace(settings or KpiSettings(), sheet=file)), feeds.detail, target)
     measures = ["strms", "duration_min_qty"]
     as_text = target.read().withColumns({key: F.col(key).cast("string") for key in RULE_KEYS})
-    values = as_text.unpivot(measures, list(RULE_KEYS), "filter_name", "rule_value").groupBy("filter_name", "rule_value")
-    totals = values.agg(F.count("*").alias("kpi_rows"), *(F.sum(name).alias(name) for name in measures))
+    values = as_text.unpivot(measures, list(RULE_KEYS), "filter_name", "rule_value")
+    sums = [F.sum(name).alias(name) for name in measures]
+    totals = values.groupBy("filter_name", "rule_value").agg(F.count("*").alias("kpi_rows"), *sums)
     records = rules_in_force(rules).select("filter_name", F.col("sheet_row").alias("record_nbr"))
     return totals.join(records, "filter_name").select("filter_name", "rule_value", "record_nbr", "kpi_rows", *measures)

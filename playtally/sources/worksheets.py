@@ -12,7 +12,7 @@ from playtally.sources.schemas import SchemaError, conform
 
 RULE_COLUMNS = ("filter_name", "filter_value")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 # Spark's CSV reader either needs to be told the line end, or changes the line breaks inside quoted rules.
 _RECORD = r"""(?!\z)((?:[^"\r\n]++|"[^"]*+")*+)(?:\r\n|\n|\r|\z)"""
 _FIELD = r""",((?:[^",]++|"[^"]*+")*+)"""
@@ -32,8 +32,8 @@ def save_worksheet(catalog: DataFrame, sheet: str, folder: str) -> str:
     if name in destination.names():
         raise FileExistsError(f"There is already a file {destination.path}/{name}")
     rules = catalog.where(F.col("sheet_nm") == sheet).orderBy("sheet_row").select(*RULE_COLUMNS).collect()
-    text = io.StringIO()
-    csv.writer(text).writerows([("filter_value", "comment", "filter_name"), *((body, "", rule) for rule, body in rules)])
+    header, text = ("filter_value", "comment", "filter_name"), io.StringIO()
+    csv.writer(text).writerows([header, *((body, "", rule) for rule, body in rules)])
     destination.write_note(name, _BYTE_ORDER_MARK + text.getvalue())
     return f"{destination.path}/{name}"
 

@@ -147,7 +147,7 @@ def test_one_edit_pairs_misses_none(spark):
 
 
 def random_baskets(seed):
-    """Mostly small baskets of popular items, a third of them equal, some wide ones, and up to two that hold everything."""
+    """Small baskets of popular items, a third of them equal, some wide ones, and up to two that hold everything."""
     dice = random.Random(seed)
     weights = [1 / (item + 1) for item in range(40)]
     sizes = [dice.choice([1, 2, 3, 3, 5, 8, 25]) for _ in range(150)]

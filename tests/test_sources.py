@@ -64,7 +64,8 @@ def test_a_saved_worksheet_needs_only_names_and_rules(spark, tmp_path, mark, lin
 
 
 @pytest.mark.parametrize(
-    ("text", "fault"), [("filter_name,rule\nx,1\n", "filter_value is missing"), ('filter_name,filter_value\nx,"', "quote")]
+    ("text", "fault"),
+    [("filter_name,rule\nx,1\n", "filter_value is missing"), ('filter_name,filter_value\nx,"', "quote")],
 )
 def test_an_unusable_worksheet_is_refused_by_name(spark, tmp_path, text, fault):
     (tmp_path / "bad.csv").write_text(text)

@@ -203,5 +203,9 @@ def test_feed_drift_profile(spark, tmp_path):
     brands = {1: ["a", "a", "b", None], 2: ["a", "A", "", ""], 4: ["b"]}
     rows = [view(day(1, month), v1_brand_nm=brand) for month, some in brands.items() for brand in some]
     profile = all_queries()["feed_drift_profile"](spark, write_feeds(tmp_path, {"video_detail": rows}))
-    expected = [(202401, 0.25, 2, 2, 3, "a", None), (202402, 0.0, 3, 2, 3, "", 0.75), (202404, 0.0, 1, 0, 0, None, None)]
+    expected = [
+        (202401, 0.25, 2, 2, 3, "a", None),
+        (202402, 0.0, 3, 2, 3, "", 0.75),
+        (202404, 0.0, 1, 0, 0, None, None),
+    ]
     assert_same_rows(profile.where("column_nm = 'v1_brand_nm'").drop("column_nm"), expected)
