@@ -220,16 +220,6 @@ class Table:
             if touched := self.partitions_of(changes):
                 self.replace(combine(self.read(touched), changes), batch_id=batch_id)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows, displacing stored rows with the same non-null keys, in whichever partition those lie.
-
-        Only partitions that gain or lose a row are rewritten.
-        """
-        with persisted(self.prepare(changes)) as new:
-            displaced = self.read().join(new, list(keys), "left_semi")
-            if touched := self.partitions_of(new.unionByName(displaced)):
-                self.replace(self.read(touched).join(new, list(keys), "left_anti").unionByName(new), touched)
-
     def recover(self) -> None:
         """Complete a replacement that an earlier run left unfinished. Every write does this first."""
         if replacement := self._note(_REPLACE_NOTE):
@@ -244,6 +234,8 @@ class Table:
             self._set_note(_SCHEMA_NOTE, schema.jsonValue())
         if faults := schema_faults(rows.schema, schema):
             raise SchemaError(f"The rows do not fit the table at {self.path}: {'; '.join(faults)}")
+        # Listing refuses a table that is partitioned by another column.
+        self._listed_partitions()
         self.recover()
         return rows.select(*schema.names)
 

@@ -70,9 +70,9 @@ def test_files_from_elsewhere_are_not_overwritten(spark, tmp_path):
 
 def test_a_table_cannot_be_opened_with_another_number_of_buckets(spark, tmp_path):
     four, eight = (BucketedTable(spark, str(tmp_path), ["id"], buckets) for buckets in (4, 8))
-    four.upsert(four.with_bucket(spark.range(9)), ["id"])
+    four.append(four.with_bucket(spark.range(9)))
     with pytest.raises(SchemaError):
-        eight.upsert(eight.with_bucket(spark.range(9)), ["id"])
+        eight.append(eight.with_bucket(spark.range(9)))
 
 
 def test_a_failing_query_leaves_the_table_as_it_was(spark, table):
@@ -90,14 +90,6 @@ def test_creating_can_be_retried_after_a_failing_query(spark, table):
     assert stored(table) == [(1, 5)]
 
 
-def test_an_upsert_moves_a_key_between_partitions_and_leaves_the_others(spark, table):
-    table.load(figures(spark, (1, 5), (2, 6)))
-    untouched = data_files(f"{table.path}/day_dt=2024-01-02")
-    table.upsert(figures(spark, (3, 5)), ["amount"])
-    assert (stored(table), loaded_days(table)) == ([(2, 6), (3, 5)], [day(2), day(3)])
-    assert untouched <= data_files(table.path)
-
-
 def test_half_written_days_do_not_count_and_are_replaced(spark, table):
     table.load(figures(spark, (1, 5)))
     finished = data_files(table.path)
