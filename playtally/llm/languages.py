@@ -120,7 +120,8 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add `lang_pred`, the language whose prototype is nearest to the whole text, and that cosine as `score`.
 
     A negative cosine is given as 0, and a tie goes to the first language. A text that is null or has no letter is
-    `und` with score 0, as is every text if no language was learned. Rows are independent of each other.
+    `und` with score 0, as is every text if no language was learned. Rows are independent, so repeated ones get the
+    same answer and an empty table stays empty. Other columns are kept, unless they are named like those two.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

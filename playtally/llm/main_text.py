@@ -35,7 +35,8 @@ def with_main_text(pages: DataFrame, html: str = "html", separator: str = "\n")
 
     Character references are decoded and white space within a block is one space. The whole page is read, and markup
     may be broken or cut off. A page that is null, empty or all furniture has no blocks and an empty text. Pages are
-    independent of each other, so nothing is shuffled and repeated rows get the same result.
+    independent of each other, so nothing is shuffled and repeated rows get the same result. Of containers that tie,
+    the first wins. Other columns are kept, unless they are named like those two, and an empty table stays empty.
     """
 
     @F.arrow_udf("array<string>")

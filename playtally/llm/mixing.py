@@ -112,7 +112,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, epoch_col
     `tokens` is a document's size, by default its words. Null and negative sizes count as 0, and such documents
     keep their place in the order at no cost. Null names form nodes of their own. Documents are ordered by
     `doc_id`, or by `text` if that is null, so rows that repeat it are all counted and are drawn together.
-    If the corpus cannot fill the budget, all of it comes `max_epochs` times. No tokens give no rows.
+    If the corpus cannot fill the budget, all of it comes `max_epochs` times. A leaf without tokens gives no rows, and
+    neither does an empty table. Texts are never cut, and other columns are kept, whatever their names.
     """
     size = F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))
     identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))

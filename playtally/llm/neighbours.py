@@ -121,7 +121,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, settings: SearchS
     Returns `query_id`, `rank` from 1, `vec_id` and the exact distance as `score`, ties going to the smaller id.
     `leaf_visits` and `measured_recall` report the calibration. Rows take no part if their id is null, or their
     vector is null, zero, holds a null or non-finite number, or has another dimension than most of `vectors`.
-    Repeated rows count once, and of queries that share an id the least vector is asked. No rows give no result.
+    Repeated rows count once, and of queries that share an id the least vector is asked. Other columns are ignored,
+    and if either frame is empty, so is the result.
     """
     settings = settings or SearchSettings()
     nothing = empty_frame(vectors.sparkSession, _RESULT_SCHEMA)

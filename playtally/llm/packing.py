@@ -84,6 +84,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings | No
     are packed like any other, and other columns are left behind. Each sequence has `n_tokens` and their `token_ids`
     (see `tokens.token_ids`), its `bucket` and that bucket's `padded_length`, its `batch_id`, without gaps from 0,
     and its `batch_row` there. A bucket's sequences are in a seeded order, and all its batches but the last are full.
+    An empty table gives no rows.
     """
     settings = settings or PackingSettings()
     sequences = stash(_sequences(docs, vocabulary, settings))

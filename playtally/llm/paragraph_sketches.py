@@ -100,7 +100,8 @@ def compare_versions(rows: DataFrame, old: ColumnLike, new: ColumnLike, width: i
     That is `old_fingerprint` and `new_fingerprint`; the paragraph digests `removed` and `added`, in ascending
     order; the `sketch_width` at which peeling succeeded; and `likeness`, the share of all their distinct paragraphs
     that both have. A null text is empty, and two empty texts have likeness 1. Rows are independent, so repeated
-    ones get the same result. Time grows as n log n with the number of paragraphs.
+    ones get the same result, and an empty table stays empty. Texts count whole, in time that grows as n log n with
+    their paragraphs. Other columns are kept, unless they are named like the added ones.
     """
     widths = [width]
     while widths[-1] < _MAX_WIDTH:

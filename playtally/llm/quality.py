@@ -72,7 +72,11 @@ def fit_quality_model(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """Add each row's `score`, and `predicted`, which is 1 from a score of `keep_from` on and 0 below."""
+    """Add each row's `score`, and `predicted`, which is 1 from a score of `keep_from` on and 0 below.
+
+    Only the text counts, whole, so equal texts tie. A null or empty one scores 0. Other columns are kept, unless they
+    are named like those two, and an empty table stays empty.
+    """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
 

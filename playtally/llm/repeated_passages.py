@@ -58,7 +58,8 @@ def with_repeated_spans(
     A byte is a repeat if it lies in `min_length` bytes that also start in a document of smaller `doc_id`, or
     earlier in its own. Null, empty and shorter texts have no spans. Documents without an id come last, and a hash
     of the text orders those that share an id. Rows that repeat both id and text are one document and get the same
-    spans. An anchor with more than `anchor_bytes` of different segments is split; that does not change the result.
+    spans. Texts count whole however long they are, columns of other names are kept, and an empty table stays empty.
+    An anchor with more than `anchor_bytes` of different segments is split; that does not change the result.
     """
     if min_length < 1:
         raise ValueError("A repeat must be at least one byte long")

@@ -22,6 +22,8 @@ from playtally.sources.scratch import discard, stash
 _TEXT_DIGITS = 16
 _PROBES_PER_SPLITTER = 8
 _PROBES_PER_PASS = 4096
+# Bounds the probe counts that a pass collects. Beyond it, parts grow instead.
+_MOST_PARTS = 1 << 16
 _AFTER_ALL_KEYS = "g"
 
 
@@ -71,7 +73,7 @@ def with_shards(docs: DataFrame, settings: ShardSettings | None = None) -> DataF
 
     The result depends on the rows and the seed, not on how they are stored. A null text counts as empty. Rows that
     repeat both id and text get consecutive slots of one shard. A shard may be empty if documents are very few or
-    very long, and no rows give no rows.
+    very long, and an empty table stays empty. Other columns are kept, unless they are named like those two.
     """
     settings = settings or ShardSettings()
     if settings.shards < 1:
@@ -111,7 +113,7 @@ def find_splitters(sizes: DataFrame, settings: ShardSettings) -> list[Splitter]:
     if not rows:
         return [start] * settings.shards
     shard_bytes = total / settings.shards
-    parts = math.ceil(shard_bytes / settings.part_bytes)
+    parts = min(math.ceil(shard_bytes / settings.part_bytes), math.ceil(_MOST_PARTS / settings.shards))
 
     def is_settled(number: int, bracket: _Bracket) -> bool:
         miss = abs(bracket.nearer_end(targets[number]).bytes_below - targets[number])

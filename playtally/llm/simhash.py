@@ -54,6 +54,7 @@ def near_duplicate_groups(
     Fingerprints link if at most `max_distance` bits differ, and `component_id` is the least `doc_id` that links
     lead to. Null and empty texts share fingerprint 0 and link like any other. Repeated rows get the same answer.
     A null `doc_id` counts as greater than all others, so a component is null only if none of its rows has an id.
+    Texts count whole however long they are, other columns are ignored, and an empty table gives no rows.
     """
     labelled = _labelled(docs, shingle_words, max_distance)
     return labelled.select("key.doc_id", "fingerprint", F.col("first.key.doc_id").alias("component_id"))
@@ -65,6 +66,7 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`.
 
     It is the one of least `doc_id`; a hash of the text decides between equal ids, and repeated rows stay once.
+    Of all null and empty texts one stays. Other columns may have any names, and an empty table stays empty.
     """
     key = spare_name("key", docs)
     labelled = _labelled(docs, shingle_words, max_distance)
