@@ -1,7 +1,8 @@
 """From raw documents to training batches: filter, remove copies and repeated passages, mix, and pack.
 
 Every stage takes `(spark, docs, sf_dir)`, and all but the last return the columns they were given. Each is stored as
-Parquet before the next reads it, so a lost executor costs part of one stage.
+Parquet before the next reads it, so a lost executor costs part of one stage. Every stage reads whole texts, takes
+further columns of any names, and gives no rows for no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER TARGET
 """
@@ -21,27 +22,42 @@ from playtally.sources.scratch import discard, stash
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's `labels` rejects, and null and empty texts."""
+    """Drop what a classifier trained on the folder's `labels` rejects, and null and empty texts.
+
+    Only the text decides, so other nulls do not matter and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, trained_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies. A repeated row stays once."""
+    """Keep the document of least id from each group of exact and near copies.
+
+    Null ids come last, a repeated row stays once, and null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that came before, and drop the documents that held nothing else."""
+    """Cut out passages that came before, and drop the documents that held nothing else.
+
+    Null ids come last, repeated rows are cut alike, and null and empty texts stay as they are.
+    """
     return remove_repeated_passages(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents to meet the standard weights. Null languages and sources are groups too."""
+    """Leave out and repeat documents to meet the standard weights.
+
+    Null languages and sources are groups too, null and empty texts cost nothing, and repeated rows are drawn together.
+    """
     return mix(docs, standard_recipe(), epoch_column=None)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row, repeated ones too, into token sequences in batches of like lengths."""
+    """Turn every row into token sequences in batches of like lengths.
+
+    Repeated rows and null ids are packed like any other, and a null or empty text is its end token alone.
+    """
     return pack(docs, standard_vocabulary())
 
 
