@@ -116,13 +116,14 @@ def _telling_apart(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -
 def _non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """prior * loss(trusted as good) + max(0, loss(corpus as junk) - prior * loss(trusted as junk)).
 
-    The loss is the sigmoid. Being bounded, it keeps a few unusual texts or a slightly wrong prior from deciding.
+    The loss as junk is the sigmoid. Being bounded, it keeps a few unusual texts or a slightly wrong prior from
+    deciding. The loss as good is logistic, so trusted texts that look like junk at first are never given up on.
     """
     trusted, corpus = _sigmoid(positive), _sigmoid(unlabelled)
-    along_trusted = -prior * trusted * (1 - trusted)
+    as_good = -prior * (1 - trusted)
     if corpus.mean() >= prior * trusted.mean():
-        return 2 * along_trusted, corpus * (1 - corpus)
-    return along_trusted, np.zeros_like(corpus)
+        return as_good - prior * trusted * (1 - trusted), corpus * (1 - corpus)
+    return as_good, np.zeros_like(corpus)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
