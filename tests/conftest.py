@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
