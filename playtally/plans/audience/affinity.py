@@ -6,16 +6,41 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import present
 from playtally.functions.dates import month_id
 from playtally.operators.baskets import Baskets, frequent_sets, greedy_cover, nearest_items
-from playtally.operators.catalog import series_audiences, with_series
+from playtally.operators.catalog import series_audiences, videos, with_video
 from playtally.operators.joins import lookup_join
 from playtally.sources.frames import small_frame
+from playtally.sources.scratch import stash
 
 _PLAN_SCHEMA = "pick_nbr int, series string, added bigint, reach bigint, reach_share double"
 
 
+class _SeriesNumbers:
+    """Integers that sort like the series' names, and are far cheaper to pair, hash and shuffle."""
+
+    def __init__(self, content: DataFrame):
+        self._entries = videos(content).where(present("series"))
+        names = content.select(F.col("video_series_nm").alias("series")).distinct().orderBy("series")
+        self._numbers = stash(names.withColumn("item", F.monotonically_increasing_id()))
+
+    def viewing(self, detail: DataFrame) -> DataFrame:
+        """The rows that have a visitor and a series, with that series' number as `item`."""
+        numbered = lookup_join(self._entries, self._numbers, ["series"])
+        return with_video(detail.where(present("visitor_id")), stash(numbered.select("video_guid", "item")), "item")
+
+    def named(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows with names in place of the numbers in some columns."""
+        named = rows
+        for column in columns:
+            joined = lookup_join(named, self._numbers.toDF("name", column), [column], "left")
+            named = joined.drop(column).withColumnRenamed("name", column)
+        return named.select(*rows.columns)
+
+
 def closest_series(detail: DataFrame, content: DataFrame, neighbours: int = 5) -> DataFrame:
     """For each series, those whose audiences overlap most with its own, by exact Jaccard similarity."""
-    nearest = nearest_items(series_audiences(detail, content).toDF("item", "basket"), neighbours)
+    series = _SeriesNumbers(content)
+    audiences = series.viewing(detail).select("item", F.col("visitor_id").alias("basket")).distinct()
+    nearest = series.named(nearest_items(audiences, neighbours), "item", "other")
     return nearest.toDF("series", "neighbour_rank", "other_series", "shared", "jaccard")
 
 
@@ -33,8 +58,9 @@ def association_rules(
     `one_basket_in` of all baskets, to hold all its series.
     """
     basket = F.struct("visitor_id", month_id("day_dt").alias("month_id")).alias("basket")
-    viewing = with_series(detail.where(present("visitor_id", "day_dt")), content)
-    baskets = Baskets.split(viewing.select(basket, F.col("series").alias("item")).distinct(), narrow_width)
+    series = _SeriesNumbers(content)
+    viewing = series.viewing(detail.where(present("day_dt")))
+    baskets = Baskets.split(viewing.select(basket, "item").distinct(), narrow_width)
     pairs, triples = frequent_sets(baskets, max(least_baskets, -(-baskets.count // one_basket_in)))
 
     def each_as_conclusion(sets: DataFrame, *members: str) -> DataFrame:
@@ -56,7 +82,7 @@ def association_rules(
     )
     confidence = F.col("baskets") / F.col("premised")
     confident = short.unionByName(long).where(confidence >= least_confidence)
-    return lookup_join(confident, baskets.items.toDF("then_series", "concluded"), ["then_series"]).select(
+    rules = lookup_join(confident, baskets.items.toDF("then_series", "concluded"), ["then_series"]).select(
         "if_series_1",
         "if_series_2",
         "then_series",
@@ -64,6 +90,7 @@ def association_rules(
         confidence.alias("confidence"),
         (confidence / (F.col("concluded") / baskets.count)).alias("lift"),
     )
+    return series.named(rules, "if_series_1", "if_series_2", "then_series")
 
 
 def reach_plan(detail: DataFrame, content: DataFrame, picks: int = 10, narrow_width: int = 1024) -> DataFrame:

@@ -70,7 +70,8 @@ def brand_overlaps(sketches: DataFrame) -> DataFrame:
         grouped = named.withColumn(own, F.pmod(F.hash(f"brand_{side}"), F.lit(groups)))
         return spread(grouped.withColumn(other, F.explode(F.lit(list(range(groups))))), "row", "column")
 
-    tiles = in_tiles("a", "row", "column").join(in_tiles("b", "column", "row"), ["row", "column"])
+    # Spark does not count the copies when it estimates a size, and would broadcast them.
+    tiles = in_tiles("a", "row", "column").join(in_tiles("b", "column", "row").hint("merge"), ["row", "column"])
     pairs = tiles.where(F.col("brand_a") < F.col("brand_b"))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b")), either)
