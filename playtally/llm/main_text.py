@@ -5,9 +5,8 @@ a container's are discounted by the share of its text that is links. The best co
 that belong to it.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, dropwhile, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ _PARAGRAPH_PARTS = frozenset("blockquote dd dl dt figcaption figure hgroup li ol
 _CHARACTERS_PER_POINT = 100
 _FULL_PARAGRAPH = 25
 _COMMAS = ",，、،"
-_ARTICLE_BONUS = 2
+_ARTICLE_POINTS = 10
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 _MOSTLY_LINKS = 0.5
@@ -77,8 +76,8 @@ def _ancestry(container: Container | None) -> Iterator[Container]:
 
 
 def _scores(blocks: list[Block]) -> dict[Container, float]:
-    """The score of every container that holds text."""
-    points = defaultdict(float)
+    """The score of every container that holds text. One marked like an article gains for paragraphs of its own."""
+    points, favoured = {}, set()
     for block in blocks:
         for container in _ancestry(block.container):
             if container in points:
@@ -86,17 +85,27 @@ def _scores(blocks: list[Block]) -> dict[Container, float]:
             points[container] = 0.0
         length = len(block.text)
         earned = min(length / _FULL_PARAGRAPH, 1) + length / _CHARACTERS_PER_POINT + sum(map(block.text.count, _COMMAS))
-        holders = [above for above in islice(_ancestry(block.container), _REACH) if above.tag not in _PARAGRAPH_PARTS]
-        for share, container in zip(_SHARES, holders or [block.container], strict=False):
+        holders = _holders(block)
+        for share, container in zip(_SHARES, holders, strict=False):
             points[container] += share * earned * (1 - block.link_length / length)
+        if holders[0].sounds_like_article and not _is_link(block):
+            favoured.add(holders[0])
     lengths = [0, *accumulate(len(block.text) for block in blocks)]
     links = [0, *accumulate(block.link_length for block in blocks)]
 
-    def weight(part: Container) -> float:
+    def score(part: Container) -> float:
         link_density = (links[part.end] - links[part.first]) / (lengths[part.end] - lengths[part.first])
-        return (1 - link_density) * (_ARTICLE_BONUS if part.sounds_like_article else 1)
+        return (1 - link_density) * (points[part] + _ARTICLE_POINTS * (part in favoured))
 
-    return {container: total * weight(container) for container, total in points.items()}
+    return {container: score(container) for container in points}
+
+
+def _holders(block: Block) -> list[Container]:
+    """The containers that get a block's points, innermost first."""
+    holders = [above for above in islice(_ancestry(block.container), _REACH) if above.tag not in _PARAGRAPH_PARTS]
+    # Within an article, what wraps a single paragraph is only part of it.
+    outer = list(dropwhile(lambda part: part.end - part.first == 1 and not part.sounds_like_article, holders))
+    return outer if outer and outer[0].sounds_like_article else holders or [block.container]
 
 
 def _belongs(sibling: Container, best: Container, scores: dict[Container, float]) -> bool:

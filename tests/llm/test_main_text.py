@@ -29,6 +29,7 @@ LAYOUTS = {
     "split siblings": f'<div class="x"><p>{A}<p>{B}</div><div>Buy now</div><div class="x"><p>{C}</div>',
     "wrappers": f'<div class="x"><div><p>{A}<p>{B}</div></div><div class="x"><div><p>{C}</div></div><div>Top</div>',
     "a form around all": f'<form><div>Sign in</div><div class="content has-sidebar">{BODY}</div></form>',
+    "a marked frame": f'<div id="content"><div>{BODY}</div><div><p>About us</p><p>We write.</p></div></div>',
     "broken markup": f"<DIV title='a > b'></span><P><b>{A}<br><p>{B}</i></p></p><p>{C}</p><a href=",
 }
 TAG_SOUP = [
@@ -49,6 +50,13 @@ def test_all_parts_of_an_article_stay_in_order():
     assert main_blocks(page) == ["Title", A, B, C, "loose text", "End", "one", "two", "said", "A source."]
 
 
+def test_a_marked_article_wins_and_stays_whole_however_short_its_paragraphs():
+    assert main_blocks(f"<div>{NOISE}</div><article><p>Yes.</p></article>") == ["Yes."]
+    long = " ".join([A] * 20)
+    page = f'<div class="post"><div>{long}</div><div><p>Yes.</p></div></div><div>No.</div>'
+    assert main_blocks(page) == [long, "Yes."]
+
+
 def test_references_are_decoded_once_and_white_space_is_one_space():
     page = "<p> a&nbsp;&amp;amp;\n\t<b>b</b>old<br>&#x6F22; &lt;p&gt; 1 < 2 </p>"
     assert main_blocks(page) == ["a &amp; bold 漢 <p> 1 < 2"]
