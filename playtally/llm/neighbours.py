@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import as_batch, as_row, rows_of, run_leaders, run_starts
 from playtally.llm.kmeans_tree import KMeansTree, squared_distances
+from playtally.llm.samples import draw
 from playtally.operators.joins import spread
 from playtally.sources.frames import empty_frame, small_frame
 from playtally.sources.scratch import discard, stash
@@ -152,11 +153,7 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
 
 def _draw(rows: DataFrame, count: int, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors of a repeatable sample of at most `most` of the `count` rows."""
-    ticket = F.xxhash64(F.lit(seed), "vec_id")
-    # Thinning first keeps every task from sending a whole sample of its own. Only repeated ids can leave nothing.
-    for likely in (rows.where(F.pmod(ticket, F.lit(count)) < 2 * most), rows):
-        if len(drawn := likely.orderBy(ticket, "embedding").limit(most).toArrow()):
-            break
+    drawn = draw(rows, F.xxhash64(F.lit(seed), "vec_id"), count, most)
     return drawn["vec_id"].to_numpy(), _matrix(drawn["embedding"].combine_chunks())
 
 

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.llm.samples import draw
 from playtally.llm.text_signals import SIGNALS, signals
 from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import discard, stash
@@ -59,10 +60,10 @@ def fit_quality_model(
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
     measured = stash(docs.select("doc_id", ticket, signals().alias("signals")))
     corpus = measured.where(F.isnotnull("signals"))
-    positives = _draw(lookup_join(corpus, trusted.select("doc_id"), ["doc_id"], "left_semi"), max_examples)
+    positives = _examples(lookup_join(corpus, trusted.select("doc_id"), ["doc_id"], "left_semi"), max_examples)
     model = QualityModel()
     if len(positives) > 1:
-        unlabelled = _draw(corpus, max_examples)
+        unlabelled = _examples(corpus, max_examples)
         # One half of the trusted documents finds what they look like, and the other measures how many do.
         ranker = _fit(model, positives[::2], unlabelled, _telling_apart)
         prior = _estimate_prior(ranker, positives[1::2], corpus)
@@ -85,10 +86,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, keep_from: float = KE
     return docs.where(model.score() >= keep_from)
 
 
-def _draw(rows: DataFrame, most: int) -> np.ndarray:
-    """The signals of a repeatable sample. Thinning first keeps every task from sending a whole sample of its own."""
-    likely = rows.where(F.pmod("ticket", F.lit(max(rows.count(), 1))) < 2 * most)
-    drawn = likely.orderBy("ticket").limit(most).select("signals").toArrow()["signals"]
+def _examples(rows: DataFrame, most: int) -> np.ndarray:
+    drawn = draw(rows, F.col("ticket"), rows.count(), most)["signals"]
     return drawn.combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS)).astype(float)
 
 
