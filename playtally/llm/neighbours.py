@@ -111,7 +111,8 @@ class TreeIndex:
         """The nearest rows in each query's first `visits` leaves, as `query_id`, `rank`, `vec_id` and `score`."""
         probe_schema = "leaf int, part int, query_ids array<bigint>, query_vectors array<double>"
         probes = queries.mapInArrow(partial(_route, self.tree, self.parts, visits), probe_schema)
-        meetings = spread(probes, "leaf", "part").join(self.blocks, ["leaf", "part"])
+        # Spark takes the probes to be as small as the queries they come from, and would broadcast them.
+        meetings = spread(probes, "leaf", "part").join(self.blocks.hint("merge"), ["leaf", "part"])
         hits = meetings.mapInArrow(partial(_compare, self.settings.neighbours, {}), _HIT_SCHEMA)
         return _best(hits, self.settings.neighbours).select("query_id", "rank", "vec_id", "score")
 

@@ -8,7 +8,7 @@ from playtally.llm.kmeans_tree import KMeansTree
 from playtally.llm.neighbours import SearchSettings, nearest_neighbours
 from playtally.llm.queries import embedding_neighbours, read_table
 from tests.llm.support import documents, with_clashing_columns
-from tests.support import data_folder
+from tests.support import data_folder, physical_plan
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -70,4 +70,6 @@ def test_the_query_reaches_its_recall(spark):
     folder = data_folder("sf0.1")
     vectors = dict(read_table(spark, folder, "embeddings").select("vec_id", "embedding").collect())
     query_ids = [vec_id for vec_id in vectors if vec_id % 100 == 0]
-    assert recall_of(embedding_neighbours(spark, folder).collect(), vectors, query_ids) >= 0.9
+    result = embedding_neighbours(spark, folder)
+    assert recall_of(result.collect(), vectors, query_ids) >= 0.9
+    assert "Broadcast" not in physical_plan(result)
