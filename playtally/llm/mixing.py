@@ -16,8 +16,7 @@ from playtally.llm.columns import text_or_empty
 from playtally.operators.joins import lookup_join
 from playtally.sources.scratch import discard, stash
 
-# A leaf's order is cut into 4096 stretches, of which only the one where its budget ends is ever sorted.
-_STRETCH_SHIFT = 64 - 12
+_STRETCH_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -122,14 +121,15 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, epoch_col
         return F.xxhash64(F.lit(recipe.seed), epoch, document)
 
     sizes = stash(docs.select(recipe.path().alias("path"), identity.alias("document"), size.alias("tokens")))
-    leaves = stash(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens")))
+    leaves = stash(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")))
+    (most_rows,) = leaves.agg(or_zero(F.max("rows"))).first()
     quotas = stash(
         leaf_budgets(leaves, recipe)
         .where(F.col("budget") > 0)
         .select("path", whole_part("budget", F.col("tokens")).alias("epochs"), F.pmod("budget", "tokens").alias("rest"))
     )
     drawn = lookup_join(sizes, quotas, ["path"]).withColumn("ticket", ticket(F.col("epochs"), F.col("document")))
-    plans = stash(quotas.join(_last_tickets(drawn), "path", "left"))
+    plans = stash(quotas.join(_last_tickets(drawn, most_rows), "path", "left"))
     discard(sizes, leaves, quotas)
 
     path, plan, unwanted = (spare_name(stem, docs) for stem in ("path", "plan", "epoch"))
@@ -142,18 +142,24 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, epoch_col
     return repeated.drop(path, plan, unwanted)
 
 
-def _last_tickets(drawn: DataFrame) -> DataFrame:
-    """For each leaf, the `last_ticket` of the prefix that fills the `rest` of its budget; no row if it is empty."""
+def _last_tickets(drawn: DataFrame, most_rows: int) -> DataFrame:
+    """For each leaf, the `last_ticket` of the prefix that fills the `rest` of its budget; no row if it is empty.
+
+    No leaf is sorted. Its tokens are summed over stretches of the tickets, and only the stretch in which the budget
+    ends is looked into, ever more finely, until that holds few documents even in a leaf of `most_rows`.
+    """
     tokens, rest = F.col("tokens"), F.col("rest")
-    drawn = drawn.where(rest > 0).withColumn("stretch", F.shiftright("ticket", _STRETCH_SHIFT))
 
-    def counted_down(rows: DataFrame, order: str) -> DataFrame:
-        """Tokens summed per value of `order`, with what is left of the budget when that value's turn comes."""
+    def crossing(rows: DataFrame, order: str) -> DataFrame:
+        """The value of `order` in which the budget ends, with its tokens and what is left when its turn comes."""
         before = Window.partitionBy("path").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         sums = rows.groupBy("path", "rest", order).agg(F.sum(tokens).alias("tokens"))
         return sums.withColumn("rest", rest - or_zero(F.sum(tokens).over(before))).where(rest.between(1, tokens))
 
-    ends = stash(counted_down(drawn, "stretch").drop("tokens"))
-    crossing = counted_down(lookup_join(drawn.drop("rest"), ends, ["path", "stretch"]), "ticket")
+    in_question = drawn = drawn.where(rest > 0)
+    for bits in range(_STRETCH_BITS, most_rows.bit_length(), _STRETCH_BITS):
+        stretch = F.shiftright("ticket", 64 - bits)
+        ends = stash(crossing(in_question.withColumn("stretch", stretch), "stretch").drop("tokens"))
+        in_question = lookup_join(drawn.drop("rest").withColumn("stretch", stretch), ends, ["path", "stretch"])
     last = F.when(2 * rest >= tokens, F.col("ticket")).otherwise(F.try_subtract("ticket", F.lit(1)))
-    return crossing.select("path", last.alias("last_ticket"))
+    return crossing(in_question, "ticket").select("path", last.alias("last_ticket"))

@@ -45,12 +45,12 @@ def test_words_are_counted_over_the_whole_text(spark):
     assert all(count == len((text or "").split()) for text, count in found)
 
 
-@pytest.mark.parametrize("path", ["broadcast", "no_broadcast"])
-def test_each_leaf_gives_the_prefix_of_its_epochs(spark, request, path):
+@pytest.mark.parametrize(("path", "hot_rows"), [("broadcast", 70_000), ("no_broadcast", 9000)])
+def test_each_leaf_gives_the_prefix_of_its_epochs(spark, request, path, hot_rows):
     if path == "no_broadcast":
         request.getfixturevalue(path)
     chance = random.Random(0)
-    leaves = [("A", "x", "hot")] * 9000 + [("A", "x", "cold")] * 900 + [("A", None, None)] * 1500
+    leaves = [("A", "x", "hot")] * hot_rows + [("A", "x", "cold")] * 900 + [("A", None, None)] * 1500
     leaves += [("B", "x", "1")] * 9
     docs = documents(spark, [(n, "w " * chance.randint(0, 30), *leaf) for n, leaf in enumerate(leaves)], SCHEMA)
     recipe = Recipe(EVEN, 100_000, max_epochs=3, seed=5)
