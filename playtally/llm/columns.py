@@ -19,7 +19,8 @@ def valid_text(text: ColumnLike = "text") -> Column:
 
 def document_key() -> Column:
     """Identifies a document even where `doc_id` is null or shared. Only repeats of both id and text have one key."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # The type is that of a key read back from storage. With another, joining the two would cost a further shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def fold(folds: int) -> Column:

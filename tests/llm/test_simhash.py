@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import data_folder
+from tests.support import data_folder, physical_plan
 
 MASK = 2**64 - 1
 
@@ -139,6 +139,12 @@ def test_one_row_of_each_group_stays(spark, corpus):
     assert_clashing_columns_survive(kept)
 
 
+def test_the_texts_are_shuffled_once(spark, no_broadcast):
+    plan = physical_plan(drop_near_duplicates(read_table(spark, data_folder("sf0.001"), "documents")))
+    down_to_the_texts = plan[: plan.index("FileScan")]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
