@@ -72,17 +72,28 @@ def with_shards(docs: DataFrame, settings: ShardSettings | None = None) -> DataF
     """Add each row's `shard`, from 0, and its `slot` there, without gaps from 0.
 
     The result depends on the rows and the seed, not on how they are stored. A null text counts as empty. Rows that
-    repeat both id and text get consecutive slots of one shard. A shard may be empty if documents are very few or
-    very long, and an empty table stays empty. Other columns are kept, unless they are named like those two.
+    repeat both id and text get consecutive slots. If they are too many for one shard or task they are parted, at a
+    point that may vary with storage, within the tolerance. A shard may be empty if documents are very few or very
+    long, and an empty table stays empty. Other columns are kept, unless they are named like those two.
     """
     settings = settings or ShardSettings()
     if settings.shards < 1:
         raise ValueError("There must be at least one shard")
-    hashes = (F.xxhash64(F.lit(settings.seed), value) for value in (text_or_empty(), "doc_id"))
-    sort_key = F.concat(*(F.lpad(F.hex(value), _TEXT_DIGITS, "0") for value in hashes))
-    sizes = stash(docs.select(sort_key.alias("key"), stored_size().alias("size")))
-    splitters = find_splitters(sizes, settings)
-    discard(sizes)
+    key, destination, part = (spare_name(stem, docs) for stem in ("key", "destination", "part"))
+
+    def digits(value: Column) -> Column:
+        return F.lpad(F.hex(F.xxhash64(F.lit(settings.seed), value)), _TEXT_DIGITS, "0")
+
+    def splitters_of(rows: DataFrame) -> list[Splitter] | None:
+        sizes = stash(rows.select(F.col(key).alias("key"), stored_size().alias("size")))
+        found = find_splitters(sizes, settings)
+        discard(sizes)
+        return found
+
+    keyed = docs.withColumn(key, F.concat(digits(text_or_empty()), digits(F.col("doc_id"))))
+    while not (splitters := splitters_of(keyed)):
+        # Only a serial number tells repeated rows apart. It is stored, so that later passes and retries see the same.
+        keyed = stash(keyed.withColumn(key, F.concat(key, digits(F.monotonically_increasing_id()))))
 
     parts = len(splitters) // settings.shards
     bounds = np.array([splitter.key for splitter in splitters], "S")
@@ -94,8 +105,7 @@ def with_shards(docs: DataFrame, settings: ShardSettings | None = None) -> DataF
         found = np.searchsorted(bounds, np.array(keys.to_pylist(), "S"), "right").astype(np.int32) - 1
         return pa.StructArray.from_arrays([pa.array(found), pa.array(first_slots[found])], ["part", "first_slot"])
 
-    key, destination, part = (spare_name(stem, docs) for stem in ("key", "destination", "part"))
-    addressed = docs.withColumn(key, sort_key).withColumn(destination, destinations(key))
+    addressed = keyed.withColumn(destination, destinations(key))
     moved = addressed.withColumn(part, F.col(destination)["part"]).repartitionById(len(splitters), part)
     slot = F.col(destination)["first_slot"] + F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1
     return moved.withColumns({"shard": (F.col(part) / parts).cast("int"), "slot": slot}).drop(key, destination, part)
@@ -106,9 +116,13 @@ def write_shards(docs: DataFrame, path: str, settings: ShardSettings | None = No
     with_shards(docs, settings).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def find_splitters(sizes: DataFrame, settings: ShardSettings) -> list[Splitter]:
-    """For rows of `key` and `size`, the splitter at which each part begins. All shards have equally many parts."""
-    total, rows, largest = sizes.agg(F.sum("size"), F.count("*"), F.max("size")).first()
+def find_splitters(sizes: DataFrame, settings: ShardSettings) -> list[Splitter] | None:
+    """For rows of `key` and `size`, the splitter at which each part begins. All shards have equally many parts.
+
+    None if so many rows share a key that a splitter would have to fall among them.
+    """
+    figures = F.sum("size"), F.count("*"), F.max("size"), F.max(F.octet_length("key"))
+    total, rows, largest, key_digits = sizes.agg(*figures).first()
     start = Splitter("", 0, 0)
     if not rows:
         return [start] * settings.shards
@@ -117,7 +131,7 @@ def find_splitters(sizes: DataFrame, settings: ShardSettings) -> list[Splitter]:
 
     def is_settled(number: int, bracket: _Bracket) -> bool:
         miss = abs(bracket.nearer_end(targets[number]).bytes_below - targets[number])
-        if len(bracket.prefix) == 2 * _TEXT_DIGITS:
+        if len(bracket.prefix) == key_digits and miss <= largest:
             return True
         if number % parts:
             return miss <= shard_bytes / parts / 4
@@ -128,6 +142,8 @@ def find_splitters(sizes: DataFrame, settings: ShardSettings) -> list[Splitter]:
     targets = {number: number * shard_bytes / parts for number in range(1, settings.shards * parts)}
     brackets = dict.fromkeys(targets, _Bracket("", start, Splitter(_AFTER_ALL_KEYS, total, rows)))
     while unsettled := [number for number, bracket in brackets.items() if not is_settled(number, bracket)]:
+        if any(len(brackets[number].prefix) == key_digits for number in unsettled):
+            return None
         finer = _histograms(sizes, [brackets[number] for number in unsettled])
         for number in unsettled:
             steps, reached = finer[brackets[number]]

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.llm.queries import balanced_shards, read_table
 from playtally.llm.sharding import ShardSettings, with_shards, write_shards
@@ -42,6 +43,16 @@ def test_shards_are_even_and_only_a_hot_text_is_parted(spark, corpus, settings):
     assert [text for text, count in homes.items() if count > 1] == [corpus[-1][1]]
 
 
+@pytest.mark.parametrize("settings", [ShardSettings(), ShardSettings(shards=1, part_bytes=100_000)], ids=["8", "1"])
+def test_one_row_repeated_as_a_third_of_all_is_dealt_over_shards_and_tasks(spark, corpus, settings):
+    given = corpus[:8000] + [(None, corpus[-1][1])] * 4000
+    rows = with_shards(documents(spark, given), settings).withColumn("task", F.spark_partition_id()).collect()
+    sizes = shard_bytes(rows, settings.shards)
+    assert Counter(row[:2] for row in rows) == Counter(given)
+    assert sizes == pytest.approx([sum(sizes) / settings.shards] * settings.shards, rel=2 * settings.copy_tolerance)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
+
+
 def test_places_depend_neither_on_storage_nor_on_part_size(spark, corpus):
     first = with_shards(documents(spark, corpus, parts=1))
     second = with_shards(documents(spark, corpus[::-1], parts=7), ShardSettings(part_bytes=20_000))
