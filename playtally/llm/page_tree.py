@@ -3,9 +3,12 @@
 import html
 import re
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
+from itertools import takewhile
 
-PARAGRAPH_TAGS = frozenset("p pre h1 h2 h3 h4 h5 h6".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = _HEADING_TAGS | {"p", "pre"}
 # Elements that hold a page's furniture and never its article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _CONTAINER_TAGS = _FURNITURE_TAGS | frozenset(
@@ -13,6 +16,8 @@ _CONTAINER_TAGS = _FURNITURE_TAGS | frozenset(
     ol section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose text is shown only by browsers that cannot show the element itself.
+_MEDIA_TAGS = frozenset("audio canvas object video".split())
 # Elements whose end tag may be left out, by the start tag that ends them.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -24,6 +29,12 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article blog body content entry main post story text".split())
+# Whole names that mark furniture even on an element that is also marked like an article.
+_NEVER_ARTICLE = frozenset("ad ads advert advertisement comments promo related replies reply sponsored".split())
+# From such a word on, a name describes the surroundings or the subject, as "page-with-sidebar" and "tag-cookies" do.
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Beside "sidebar", these may name the frame around both it and the article, as in "content-sidebar-wrap".
+_FRAME_WORDS = frozenset("columns content layout main page".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -39,6 +50,17 @@ _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|hidden|style)\b",
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_IN_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A slash at the end of an unquoted value belongs to that value.
+_CLOSING_SLASH = re.compile(r"""(?<![^\s"'])/\Z""")
+
+
+class _Mute(IntEnum):
+    """How much of the text inside an element is left out."""
+
+    NOTHING = 0
+    ALL_BUT_ARTICLES = 1
+    ALL_BUT_HEADINGS = 2
+    ALL = 3
 
 
 @dataclass(eq=False, slots=True)
@@ -67,7 +89,7 @@ class Block:
 class _Element:
     tag: str
     container: Container
-    muted_by: str = ""
+    mute: _Mute = _Mute.NOTHING
     in_link: bool = False
     in_paragraph: bool = False
 
@@ -81,7 +103,7 @@ class _Reader:
     link_length: int = 0
 
     def text(self, source: str) -> None:
-        if source and not self.path[-1].muted_by:
+        if source and not self.path[-1].mute:
             self.pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)))
             self.link_length += len(self.pieces[-1].strip()) if self.path[-1].in_link else 0
 
@@ -97,22 +119,24 @@ class _Reader:
                 self.close()
         elif tag == "a":
             self.end(tag)
-        if tag in _VOID_TAGS:
+        if tag in _VOID_TAGS or _CLOSING_SLASH.search(attributes[-2:]):
             return
         above = self.path[-1]
-        classes, is_furniture, sounds_like_article = _judged(tag, _TELLING_ATTRIBUTE.search(attributes) and attributes)
-        muted_by = above.muted_by
-        if is_furniture and muted_by in ("", "form"):
-            muted_by = tag
-        elif sounds_like_article and (tag == "main" or muted_by == "form"):
-            # Some sites wrap the whole page in a form, or in something named like furniture.
-            muted_by = ""
+        classes, mute, sounds_like_article = _judged(tag, _TELLING_ATTRIBUTE.search(attributes) and attributes)
+        if mute is _Mute.ALL_BUT_HEADINGS and (above.mute is _Mute.ALL_BUT_ARTICLES or not self.depths.get("article")):
+            # Only an article's own header holds its headline.
+            mute = _Mute.ALL
+        mute = max(mute, above.mute)
+        # Some sites wrap the whole page in a form, or in something named like furniture.
+        is_framed_article = sounds_like_article and (tag == "main" or mute is _Mute.ALL_BUT_ARTICLES)
+        if is_framed_article or (tag in _HEADING_TAGS and mute is _Mute.ALL_BUT_HEADINGS):
+            mute = _Mute.NOTHING
         container = above.container
         if tag in _CONTAINER_TAGS:
             container = Container(tag, classes, sounds_like_article, container, len(self.blocks))
-        in_link, in_paragraph = above.in_link or tag == "a", above.in_paragraph or tag in PARAGRAPH_TAGS
+        in_link = above.in_link or (tag == "a" and "href" in attributes.lower())
         self.depths.setdefault(tag, []).append(len(self.path))
-        self.path.append(_Element(tag, container, muted_by, in_link, in_paragraph))
+        self.path.append(_Element(tag, container, mute, in_link, above.in_paragraph or tag in PARAGRAPH_TAGS))
 
     def end(self, tag: str) -> None:
         if tag in PARAGRAPH_TAGS:
@@ -156,17 +180,37 @@ def read_blocks(page: str) -> list[Block]:
 
 
 @lru_cache(maxsize=512)
-def _judged(tag: str, attributes: str | None) -> tuple[str, bool, bool]:
-    """An element's classes, whether it is furniture, and whether it is marked like an article."""
+def _judged(tag: str, attributes: str | None) -> tuple[str, _Mute, bool]:
+    """An element's classes, how much of it is furniture, and whether it is marked like an article."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes or "")}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    words = [[word.lower() for word in _WORD_IN_NAME.findall(name)] for name in names]
-    # A name such as "has-sidebar" or "tag-cookies" describes the article's surroundings or subject.
-    words = [name for name in words if name and name[0] not in ("has", "no", "with", "tag", "category")]
+    words = list(filter(None, map(_naming_words, names)))
     is_article = tag in ("article", "main") or any(_ARTICLE_WORDS.issuperset(name) for name in words)
     marks = _FURNITURE_WORDS.intersection(word for name in words for word in name)
-    is_marked = bool(marks) and tag not in ("html", "body", "main") and (not is_article or "comment" in marks)
+    is_article &= "comment" not in marks and _NEVER_ARTICLE.isdisjoint(map(str.lower, names))
+    is_marked = bool(marks) and tag not in ("html", "body", "main") and not is_article
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden |= bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    is_furniture = tag in _FURNITURE_TAGS or is_marked or is_hidden
-    return values.get("class", ""), is_furniture, is_article and not is_furniture
+    mute = _Mute.ALL if is_hidden else _mute_by_tag(tag)
+    if is_marked:
+        mute = max(mute, *map(_mute_by_name, words))
+    return values.get("class", ""), mute, is_article and not mute
+
+
+def _naming_words(name: str) -> set[str]:
+    words = map(str.lower, _WORD_IN_NAME.findall(name))
+    return set(takewhile(lambda word: word not in _DESCRIBING_WORDS, words))
+
+
+def _mute_by_tag(tag: str) -> _Mute:
+    if tag not in _FURNITURE_TAGS and tag not in _MEDIA_TAGS:
+        return _Mute.NOTHING
+    return {"form": _Mute.ALL_BUT_ARTICLES, "header": _Mute.ALL_BUT_HEADINGS}.get(tag, _Mute.ALL)
+
+
+def _mute_by_name(words: set[str]) -> _Mute:
+    if not (marks := words & _FURNITURE_WORDS):
+        return _Mute.NOTHING
+    if marks == {"sidebar"} and words & _FRAME_WORDS:
+        return _Mute.ALL_BUT_ARTICLES
+    return _Mute.ALL_BUT_HEADINGS if marks == {"header"} else _Mute.ALL

@@ -30,6 +30,13 @@ LAYOUTS = {
     "wrappers": f'<div class="x"><div><p>{A}<p>{B}</div></div><div class="x"><div><p>{C}</div></div><div>Top</div>',
     "a form around all": f'<form><div>Sign in</div><div class="content has-sidebar">{BODY}</div></form>',
     "a marked frame": f'<div id="content"><div>{BODY}</div><div><p>About us</p><p>We write.</p></div></div>',
+    "a frame named after its parts": f'<div class="content-sidebar-wrap"><article>{BODY}</article><p>{NOISE}</div>',
+    "a frame with a sidebar": f'<div id="page-with-sidebar"><div>{BODY}</div><div id="page-sidebar">{NOISE * 9}</div>',
+    "an open anchor": f'<a name="top"><div>{BODY}</div>',
+    "self-closed furniture": f'<div class="ad"/><nav /><div>{BODY}</div>',
+    "replies as articles": f'<article>{BODY}<article class="reply"><p>{NOISE}</article></article>',
+    "adverts as articles": f'<article class="comments-open">{BODY}</article><article class="sponsored"><p>{NOISE * 9}',
+    "media fallbacks": f"<div><p>{A}<video>No player.</video><p>{B}<canvas>No chart.</canvas><p>{C}</div>",
     "broken markup": f"<DIV title='a > b'></span><P><b>{A}<br><p>{B}</i></p></p><p>{C}</p><a href=",
 }
 TAG_SOUP = [
@@ -50,6 +57,13 @@ def test_all_parts_of_an_article_stay_in_order():
     assert main_blocks(page) == ["Title", A, B, C, "loose text", "End", "one", "two", "said", "A source."]
 
 
+@pytest.mark.parametrize("header", ["<header>{}</header>", '<div class="entry-header">{}</div>'])
+def test_of_headers_only_the_headline_of_the_article_stays(header):
+    site, own = header.format("<h1>Site</h1>"), header.format("<h1>Title</h1><p>Posted today</p><nav><h2>Menu</nav>")
+    form = f"<form>{header.format('<h2>Join</h2>')}</form>"
+    assert main_blocks(f"<main>{site}<article>{own}{BODY}{form}</article></main>") == ["Title", A, B, C]
+
+
 def test_a_marked_article_wins_and_stays_whole_however_short_its_paragraphs():
     assert main_blocks(f"<div>{NOISE}</div><article><p>Yes.</p></article>") == ["Yes."]
     long = " ".join([A] * 20)
