@@ -6,9 +6,9 @@ So each fingerprint is filed under every choice of the blocks that might agree,
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
@@ -27,6 +27,9 @@ _VISITS_PER_STEP = 1 << 16
 _ADDRESS = ("shard", "part", "parts")
 _FOREST_SCHEMA = "cells array<bigint>, values array<bigint>, edges array<bigint>, children array<int>"
 
+# For probes and the nodes they are about to visit, whether each visit can still tell anything new.
+_VisitFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -59,13 +62,37 @@ class Forest:
         children = np.argsort(edge_into)[is_root.sum() :]
         return cls(cells, values, edge_into[children], children.astype(np.int32))
 
-    def search(self, cells: np.ndarray, values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield, a bounded number at a time, the probes and the nodes of their cells that lie within the radius."""
+    @cached_property
+    def _parents(self) -> np.ndarray:
+        """Each node's parent. A root is its own."""
+        parents = np.arange(len(self.values))
+        parents[self.children] = self.edges // _DISTANCES
+        return parents
+
+    def has_others_below(self, labels: np.ndarray) -> np.ndarray:
+        """For each node, whether any node below it has another label."""
+        is_mixed = np.zeros(len(labels), bool)
+        rising = self._parents[labels != labels[self._parents]]
+        while len(rising := rising[~is_mixed[rising]]):
+            is_mixed[rising] = True
+            rising = self._parents[rising]
+        return is_mixed
+
+    def search(
+        self, cells: np.ndarray, values: np.ndarray, radius: int, is_wanted: _VisitFilter | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield, a bounded number at a time, the probes and the nodes of their cells that lie within the radius.
+
+        A probe passes over a node that `is_wanted` refuses, and over all below it.
+        """
         roots = np.searchsorted(self.cells, cells).clip(max=len(self.cells) - 1)
         probes = np.flatnonzero(self.cells[roots] == cells)
         visits = [(probes, roots[probes])]
         while visits:
             probes, nodes = visits.pop()
+            if is_wanted:
+                wanted = is_wanted(probes, nodes)
+                probes, nodes = probes[wanted], nodes[wanted]
             distance = _distance(values[probes], self.values[nodes])
             yield probes[distance <= radius], nodes[distance <= radius]
             # By the triangle inequality, no match lies below an edge further than the radius from this distance.
@@ -148,13 +175,28 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for meeting in rows_of(batches):
-        forest, probes = Forest(*(meeting[field.name] for field in fields(Forest))), meeting["probe_values"]
-        values, places = np.unique(np.concatenate([probes, forest.values]), return_inverse=True)
-        leaders = np.arange(len(values))
-        for probe, node in forest.search(meeting["probe_cells"], probes, radius):
-            _unite(leaders, places[probe], places[len(probes) + node])
-        follows = leaders != np.arange(len(values))
-        yield as_batch(node=values[follows], neighbour=values[leaders[follows]])
+        forest = Forest(*(meeting[field.name] for field in fields(Forest)))
+        yield spanning_links(forest, meeting["probe_cells"], meeting["probe_values"], radius)
+
+
+def spanning_links(forest: Forest, cells: np.ndarray, probes: np.ndarray, radius: int) -> pa.RecordBatch:
+    """Links (`node`, `neighbour`) that connect the probes and the nodes of their cells as all their matches do.
+
+    A probe skips every subtree that it is already connected to as a whole, so a dense group of near copies is
+    not compared pair by pair.
+    """
+    values, places = np.unique(np.concatenate([probes, forest.values]), return_inverse=True)
+    probe_places, node_places = np.split(places, [len(probes)])
+    leaders = np.arange(len(values))
+
+    def may_connect(probe: np.ndarray, node: np.ndarray) -> np.ndarray:
+        labels = leaders[node_places]
+        return (leaders[probe_places[probe]] != labels[node]) | forest.has_others_below(labels)[node]
+
+    for probe, node in forest.search(cells, probes, radius, may_connect):
+        _unite(leaders, probe_places[probe], node_places[node])
+    follows = leaders != np.arange(len(values))
+    return as_batch(node=values[follows], neighbour=values[leaders[follows]])
 
 
 def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -7,7 +7,8 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playtally.llm.bk_trees import Forest, block_masks, hamming_links
+from playtally.llm import bk_trees
+from playtally.llm.bk_trees import Forest, block_masks, hamming_links, spanning_links
 from playtally.llm.queries import near_duplicates, read_table
 from playtally.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from playtally.sources.frames import small_frame
@@ -98,6 +99,29 @@ def test_children_are_keyed_by_their_distance_to_the_parent():
     assert (np.bitwise_count((forest.values[parents] ^ forest.values[forest.children]).view("u8")) == distances).all()
 
 
+@pytest.mark.parametrize("radius", [2, 4, 6])
+def test_skipping_connected_subtrees_loses_no_link(monkeypatch, radius):
+    monkeypatch.setattr(bk_trees, "_VISITS_PER_STEP", 64)
+    values = clustered_values(radius)
+    nodes, probes = np.array(values[::2] + values[1::6]), np.array(values[1::2])
+    links = spanning_links(Forest.grow(np.zeros_like(nodes), nodes), np.zeros_like(probes), probes, radius)
+    matches = [(a, b) for a in probes.tolist() for b in nodes.tolist() if ((a ^ b) & MASK).bit_count() <= radius]
+    assert groups(values, zip(*links.to_pydict().values())) == groups(values, matches)
+
+
+def test_a_dense_group_is_connected_without_comparing_all_its_pairs(monkeypatch):
+    values = np.arange(1 << 14)
+    forest, compared, distance = Forest.grow(np.zeros_like(values), values), [], bk_trees._distance
+
+    def counted(left, right):
+        compared.append(len(left))
+        return distance(left, right)
+
+    monkeypatch.setattr(bk_trees, "_distance", counted)
+    assert len(spanning_links(forest, forest.cells, forest.values, 4)) == len(values) - 1
+    assert sum(compared) < len(values) ** 2 / 20
+
+
 @pytest.mark.parametrize("count", [10, 10**8, 10**11])
 def test_some_mask_avoids_any_four_bits(count):
     masks, chance = block_masks(4, count, tree_size=512), random.Random(count)
