@@ -13,10 +13,11 @@ from playtally.functions.columns import whole_part
 from playtally.functions.measures import or_zero
 from playtally.llm.columns import let
 from playtally.llm.tokens import Vocabulary, token_ids
-from playtally.operators.joins import shuffle_partitions
-from playtally.sources.scratch import stash
+from playtally.operators.joins import lookup_join, shuffle_partitions
+from playtally.sources.scratch import discard, stash
 
 _TOKENS_PER_LANE = 1 << 22
+_SERIAL_BITS_PER_LANE = 16
 
 
 @dataclass(frozen=True)
@@ -84,10 +85,11 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings | No
     are packed like any other, and other columns are left behind. Each sequence has `n_tokens` and their `token_ids`
     (see `tokens.token_ids`), its `bucket` and that bucket's `padded_length`, its `batch_id`, without gaps from 0,
     and its `batch_row` there. A bucket's sequences are in a seeded order, and all its batches but the last are full.
+    Each copy of a repeated row, such as a later epoch of a mixture, has a place of its own in that order.
     An empty table gives no rows.
     """
     settings = settings or PackingSettings()
-    sequences = stash(_sequences(docs, vocabulary, settings))
+    sequences = stash(_sequences(docs, vocabulary, settings).withColumn("serial", F.monotonically_increasing_id()))
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, settings.buckets) or [settings.max_length]
     capacities = [settings.batch_tokens // length for length in boundaries]
@@ -99,17 +101,13 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings | No
     # The order of tickets is cut into lanes that are numbered separately, so no bucket is sorted by one task.
     tokens = sum(length * count for length, count in histogram.items())
     lanes = max(tokens // _TOKENS_PER_LANE, shuffle_partitions(docs.sparkSession))
-    dealt = sequences.withColumns(
+    dealt = _with_copies_apart(sequences).withColumns(
         {
             "bucket": F.size(F.filter(F.lit(boundaries), lambda longest: longest < F.col("n_tokens"))),
             "lane": F.shiftright("ticket", 63 - lanes.bit_length()),
         }
     )
-    earlier_lanes = Window.partitionBy("bucket").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("bucket", "lane").count().withColumn("offset", or_zero(F.sum("count").over(earlier_lanes)))
-    in_lane = Window.partitionBy("bucket", "lane").orderBy("ticket", "doc_id", "piece")
-    numbered = dealt.join(offsets, ["bucket", "lane"])
-    numbered = numbered.withColumn("turn", F.col("offset") + F.row_number().over(in_lane) - 1)
+    numbered = _with_turns(dealt, "bucket", "ticket", "doc_id", "piece")
     bucket = F.col("bucket")
     capacity, first_batch = F.lit(capacities)[bucket], F.lit([0, *accumulate(batch_counts)])[bucket]
     return numbered.select(
@@ -144,6 +142,28 @@ def padded_batches(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _with_turns(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Add each row's `turn` in its group, from 0, by `lane` and then by `order`. A task sorts lanes, not groups."""
+    earlier_lanes = Window.partitionBy(group).orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(group, "lane").count().withColumn("offset", or_zero(F.sum("count").over(earlier_lanes)))
+    in_lane = Window.partitionBy(group, "lane").orderBy(*order)
+    return rows.join(offsets, [group, "lane"]).withColumn("turn", F.col("offset") + F.row_number().over(in_lane) - 1)
+
+
+def _with_copies_apart(sequences: DataFrame) -> DataFrame:
+    """Draw a new `ticket` for every copy of a sequence but one. Sharing it, all would meet in one task and batch.
+
+    Copies are interchangeable, so the outcome does not depend on which has which `serial`.
+    """
+    tickets = sequences.select("ticket", "serial", F.shiftright("serial", _SERIAL_BITS_PER_LANE).alias("lane"))
+    later = _with_turns(tickets, "ticket", "serial").where(F.col("turn") > 0)
+    redrawn = stash(later.select("serial", F.xxhash64("ticket", "turn").alias("redrawn")))
+    if redrawn.isEmpty():
+        discard(redrawn)
+        return sequences
+    return lookup_join(sequences, redrawn, ["serial"], "left").withColumn("ticket", F.coalesce("redrawn", "ticket"))
+
+
 def _sequences(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings) -> DataFrame:
     id_bytes = vocabulary.id_type.itemsize
     step = F.lit(settings.max_length * id_bytes)

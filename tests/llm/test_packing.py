@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from playtally.llm.packing import PackingSettings, optimal_boundaries, pack, padded_batches
 from playtally.llm.queries import length_batches, read_table, standard_vocabulary
@@ -94,6 +95,22 @@ def test_batches_do_not_depend_on_partitioning(spark, corpus, packed, no_broadca
     assert Counter(again) == Counter(packed.collect())
 
 
+def test_two_epochs_of_a_document_seldom_share_a_batch(spark):
+    epoch = [(doc_id, f"text {doc_id:04}") for doc_id in range(1000)]
+    places = pack(documents(spark, epoch * 2), BYTES, SMALL).select("doc_id", "batch_id").collect()
+    assert len(places) == 2000 and len(set(places)) > 1900
+
+
+def test_a_row_that_is_a_third_of_the_corpus_is_dealt_evenly_and_repeatably(spark, no_broadcast):
+    rows = [(doc_id, f"text {doc_id:04}") for doc_id in range(2000)] + [(None, "same text")] * 1000
+    tasks = {"spark.sql.shuffle.partitions": "37", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, tasks):
+        dealt = pack(documents(spark, rows), BYTES, SMALL).select(F.struct("*"), F.spark_partition_id()).collect()
+    assert max(Counter(task for _, task in dealt).values()) < 500
+    again = pack(documents(spark, rows[::-1], parts=7), BYTES, SMALL).collect()
+    assert Counter(again) == Counter(sequence for sequence, _ in dealt)
+
+
 def test_padded_batches_are_matrices_of_their_sequences(packed):
     sequences = {(row.batch_id, row.batch_row): ids(row.token_ids) for row in packed.collect()}
     for batch in padded_batches(packed, BYTES).collect():
