@@ -71,7 +71,7 @@ def with_repeated_spans(
         repeats = _repeated_windows(texts, min_length, anchor_bytes)
     covered = F.struct("start", (F.col("start") + F.col("windows") + (min_length - 1)).alias("end"))
     by_document = repeats.groupBy(F.struct(*_KEY).alias(key)).agg(F.collect_set(covered).alias(runs))
-    joined = docs.withColumn(key, F.struct(*identity)).join(by_document, key, "left")
+    joined = lookup_join(docs.withColumn(key, F.struct(*identity)), by_document, [key], "left")
     return joined.withColumn(column, _union(F.coalesce(runs, F.array()))).drop(key, runs)
 
 
@@ -136,7 +136,8 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int) -> DataF
     marked = lookup_join(candidates, stash(loads.where("crowded")), ["anchor"], "left")
     wanted = F.struct("start", "windows", "anchor", "repeats", F.isnotnull("crowded").alias("crowded"))
     requests = marked.groupBy(*_KEY).agg(F.collect_set(wanted).alias("runs"))
-    pieces = texts.join(requests, _KEY).mapInArrow(partial(_cut_out, length), f"{_ANCHORED_SCHEMA}, data binary")
+    requested = lookup_join(texts, requests, _KEY)
+    pieces = requested.mapInArrow(partial(_cut_out, length), f"{_ANCHORED_SCHEMA}, data binary")
     in_order = spread(pieces, "anchor").sortWithinPartitions("anchor")
     repeats = stash(in_order.mapInArrow(partial(_find_repeats, length), _RUN_SCHEMA))
     discard(candidates)

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -69,6 +70,23 @@ def test_splitting_crowded_anchors_and_small_batches_change_nothing(spark, no_br
         assert_exact(documents(spark, repetitive_corpus() + odd_documents()), 100, anchor_bytes=400)
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_split_over_tasks(spark, no_broadcast):
+    rows = [(doc_id, prose(30, doc_id)) for doc_id in range(2000)] + [(None, prose(30, 0))] * 1000
+    # Equal rows compress to almost nothing, and Spark measures skew in compressed bytes.
+    noise = F.concat(*(F.sha2((F.monotonically_increasing_id() * 4 + part).cast("string"), 512) for part in range(4)))
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, small_tasks):
+        marked = with_repeated_spans(documents(spark, rows, parts=8).withColumn("noise", noise))
+        found = marked.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in found).values()) < 500
+    assert Counter(row.doc_id for row in found if row.repeated_spans) == {None: 1000}
+
+
 @pytest.mark.parametrize("length", [1, 13])
 def test_short_lengths_over_two_letters(spark, length):
     chance = random.Random(length)
