@@ -17,17 +17,22 @@ _PLACE_MASK = np.uint64((1 << 24) - 1)
 _WINDOWS_PER_STEP = 1 << 15
 
 
-def segments(data: bytes | memoryview, ends: np.ndarray, length: int) -> Iterator[dict[str, np.ndarray]]:
+def segments(
+    data: bytes | memoryview, ends: np.ndarray, length: int, anchor_length: int | None = None
+) -> Iterator[dict[str, np.ndarray]]:
     """The segments of texts that lie one after another in `data` and end at `ends`, a step at a time.
 
     Each has its text's `row`, its `start` there, a count of `windows`, an `anchor` and a `digest` of its bytes.
     `repeats` is true if the anchor occurs in it more than once, as in a text that says one thing over and over.
+    Anchors are up to a third of a window long unless `anchor_length` is given. Longer ones make shorter segments.
     """
     begins = np.append(0, ends[:-1])
     for first in range(0, len(data) - length + 1, _WINDOWS_PER_STEP):
         step = bytes(data[first : first + _WINDOWS_PER_STEP + length - 1])
-        hashes, anchor_length = _hashes(step, max(length // 3, 1))
-        span = length - anchor_length + 1
+        hashes, reached = _hashes(step, anchor_length or max(length // 3, 1))
+        if anchor_length and (rest := anchor_length - reached):
+            hashes = _stirred(hashes[:-rest] * _SPREAD + hashes[rest:])
+        span = length - (anchor_length or reached) + 1
         places = _places_of_least(hashes, span)
         anchors = hashes[places]
         opens = run_starts(anchors)

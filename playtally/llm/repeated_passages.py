@@ -5,6 +5,7 @@ One suffix array of the corpus would be eight times its size. Instead:
 1. Texts are cut into segments by anchor, and a shuffle of their positions finds those whose anchor occurs again.
    All other segments are certain to hold no repeat.
 2. The bytes of these candidates are shuffled by anchor, which brings all copies of a window to one task.
+   Where too many share an anchor, they get longer anchors, and what is crowded even then goes window by window.
 3. Each task builds suffix arrays over bounded blocks of them, and reports every window but the first of a bucket.
 4. The reported windows return to their documents and are cut out.
 
@@ -39,6 +40,9 @@ _PLACE = [*_KEY, "start"]
 _RUN = [*_PLACE, "windows"]
 _RUN_SCHEMA = "doc_id bigint, text_hash bigint, start int, windows int"
 _ANCHORED_SCHEMA = f"{_RUN_SCHEMA}, anchor bigint, repeats boolean"
+_PIECE_SCHEMA = f"{_ANCHORED_SCHEMA}, crowded boolean, data binary"
+# A long anchor lacks one part in so many of its window, and is crowded at one part in so many of the usual load.
+_NARROWING = 6
 _BYTES_PER_CUT = 8 << 20
 _BYTES_PER_SORT = 128 << 10
 # Over bytes read as Latin-1: the end of a UTF-8 character at the start, or the beginning of one at the end.
@@ -133,16 +137,32 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_bytes: int) -> DataF
     candidates = stash(runs.withColumn("met", met).where(may_repeat).drop("met", "lane"))
     loads = candidates.select("anchor", "digest", "windows").distinct().groupBy("anchor")
     loads = loads.agg((F.sum(F.col("windows") + (length - 1)) > anchor_bytes).alias("crowded"))
-    marked = lookup_join(candidates, stash(loads.where("crowded")), ["anchor"], "left")
+    crowded = stash(loads.where("crowded"))
+    marked = lookup_join(candidates, crowded, ["anchor"], "left")
     wanted = F.struct("start", "windows", "anchor", "repeats", F.isnotnull("crowded").alias("crowded"))
     requests = marked.groupBy(*_KEY).agg(F.collect_set(wanted).alias("runs"))
-    pieces = texts.join(requests, _KEY).mapInArrow(partial(_cut_out, length), f"{_ANCHORED_SCHEMA}, data binary")
-    in_order = spread(pieces, "anchor").sortWithinPartitions("anchor")
+    pieces = texts.join(requests, _KEY).mapInArrow(partial(_cut_out, length), _PIECE_SCHEMA)
+    routed = pieces
+    if not crowded.isEmpty():
+        pieces = stash(pieces)
+        discard(candidates)
+        routed = _without_crowds(pieces, length, anchor_bytes // _NARROWING)
+    in_order = spread(routed.drop("crowded"), "anchor").sortWithinPartitions("anchor")
     repeats = stash(in_order.mapInArrow(partial(_find_repeats, length), _RUN_SCHEMA))
-    discard(candidates)
+    discard(candidates, pieces)
     return repeats
 
 
+def _without_crowds(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
+    """The pieces, with single windows in place of those whose long anchor is crowded too."""
+    loads = pieces.where("crowded").groupBy("anchor", "crowded").agg(F.sum(F.col("windows") + length - 1).alias("load"))
+    crowds = stash(loads.where(F.col("load") > anchor_bytes).drop("load"))
+    whole, to_split = (
+        lookup_join(pieces, crowds, crowds.columns, how).select(*pieces.columns) for how in ("left_anti", "left_semi")
+    )
+    return whole.union(to_split.mapInArrow(partial(_split_up, length), _PIECE_SCHEMA))
+
+
 def _anchored_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every segment's position. A batch puts two of an anchor in each `lane`, which spreads the commonest anchors."""
     for batch in batches:
@@ -169,9 +189,35 @@ def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for first, end in cuts(runs["windows"].to_numpy() + length, _BYTES_PER_CUT):
             firsts, repeats = _first_copies(_with_bytes(runs[first:end], data, length))
             yield _in_transit(firsts.filter(pc.invert(firsts["crowded"])), repeats)
-            crowded = firsts.filter(firsts["crowded"]).drop_columns("data")
-            for at, until in cuts(crowded["windows"].to_numpy().astype(np.int64) * length, _BYTES_PER_CUT):
-                yield _in_transit(*_first_copies(_single_windows(crowded[at:until], data, length)))
+            for crowded in _portions(firsts.filter(firsts["crowded"]), length):
+                yield _in_transit(*_first_copies(_by_long_anchors(crowded, data, length)))
+
+
+def _split_up(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, ends = _flat(batch["data"])
+        runs = batch.drop_columns("data").append_column("offset", pa.array(np.append(0, ends[:-1])))
+        for portion in _portions(runs, length):
+            yield _in_transit(*_first_copies(_single_windows(portion, data, length)))
+
+
+def _portions(runs: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """So few runs at a time that each of their windows could have its own bytes."""
+    for first, end in cuts(runs["windows"].to_numpy().astype(np.int64) * length, _BYTES_PER_CUT):
+        yield runs[first:end]
+
+
+def _by_long_anchors(pieces: pa.RecordBatch, data: memoryview, length: int) -> pa.RecordBatch:
+    """Segments cut again, by anchors that are long enough to reach past a common phrase into what surrounds it."""
+    steps = segments(*_flat(pieces["data"]), length, length - length // _NARROWING)
+    found = pa.concat_batches([as_batch(**step) for step in steps])
+    parents = pieces.drop_columns("data").take(found["row"])
+    parts = _replaced(
+        parents,
+        **{name: pc.add(parents[name], found["start"]) for name in ("start", "offset")},
+        **{name: found[name] for name in ("windows", "anchor", "repeats")},
+    )
+    return _with_bytes(parts, data, length)
 
 
 def _single_windows(runs: pa.RecordBatch, data: memoryview, length: int) -> pa.RecordBatch:
@@ -188,9 +234,20 @@ def _single_windows(runs: pa.RecordBatch, data: memoryview, length: int) -> pa.R
 
 
 def _in_transit(firsts: pa.RecordBatch, repeats: pa.RecordBatch) -> pa.RecordBatch:
+    repeats = _joined(repeats)
     by_document = pc.bit_wise_xor(repeats["doc_id"], repeats["text_hash"])
-    settled = _replaced(repeats, anchor=by_document, data=pa.nulls(len(repeats), pa.binary()))
-    return pa.concat_batches([firsts, settled]).drop_columns(["crowded", "offset"])
+    no_bytes = pa.nulls(len(repeats), pa.binary())
+    settled = _replaced(repeats, anchor=by_document, crowded=np.zeros(len(repeats), bool), data=no_bytes)
+    return pa.concat_batches([firsts, settled]).drop_columns("offset")
+
+
+def _joined(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs that follow each other in a document as one, which takes its other columns from the first."""
+    order = np.lexsort([runs[name].to_numpy() for name in reversed(_PLACE)])
+    doc_ids, text_hashes, starts, counts = (runs[name].to_numpy()[order] for name in _RUN)
+    before = np.cumsum(counts) - counts
+    opens = np.flatnonzero(run_starts(doc_ids, text_hashes, starts - before))
+    return _replaced(runs.take(order[opens]), windows=np.diff(before[opens], append=counts.sum()).astype(np.int32))
 
 
 def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

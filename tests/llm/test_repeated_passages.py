@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playtally.llm.queries import read_table, repeated_passages
-from playtally.llm.repeated_passages import kept_bytes, remove_repeated_passages, with_repeated_spans
+from playtally.llm.repeated_passages import _repeated_windows, kept_bytes, remove_repeated_passages, with_repeated_spans
 from playtally.llm.suffix_buckets import sort_suffixes
 from playtally.session import temporary_settings
 from tests.llm.support import assert_clashing_columns_survive, documents, odd_documents, prose, with_clashing_columns
@@ -70,6 +70,23 @@ def test_splitting_crowded_anchors_and_small_batches_change_nothing(spark, no_br
         assert_exact(documents(spark, repetitive_corpus() + odd_documents()), 100, anchor_bytes=400)
 
 
+def test_a_common_passage_is_found_in_runs_and_not_window_by_window(spark):
+    passage = prose(60, 1)[:250]
+    rows = [(doc_id, f"{prose(25, doc_id)} {passage} {prose(25, doc_id + 1000)}") for doc_id in range(10, 310)]
+    docs = documents(spark, rows)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
+    runs, windows = _repeated_windows(texts, 100, anchor_bytes=10_000).agg(F.count("*"), F.sum("windows")).first()
+    assert windows >= 150 * (len(rows) - 1) and runs < 15 * len(rows)
+    assert_exact(docs, 100, anchor_bytes=10_000)
+
+
+@pytest.mark.parametrize("length", [1, 13])
+def test_short_lengths_when_every_anchor_is_crowded(spark, length):
+    chance = random.Random(length)
+    texts = ["".join(chance.choices("aé", k=chance.randint(0, 60))) for _ in range(60)]
+    assert_exact(documents(spark, enumerate(texts)), length, anchor_bytes=0)
+
+
 def test_a_row_that_is_a_third_of_the_corpus_is_split_over_tasks(spark, no_broadcast):
     rows = [(doc_id, prose(30, doc_id)) for doc_id in range(2000)] + [(None, prose(30, 0))] * 1000
     # Equal rows compress to almost nothing, and Spark measures skew in compressed bytes.
