@@ -18,12 +18,34 @@ JoinKeys = Sequence[str] | Mapping[str, str]
 
 HOT_KEYS = 100
 HOT_KEY_SALTS = 256
+# Stored bytes of a lookup that a task may hold as a hash table: as many as Spark broadcasts by default.
+HASHED_BYTES = 10 << 20
+# About how many times larger rows are in a shuffle than the estimate from their files says.
+_UNPACKED = 10
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold. No rows always are."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, 0)
+    return broadcast_share(rows) == 1
+
+
+def broadcast_share(rows: DataFrame) -> float:
+    """How much of the rows, from 0 to 1, the session's broadcast threshold has room for."""
+    size, threshold = _estimated_bytes(rows), _broadcast_bytes(rows.sparkSession)
+    return 1 if size <= threshold else threshold / size
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Have each task of a join hold the lookup, or its part of it, so that the rows stream past it unsorted.
+
+    The join's memory then does not depend on how many rows a task gets. Left alone, Spark sorts them even if it had
+    planned a broadcast, once it sees the lookup's unpacked size. A hash table cannot spill, so a lookup with more
+    than `HASHED_BYTES` for each shuffle partition is left to a sorting join, which can.
+    """
+    spark, size = lookup.sparkSession, _estimated_bytes(lookup)
+    if size * _UNPACKED <= _broadcast_bytes(spark):
+        return F.broadcast(lookup)
+    return lookup.hint("shuffle_hash") if size <= HASHED_BYTES * shuffle_partitions(spark) else lookup
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
@@ -61,6 +83,14 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "i
     return _join(rows, lookup, on, how, [dealt, copied])
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _splits_skewed_joins(spark: SparkSession) -> bool:
     return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "skewJoin.enabled"))
 

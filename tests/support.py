@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -142,6 +143,19 @@ def stopped_write(keep: str, table: str = "", raises: type[Exception] = Interrup
         yield
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all frames that are written inside the block."""
+    plans, write = [], ClassicFrame.write.fget
+
+    def recording(frame: DataFrame) -> DataFrameWriter:
+        plans.append(physical_plan(frame))
+        return write(frame)
+
+    with patch.object(ClassicFrame, "write", property(recording)):
+        yield plans
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands: the initial one before the frame has run, and the final one afterwards."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
