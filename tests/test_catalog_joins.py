@@ -10,6 +10,7 @@ from tests.support import physical_plan, written_plans
 
 QUERIES = [
     "enrich_content",
+    "project_detail",
 ]
 
 
