@@ -11,6 +11,7 @@ from tests.support import physical_plan, written_plans
 QUERIES = [
     "enrich_content",
     "project_detail",
+    "rules_base",
 ]
 
 
