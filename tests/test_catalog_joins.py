@@ -13,6 +13,7 @@ QUERIES = [
     "project_detail",
     "rules_base",
     "classified_detail",
+    "rule_change_impact",
 ]
 
 
