@@ -14,6 +14,7 @@ QUERIES = [
     "rules_base",
     "classified_detail",
     "rule_change_impact",
+    "rules_classify",
 ]
 
 
