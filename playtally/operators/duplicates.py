@@ -1,14 +1,16 @@
-"""Choosing among repeated rows. Everything here aggregates before it shuffles, so a hot key is harmless."""
+"""Choosing among repeated rows. A hot key is always aggregated before it is shuffled, so it is harmless."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import ColumnLike
-from playtally.operators.joins import spread
+from playtally.functions.columns import ColumnLike, spare_name
+from playtally.operators.joins import lookup_join, spread
+from playtally.sources.scratch import stash
 
 _COPIES_PER_STEP = 10_000
+_ROWS_PER_TASK = 300_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,6 +25,21 @@ def distinct_events(events: DataFrame, *columns: ColumnLike) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
+def count_copies(rows: DataFrame, cluster_by: Sequence[str], hot_copies: int = _COPIES_PER_STEP) -> DataFrame:
+    """Each distinct row with its `count`, in evenly sized tasks that are clustered by some columns.
+
+    One shuffle of the rows both brings copies together and clusters them. Rows with more than `hot_copies` copies
+    would overload a task there, so a count of hashes finds them first, and they are combined before they move.
+    """
+    digest = spare_name("digest", rows)
+    keyed = rows.withColumn(digest, F.xxhash64(*rows.columns))
+    hot = stash(keyed.groupBy(digest).count().where(F.col("count") > hot_copies).select(digest))
+    usual, repeated = (lookup_join(keyed, hot, [digest], how) for how in ("left_anti", "left_semi"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // _ROWS_PER_TASK))
+    counted = usual.repartitionByRange(tasks, *cluster_by, digest).groupBy(*keyed.columns).count()
+    return counted.union(repeated.groupBy(*keyed.columns).count()).drop(digest)
+
+
 def repeat_rows(
     rows: DataFrame, times: Column, cluster_by: Sequence[str] = (), copies_per_step: int = _COPIES_PER_STEP
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Creating a Spark session and adjusting it for the length of one step."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +39,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in small parts inside the block, for tasks that group or sort the wide rows they scan.
+
+    Such rows take some twenty times their stored size in memory, so a task with a usual part would spill.
+    """
+    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
