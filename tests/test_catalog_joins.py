@@ -17,6 +17,7 @@ QUERIES = [
     "rules_classify",
     "rules_group_keys",
     "rules_override",
+    "daily_video_kpi",
 ]
 
 
