@@ -18,6 +18,7 @@ QUERIES = [
     "rules_group_keys",
     "rules_override",
     "daily_video_kpi",
+    "nightly_run",
 ]
 
 
