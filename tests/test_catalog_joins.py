@@ -19,6 +19,7 @@ QUERIES = [
     "rules_override",
     "daily_video_kpi",
     "nightly_run",
+    "saved_worksheet_kpi",
 ]
 
 
