@@ -11,7 +11,8 @@ from playtally.functions.columns import is_true
 from playtally.functions.measures import positive_total, total
 from playtally.operators.filters import filter_days
 from playtally.operators.loads import as_days
-from playtally.plans.kpi.daily import KPI_KEYS, KPI_MEASURES, DailyKpi, summed_measures
+from playtally.plans.kpi.daily import KPI_KEYS, KPI_MEASURES, RULE_KEYS, DailyKpi, summed_measures
+from playtally.sources.scratch import stash
 from playtally.sources.tables import Table
 
 # Minutes that were added up in another order differ in their last digits.
@@ -30,9 +31,15 @@ def compare_with_feed(kpi: DailyKpi, detail: DataFrame, target: Table, first: da
     catalog entry as all three.
     """
     days = [day for day in as_days(target.partitions()) if first is None or day >= first]
-    fresh = kpi.summary(filter_days(detail, first, max(days)) if days else detail.limit(0))
-    both = _side(target.read(days), "stored").unionByName(_side(fresh, "feed"), allowMissingColumns=True)
-    groups = both.groupBy(*KPI_KEYS).agg(*[F.sum(name).alias(name) for name in both.columns if name not in KPI_KEYS])
+    viewing = filter_days(detail, first, max(days)) if days else detail.limit(0)
+    with kpi.split_by_popularity(viewing) as job:
+        return stash(_differences(target.read(days), job.summary(viewing)))
+
+
+def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    both = _side(stored, "stored").unionByName(_side(fresh, "feed"), allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in both.columns if name not in KPI_KEYS]
+    groups = both.groupBy("day_dt", *_packed_keys(both)).agg(*sums)
 
     in_both = F.isnotnull("stored_rows") & F.isnotnull("feed_rows")
     daily = groups.groupBy("day_dt").agg(
@@ -45,6 +52,13 @@ def compare_with_feed(kpi: DailyKpi, detail: DataFrame, target: Table, first: da
     return daily.withColumn("is_current", F.greatest("missing_rows", "surplus_rows", "changed_rows") == 0)
 
 
+def _packed_keys(kpi_rows: DataFrame) -> list[Column | str]:
+    """Keys that group like the rule keys and shuffle in fewer bytes: the texts are joined, each after its length."""
+    texts = [key for key, kind in kpi_rows.select(*RULE_KEYS).dtypes if kind == "string"]
+    parts = [part for key in texts for part in (F.ifnull(F.octet_length(key), F.lit(-1)).cast("string"), key)]
+    return [F.concat_ws(":", *parts), *(key for key in RULE_KEYS if key not in texts)]
+
+
 def _side(kpi_rows: DataFrame, side: str) -> DataFrame:
     measures = [F.col(measure).alias(f"{side}_{measure}") for measure in KPI_MEASURES]
     return kpi_rows.select(*KPI_KEYS, F.lit(1).alias(f"{side}_rows"), *measures)

@@ -31,9 +31,10 @@ def notices_table(target: Target) -> Target:
 
 def build_table(kpi: DailyKpi, detail: DataFrame, target: Table) -> None:
     """Compute every day from the start day on and store it, in place of whatever the table held for those days."""
-    if outdated := [day for day in as_days(target.partitions()) if day >= kpi.settings.start]:
-        target.replace(kpi.summary(filter_days(detail, last=max(outdated))), outdated)
-    target.load(kpi.summary(filter_days(detail, max(outdated) + ONE_DAY if outdated else None)))
+    with kpi.split_by_popularity(detail) as job:
+        if outdated := [day for day in as_days(target.partitions()) if day >= kpi.settings.start]:
+            target.replace(job.summary(filter_days(detail, last=max(outdated))), outdated)
+        target.load(job.summary(filter_days(detail, max(outdated) + ONE_DAY if outdated else None)))
 
 
 def add_new_days(
