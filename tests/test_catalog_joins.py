@@ -21,6 +21,7 @@ QUERIES = [
     "nightly_run",
     "saved_worksheet_kpi",
     "daily_kpi_incremental_load",
+    "daily_kpi_late_restate",
 ]
 
 
