@@ -22,6 +22,7 @@ QUERIES = [
     "saved_worksheet_kpi",
     "daily_kpi_incremental_load",
     "daily_kpi_late_restate",
+    "rule_catalog_scan",
 ]
 
 
