@@ -23,6 +23,7 @@ QUERIES = [
     "daily_kpi_incremental_load",
     "daily_kpi_late_restate",
     "rule_catalog_scan",
+    "named_table_load",
 ]
 
 
