@@ -24,6 +24,7 @@ QUERIES = [
     "daily_kpi_late_restate",
     "rule_catalog_scan",
     "named_table_load",
+    "kpi_change_drivers",
 ]
 
 
