@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.operators import joins
+from playtally.operators.catalog import videos, with_video
 from playtally.queries import all_queries
+from playtally.session import temporary_settings
 from tests.support import physical_plan, written_plans
 
 QUERIES = [
@@ -25,6 +28,7 @@ QUERIES = [
     "rule_catalog_scan",
     "named_table_load",
     "kpi_change_drivers",
+    "late_night_csv",
 ]
 
 
@@ -40,3 +44,17 @@ def test_a_lookup_too_large_for_its_tasks_gets_a_join_that_can_spill(spark, no_b
     monkeypatch.setattr(joins, "HASHED_BYTES", 100)
     joined = joins.lookup_join(spark.range(10_000), joins.hashed(spark.range(10_000)), ["id"])
     assert "SortMergeJoin" in physical_plan(joined)
+
+
+def test_entries_that_outgrow_their_estimate_do_not_cause_a_sort(spark, tmp_path):
+    guid = F.format_string("video-%020d", F.col("id") % 20_000)
+    aired = F.lit(None).cast("timestamp_ntz").alias("video_air_dt_ut")
+    catalog = spark.range(20_000).select(F.col("id").alias("content_id"), guid.alias("src_video_guid"), aired)
+    catalog.withColumn("video_title", F.repeat(F.lit("title "), 20)).write.parquet(str(tmp_path), "append")
+    entries = videos(spark.read.parquet(str(tmp_path)))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        assert joins.fits_broadcast(entries.select("video_guid", "title"))
+        titled = with_video(spark.range(100_000).select(guid.alias("video_guid")), entries, "title")
+        counted = titled.agg(F.count("title"))
+        assert counted.collect() == [(100_000,)]
+        assert "SortMergeJoin" not in physical_plan(counted)
