@@ -29,6 +29,7 @@ QUERIES = [
     "named_table_load",
     "kpi_change_drivers",
     "late_night_csv",
+    "co_viewing_rules",
 ]
 
 
