@@ -22,6 +22,8 @@ HOT_KEY_SALTS = 256
 HASHED_BYTES = 10 << 20
 # About how many times larger rows are in a shuffle than the estimate from their files says.
 _UNPACKED = 10
+# An estimate that asks for more partitions than this is Spark's way of saying that it does not know the size.
+_MOST_PARTITIONS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -52,6 +54,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "in
     """Equi-join rows, in which any key may be hot, to a lookup of any size that has few rows for each key."""
     if fits_broadcast(lookup):
         return _join(rows, lookup, on, how)
+    return _balanced_join(rows, lookup, on, how)
+
+
+def streamed_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+    """`lookup_join` to a `hashed` lookup, with more partitions than the session's if its parts would be too large.
+
+    Adaptive execution splits no partitions that were asked for by number, so hot keys are then salted.
+    Stash a lookup that comes out of a join first, since Spark greatly overestimates those.
+    """
+    spark, partitions = rows.sparkSession, _partitions_for(lookup, HASHED_BYTES)
+    if partitions > shuffle_partitions(spark) and not fits_broadcast(lookup):
+        return hot_key_join(rows, lookup.hint("shuffle_hash"), on, how, partitions)
+    return lookup_join(rows, hashed(lookup), on, how)
+
+
+def _balanced_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     if not _splits_skewed_joins(rows.sparkSession):
         return hot_key_join(rows, lookup, on, how)
     # Spark splits a join only if its shuffles serve nothing else, and a lookup usually comes from an aggregation on
@@ -60,7 +78,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "in
     return _join(rows, lookup, on, how, zeros)
 
 
-def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+def hot_key_join(
+    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """`lookup_join` without adaptive execution: a pass over the rows sketches their commonest keys, which are salted.
 
     Which keys the sketch finds decides the speed and never the result. Filter the rows first: no filter passes a salt.
@@ -80,7 +100,7 @@ def hot_key_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "i
 
     # The input partition spreads even identical rows, and a retried task gets the same number again.
     dealt, copied = F.pmod(F.spark_partition_id(), salts(keys)), F.explode(F.sequence(F.lit(0), salts(lookup_keys) - 1))
-    return _join(rows, lookup, on, how, [dealt, copied])
+    return _join(rows, lookup, on, how, [dealt, copied], partitions)
 
 
 def _broadcast_bytes(spark: SparkSession) -> int:
@@ -91,6 +111,12 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _partitions_for(rows: DataFrame, stored_bytes: int) -> int:
+    """The session's shuffle partitions, or as many more as leave each with so many stored bytes of the rows."""
+    needed, usual = -(-_estimated_bytes(rows) // stored_bytes), shuffle_partitions(rows.sparkSession)
+    return needed if usual < needed <= _MOST_PARTITIONS else usual
+
+
 def _splits_skewed_joins(spark: SparkSession) -> bool:
     return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "skewJoin.enabled"))
 
@@ -99,13 +125,23 @@ def _sides(on: JoinKeys) -> tuple[list[str], list[str]]:
     return list(on), list(on.values() if isinstance(on, Mapping) else on)
 
 
-def _join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, extra_key: Sequence[Column] = ()) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: JoinKeys,
+    how: str,
+    extra_key: Sequence[Column] = (),
+    partitions: int | None = None,
+) -> DataFrame:
     """Join on the keys and, if its value on each side is given, on one more that the result does not show."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's copies")
     extra = [spare_name("salt", rows, lookup)] if extra_key else []
     if extra:
         rows, lookup = (side.withColumn(*extra, value) for side, value in zip((rows, lookup), extra_key, strict=True))
+    if partitions:
+        sides = zip((rows, lookup), _sides(on), strict=True)
+        rows, lookup = (side.repartition(partitions, *keys, *extra) for side, keys in sides)
     if isinstance(on, Mapping):
         condition = [rows[left] == lookup[right] for left, right in [*on.items(), *zip(extra, extra)]]
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import iso_date, local_date
 from playtally.operators.catalog import DETAIL_GUID
-from playtally.operators.joins import fits_broadcast, hashed, lookup_join
+from playtally.operators.joins import fits_broadcast, lookup_join, streamed_join
 from playtally.operators.rules import RuleError, RuleSheet, load_sheet
 from playtally.sources.frames import empty_frame
 from playtally.sources.schemas import FEED_SCHEMAS
@@ -94,8 +94,8 @@ def enrich(detail: DataFrame, content: DataFrame) -> DataFrame:
     """
     # The local air date is worked out once per catalog row instead of once per viewing.
     dated = content.withColumn("video_air_dt_et", iso_date(local_date("video_air_dt_ut")))
-    lookup = dated if catalog_fits_broadcast(content) else hashed(dated)
-    return lookup_join(detail.alias("ms"), lookup.alias("vc"), {DETAIL_GUID: "src_video_guid"}, "left")
+    join = lookup_join if catalog_fits_broadcast(content) else streamed_join
+    return join(detail.alias("ms"), dated.alias("vc"), {DETAIL_GUID: "src_video_guid"}, "left")
 
 
 def catalog_fits_broadcast(content: DataFrame) -> bool:
