@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, physical_plan
 
 STREAMED = [
     "project_detail",
+    "rules_base",
 ]
 
 
