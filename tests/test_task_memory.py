@@ -14,6 +14,7 @@ STREAMED = [
     "rules_base",
     "classified_detail",
     "rule_change_impact",
+    "rules_classify",
 ]
 
 
