@@ -15,6 +15,7 @@ STREAMED = [
     "classified_detail",
     "rule_change_impact",
     "rules_classify",
+    "rules_group_keys",
 ]
 
 
