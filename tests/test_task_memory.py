@@ -16,6 +16,7 @@ STREAMED = [
     "rule_change_impact",
     "rules_classify",
     "rules_group_keys",
+    "rules_override",
 ]
 
 
