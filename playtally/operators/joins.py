@@ -6,12 +6,14 @@ only that partition of the lookup to them. That takes no pass over the rows befo
 the scan. A session that has it switched off gets salted keys instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import spare_name
+from playtally.session import small_splits, temporary_settings
 
 # Columns that both sides have, or columns of the rows mapped to columns of the lookup.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -22,6 +24,8 @@ HOT_KEY_SALTS = 256
 HASHED_BYTES = 10 << 20
 # About how many times larger rows are in a shuffle than the estimate from their files says.
 _UNPACKED = 10
+# Shuffled bytes for a task that groups or sorts its rows, which were about a quarter of that in their files.
+TASK_BYTES = 16 << 20
 # An estimate that asks for more partitions than this is Spark's way of saying that it does not know the size.
 _MOST_PARTITIONS = 1 << 20
 
@@ -166,3 +170,20 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution sizes tasks by their input and would hand such a small input to very few.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Give more of these rows more tasks and not larger ones, in a job that is built and run inside the block.
+
+    Spark goes by compressed bytes, adds no shuffle partitions, and splits a hot key only at hundreds of megabytes.
+    A task that groups or sorts what it gets would hold gigabytes by then.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(_partitions_for(rows, TASK_BYTES // 4)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with small_splits(rows.sparkSession), temporary_settings(rows.sparkSession, settings):
+        yield

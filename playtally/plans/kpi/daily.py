@@ -14,7 +14,7 @@ from playtally.functions.dates import iso_date
 from playtally.functions.measures import available_minutes, minutes, streams
 from playtally.operators.catalog import DETAIL_GUID
 from playtally.operators.filters import Exclusions, filter_days
-from playtally.operators.joins import broadcast_share
+from playtally.operators.joins import broadcast_share, small_tasks
 from playtally.plans.kpi.classify import (
     NUMERIC_RULES,
     SHEET_IN_FORCE,
@@ -24,7 +24,6 @@ from playtally.plans.kpi.classify import (
     enrich,
     kpi_rules,
 )
-from playtally.session import small_splits
 from playtally.sources.feeds import Feeds
 from playtally.sources.scratch import discard, stash
 
@@ -98,10 +97,10 @@ class DailyKpi:
         others is shuffled. Finding them takes a pass over the GUIDs, and decides the speed and never the result.
         """
         split = copy(self)
-        if not catalog_fits_broadcast(self.content) and (share := broadcast_share(self.content)):
-            # Half the room is spare, since a working copy may compress worse than the catalog.
-            split._popular = self._most_watched(detail, share / 2)
-        with small_splits(detail.sparkSession):
+        with small_tasks(detail):
+            if not catalog_fits_broadcast(self.content) and (share := broadcast_share(self.content)):
+                # Half the room is spare, since a working copy may compress worse than the catalog.
+                split._popular = self._most_watched(detail, share / 2)
             yield split
         if split._popular is not self._popular:
             discard(split._popular)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playtally.operators import joins
 from playtally.queries import all_queries
-from tests.support import assert_matches_sql, physical_plan
+from playtally.session import temporary_settings
+from tests.support import assert_matches_sql, physical_plan, written_plans
 
 STREAMED = [
     "project_detail",
@@ -18,6 +19,9 @@ STREAMED = [
     "rules_group_keys",
     "rules_override",
 ]
+GROUPED = [
+    "daily_video_kpi",
+]
 
 
 def skewed_rows(spark, count):
@@ -49,3 +53,30 @@ def test_a_hot_key_is_spread_over_the_added_partitions(spark, no_broadcast, monk
 def test_a_lookup_of_unknown_size_gets_a_join_that_can_spill(spark, no_broadcast):
     lookup = spark.createDataFrame(spark.sparkContext.parallelize([(1,)], 1), "id bigint")
     assert "SortMergeJoin" in physical_plan(joins.streamed_join(spark.range(10), lookup, ["id"]))
+
+
+@pytest.mark.parametrize("name", GROUPED)
+def test_viewing_is_shuffled_into_as_many_partitions_as_it_needs(spark, awkward, no_broadcast, monkeypatch, name):
+    monkeypatch.setattr(joins, "TASK_BYTES", joins._estimated_bytes(awkward.detail) // 4)
+    usual = joins.shuffle_partitions(spark)
+    with written_plans() as plans:
+        plans.append(physical_plan(all_queries()[name](spark, awkward.location)))
+    of_viewing = "\n".join(plan for plan in plans if re.search("FileScan.*(v31_mpx_reference_guid|visitor_id)#", plan))
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", of_viewing)
+    assert min(map(int, counts)) > usual == joins.shuffle_partitions(spark)
+
+
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch):
+    """Scale tasks down to these inputs, along with the size below which Spark always merges them."""
+    monkeypatch.setattr(joins, "TASK_BYTES", 100_000)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "6k"}):
+        yield
+
+
+@pytest.mark.parametrize("count", [60_000, 240_000])
+def test_small_tasks_stay_small_as_a_hot_key_grows(spark, no_broadcast, tiny_tasks, count):
+    rows = skewed_rows(spark, count)
+    with joins.small_tasks(rows):
+        joined = joins.streamed_join(rows, spark.range(20_000).toDF("video_guid"), ["video_guid"])
+        assert most_rows_in_a_task(joined) < 15_000
