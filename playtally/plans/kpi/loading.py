@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.filters import arrived_between, filter_days
+from playtally.operators.joins import small_tasks
 from playtally.operators.loads import ONE_DAY, as_days, load_days, loaded_days
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.sources.catalog_tables import CatalogTable, Target
@@ -46,11 +47,12 @@ def add_new_days(
     run_day: date | None = None,
 ) -> bool:
     """Add the days after the table's latest, and tell whether there was anything to do. `run_day` stamps the rows."""
-    with ExitStack() as narrowings:
+    with ExitStack() as until_stored:
 
         def build(first: date | None, last: date | None) -> DataFrame:
             days = filter_days(detail, first, last)
-            job = kpi if first == kpi.settings.start else narrowings.enter_context(kpi.narrowed_to(days))
+            until_stored.enter_context(small_tasks(days))
+            job = kpi if first == kpi.settings.start else until_stored.enter_context(kpi.narrowed_to(days))
             return _stamped(job.summary(days), run_day)
 
         return load_days(target, build, initial_start=kpi.settings.start, through=through, lookback_days=lookback_days)
