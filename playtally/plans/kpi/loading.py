@@ -115,7 +115,7 @@ def restate_late_days(
     touched = target.partitions_of(kpi.counted(arrived_between(detail, since, None)))
     if touched:
         days = detail.where(F.col("day_dt").isin(as_days(touched)))
-        with kpi.narrowed_to(days) as job:
+        with small_tasks(days), kpi.narrowed_to(days) as job:
             target.replace(_stamped(job.summary(days), run_day))
     return touched
 
