@@ -15,7 +15,7 @@ from playtally.functions.viewing import is_repeat, viewing_totals
 from playtally.operators.catalog import by_video, catalog_entries, full_episodes, videos
 from playtally.operators.duplicates import distinct_events
 from playtally.operators.filters import arrived_between, filter_days, filter_event_days
-from playtally.operators.joins import hashed, lookup_join
+from playtally.operators.joins import streamed_join
 from playtally.operators.loads import ONE_DAY, RangeBuilder, load_days, loaded_days
 from playtally.operators.periods import month_to_date
 from playtally.operators.rules import apply_rules, load_sheet
@@ -41,8 +41,8 @@ def classify_events(
     """`day_dt`, `event_type` and the results of the sheet's four rules over each event (`ev`) and its entry (`vc`)."""
     rules = ("new_sec_calc", *_EVENT_KEYS)
     sheet = load_sheet(rule_catalog, sheet_name, rules)
-    entries = hashed(catalog_entries(content)).alias("vc")
-    joined = lookup_join(events.alias("ev"), entries, {"video_guid": "src_video_guid"}, "left")
+    entries = catalog_entries(content).alias("vc")
+    joined = streamed_join(events.alias("ev"), entries, {"video_guid": "src_video_guid"}, "left")
     sheet.require(joined, rules)
     return distinct_events(joined, "day_dt", "event_type", *sheet.columns(rules)).drop("event_id")
 

@@ -9,6 +9,7 @@ from playtally.defaults import HISTORY_START
 from playtally.functions.measures import available_minutes, minutes, streams, total
 from playtally.operators import filters
 from playtally.operators.filters import Exclusions
+from playtally.operators.joins import small_tasks
 from playtally.operators.rules import apply_rules, load_sheet
 from playtally.plans.kpi.classify import KPI_RULES, SHEET_IN_FORCE, STAGES, apply_stages, enrich, source_columns
 from playtally.plans.kpi.daily import DailyKpi, KpiSettings
@@ -16,7 +17,7 @@ from playtally.plans.kpi.queries import EARLIER_SHEET
 from playtally.plans.programming.videos import started_views
 from playtally.plans.reports.daily_tables import EVENT_SHEET, SUITE_SHEET, classify_events
 from playtally.sources.feeds import Feeds
-from playtally.sources.scratch import scratch_path
+from playtally.sources.scratch import scratch_path, stash
 from playtally.sources.worksheets import read_worksheets, write_worksheets
 
 
@@ -125,19 +126,18 @@ def rule_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_worksheets(spark, path)
     suite_rules = ["t_title", "region"]
     suite_sheet = load_sheet(catalog, SUITE_SHEET, suite_rules)
-    events = classify_events(filters.filter_event_days(feeds.events), feeds.content, catalog)
-    results = {
-        EVENT_SHEET: events.drop("day_dt", "event_type"),
-        SUITE_SHEET: apply_rules(feeds.read("suite_report"), suite_sheet, suite_rules),
-    }
-    for sheet in (SHEET_IN_FORCE, EARLIER_SHEET):
-        kpi = DailyKpi(feeds.content, catalog, KpiSettings(sheet=sheet))
-        results[sheet] = kpi.classified(feeds.detail).select(*KPI_RULES)
 
     def coverage(sheet: str, rows: DataFrame) -> DataFrame:
         nulls = [F.count_if(F.isnull(rule)).alias(rule) for rule in rows.columns]
         counted = rows.agg(F.lit(sheet).alias("sheet_nm"), F.count("*").alias("row_cnt"), *nulls)
         return counted.unpivot(["sheet_nm", "row_cnt"], rows.columns, "filter_name", "null_cnt")
 
-    covered = reduce(DataFrame.unionByName, [coverage(*result) for result in results.items()])
-    return covered.select("sheet_nm", "filter_name", "row_cnt", "null_cnt")
+    # Only the events are held in memory on the way, to drop their redelivered copies.
+    with small_tasks(feeds.events):
+        events = classify_events(filters.filter_event_days(feeds.events), feeds.content, catalog)
+        covered = [stash(coverage(EVENT_SHEET, events.drop("day_dt", "event_type")))]
+    covered.append(coverage(SUITE_SHEET, apply_rules(feeds.read("suite_report"), suite_sheet, suite_rules)))
+    for sheet in (SHEET_IN_FORCE, EARLIER_SHEET):
+        kpi = DailyKpi(feeds.content, catalog, KpiSettings(sheet=sheet))
+        covered.append(coverage(sheet, kpi.classified(feeds.detail).select(*KPI_RULES)))
+    return reduce(DataFrame.unionByName, covered).select("sheet_nm", "filter_name", "row_cnt", "null_cnt")

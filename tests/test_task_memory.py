@@ -83,3 +83,11 @@ def test_small_tasks_stay_small_as_a_hot_key_grows(spark, no_broadcast, tiny_tas
     with joins.small_tasks(rows):
         joined = joins.streamed_join(rows, spark.range(20_000).toDF("video_guid"), ["video_guid"])
         assert most_rows_in_a_task(joined) < 15_000
+
+
+def test_rule_coverage_drops_copies_of_events_in_as_many_partitions_as_they_need(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_BYTES", joins._estimated_bytes(awkward.events) // 4)
+    with written_plans() as plans:
+        plans.append(physical_plan(all_queries()["rule_catalog_scan"](spark, awkward.location)))
+    counts = re.findall(r"Exchange hashpartitioning\(.*event_id.*, (\d+)\), [A-Z]", "\n".join(plans))
+    assert min(map(int, counts)) > joins.shuffle_partitions(spark)
