@@ -3,6 +3,7 @@
 The `deliver_` and `load_` jobs act only on the first of a month and tell whether they did.
 """
 
+from contextlib import ExitStack
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from playtally.functions.measures import growth, total, total_where
 from playtally.functions.viewing import viewing_totals
 from playtally.operators.catalog import DETAIL_GUID, videos, with_video
 from playtally.operators.filters import arrived_between, filter_days
+from playtally.operators.joins import small_tasks
 from playtally.operators.loads import end_of_prior_month, is_month_start, load_months
 from playtally.operators.periods import closed_months, prior_month, year_over_year
 from playtally.sources.catalog_tables import Target
@@ -59,11 +61,14 @@ def load_brand_months(detail: DataFrame, target: Target, run_time: datetime) ->
     """Add the closed months that the brand table lacks, from the rows that arrived before the run."""
     run_day = run_time.date()
     seen = arrived_between(detail, None, run_time)
+    with ExitStack() as until_stored:
 
-    def build(first: date | None, last: date | None) -> DataFrame:
-        return brand_months(filter_days(seen, first, last)).withColumn("run_dt", F.lit(run_day))
+        def build(first: date | None, last: date | None) -> DataFrame:
+            days = filter_days(seen, first, last)
+            until_stored.enter_context(small_tasks(days))
+            return brand_months(days).withColumn("run_dt", F.lit(run_day))
 
-    return is_month_start(run_day) and load_months(target, build, run_day)
+        return is_month_start(run_day) and load_months(target, build, run_day)
 
 
 def brand_extract(detail: DataFrame, run_day: date) -> DataFrame:

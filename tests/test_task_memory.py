@@ -24,6 +24,7 @@ GROUPED = [
     "saved_worksheet_kpi",
     "daily_kpi_incremental_load",
     "daily_kpi_late_restate",
+    "named_table_load",
 ]
 
 
