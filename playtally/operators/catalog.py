@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import present
 from playtally.functions.dates import local_date
 from playtally.functions.viewing import FULL_EPISODES
-from playtally.operators.joins import hashed, lookup_join
+from playtally.operators.joins import streamed_join
 
 DETAIL_GUID = "v31_mpx_reference_guid"
 
@@ -46,7 +46,7 @@ def by_video(rows: DataFrame) -> DataFrame:
 
 def with_video(rows: DataFrame, entries: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
     """Attach columns of the video's entry to clickstream rows or events, however popular the video."""
-    return lookup_join(by_video(rows), hashed(entries.select("video_guid", *columns)), ["video_guid"], how)
+    return streamed_join(by_video(rows), entries.select("video_guid", *columns), ["video_guid"], how)
 
 
 def with_series(rows: DataFrame, content: DataFrame) -> DataFrame:

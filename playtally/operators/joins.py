@@ -48,9 +48,9 @@ def hashed(lookup: DataFrame) -> DataFrame:
     planned a broadcast, once it sees the lookup's unpacked size. A hash table cannot spill, so a lookup with more
     than `HASHED_BYTES` for each shuffle partition is left to a sorting join, which can.
     """
-    spark, size = lookup.sparkSession, _estimated_bytes(lookup)
-    if size * _UNPACKED <= _broadcast_bytes(spark):
+    if _fits_broadcast_unpacked(lookup):
         return F.broadcast(lookup)
+    spark, size = lookup.sparkSession, _estimated_bytes(lookup)
     return lookup.hint("shuffle_hash") if size <= HASHED_BYTES * shuffle_partitions(spark) else lookup
 
 
@@ -67,10 +67,12 @@ def streamed_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str = "
     Adaptive execution splits no partitions that were asked for by number, so hot keys are then salted.
     Stash a lookup that comes out of a join first, since Spark greatly overestimates those.
     """
-    spark, partitions = rows.sparkSession, _partitions_for(lookup, HASHED_BYTES)
-    if partitions > shuffle_partitions(spark) and not fits_broadcast(lookup):
+    if _fits_broadcast_unpacked(lookup):
+        return _join(rows, F.broadcast(lookup), on, how)
+    partitions = _partitions_for(lookup, HASHED_BYTES)
+    if partitions > shuffle_partitions(rows.sparkSession):
         return hot_key_join(rows, lookup.hint("shuffle_hash"), on, how, partitions)
-    return lookup_join(rows, hashed(lookup), on, how)
+    return _balanced_join(rows, hashed(lookup), on, how)
 
 
 def _balanced_join(rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str) -> DataFrame:
@@ -115,6 +117,10 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _fits_broadcast_unpacked(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) * _UNPACKED <= _broadcast_bytes(rows.sparkSession)
+
+
 def _partitions_for(rows: DataFrame, stored_bytes: int) -> int:
     """The session's shuffle partitions, or as many more as leave each with so many stored bytes of the rows."""
     needed, usual = -(-_estimated_bytes(rows) // stored_bytes), shuffle_partitions(rows.sparkSession)

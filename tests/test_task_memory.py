@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import joins
+from playtally.operators.catalog import with_video
 from playtally.queries import all_queries
 from playtally.session import temporary_settings
 from tests.support import assert_matches_sql, physical_plan, written_plans
@@ -26,6 +27,7 @@ GROUPED = [
     "daily_kpi_late_restate",
     "named_table_load",
     "kpi_change_drivers",
+    "late_night_csv",
 ]
 
 
@@ -93,3 +95,10 @@ def test_rule_coverage_drops_copies_of_events_in_as_many_partitions_as_they_need
         plans.append(physical_plan(all_queries()["rule_catalog_scan"](spark, awkward.location)))
     counts = re.findall(r"Exchange hashpartitioning\(.*event_id.*, (\d+)\), [A-Z]", "\n".join(plans))
     assert min(map(int, counts)) > joins.shuffle_partitions(spark)
+
+
+def test_a_popular_video_is_split_when_its_entries_nearly_fill_a_broadcast(spark, tiny_tasks):
+    rows, entries = skewed_rows(spark, 120_000), skewed_rows(spark, 20_000).groupBy("video_guid").count()
+    threshold = str(2 * joins._estimated_bytes(entries.select("video_guid")))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), joins.small_tasks(rows):
+        assert most_rows_in_a_task(with_video(rows, entries)) < 15_000
