@@ -7,7 +7,7 @@ from playtally.functions.columns import present
 from playtally.functions.dates import month_id
 from playtally.operators.baskets import Baskets, frequent_sets, greedy_cover, nearest_items
 from playtally.operators.catalog import series_audiences, videos, with_video
-from playtally.operators.joins import lookup_join
+from playtally.operators.joins import lookup_join, small_tasks
 from playtally.sources.frames import small_frame
 from playtally.sources.scratch import stash
 
@@ -58,10 +58,12 @@ def association_rules(
     `one_basket_in` of all baskets, to hold all its series.
     """
     basket = F.struct("visitor_id", month_id("day_dt").alias("month_id")).alias("basket")
-    series = _SeriesNumbers(content)
-    viewing = series.viewing(detail.where(present("day_dt")))
-    baskets = Baskets.split(viewing.select(basket, "item").distinct(), narrow_width)
-    pairs, triples = frequent_sets(baskets, max(least_baskets, -(-baskets.count // one_basket_in)))
+    with small_tasks(detail):
+        series = _SeriesNumbers(content)
+        viewing = series.viewing(detail.where(present("day_dt")))
+        baskets = Baskets.split(viewing.select(basket, "item").distinct(), narrow_width)
+        pairs, triples = frequent_sets(baskets, max(least_baskets, -(-baskets.count // one_basket_in)))
+        triples = stash(triples)
 
     def each_as_conclusion(sets: DataFrame, *members: str) -> DataFrame:
         premises = F.array_remove(F.array(*members), F.col("then_series"))

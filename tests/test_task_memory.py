@@ -28,6 +28,7 @@ GROUPED = [
     "named_table_load",
     "kpi_change_drivers",
     "late_night_csv",
+    "co_viewing_rules",
 ]
 
 
