@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import iso_date, local_date
 from playtally.operators.catalog import DETAIL_GUID
-from playtally.operators.joins import fits_broadcast, lookup_join, streamed_join
+from playtally.operators.joins import fits_broadcast, streamed_join
 from playtally.operators.rules import RuleError, RuleSheet, load_sheet
 from playtally.sources.frames import empty_frame
 from playtally.sources.schemas import FEED_SCHEMAS
@@ -94,8 +94,12 @@ def enrich(detail: DataFrame, content: DataFrame) -> DataFrame:
     """
     # The local air date is worked out once per catalog row instead of once per viewing.
     dated = content.withColumn("video_air_dt_et", iso_date(local_date("video_air_dt_ut")))
-    join = lookup_join if catalog_fits_broadcast(content) else streamed_join
-    return join(detail.alias("ms"), dated.alias("vc"), {DETAIL_GUID: "src_video_guid"}, "left")
+    viewing, catalog = detail.alias("ms"), dated.alias("vc")
+    if catalog_fits_broadcast(content):
+        # Stage 1 may read further catalog columns, which add up to a third to the estimate. If that took it past the
+        # threshold, Spark would sort the viewing instead, with all rows of a popular video in one task.
+        return viewing.join(F.broadcast(catalog), viewing[DETAIL_GUID] == catalog["src_video_guid"], "left")
+    return streamed_join(viewing, catalog, {DETAIL_GUID: "src_video_guid"}, "left")
 
 
 def catalog_fits_broadcast(content: DataFrame) -> bool:

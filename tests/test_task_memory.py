@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from playtally.operators import joins
 from playtally.operators.catalog import with_video
+from playtally.plans.kpi.classify import catalog_fits_broadcast
 from playtally.queries import all_queries
 from playtally.session import temporary_settings
-from tests.support import assert_matches_sql, physical_plan, written_plans
+from playtally.sources.feeds import Feeds
+from tests.awkward import awkward_feeds
+from tests.support import assert_matches_sql, physical_plan, write_feeds, written_plans
 
 STREAMED = [
     "project_detail",
@@ -30,6 +33,9 @@ GROUPED = [
     "late_night_csv",
     "co_viewing_rules",
 ]
+CLASSIFIED = [
+    "rules_base",
+]
 
 
 def skewed_rows(spark, count):
@@ -103,3 +109,26 @@ def test_a_popular_video_is_split_when_its_entries_nearly_fill_a_broadcast(spark
     threshold = str(2 * joins._estimated_bytes(entries.select("video_guid")))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), joins.small_tasks(rows):
         assert most_rows_in_a_task(with_video(rows, entries)) < 15_000
+
+
+@pytest.fixture(scope="module")
+def wide_rule(spark, tmp_path_factory):
+    """Feeds with a rule, made up for the test, that reads catalog columns which no later stage is handed."""
+    body = """CASE WHEN vc.parent_video_guid IS NOT NULL THEN 'clip' WHEN vc.device_type_nm <> 'any' THEN 'rendition'
+        WHEN vc.season_nbr > 0 AND vc.episode_nbr > 0 THEN 'full' ELSE lower(vc.primary_category_nm) END"""
+    feeds = awkward_feeds(seed=1)
+    for rule in feeds["rule_sheet"]:
+        if (rule["sheet_nm"], rule["filter_name"]) == ("clickstream_bq", "ep_type"):
+            rule["filter_value"] = body
+    return Feeds(spark, write_feeds(tmp_path_factory.mktemp("wide_rule"), feeds))
+
+
+@pytest.mark.parametrize("name", CLASSIFIED)
+def test_a_rule_that_reads_more_of_the_catalog_does_not_cause_a_sort(spark, wide_rule, name):
+    threshold = str(joins._estimated_bytes(wide_rule.content) * 85 // 100)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), written_plans() as plans:
+        assert catalog_fits_broadcast(wide_rule.content)
+        result = all_queries()[name](spark, wide_rule.location)
+        plans.append(physical_plan(result))
+        assert set(re.findall(r"(\w+Join) \[v31_mpx_reference_guid#", "\n".join(plans))) == {"BroadcastHashJoin"}
+        assert_matches_sql(result, name, wide_rule.location)
