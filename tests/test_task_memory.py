@@ -37,6 +37,7 @@ CLASSIFIED = [
     "rules_base",
     "classified_detail",
     "rule_change_impact",
+    "rules_classify",
 ]
 
 
