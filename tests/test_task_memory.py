@@ -38,6 +38,7 @@ CLASSIFIED = [
     "classified_detail",
     "rule_change_impact",
     "rules_classify",
+    "rules_group_keys",
 ]
 
 
