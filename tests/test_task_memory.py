@@ -39,6 +39,7 @@ CLASSIFIED = [
     "rule_change_impact",
     "rules_classify",
     "rules_group_keys",
+    "rules_override",
 ]
 
 
