@@ -7,13 +7,14 @@ the scan. A session that has it switched off gets salted keys instead.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import spare_name
 from playtally.session import small_splits, temporary_settings
+from playtally.sources.scratch import stash
 
 # Columns that both sides have, or columns of the rows mapped to columns of the lookup.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -166,6 +167,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def bloom_filters(spark: SparkSession) -> AbstractContextManager[None]:
+    """Drop most rows that a `selective_lookup` will not match as they are scanned, in jobs run inside the block.
+
+    Spark does that with a Bloom filter of one megabyte, which has room for a few million keys. Left alone, it makes
+    one only for a scan of 10 GB and a lookup of 10 MB. The join still decides, so the filter never changes a result.
+    """
+    settings = {
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    }
+    return temporary_settings(spark, settings)
+
+
+def selective_lookup(lookup: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet the condition, from a working copy: Spark makes no Bloom filter of an aggregation's rows."""
+    return stash(lookup).where(condition)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,7 +1,7 @@
 """The daily KPI table: streams and minutes per day and sixteen rule-made keys. All its measures are additive."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from copy import copy
 from dataclasses import dataclass, field
 from datetime import date
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.defaults import HISTORY_START
+from playtally.functions.columns import is_true
 from playtally.functions.dates import iso_date
 from playtally.functions.measures import available_minutes, minutes, streams
 from playtally.operators.catalog import DETAIL_GUID
@@ -24,6 +25,7 @@ from playtally.plans.kpi.classify import (
     enrich,
     kpi_rules,
 )
+from playtally.session import small_splits
 from playtally.sources.feeds import Feeds
 from playtally.sources.scratch import discard, stash
 
@@ -97,10 +99,12 @@ class DailyKpi:
         others is shuffled. Finding them takes a pass over the GUIDs, and decides the speed and never the result.
         """
         split = copy(self)
-        with small_tasks(detail):
+        with small_tasks(detail), ExitStack() as while_split:
             if not catalog_fits_broadcast(self.content) and (share := broadcast_share(self.content)):
                 # Half the room is spare, since a working copy may compress worse than the catalog.
                 split._popular = self._most_watched(detail, share / 2)
+                # Their viewing is summed as it is scanned, so a scan task gets no more rows than a joining one would.
+                while_split.enter_context(small_splits(detail.sparkSession, "4m"))
             yield split
         if split._popular is not self._popular:
             discard(split._popular)
@@ -125,11 +129,9 @@ class DailyKpi:
         if self._popular is None or not catalog_fits_broadcast(self._popular):
             return apply_stages(self.enriched(detail), self.sheet, carry=carry)
         rows, guids = self.counted(detail), self._popular.select(F.col("src_video_guid").alias(DETAIL_GUID))
-        popular, others = (
-            apply_stages(enrich(rows.join(guids, DETAIL_GUID, how), content), self.sheet, carry=carry)
-            for how, content in (("left_semi", self._popular), ("left_anti", self.content))
-        )
-        return popular.union(others)
+        popular = enrich(rows, self._popular).where(is_true(F.col(DETAIL_GUID) == F.col("src_video_guid")))
+        others = enrich(rows.join(guids, DETAIL_GUID, "left_anti"), self.content)
+        return apply_stages(popular, self.sheet, carry=carry).union(apply_stages(others, self.sheet, carry=carry))
 
     def drill_down(self, detail: DataFrame) -> DataFrame:
         """The rows behind the KPI figures, with who watched what."""

@@ -52,7 +52,8 @@ def add_new_days(
         def build(first: date | None, last: date | None) -> DataFrame:
             days = filter_days(detail, first, last)
             until_stored.enter_context(small_tasks(days))
-            job = kpi if first == kpi.settings.start else until_stored.enter_context(kpi.narrowed_to(days))
+            fitted_to = kpi.split_by_popularity if first == kpi.settings.start else kpi.narrowed_to
+            job = until_stored.enter_context(fitted_to(days))
             return _stamped(job.summary(days), run_day)
 
         return load_days(target, build, initial_start=kpi.settings.start, through=through, lookback_days=lookback_days)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import present
 from playtally.functions.dates import month_id, text_date
 from playtally.functions.measures import minutes, positive_total, total
-from playtally.functions.viewing import is_repeat, viewing_totals
+from playtally.functions.viewing import FULL_EPISODES, is_repeat, viewing_totals
 from playtally.operators.catalog import by_video, catalog_entries, full_episodes, videos
 from playtally.operators.duplicates import distinct_events
 from playtally.operators.filters import arrived_between, filter_days, filter_event_days
-from playtally.operators.joins import streamed_join
+from playtally.operators.joins import selective_lookup, streamed_join
 from playtally.operators.loads import ONE_DAY, RangeBuilder, load_days, loaded_days
 from playtally.operators.periods import month_to_date
 from playtally.operators.rules import apply_rules, load_sheet
@@ -68,7 +68,8 @@ def clickstream_episodes(
     daily = by_video(filter_days(detail, first, last)).groupBy("day_dt", "video_guid")
     figures = daily.agg(*viewing_totals(), F.count_distinct("visitor_id").alias("visitors"))
     repeat = is_repeat("day_dt", "air_dt").alias("is_repeat")
-    episodes = figures.join(full_episodes(content), "video_guid")
+    entries = full_episodes(content).select("video_guid", "category", "series", "air_dt")
+    episodes = figures.join(selective_lookup(entries, F.col("category") == FULL_EPISODES), "video_guid")
     return episodes.select("day_dt", "video_guid", "series", repeat, "strms", "seconds", "visitors")
 
 

@@ -15,7 +15,7 @@ from playtally.functions.measures import growth, total, total_where
 from playtally.functions.viewing import viewing_totals
 from playtally.operators.catalog import DETAIL_GUID, videos, with_video
 from playtally.operators.filters import arrived_between, filter_days
-from playtally.operators.joins import small_tasks
+from playtally.operators.joins import bloom_filters, selective_lookup, small_tasks
 from playtally.operators.loads import end_of_prior_month, is_month_start, load_months
 from playtally.operators.periods import closed_months, prior_month, year_over_year
 from playtally.sources.catalog_tables import Target
@@ -122,7 +122,8 @@ def deliver_partner_month(detail: DataFrame, target: Table, run_day: date) -> bo
 
 def daypart_extract(detail: DataFrame, content: DataFrame, run_day: date, daypart: str) -> DataFrame:
     """Closed months' viewing of each video of one daypart."""
-    shows = videos(content).where(F.col("daypart") == daypart)
+    entries = videos(content).select("video_guid", "daypart", "series", "title", "category", "air_dt")
+    shows = selective_lookup(entries, F.col("daypart") == daypart)
     # The daypart is picked out before counting visitors, and its long titles are attached afterwards.
     watched = with_video(closed_months(detail, run_day), shows)
     monthly = watched.groupBy(_month(), "video_guid").agg(*viewing_totals(), _visitors())
@@ -133,6 +134,6 @@ def daypart_extract(detail: DataFrame, content: DataFrame, run_day: date, daypar
 
 def deliver_late_night(detail: DataFrame, content: DataFrame, path: str, run_day: date) -> bool:
     if is_month_start(run_day):
-        with small_tasks(detail):
+        with small_tasks(detail), bloom_filters(detail.sparkSession):
             export_csv(daypart_extract(detail, content, run_day, "Late Night"), path)
     return is_month_start(run_day)

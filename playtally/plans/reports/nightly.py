@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playtally.defaults import at_run_hour
+from playtally.operators.joins import bloom_filters
 from playtally.operators.loads import ONE_DAY, RangeBuilder, is_month_start, load_days
 from playtally.plans.kpi.daily import DailyKpi, KpiSettings
 from playtally.plans.kpi.loading import add_new_days, latest_day, leave_notice
@@ -87,7 +88,8 @@ class Deliveries:
 
     def episode_consumption_clickstream(self) -> DataFrame:
         build = partial(daily_tables.clickstream_episodes, self.feeds.detail, self.feeds.content)
-        return self._add_days("episode_consumption_clickstream", build)
+        with bloom_filters(self.feeds.spark):
+            return self._add_days("episode_consumption_clickstream", build)
 
     def episode_yoy_csv(self) -> DataFrame:
         """Made from the consumption table that the job before has stored, not from the feed."""

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.defaults import RUN_DAY, at_run_hour
+from playtally.operators.joins import bloom_filters
 from playtally.operators.loads import load_days
 from playtally.plans.kpi.daily import DailyKpi
 from playtally.plans.reports import daily_tables, monthly
@@ -46,8 +47,9 @@ def episode_consumption_clickstream(spark: SparkSession, data_dir: str) -> DataF
     """The clickstream's daily full-episode table, after a first load, one that catches up and a repeat."""
     feeds, target = Feeds(spark, data_dir), _new_table(spark, "clickstream_episodes")
     build = partial(daily_tables.clickstream_episodes, feeds.detail, feeds.content)
-    for through in (_END_OF_MAY, None, None):
-        load_days(target, build, through=through)
+    with bloom_filters(spark):
+        for through in (_END_OF_MAY, None, None):
+            load_days(target, build, through=through)
     return target.read()
 
 
@@ -88,7 +90,8 @@ def episode_yoy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's CSV of monthly full-episode consumption beside the year before."""
     feeds, path = Feeds(spark, data_dir), scratch_path(spark, "episode_yoy")
     consumption = daily_tables.clickstream_episodes(feeds.detail, feeds.content)
-    export_csv(monthly.episodes_year_over_year(consumption), path)
+    with bloom_filters(spark):
+        export_csv(monthly.episodes_year_over_year(consumption), path)
     return read_csv(spark, path, monthly.EPISODE_YOY_SCHEMA)
 
 

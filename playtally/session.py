@@ -41,9 +41,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
-def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+def small_splits(spark: SparkSession, size: str = "16m") -> AbstractContextManager[None]:
     """Read files in small parts inside the block, for tasks that group or sort the wide rows they scan.
 
     Such rows take some twenty times their stored size in memory, so a task with a usual part would spill.
     """
-    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": size})
