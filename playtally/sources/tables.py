@@ -30,6 +30,7 @@ _SCHEMA_NOTE = "_schema.json"
 _LOAD_NOTE = "_unfinished_load.json"
 _REPLACE_NOTE = "_unfinished_replace.json"
 _BATCH_NOTE = "_last_batch.json"
+_OPENED_NOTE = "_opened_by_batch.json"
 _EMPTIED_NOTE = "_emptied.json"
 
 logger = logging.getLogger(__name__)
@@ -207,18 +208,30 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
+        *,
+        are_combined: bool = False,
     ) -> None:
         """Rewrite the partitions that the changes fall in as `combine(stored rows, changes)`.
 
         Give rising batch ids where combining twice would do harm: a batch already merged is then skipped.
+        If a batch's changes `are_combined` among themselves, those of new partitions are written as they are,
+        without a staged copy. After a stop, merge that batch again before any other.
         """
         changes = self.prepare(changes)
         last = self._note(_BATCH_NOTE)
         if batch_id is not None and last and batch_id <= last["batch_id"]:
             return
         with persisted(changes):
-            if touched := self.partitions_of(changes):
-                self.replace(combine(self.read(touched), changes), batch_id=batch_id)
+            touched, remaining = set(self.partitions_of(changes)), changes
+            opened = self._opened_by(batch_id, touched) if are_combined and batch_id is not None else []
+            if opened:
+                is_new = self._partition().isin(opened)
+                self._write_finished(changes.where(is_new), "overwrite")
+                remaining = changes.where(~is_new)
+            if stored := touched.difference(opened):
+                self.replace(combine(self.read(stored), remaining), batch_id=batch_id)
+            elif opened:
+                self._set_note(_BATCH_NOTE, {"batch_id": batch_id})
 
     def recover(self) -> None:
         """Complete a replacement that an earlier run left unfinished. Every write does this first."""
@@ -245,6 +258,14 @@ class Table:
         with temporary_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             return reader.load(paths)
 
+    def _opened_by(self, batch_id: int, touched: set[str]) -> list[str]:
+        """The partitions that were absent at a batch's first try. A replay overwrites them and never adds to them."""
+        noted = self._note(_OPENED_NOTE)
+        if not noted or noted["batch_id"] != batch_id:
+            noted = {"batch_id": batch_id, "partitions": sorted(touched - self._listed_partitions())}
+            self._set_note(_OPENED_NOTE, noted)
+        return noted["partitions"]
+
     def _replace(self, rows: DataFrame, **replacement: object) -> None:
         with staged_copy(self.prepare(rows), f"{self.path}/_staged") as staged:
             self._set_note(_REPLACE_NOTE, {"staged": staged, **replacement})

@@ -1,7 +1,10 @@
 """The daily KPI table, kept current from a stream of clickstream rows."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.plans.kpi.classify import catalog_fits_broadcast
 from playtally.plans.kpi.daily import KPI_KEYS, DailyKpi, summed_measures
 from playtally.plans.kpi.loading import kpi_table
 from playtally.streaming.job import StreamJob
@@ -16,6 +19,7 @@ class KpiStream(StreamJob):
         super().__init__(spark, folder)
         self.kpi = kpi
         self.table = kpi_table(spark, f"{folder}/kpi")
+        self._cut_catalog_fit = True
 
     def select(self, stream: DataFrame) -> DataFrame:
         return self.kpi.counted(stream)
@@ -24,8 +28,12 @@ class KpiStream(StreamJob):
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*KPI_KEYS).agg(*summed_measures())
 
-        with self.kpi.narrowed_to(batch) as kpi:
-            self.table.merge(kpi.summary(batch), add, batch_id)
+        # Cutting the catalog reads the batch a second time, which pays only if the cut can be broadcast.
+        # After one that could not, it is tried again only now and then.
+        is_worth_cutting = self._cut_catalog_fit or batch_id % self.merge_every == 0
+        with self.kpi.narrowed_to(batch) if is_worth_cutting else nullcontext(self.kpi) as kpi:
+            self._cut_catalog_fit = catalog_fits_broadcast(kpi.content)
+            self.table.merge(kpi.summary(batch), add, batch_id, are_combined=True)
 
     def read(self) -> DataFrame:
         return self.table.read()
