Go over the rows four times, not eleven, in detail_validation

Symptom: detail_validation read 33.2 million rows for a feed of 3.0 million.
Evidence: The feed was scanned four times, twice only to size and bound the tasks. The judged copy was scanned six times, five of them for 42,000 rejected rows and for lists of days.
Fix: Reuse what earlier passes found. The count of hashes also gives each day's size, from which rows are dealt evenly. Rejected rows lie in a folder of their own, and outdated days are looked for only in tables that existed before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1154 -> 1059 s, shuffle 4.18 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.51 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 260 MB; at 6 GB of input CPU 4789 -> 4378 s, shuffle 25.58 -> 24.09 GB, spill 18.57 -> 20.97 GB, read 33.99 -> 15.23 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 1409 -> 1174 MB; with hot keys, at 1 GB of input CPU 1138 -> 971 s, shuffle 4.11 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.43 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 302 -> 260 MB.

@@ -1,16 +1,21 @@
 """Choosing among repeated rows. A hot key is always aggregated before it is shuffled, so it is harmless."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import ColumnLike, spare_name
-from playtally.operators.joins import lookup_join, spread
+from playtally.functions.columns import ColumnLike, present, spare_name, whole_part
+from playtally.operators.joins import lookup_join, small_tasks, spread
+from playtally.session import temporary_settings
+from playtally.sources.frames import small_frame
 from playtally.sources.scratch import stash
 
 _COPIES_PER_STEP = 10_000
 _ROWS_PER_TASK = 300_000
+# A task that counts hashes holds an entry for nearly every row, however few bytes those take in a file or a shuffle.
+_FEW_HASHES = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,18 +31,41 @@ def distinct_events(events: DataFrame, *columns: ColumnLike) -> DataFrame:
 
 
 def count_copies(rows: DataFrame, cluster_by: Sequence[str], hot_copies: int = _COPIES_PER_STEP) -> DataFrame:
-    """Each distinct row with its `count`, in evenly sized tasks that are clustered by some columns.
+    """Each distinct row with its `count`, in evenly sized tasks that are clustered by days or other few values.
 
     One shuffle of the rows both brings copies together and clusters them. Rows with more than `hot_copies` copies
     would overload a task there, so a count of hashes finds them first, and they are combined before they move.
+    The same count gives the size of each cluster.
     """
-    digest = spare_name("digest", rows)
+    digest, task = spare_name("digest", rows), spare_name("task", rows)
     keyed = rows.withColumn(digest, F.xxhash64(*rows.columns))
-    hot = stash(keyed.groupBy(digest).count().where(F.col("count") > hot_copies).select(digest))
+    copies = keyed.groupBy(*cluster_by, digest).count()
+    hot_digest = F.when(F.col("count") > hot_copies, F.col(digest)).alias(digest)
+    with small_tasks(rows), temporary_settings(rows.sparkSession, _FEW_HASHES):
+        sizes = stash(copies.groupBy(*cluster_by, hot_digest).agg(F.sum("count").alias("count")))
+    hot = sizes.where(present(digest)).select(digest)
     usual, repeated = (lookup_join(keyed, hot, [digest], how) for how in ("left_anti", "left_semi"))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // _ROWS_PER_TASK))
-    counted = usual.repartitionByRange(tasks, *cluster_by, digest).groupBy(*keyed.columns).count()
-    return counted.union(repeated.groupBy(*keyed.columns).count()).drop(digest)
+    dealt = _in_even_tasks(usual, sizes.where(F.isnull(digest)), cluster_by, digest, task)
+    counted = dealt.groupBy(task, *rows.columns).count().drop(task)
+    return counted.union(repeated.groupBy(*rows.columns).count())
+
+
+def _in_even_tasks(rows: DataFrame, sizes: DataFrame, cluster_by: Sequence[str], digest: str, task: str) -> DataFrame:
+    """Range partitioning from each cluster's known `count`, which spares Spark a pass over the rows to find bounds.
+
+    The clusters are laid end to end and cut into equal parts, numbered in `task`. Within its cluster, a row's place
+    follows from its `digest`, so copies stay together and a heavy cluster is spread.
+    """
+    spark, cluster = rows.sparkSession, F.xxhash64(*cluster_by)
+    counts = sizes.groupBy(cluster).agg(F.sum("count")).collect()
+    firsts = list(accumulate((count for _, count in counts), initial=0))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-firsts[-1] // _ROWS_PER_TASK))
+    spans = [(key, first, count) for (key, count), first in zip(counts, firsts)]
+    span = small_frame(spark, spans, "_cluster bigint, _first bigint, _count bigint")
+    place = F.coalesce(span["_first"] + F.pmod(digest, span["_count"]), F.lit(0))
+    number = whole_part(place, firsts[-1] // tasks + 1).cast("int").alias(task)
+    placed = rows.join(F.broadcast(span), cluster == span["_cluster"], "left").select(rows["*"], number)
+    return placed.repartitionById(tasks, task)
 
 
 def repeat_rows(

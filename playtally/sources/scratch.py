@@ -65,6 +65,22 @@ def stash(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def stash_apart(rows: DataFrame, flag: str) -> DataFrame:
+    """Like `stash`, in a folder for each value of a boolean column, so that a filter on it reads only its own rows."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stash")
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # With a file open for each value, the rows need no sorting.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+    }
+    with temporary_settings(spark, settings):
+        rows.write.partitionBy(flag).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stash_paths[stored] = path
+    return stored
+
+
 def discard(*stashed: DataFrame) -> None:
     """Free the storage of frames that `stash` returned and nothing will read again. Other frames are left alone."""
     for rows in stashed:

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -156,6 +157,16 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def rows_read(spark: SparkSession) -> Counter[int]:
+    """The rows that each recent stage has read from files. Subtract an earlier result to get the stages since."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return Counter({stage.stageId(): stage.inputRecords() for stage in stages})
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands: the initial one before the frame has run, and the final one afterwards."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from playtally.operators.duplicates import count_copies
-from playtally.plans.ingest.clickstream import ValidatedClickstream
-from tests.support import assert_same_rows, data_files, written_plans
+from playtally.plans.ingest.clickstream import ValidatedClickstream, row_fault
+from playtally.sources.frames import small_frame
+from tests.support import assert_same_rows, data_files, physical_plan, rows_read, written_plans
 
 
 def test_clean_rows_are_stored_in_few_files_without_a_second_shuffle(spark, awkward, tmp_path):
@@ -22,3 +23,31 @@ def test_hot_and_usual_copies_are_counted_exactly(spark, no_broadcast):
     values = [(1, "a", None)] * 40 + [(1, None, "a"), (None, None, None), (2, "b", None)] * 2 + [(2, None, "b")]
     rows = spark.createDataFrame(values, "day int, left string, right string")
     assert_same_rows(count_copies(rows, ["day"], hot_copies=10), rows.groupBy(*rows.columns).agg(F.count("*")))
+
+
+def test_validation_reads_the_feed_twice_and_its_working_copy_once(spark, awkward, tmp_path):
+    (sound,) = awkward.detail.where(F.isnull(row_fault())).head(1)
+    visitors = spark.range(20_000).select((F.col("id") % 19_900).alias("visitor_id"))
+    small_frame(spark, [sound], awkward.detail.schema).drop("visitor_id").join(visitors).write.parquet(f"{tmp_path}/in")
+    validated, before = ValidatedClickstream(spark, f"{tmp_path}/out"), rows_read(spark)
+    validated.validate(spark.read.parquet(f"{tmp_path}/in"))
+    assert 20_000 <= sum((rows_read(spark) - before).values()) < 3.1 * 20_000
+    assert_same_rows(validated.report().select("verdict", "row_cnt"), [("clean", 19_900), ("duplicate", 100)])
+
+
+def test_a_heavy_day_is_spread_evenly_even_if_it_is_null(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, NULL, id % 50) AS day", "id")
+    counted = count_copies(rows, ["day"])
+    assert "rangepartitioning" not in physical_plan(counted)
+    per_task = [count for _, count in counted.groupBy(F.spark_partition_id()).sum("count").collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 1.1 * 60_000 / spark.sparkContext.defaultParallelism
+
+
+def test_validating_no_rows_leaves_the_stored_days_alone(spark, awkward, tmp_path):
+    validated = ValidatedClickstream(spark, str(tmp_path))
+    validated.validate(awkward.detail.limit(0))
+    assert validated.report().isEmpty()
+    undated = awkward.detail.where(F.isnull("day_dt"))
+    for rows in (undated, undated.limit(0)):
+        validated.validate(rows)
+        assert_same_rows(validated.quarantine.read().drop("verdict"), undated)
